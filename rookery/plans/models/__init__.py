@@ -1,0 +1 @@
+"""Predicting who wins a game."""

@@ -1,0 +1,70 @@
+"""A multinomial logistic model of a game's winner, on the columns of the feature table."""
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rookery.functions.labels import classify
+from rookery.plans.games.model import WINNERS
+from rookery.runtime import small_table
+
+CHANCES = {winner: f"p_{winner.lower()}" for winner in WINNERS}
+OPENING_SLOTS = 512
+
+# Each input varies by about 1, so that one penalty suits all: it hardly touches these, and pulls
+# the effects of rare openings to zero. The rating edge is bounded against implausible ratings.
+_INPUTS = {
+    "edge": "4 * tanh(rating_diff / 800)",
+    "mismatch": "4 * tanh(abs(rating_diff) / 800)",
+    "log_turns": "ln(turns) - 4",
+    "white_moved_last": "2 * (turns % 2) - 1",
+    "is_rated": "2 * rated - 1",
+    "log_experience": "ln(white_experience) / 3",
+}
+
+
+def train(features: DataFrame, penalty: float = 0.01, max_iterations: int = 30) -> PipelineModel:
+    """Fit the model to labelled games. Openings are hashed, so that it can score ones it never saw."""
+    # One neutral game per result keeps every chance above zero, even for a result that never occurred.
+    neutral = small_table(
+        features.sparkSession,
+        [(0, 60, 1, "", 1, winner) for winner in WINNERS],
+        "rating_diff bigint, turns bigint, rated bigint, opening_shortname string, white_experience bigint, label string",
+    )
+    examples = features.select(neutral.columns).unionByName(neutral)
+    inputs = ", ".join(f"CAST({formula} AS double) AS {name}" for name, formula in _INPUTS.items())
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
+        FeatureHasher(inputCols=["opening_shortname"], outputCol="opening", numFeatures=OPENING_SLOTS),
+        VectorAssembler(inputCols=[*_INPUTS, "opening"], outputCol="features"),
+        LogisticRegression(
+            labelCol="result",
+            family="multinomial",
+            regParam=penalty,
+            standardization=False,
+            maxIter=max_iterations,
+            tol=1e-5,
+        ),
+    ]
+    return Pipeline(stages=stages).fit(examples.withColumn("result", F.array_position(F.lit(list(WINNERS)), F.col("label")) - 1))
+
+
+def score(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Add the chance of each result, and the likeliest as ``predicted``."""
+    chances = {name: F.col("probability")[position] for position, name in enumerate(CHANCES.values())}
+    scored = model.transform(features).withColumn("probability", vector_to_array("probability")).withColumns(chances)
+    likeliest = classify({winner: F.col(name) == F.greatest(*chances) for winner, name in CHANCES.items()})
+    return scored.select(*features.columns, *chances, likeliest.alias("predicted"))
+
+
+def evaluate(scored: DataFrame) -> DataFrame:
+    """One row: the number of scored ``games``, their mean ``log_loss`` and the ``accuracy``."""
+    chance_of_truth = F.coalesce(*(F.when(F.col("label") == winner, F.col(name)) for winner, name in CHANCES.items()))
+    return scored.agg(
+        F.count("*").alias("games"),
+        F.avg(-F.log(chance_of_truth)).alias("log_loss"),
+        F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy"),
+    )

@@ -1,0 +1,20 @@
+"""What a lead in rating is worth."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rookery.functions.numbers import sigmoid
+from rookery.operators.regression import logistic_curves
+from rookery.plans.games.model import BLACK, WHITE, rating_diff, won_by
+
+_LEADS = {"p_even": 0, "p_plus_200": 200, "p_minus_200": -200}
+
+
+def win_probability_curves(games: DataFrame) -> DataFrame:
+    """For rated and for unrated games, a logistic curve of White's chance in a decided game.
+
+    It is given as the gain in log odds per 100 rating points, and as the chance at three leads.
+    """
+    curves = logistic_curves(games.where(F.col("winner").isin(WHITE, BLACK)), rating_diff(), won_by(WHITE), "rated")
+    chances = [sigmoid(F.col("intercept") + F.col("slope") * lead).alias(name) for name, lead in _LEADS.items()]
+    return curves.select("rated", F.col("n").alias("games"), (F.col("slope") * 100).alias("slope_per_100"), *chances)

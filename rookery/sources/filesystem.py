@@ -1,0 +1,59 @@
+"""Small files and listings on any file system that Spark can read, through Hadoop's interface."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path or URI."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if the folder is missing."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The name in a folder that sorts last, without bringing the whole listing to Python."""
+    system, location = resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    if not entries:
+        return None
+    spark._jvm.java.util.Arrays.sort(entries)
+    return entries[-1].getPath().getName()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    system, location = resolve(spark, path)
+    _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)

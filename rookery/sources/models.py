@@ -1,0 +1,22 @@
+"""Saved models that, like tables, change all at once or not at all."""
+
+import uuid
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from rookery.runtime import small_table
+from rookery.sources.tables import Table
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model in a new folder under ``path``, and then make it the current one."""
+    folder = f"model-{uuid.uuid4().hex}"
+    model.save(f"{path}/{folder}")
+    Table(spark, f"{path}/current").replace(small_table(spark, [(folder,)], "folder string"))
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that was last saved in full under ``path``."""
+    (folder,) = Table(spark, f"{path}/current").read().first()
+    return PipelineModel.load(f"{path}/{folder}")

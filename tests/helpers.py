@@ -1,0 +1,66 @@
+"""Building small tables and comparing results."""
+
+import math
+from datetime import datetime
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from rookery.catalog import Job, result_sql
+
+
+def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view for each table of a data folder."""
+    connection = duckdb.connect()
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
+def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+    """All rows as tuples, in a fixed order."""
+    arrow = table.toArrow() if isinstance(table, DataFrame) else table
+    return in_order(zip(*(column.to_pylist() for column in arrow.columns)))
+
+
+def in_order(rows) -> list[tuple]:
+    """Rows sorted by their exact values first, so that rounding in the doubles can't reorder them."""
+    rows = [tuple(row) for row in rows]
+    inexact = {position for row in rows for position, value in enumerate(row) if isinstance(value, float)}
+
+    def key(row: tuple) -> list:
+        return [(row[position] is None, row[position]) for position in sorted(range(len(row)), key=inexact.__contains__)]
+
+    return sorted(rows, key=key)
+
+
+def assert_rows(actual: DataFrame, expected, tolerance: float = 1e-9) -> None:
+    """The same rows in any order. Doubles may differ by the relative tolerance, or by 1e-12 near zero."""
+    found, wanted = rows_of(actual), in_order(expected)
+    assert len(found) == len(wanted), (found[:20], wanted[:20])
+    for row, other in zip(found, wanted):
+        assert all(_same(a, b, tolerance) for a, b in zip(row, other, strict=True)), f"{row} != {other}"
+
+
+def assert_matches_sql(job: Job, result: DataFrame, data_dir: Path) -> None:
+    """A job's result has the columns, types and rows that its SQL statement gives."""
+    expected = connect(data_dir).execute(result_sql(job)).to_arrow_table()
+    assert result.dtypes == [(field.name, _spark_type(field.type)) for field in expected.schema]
+    assert_rows(result, rows_of(expected))
+
+
+def _spark_type(arrow_type: pa.DataType) -> str:
+    if pa.types.is_timestamp(arrow_type):
+        return "timestamp"
+    return {"int64": "bigint", "bool": "boolean", "date32[day]": "date"}.get(str(arrow_type), str(arrow_type))
+
+
+def _same(a, b, tolerance: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)):
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, datetime) and isinstance(b, datetime):
+        return a.timestamp() == b.timestamp()
+    return a == b

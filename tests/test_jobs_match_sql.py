@@ -1,0 +1,14 @@
+"""Every job that SQL can state gives the same result as DuckDB."""
+
+import pytest
+
+from rookery.catalog import all_jobs, result_sql
+from tests.helpers import assert_matches_sql
+
+stated_jobs = pytest.mark.parametrize("job", [job for job in all_jobs().values() if result_sql(job)])
+
+
+@stated_jobs
+def test_on_the_sample_tables(spark, data_root, tmp_path, job):
+    data_dir = data_root / "sf0.01"
+    assert_matches_sql(job, job(spark, str(data_dir)), data_dir)
