@@ -26,16 +26,6 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def last_name(spark: SparkSession, folder: str) -> str | None:
-    """The name in a folder that sorts last, without bringing the whole listing to Python."""
-    system, location = resolve(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else []
-    if not entries:
-        return None
-    spark._jvm.java.util.Arrays.sort(entries)
-    return entries[-1].getPath().getName()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = resolve(spark, path)

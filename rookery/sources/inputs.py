@@ -63,6 +63,23 @@ GAME_FEED = _schema(
     black_rating=BIGINT,
 )
 
+PLAYER_REGISTRY = _schema(
+    username=STRING,
+    display_name=STRING,
+    country=STRING,
+    registered_year=BIGINT,
+    rating_registry=BIGINT,
+    total_games_registry=BIGINT,
+    account_status=STRING,
+    email_verified=BOOLEAN,
+    join_platform=STRING,
+)
+
+TEMP_ANNUAL = _schema(station_id=BIGINT, source=STRING, year=BIGINT, mean=DOUBLE)
+
+# Here ``year`` holds the month too, as in ``1986-01``.
+TEMP_MONTHLY = _schema(station_id=BIGINT, source=STRING, year=STRING, mean=DOUBLE)
+
 TITLES = _schema(
     title_id=BIGINT,
     type=STRING,
@@ -75,6 +92,37 @@ TITLES = _schema(
     description=STRING,
 )
 
+HEALTH_INDICATORS = _schema(
+    area=STRING,
+    country=STRING,
+    year=BIGINT,
+    status=STRING,
+    life_expectancy=DOUBLE,
+    adult_mortality=DOUBLE,
+    infant_deaths=BIGINT,
+    alcohol=DOUBLE,
+    bmi=DOUBLE,
+    immunization=DOUBLE,
+    hiv_aids=DOUBLE,
+    gdp=DOUBLE,
+    population=BIGINT,
+    income_composition=DOUBLE,
+    schooling=DOUBLE,
+    clinic_density=DOUBLE,
+    survey_round=BIGINT,
+)
+
+SCHEMAS = {
+    "games_raw": GAMES_RAW,
+    "games_csv": CSV_LINES,
+    "game_feed": GAME_FEED,
+    "player_registry": PLAYER_REGISTRY,
+    "temp_annual": TEMP_ANNUAL,
+    "temp_monthly": TEMP_MONTHLY,
+    "titles": TITLES,
+    "health_indicators": HEALTH_INDICATORS,
+}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from a data folder, or else ``<name>.csv``; each may be a file or a folder.

@@ -79,7 +79,7 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The current version; version 0 until the first write is published."""
-        name = filesystem.last_name(self.spark, f"{self.path}/_manifests")
+        name = max(filesystem.names(self.spark, f"{self.path}/_manifests"), default=None)
         if name is None or name.startswith("."):
             return Manifest()
         return Manifest(**json.loads(filesystem.read_text(self.spark, f"{self.path}/_manifests/{name}")))

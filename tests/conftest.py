@@ -6,17 +6,14 @@ import pytest
 from rookery.operators.skew import MIN_PIECE_SETTING
 from rookery.session import build_session
 
-pytest.register_assert_rewrite("tests.helpers")
-
-# Makes small tables behave like huge ones: nothing is broadcast, and a few rows make a hot key.
-LARGE_TABLE_SETTINGS = {MIN_PIECE_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -25,6 +22,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def large_table_settings() -> dict[str, str]:
+    """Make small tables behave like huge ones: nothing fits a broadcast, and a few rows make a hot key."""
+    return {MIN_PIECE_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of a test."""
@@ -44,12 +47,12 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
-    configure(LARGE_TABLE_SETTINGS)
+def as_if_large(configure, large_table_settings):
+    configure(large_table_settings)
 
 
 @pytest.fixture(params=["small", "large"])
-def at_any_size(request, configure):
+def at_any_size(request, configure, large_table_settings):
     """Runs a test on both the plans for small tables and those for large, skewed ones."""
     if request.param == "large":
-        configure(LARGE_TABLE_SETTINGS)
+        configure(large_table_settings)
