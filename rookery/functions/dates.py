@@ -1,25 +1,28 @@
-"""Calendar values that depend on neither the session's time zone nor its parser policy."""
+"""Calendar values that depend on neither the session's time zone nor its parser policy.
+
+Text is checked before it is converted. Spark's lenient conversions raise and catch an error for
+each bad value, which is a hundred times slower than converting a good one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName, as_column
-from rookery.functions.text import strip
 
-MONTH_NAMES = (
-    "January February March April May June July August September October November December".split()
-)
+MONTH_NAMES = "January February March April May June July August September October November December".split()
 SECONDS_PER_DAY = 86_400
 
-_LONG_DATE = r"\A([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})\z"
+_LONG_DATE = r"(?U)\A\s*+([A-Za-z]++) ([0-9]{1,2}), ([0-9]{4})\s*+\z"
 _YEAR_MONTH = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def parse_long_date(text: ColumnOrName) -> Column:
     """A possibly padded date such as ``April 9, 2016``; null for other forms and impossible dates."""
-    name, day, year = (F.regexp_extract(strip(text), _LONG_DATE, part) for part in (1, 2, 3))
-    month = F.array_position(F.lit([month.lower() for month in MONTH_NAMES]), F.lower(name))
-    return F.concat_ws("-", year, month, day).try_cast("date")
+    name, day, year = (F.get(F.regexp_extract_all(as_column(text), F.lit(_LONG_DATE), part), 0) for part in (1, 2, 3))
+    numbers = F.map_from_arrays(F.lit([month.lower() for month in MONTH_NAMES]), F.lit(list(range(1, 13))))
+    month_start = F.make_date(year.cast("int"), F.try_element_at(numbers, F.lower(name)), F.lit(1))
+    day_exists = day.cast("int").between(1, F.day(F.last_day(month_start)))
+    return F.when(day_exists, F.date_add(month_start, day.cast("int") - 1))
 
 
 def parse_year_month(text: ColumnOrName) -> Column:

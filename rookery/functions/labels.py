@@ -16,8 +16,11 @@ def flag(condition: Column) -> Column:
 
 def classify(cases: Mapping[str, Column], default: str | None = None) -> Column:
     """The label of the first condition that holds, else ``default``."""
-    matches = [F.when(condition, label) for label, condition in cases.items()]
-    return F.coalesce(*matches, F.lit(default).cast("string"))
+    (label, condition), *others = cases.items()
+    choice = F.when(condition, label)
+    for label, condition in others:
+        choice = choice.when(condition, label)
+    return choice.otherwise(default)
 
 
 def cut(value: ColumnOrName, edges: Sequence[float], labels: Sequence[str]) -> Column:

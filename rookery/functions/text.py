@@ -32,14 +32,10 @@ def split_items(text: ColumnOrName, separator: str = ", ") -> Column:
 
 def is_number_list(text: ColumnOrName, separator: str, length: int) -> Column:
     """Whether the text is ``length`` numbers of 1 to 9 digits, optionally padded with spaces."""
-    return as_column(text).rlike(_number_list_pattern(separator, length))
+    return as_column(text).rlike(r"\A" + re.escape(separator).join([" *[0-9]{1,9} *"] * length) + r"\z")
 
 
 def split_numbers(text: ColumnOrName, separator: str, length: int) -> list[Column]:
     """One bigint per number of a text such as ``15+2``; all null unless ``is_number_list`` holds."""
-    pattern = _number_list_pattern(separator, length)
-    return [F.regexp_extract(as_column(text), pattern, part + 1).try_cast("bigint") for part in range(length)]
-
-
-def _number_list_pattern(separator: str, length: int) -> str:
-    return r"\A" + re.escape(separator).join([" *([0-9]{1,9}) *"] * length) + r"\z"
+    parts = (F.split_part(as_column(text), F.lit(separator), F.lit(number + 1)) for number in range(length))
+    return [F.when(is_number_list(text, separator, length), part.cast("bigint")) for part in parts]

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName, as_column
 from rookery.functions.numbers import rounded_percent
+from rookery.runtime import materialize
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -20,10 +22,20 @@ def value_counts(rows: DataFrame, *keys: ColumnOrName, name: str = "count") -> D
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def with_total(summary: DataFrame, name: str, total: Column) -> DataFrame:
+    """Put an aggregate over all rows of a summary beside each of them. The summary is computed once."""
+    stored = materialize(summary)
+    return stored.withColumn(name, stored.agg(total).scalar())
+
+
 def with_share(counts: DataFrame, count: str, name: str, digits: int = 2) -> DataFrame:
     """Add each row's percentage of the column's total."""
-    total = counts.agg(F.sum(count)).scalar()
-    return counts.withColumn(name, total).withColumn(name, rounded_percent(count, name, digits))
+    return with_total(counts, name, F.sum(count)).withColumn(name, rounded_percent(count, name, digits))
+
+
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: whether any two values differ. Rounding can leave equal values a tiny variance."""
+    return F.min(as_column(value)) < F.max(as_column(value))
 
 
 def top_k(rows: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
@@ -66,11 +78,13 @@ def _unpacked(picked: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def stack(*variants: Mapping[str, ColumnOrName]) -> Column:
-    """Generator of one row per variant; each maps the output columns to its values for them.
+    """Generator of one row per variant; each maps output columns to its values, and leaves the others null.
 
     Unlike a union of projections, this reads the input once.
     """
-    structs = [F.struct(*(as_column(value).alias(name) for name, value in variant.items())) for variant in variants]
+    nulls = {name: F.lit(None) for name in dict.fromkeys(chain(*variants))}
+    filled = ({**nulls, **variant} for variant in variants)
+    structs = [F.struct(*(as_column(value).alias(name) for name, value in row.items())) for row in filled]
     return F.inline(F.array(*structs))
 
 

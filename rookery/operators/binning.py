@@ -43,9 +43,13 @@ def histogram(table: DataFrame, by: str, bins: int, name: str = "count") -> Data
     extents = materialize(table.groupBy(by).agg(F.min("value").alias("lowest"), F.max("value").alias("highest")))
     scale, index = Bins.spanning(F.col("lowest"), F.col("highest"), bins), F.col("bin")
     placed = lookup(table, extents, by, "inner", spread_by=["value"]).withColumn("bin", scale.index(F.col("value")))
-    empty = extents.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), F.lit(0).alias("frequency"))
-    counted = placed.drop("value").unionByName(empty).groupBy(*extents.columns, "bin").agg(F.sum("frequency").alias(name))
-    return counted.select(by, "bin", scale.start(index).alias("bin_start"), scale.end(index).alias("bin_end"), name)
+    every_bin = extents.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return (
+        placed.unionByName(every_bin, allowMissingColumns=True)
+        .groupBy(*extents.columns, "bin")
+        .agg(F.zeroifnull(F.sum("frequency")).alias(name))
+        .select(by, "bin", scale.start(index).alias("bin_start"), scale.end(index).alias("bin_end"), name)
+    )
 
 
 def density_grid(rows: DataFrame, x: str, y: str, bins: int, name: str = "count") -> DataFrame:
@@ -54,10 +58,6 @@ def density_grid(rows: DataFrame, x: str, y: str, bins: int, name: str = "count"
     table = materialize(value_counts(points, x, y, name="frequency"))
     extents = [F.lit(extreme).cast("double") for extreme in table.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()]
     axes = {x: Bins.spanning(*extents[:2], bins), y: Bins.spanning(*extents[2:], bins)}
-    return table.groupBy(*(scale.index(F.col(axis)).alias(f"{axis}_bin") for axis, scale in axes.items())).agg(
-        F.sum("frequency").alias(name)
-    ).select(
-        *(f"{axis}_bin" for axis in axes),
-        *(scale.start(F.col(f"{axis}_bin")).alias(f"{axis}_start") for axis, scale in axes.items()),
-        name,
-    )
+    cell = [scale.index(F.col(axis)).alias(f"{axis}_bin") for axis, scale in axes.items()]
+    starts = [scale.start(F.col(f"{axis}_bin")).alias(f"{axis}_start") for axis, scale in axes.items()]
+    return table.groupBy(*cell).agg(F.sum("frequency").alias(name)).select(f"{x}_bin", f"{y}_bin", *starts, name)

@@ -149,7 +149,10 @@ def row_violations(rules: RowRules) -> dict[str, Column]:
 
 
 def key_violations(key: str) -> Column:
-    """Aggregate: the rows whose key is null or repeats an earlier one."""
+    """Aggregate: the rows whose key is null or repeats an earlier one.
+
+    Every key is shuffled, together with all other aggregates of the same report, so keep those few.
+    """
     return F.count("*") - F.count_distinct(key)
 
 
@@ -173,10 +176,10 @@ def check_table(
     expected_rows: int | None = None,
 ) -> DataFrame:
     """Report on all of a table's rules. Keys must also be new to the ``existing`` rows, if given."""
-    violations = {"primary_key": key_violations(spec.key), **row_violations(spec.row_rules())}
+    violations = row_violations(spec.row_rules())
     if expected_rows is not None:
         violations["row_count"] = size_violations(expected_rows)
-    reports = [report(rows, violations)]
+    reports = [report(rows, violations), report(rows, {"primary_key": key_violations(spec.key)})]
     reports += [check_foreign_key(rows, key, parents[key.parent]) for key in spec.foreign_keys]
     if existing is not None:
         taken = existing.join(rows.select(spec.key).distinct(), spec.key, "left_semi")

@@ -6,9 +6,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions import ColumnOrName
+from rookery.functions import ColumnOrName, as_column
 from rookery.functions.numbers import finite
-from rookery.operators.aggregates import stack, with_every_label
+from rookery.operators.aggregates import stack, varies, with_every_label
 from rookery.operators.distribution import finite_values
 from rookery.operators.profiling import numeric_columns
 
@@ -17,20 +17,25 @@ _ROUNDING = 1e-13
 
 
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
-    """Aggregate: the correlation, or null if a column is constant, where Spark's ``corr`` fails."""
+    """Aggregate over the rows with both values: the correlation, or null if either is constant there."""
+    complete = as_column(x).isNotNull() & as_column(y).isNotNull()
+    x, y = F.when(complete, as_column(x)), F.when(complete, as_column(y))
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
-    return F.when(F.abs(r) > 1 - _ROUNDING, F.signum(r)).otherwise(r)
+    return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1 - _ROUNDING, F.signum(r)).otherwise(r))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``col_a``, ``col_b``, ``pair_count`` and ``r`` for all ordered pairs of columns, by default the numeric ones."""
+    """``col_a``, ``col_b``, ``pair_count`` and ``r`` for every two columns, by default the numeric ones.
+
+    Each task sums up the cells of one triangle of the matrix, so only that triangle is shuffled.
+    """
     names = list(columns or numeric_columns(rows))
-    cells = ", ".join(f"named_struct('a', {a}, 'b', {b})" for a, b in combinations_with_replacement(range(len(names)), 2))
-    values = rows.select(F.array(*map(finite, names)).alias("values"))
+    triangle = combinations_with_replacement(range(len(names)), 2)
+    cells = F.expr("array({})".format(", ".join(f"struct({a} AS a, {b} AS b)" for a, b in triangle)))
+    values = _moved_to_zero(rows, names).select(F.array(*map(as_column, names)).alias("values"))
     # A row without values gives every cell its place, even if the table is empty.
     values = values.unionByName(rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("values")))
-    x, y = F.get("values", "a"), F.get("values", "b")
-    points = values.select("values", F.inline(F.expr(f"array({cells})"))).select("a", "b", x.alias("x"), y.alias("y"))
+    points = values.select("*", F.inline(cells)).withColumns({"x": F.get("values", "a"), "y": F.get("values", "b")})
     half = points.groupBy("a", "b").agg(F.regr_count("y", "x").alias("pair_count"), pearson("x", "y").alias("r"))
     name_a, name_b = F.get(F.lit(names), "a"), F.get(F.lit(names), "b")
     both_ways = stack({"col_a": name_a, "col_b": name_b}, {"col_a": name_b, "col_b": name_a})
@@ -39,8 +44,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
 
 def partial_correlations(rows: DataFrame, columns: Sequence[str], target: str, control: str, label: str) -> DataFrame:
     """Per column: ``n``, its correlation ``r`` with ``target``, and ``partial_r`` with ``control`` held fixed."""
-    anchors = [finite(target).alias("_target"), finite(control).alias("_control")]
-    triples = finite_values(rows, columns, label, keep=anchors).dropna()
+    beside = [as_column(target).alias("_target"), as_column(control).alias("_control")]
+    triples = finite_values(_moved_to_zero(rows, [*columns, target, control]), columns, label, keep=beside).dropna()
     plain = triples.groupBy(label).agg(
         F.count("*").alias("n"),
         pearson("value", "_target").alias("r"),
@@ -50,3 +55,13 @@ def partial_correlations(rows: DataFrame, columns: Sequence[str], target: str, c
     own, targets = F.col("own_link"), F.col("target_link")
     partial = F.try_divide(F.col("r") - own * targets, F.sqrt((1 - own * own) * (1 - targets * targets)))
     return with_every_label(plain.select(label, "n", "r", partial.alias("partial_r")), label, columns, zeros=["n"])
+
+
+def _moved_to_zero(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each column's finite values less its value nearest to zero.
+
+    That changes no correlation, and saves the digits of columns that vary little for their size.
+    """
+    nearest = [F.min_by(finite(name), F.abs(finite(name))) for name in names]
+    anchored = rows.withColumn("_nearest", rows.agg(F.array(*nearest)).scalar())
+    return anchored.select([(finite(name) - F.col("_nearest")[index]).alias(name) for index, name in enumerate(names)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName
 from rookery.functions.numbers import finite, square_root
-from rookery.operators.aggregates import stack, value_counts
+from rookery.operators.aggregates import stack, value_counts, varies
 from rookery.operators.joins import lookup
 from rookery.operators.windows import running_totals
 from rookery.runtime import materialize
@@ -54,9 +54,10 @@ def describe(table: DataFrame, by: str) -> DataFrame:
     value, frequency = F.col("value"), F.col("frequency")
     ordered = running_totals(table.withColumn("mass", value * frequency), [by], "value", ["frequency", "mass"])
     deviation = value - F.col("mass_total") / F.col("frequency_total")
-    n, varies = F.sum(frequency).cast("double"), F.min(value) < F.max(value)
-    variance = F.when(varies, F.sum(frequency * F.pow(deviation, 2)) / (n - 1)).otherwise(0.0)
+    n = F.sum(frequency).cast("double")
+    variance = F.when(varies(value), F.sum(frequency * F.pow(deviation, 2)) / (n - 1)).otherwise(0.0)
     third_moment = F.sum(frequency * F.pow(deviation, 3)) * n / ((n - 1) * (n - 2))
+    skewness = F.when(varies(value), F.try_divide(third_moment, F.pow(variance, 1.5))).otherwise(0.0)
     summary = ordered.groupBy(by).agg(
         F.sum(frequency).alias("n"),
         (F.sum("mass") / n).alias("mean"),
@@ -64,7 +65,7 @@ def describe(table: DataFrame, by: str) -> DataFrame:
         F.min(value).alias("min_value"),
         *_quantiles(QUARTILES),
         F.max(value).alias("max_value"),
-        F.when(n > 2, F.when(varies, F.try_divide(third_moment, F.pow(variance, 1.5))).otherwise(0.0)).alias("skewness"),
+        F.when(n > 2, skewness).alias("skewness"),
     )
     return summary.select(*summary.columns[:-1], (F.col("q3") - F.col("q1")).alias("iqr"), "skewness")
 

@@ -7,16 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.skew import PIECES, attach_bounded, hot_keys
+from rookery.runtime import fits_broadcast
 
 _SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

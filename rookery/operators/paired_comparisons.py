@@ -83,7 +83,8 @@ def bradley_terry(
 
 def _with_slopes(trial: DataFrame, pairs: DataFrame, prior_draws: float) -> DataFrame:
     """One pass over the pairs: add each contestant's gradient, curvature and share of the likelihood."""
-    logit, won, lost = F.col("log_strength_a") - F.col("log_strength_b"), F.col("points"), F.col("games") - F.col("points")
+    logit = F.col("log_strength_a") - F.col("log_strength_b")
+    won, lost = F.col("points"), F.col("games") - F.col("points")
     terms = with_end_values(pairs, trial, "log_strength").select(
         "a",
         "b",
@@ -155,4 +156,5 @@ def _direction(point: _Point) -> Column:
     for i in reversed(history):
         momentum[i] = -residual[i] - (scale * drops[i] @ residual + momentum @ moves[:, i]) / moves[i, i]
     corrected = sum((float(residual[i]) * F.col(f"drop_{i}") for i in history), F.col("gradient"))
-    return sum((float(momentum[i]) * F.col(f"move_{i}") for i in history), float(scale) * corrected / F.col("curvature"))
+    preconditioned = float(scale) * corrected / F.col("curvature")
+    return sum((float(momentum[i]) * F.col(f"move_{i}") for i in history), preconditioned)

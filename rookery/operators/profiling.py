@@ -1,4 +1,4 @@
-"""A first look at a table: its size, gaps and repeats."""
+"""A table's gaps and repeats: finding them, and being rid of them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from rookery.functions import ColumnOrName, as_column
 from rookery.functions.numbers import percent
+from rookery.operators.aggregates import value_counts
+from rookery.runtime import fits_broadcast, materialize
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -42,6 +44,18 @@ def duplicate_count(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return copies.agg(F.zeroifnull(F.sum(F.col("_copies") - 1)).alias("duplicates"))
 
 
+def drop_wide_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per non-null key, for rows that are much wider than their key. Equal keys must be copies.
+
+    The repeated keys are found first. If they fit a broadcast, only their rows are shuffled.
+    """
+    repeated = materialize(value_counts(rows, key).where(F.col("count") > 1).select(key))
+    if not fits_broadcast(repeated):
+        return rows.dropDuplicates([key])
+    singles, copies = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return singles.union(copies.dropDuplicates([key])).select(*map(as_column, rows.columns))
+
+
 def digest(text: ColumnOrName) -> Column:
     """The SHA-256 of a whole text: 32 bytes to shuffle in its place where only equality matters."""
     return F.unhex(F.sha2(as_column(text), 256))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName, as_column
 from rookery.functions.numbers import finite, log_sigmoid, sigmoid
+from rookery.operators.aggregates import varies
 from rookery.runtime import materialize, small_table
 
 MAX_CURVES = 100
@@ -18,6 +19,8 @@ MAX_NEWTON_STEPS = 200
 # Predictors are collinear if their correlation matrix has an eigenvalue this close to zero.
 _COLLINEAR = 1e-12
 
+_FIT_SCHEMA = "term string, coefficient double, std_error double, n bigint, r_squared double"
+
 
 def least_squares(rows: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
     """Ordinary least squares with an intercept over the rows in which all columns are finite, in one pass.
@@ -25,27 +28,33 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str]) -> Da
     One row per ``term``, with ``coefficient``, ``std_error``, ``n`` and ``r_squared``. The doubles
     are null if the fit isn't unique or leaves no degree of freedom.
     """
-    names = [*predictors, target]
-    complete = rows.select([finite(name).alias(name) for name in names]).dropna()
-    products = [F.covar_pop(a, b) for a, b in combinations_with_replacement(names, 2)]
-    n, means, upper = complete.agg(F.count("*"), F.array(*map(F.avg, names)), F.array(*products)).first()
-
+    n, means, covariance = _moments(rows, [*predictors, target])
     terms = ["intercept", *predictors]
-    coefficients, errors, r_squared = [None] * len(terms), [None] * len(terms), None
-    if n > len(terms):
-        covariance = np.zeros((len(names), len(names)))
-        covariance[np.triu_indices(len(names))] = upper
-        covariance += np.triu(covariance, 1).T
-        inverse = _inverse(covariance[:-1, :-1])
-        if inverse is not None:
-            centre, slopes = np.array(means[:-1]), inverse @ covariance[:-1, -1]
-            unexplained = max(covariance[-1, -1] - slopes @ covariance[:-1, -1], 0.0)
-            leverage = np.append(1 + centre @ inverse @ centre, np.diag(inverse))
-            coefficients = [means[-1] - slopes @ centre, *slopes]
-            errors = np.sqrt(leverage * unexplained / (n - len(terms)))
-            r_squared = 1 - unexplained / covariance[-1, -1] if covariance[-1, -1] else None
+    inverse = _inverse(covariance[:-1, :-1]) if n > len(terms) else None
+    if inverse is None:
+        return small_table(rows.sparkSession, [(term, None, None, n, None) for term in terms], _FIT_SCHEMA)
+
+    centre, slopes = means[:-1], inverse @ covariance[:-1, -1]
+    unexplained = max(covariance[-1, -1] - slopes @ covariance[:-1, -1], 0.0)
+    leverage = np.append(1 + centre @ inverse @ centre, np.diag(inverse))
+    coefficients = [means[-1] - slopes @ centre, *slopes]
+    errors = np.sqrt(leverage * unexplained / (n - len(terms)))
+    r_squared = 1 - unexplained / covariance[-1, -1] if covariance[-1, -1] else None
     fit = [(*figures, n, r_squared) for figures in zip(terms, coefficients, errors)]
-    return small_table(rows.sparkSession, fit, "term string, coefficient double, std_error double, n bigint, r_squared double")
+    return small_table(rows.sparkSession, fit, _FIT_SCHEMA)
+
+
+def _moments(rows: DataFrame, names: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows in which all columns are finite, and their means and covariance matrix."""
+    complete = rows.select([finite(name).alias(name) for name in names]).dropna()
+    products = [
+        F.when(varies(a) & varies(b), F.covar_pop(a, b)).otherwise(0.0)
+        for a, b in combinations_with_replacement(names, 2)
+    ]
+    n, means, upper = complete.agg(F.count("*"), F.array(*map(F.avg, names)), F.array(*products)).first()
+    covariance = np.zeros((len(names), len(names)))
+    covariance[np.triu_indices(len(names))] = upper
+    return n, np.array(means), covariance + np.triu(covariance, 1).T
 
 
 def _inverse(covariance: np.ndarray) -> np.ndarray | None:

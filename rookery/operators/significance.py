@@ -6,12 +6,13 @@ and null for rows in neither. With ``by``, a test is repeated in every group in
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName, as_column
 from rookery.functions.numbers import finite
 from rookery.functions.probability import chi_square_tail, normal_two_sided, student_critical, student_two_sided
+from rookery.operators.aggregates import varies
 from rookery.operators.windows import running_totals
 from rookery.runtime import materialize
 
@@ -30,7 +31,7 @@ def sample_moments(rows: DataFrame, value: ColumnOrName, in_first: ColumnOrName,
         figures += [
             F.count(own).alias(f"n{sample}"),
             F.avg(own).alias(f"mean{sample}"),
-            F.var_samp(own).alias(f"var{sample}"),
+            (F.var_samp(own) * varies(own).cast("int")).alias(f"var{sample}"),
         ]
     return two_samples(rows, value, in_first, by).groupBy(*by).agg(*figures)
 
@@ -118,7 +119,7 @@ def chi_square(table: DataFrame, columns: Sequence[str], correction: bool = True
     shrinks each difference by a half, after Yates.
     """
 
-    def statistic(shrink: float):
+    def statistic(shrink: float) -> Column:
         cells = [(F.col(name), F.col(f"expected_{name}")) for name in columns]
         gaps = [(F.greatest(F.abs(seen - expected) - shrink, F.lit(0.0)), expected) for seen, expected in cells]
         return F.sum(sum(F.zeroifnull(F.try_divide(gap * gap, expected)) for gap, expected in gaps))

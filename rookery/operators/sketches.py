@@ -34,7 +34,8 @@ def approx_quantiles(
         ).alias(name)
         for name in columns
     ]
-    long = rows.groupBy(*by).agg(*sketches).select(*by, stack(*({label: F.lit(name), "sketch": name} for name in columns)))
+    wide = rows.groupBy(*by).agg(*sketches)
+    long = wide.select(*by, stack(*({label: F.lit(name), "sketch": name} for name in columns)))
     estimates = [F.col("sketch.estimates")[position].alias(name) for position, name in enumerate(probabilities)]
     return long.where(F.col("sketch.n") > 0).select(label, *by, "sketch.n", *estimates)
 
@@ -55,6 +56,7 @@ def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
         )
         merge, count = f"approx_top_k_combine(sketch, {tracked})", F.sum("total_rows")
     merged = items.groupBy(F.col("branch").isNull()).agg(F.expr(merge).alias("sketch"), count.alias("total_rows"))
-    estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")), "total_rows")
+    top_items = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
+    estimates = merged.select(F.inline(top_items), "total_rows")
     reported = estimates.where(F.col("count") >= F.col("total_rows") * (0.75 * min_share))
     return reported.select(F.col("item").alias(column), F.col("count").alias("approx_rows"), "total_rows")

@@ -9,12 +9,14 @@ import math
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.runtime import estimated_bytes
+
 MIN_PIECE_SETTING = "spark.rookery.skew.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 25_000
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 8
 SAMPLES_PER_PIECE = 32
 
 # A table is cut into at most this many pieces, whatever its size. That bounds the sample, the
@@ -43,12 +45,13 @@ def hot_keys(rows: DataFrame, by: Sequence[str], order: str | None = None) -> tu
 
 def _sample_hot_keys(rows: DataFrame, by: Sequence[str], order: str | None) -> tuple[DataFrame | None, int]:
     spark = rows.sparkSession
-    total = rows.count()
-    pieces = min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
-    piece_rows = max(math.ceil(total / pieces), int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS))))
-    if total <= piece_rows:
+    min_rows = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    # Files with fewer bytes than a piece has rows aren't worth counting.
+    if estimated_bytes(rows) <= min_rows or (total := rows.count()) <= min_rows:
         return None, 1
 
+    pieces = min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+    piece_rows = max(math.ceil(total / pieces), min_rows)
     stride = min(SAMPLES_PER_PIECE, piece_rows)
     sample = rows.select(*by, *([order] if order else [])).sample(fraction=stride / piece_rows, seed=0)
     figures = [(F.floor(F.count("*") / stride) + 1).cast("int").alias(PIECES)]

@@ -1,20 +1,23 @@
 """Exact window functions for keys of any size.
 
-A plain window sends all rows of a key to one task. Here a hot key is cut into ranges of its order
-column, each range is a window partition of its own, and a short summary of the ranges before it
-makes up the difference. Other keys take the plain window in the same shuffle.
+A plain window sends all rows of a key to one task. Here a hot key is cut into blocks, which are
+ranges of its order column. Each block is a window partition of its own, and a short summary of the
+other blocks makes up the difference. Other keys take the plain window in the same shuffle.
 ``profile`` is explained in ``rookery.operators.skew``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rookery.functions.labels import flag
 from rookery.operators.aggregates import top_per_group
 from rookery.operators.skew import BLOCK, PIECES, attach_bounded, with_blocks
 
-_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 # What a row is to its block, in the order in which they are read.
 _ROLE = "_role"
@@ -30,9 +33,10 @@ def running_totals(
     """
     blocked = with_blocks(rows, by, order, profile)
     block = Window.partitionBy(*by, BLOCK).orderBy(order)
-    frames = {"before": block.rowsBetween(_START, -1), "total": block.rowsBetween(_START, _END)}
+    frames = {"before": block.rowsBetween(*_EARLIER), "total": block.rowsBetween(*_WHOLE)}
     sums = {f"{count}_{scope}": F.sum(count).over(frame) for count in counts for scope, frame in frames.items()}
-    joined = attach_bounded(blocked.withColumns(sums), _outside_block(blocked, by, counts), [*by, BLOCK])
+    outside = _sums_outside_block(blocked.where(F.col(PIECES).isNotNull()), by, counts)
+    joined = attach_bounded(blocked.withColumns(sums), outside, [*by, BLOCK])
     whole = {name: F.zeroifnull(name) + F.zeroifnull(f"_outside_{name}") for name in sums}
     return joined.withColumns(whole).select(*rows.columns, *sums)
 
@@ -46,14 +50,15 @@ def rank_within(
     descending: bool = False,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each row's rank within its key: ties share a rank and leave a gap, and null is lowest."""
-    blocked = with_blocks(rows, by, order, profile)
+    """Each distinct row with its rank within its key: ties share a rank and leave a gap, and null is lowest."""
+    hot, others = _split_off_hot_keys(rows, by, order, profile)
     # The rows of an odd block all tie, so they can be ranked in any number of tasks.
     share = F.when(F.col(BLOCK) % 2 != 0, F.pmod(F.hash(*rows.columns), F.col(PIECES)))
-    block = Window.partitionBy(*by, BLOCK, share).orderBy(F.desc(order) if descending else F.asc(order))
-    outside = _outside_block(blocked.withColumn("_rows", F.lit(1)), by, ["_rows"], descending)
-    ranked = attach_bounded(blocked.withColumn(name, F.rank().over(block)), outside, [*by, BLOCK])
-    return ranked.select(*rows.columns, (F.col(name) + F.zeroifnull("_outside__rows_before")).alias(name))
+    block, direction = Window.partitionBy(*by, BLOCK, "_share"), F.desc(order) if descending else F.asc(order)
+    singles = _skip_copies(hot.union(others).withColumn("_share", share), block.orderBy(direction, *rows.columns))
+    outside = _sums_outside_block(hot.withColumn(name, F.lit(1)), by, [name], descending)
+    ranked = attach_bounded(singles.withColumn(name, F.rank().over(block.orderBy(direction))), outside, [*by, BLOCK])
+    return ranked.select(*rows.columns, (F.col(name) + F.zeroifnull(f"_outside_{name}_before")).alias(name))
 
 
 def series_stats(
@@ -66,7 +71,7 @@ def series_stats(
     min_values: int | None = None,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Follow ``value`` through each key's rows. ``order`` must be unique within a key.
+    """Follow ``value`` through each key's rows. Rows with the same key and order must be copies, and count once.
 
     Adds these columns; Spark skips the work for those that aren't selected afterwards.
 
@@ -78,42 +83,63 @@ def series_stats(
     * ``is_peak``: true for the first row that holds the series' highest value.
     """
     number = F.col(value)
-    peak = F.when(number.isNotNull(), F.struct((-number).alias("_depth"), *order))
-    own = with_blocks(rows, by, order[0], profile).withColumns(
-        {
-            _ROLE: F.lit(_OWN),
-            "_rows": F.lit(1),
-            "_values": number.isNotNull().cast("int"),
-            "_sum": number.cast("double"),
-            "_length": F.lit(1),
-            "_peak": peak,
-        }
-    )
-    hot = own.where(F.col(PIECES).isNotNull())
-    combined = own.unionByName(_opening_balances(hot, by), allowMissingColumns=True).unionByName(
-        _borrowed_rows(hot, by, order, value, max(size - 1, 1)), allowMissingColumns=True
+    contributions = {
+        _ROLE: F.lit(_OWN),
+        "_rows": F.lit(1),
+        "_values": number.isNotNull().cast("int"),
+        "_sum": number.cast("double"),
+        "_highest": number,
+        "_series_rows": F.lit(1),
+        "_series_highest": number,
+    }
+    hot, others = (part.withColumns(contributions) for part in _split_off_hot_keys(rows, by, order[0], profile))
+    combined = (
+        hot.union(others)
+        .unionByName(_opening_balances(hot, by), allowMissingColumns=True)
+        .unionByName(_borrowed_rows(hot, by, order, value, max(size - 1, 1)), allowMissingColumns=True)
     )
 
     block = Window.partitionBy(*by, BLOCK).orderBy(_ROLE, *order)
-    recent, so_far, whole = block.rowsBetween(1 - size, 0), block.rowsBetween(_START, 0), block.rowsBetween(_START, _END)
+    recent, earlier, so_far, whole = (block.rowsBetween(*frame) for frame in ((1 - size, 0), _EARLIER, _SO_FAR, _WHOLE))
     enough = F.count(number).over(recent) >= (size if min_values is None else min_values)
+    is_highest = flag(number == F.max("_series_highest").over(whole))
     figures = {
         "position": F.sum("_rows").over(so_far) - 1,
-        "series_length": F.sum("_length").over(whole),
+        "series_length": F.sum("_series_rows").over(whole),
         "previous": F.lag(number).over(block),
         "rolling_mean": F.when(enough, F.avg(number).over(recent)),
         "expanding_mean": F.try_divide(F.sum("_sum").over(so_far), F.sum("_values").over(so_far)),
-        "is_peak": number.isNotNull() & (F.col("_peak") == F.min("_peak").over(whole)),
+        "is_peak": is_highest & ~number.eqNullSafe(F.max("_highest").over(earlier)),
     }
-    return combined.withColumns(figures).where(F.col(_ROLE) == _OWN).select(*rows.columns, *figures)
+    followed = _skip_copies(combined, block).withColumns(figures)
+    return followed.where(F.col(_ROLE) == _OWN).select(*rows.columns, *figures)
+
 
+def _split_off_hot_keys(
+    rows: DataFrame, by: Sequence[str], order: str, profile: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of the hot keys, in blocks, and all other rows.
+
+    The others keep their copies for now. They are too few to swamp a task, so the window's own
+    sort can find them, which saves a shuffle.
+    """
+    blocked = with_blocks(rows, by, order, profile)
+    return blocked.where(F.col(PIECES).isNotNull()).distinct(), blocked.where(F.col(PIECES).isNull())
 
-def _outside_block(blocked: DataFrame, by: Sequence[str], counts: Sequence[str], descending: bool = False) -> DataFrame:
-    """Per block of a hot key, each count's sum over the earlier blocks and over all other blocks."""
-    hot = blocked.where(F.col(PIECES).isNotNull())
+
+def _skip_copies(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Of the rows that tie in a window's order, keep one."""
+    is_copy = F.row_number().over(window) > F.rank().over(window)
+    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+
+
+def _sums_outside_block(
+    hot: DataFrame, by: Sequence[str], counts: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """Per block, each count's sum over the key's earlier blocks and over all its other blocks."""
     sums = hot.groupBy(*by, BLOCK).agg(*(F.sum(count).alias(count) for count in counts))
     key = Window.partitionBy(*by).orderBy(F.desc(BLOCK) if descending else F.asc(BLOCK))
-    earlier, whole = key.rowsBetween(_START, -1), key.rowsBetween(_START, _END)
+    earlier, whole = key.rowsBetween(*_EARLIER), key.rowsBetween(*_WHOLE)
     return sums.select(
         *by,
         BLOCK,
@@ -125,21 +151,24 @@ def _outside_block(blocked: DataFrame, by: Sequence[str], counts: Sequence[str],
 def _opening_balances(hot: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per block that stands in for the key's other blocks in the running figures."""
     running = ("_rows", "_values", "_sum")
-    sums = hot.groupBy(*by, BLOCK).agg(*(F.sum(name).alias(name) for name in running), F.min("_peak").alias("_peak"))
+    blocks = hot.groupBy(*by, BLOCK).agg(
+        *(F.sum(name).alias(name) for name in running), F.max("_highest").alias("_highest")
+    )
     key = Window.partitionBy(*by).orderBy(BLOCK)
-    earlier, whole = key.rowsBetween(_START, -1), key.rowsBetween(_START, _END)
-    return sums.select(
+    earlier, whole = key.rowsBetween(*_EARLIER), key.rowsBetween(*_WHOLE)
+    return blocks.select(
         *by,
         BLOCK,
         F.lit(_BALANCE).alias(_ROLE),
-        (F.sum("_rows").over(whole) - F.col("_rows")).alias("_length"),
-        F.min("_peak").over(whole).alias("_peak"),
+        (F.sum("_rows").over(whole) - F.col("_rows")).alias("_series_rows"),
+        F.max("_highest").over(whole).alias("_series_highest"),
+        F.max("_highest").over(earlier).alias("_highest"),
         *(F.sum(name).over(earlier).alias(name) for name in running),
     )
 
 
 def _borrowed_rows(hot: DataFrame, by: Sequence[str], order: Sequence[str], value: str, count: int) -> DataFrame:
-    """For each block, copies of the ``count`` rows just before it, even if they span several blocks."""
+    """For each block, the ``count`` rows just before it, even if they span several blocks."""
     tails = top_per_group(hot, [*by, BLOCK], *map(F.desc, order), k=count)
     key = Window.partitionBy(*by).orderBy(*order)
     before = F.collect_list(F.struct(*dict.fromkeys([*order, value]))).over(key.rowsBetween(-count, -1))

@@ -9,6 +9,7 @@ from rookery.operators.aggregates import top_k, value_counts
 from rookery.operators.binning import histogram
 from rookery.operators.distribution import frequencies
 from rookery.operators.reshape import crosstab
+from rookery.runtime import materialize
 
 _TYPES = {"Movie": "movies", "TV Show": "tv_shows"}
 
@@ -27,6 +28,8 @@ def top_countries(titles: DataFrame, k: int = 10) -> DataFrame:
 
 def added_per_year(titles: DataFrame, first_year: int = 2013, last_year: int = 2021) -> DataFrame:
     """The films, series and other titles added in each year. Titles without a readable date are skipped."""
-    dated = titles.withColumn("year_added", F.year(parse_long_date("date_added")).cast("bigint"))
-    in_range = dated.where(F.col("year_added").between(first_year, last_year))
-    return crosstab(in_range, "year_added", "type", _TYPES, others="other_types")
+    # Counted per spelling first, each date is parsed once rather than once per title.
+    days = materialize(crosstab(titles, "date_added", "type", _TYPES, others="other_types"))
+    year = F.year(parse_long_date("date_added")).cast("bigint").alias("year_added")
+    years = days.groupBy(year).agg(*(F.sum(name).alias(name) for name in days.drop("date_added").columns))
+    return years.where(F.col("year_added").between(first_year, last_year))

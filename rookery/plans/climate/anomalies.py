@@ -1,6 +1,6 @@
 """Anomalies are degrees above or below a baseline, in the column ``mean``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.dates import decade, month_label, parse_year_month
@@ -22,9 +22,7 @@ def annual_trends(annual: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     The mean runs over ten rows rather than ten years, and one value among them is enough.
     """
     rows = annual.where(F.col("source") == source).select("station_id", "year", finite("mean").alias("anomaly"))
-    series = series_stats(
-        rows.distinct(), ["station_id"], ["year"], "anomaly", size=SMOOTHING_ROWS, min_values=1, profile=rows
-    )
+    series = series_stats(rows, ["station_id"], ["year"], "anomaly", size=SMOOTHING_ROWS, min_values=1)
     above, below = split_at_baseline("anomaly")
     return series.select(
         *rows.columns,
@@ -60,7 +58,7 @@ def month_by_decade(monthly: DataFrame, source: str = DEFAULT_SOURCE, since: int
     start = parse_year_month("year")
     dated = stamps.select(decade(F.year(start)).alias("decade"), F.month(start).alias("month"), "n", "total")
 
-    def cell(month: int):
+    def cell(month: int) -> Column:
         n, total = (F.sum(F.when(F.col("month") == month, F.col(name))) for name in ("n", "total"))
         return F.struct(
             F.lit(month).cast("bigint").alias("month"),

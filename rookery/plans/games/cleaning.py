@@ -13,6 +13,7 @@ from rookery.operators.constraints import (
     row_violations,
     violating_rows,
 )
+from rookery.operators.profiling import drop_wide_copies
 from rookery.plans.games import model
 from rookery.runtime import run_together
 from rookery.sources.csv_files import export_csv
@@ -29,7 +30,8 @@ def clean_games(raw: DataFrame) -> DataFrame:
 
     All input columns pass through, and cleaning the result again changes nothing.
     """
-    return model.distinct_games(raw.where(~breaks_any(cleaning_rules()))).withColumns(
+    cleanable = drop_wide_copies(raw, "game_id").where(~breaks_any(cleaning_rules()))
+    return cleanable.withColumns(
         {
             **model.clock(),
             "rating_diff": model.rating_diff(),
@@ -43,7 +45,8 @@ def clean_games(raw: DataFrame) -> DataFrame:
 
 def check_cleaned(cleaned: DataFrame) -> DataFrame:
     """Report missing rating differences and repeated rows. A repeated row repeats its id, which is cheaper to find."""
-    return report(cleaned, {**row_violations(not_null_rules(["rating_diff"])), "unique_rows": key_violations("game_id")})
+    missing = row_violations(not_null_rules(["rating_diff"]))
+    return report(cleaned, {**missing, "unique_rows": key_violations("game_id")})
 
 
 def checked_clean_games(raw: DataFrame) -> DataFrame:

@@ -50,11 +50,12 @@ def rated_turns_bootstrap(games: DataFrame, replicates: int = 1000, seed: int =
 def rating_group_crosstab(games: DataFrame) -> DataFrame:
     """Outcomes per rating group, as observed and as expected if the group didn't matter."""
     expected = with_expected_counts(_outcomes_per_group(games), list(_OUTCOMES.values()))
-    return expected.withColumnsRenamed({"expected_white_wins": "expected_white", "expected_black_wins": "expected_black"})
+    short_names = {"expected_white_wins": "expected_white", "expected_black_wins": "expected_black"}
+    return expected.withColumnsRenamed(short_names)
 
 
 def rating_group_test(games: DataFrame) -> DataFrame:
-    """The chi-square test of outcome against rating group, and the effect of a high over a low rating on White's wins."""
+    """The chi-square test of outcome against rating group, and Cohen's d of White's wins, high against low."""
     table, group = materialize(_outcomes_per_group(games)), F.col("rating_group")
     played = sum(F.col(name) for name in _OUTCOMES.values())
     effect = compare_means(rate_moments(table, "white_wins", played, F.when(group != "medium", group == "high")))

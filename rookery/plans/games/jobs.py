@@ -7,6 +7,7 @@ from rookery.operators.constraints import enforce
 from rookery.operators.sampling import sample_distinct
 from rookery.operators.sketches import frequent_items
 from rookery.plans.games import charts, cleaning, hypotheses, model, outcomes, quality
+from rookery.plans.games.model import RATINGS
 from rookery.runtime import output_root
 from rookery.sources.inputs import read_input
 from rookery.sources.tables import Table
@@ -16,8 +17,8 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "games_raw")
 
 
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.distinct_games(_raw(spark, data_dir))
+def _games(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return model.distinct_games(_raw(spark, data_dir), *columns)
 
 
 def games_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def repeated_move_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening codes whose valid games disagree about the opening's name."""
-    return quality.opening_name_conflicts(model.valid_games(_raw(spark, data_dir)))
+    return quality.opening_name_conflicts(model.valid_games(_raw(spark, data_dir), "opening_code", "opening_fullname"))
 
 
 def games_clean_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,59 +51,59 @@ def games_clean_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def favourite_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of undrawn games that go to the higher rating."""
-    return outcomes.favourite_win_rate(_games(spark, data_dir))
+    return outcomes.favourite_win_rate(_games(spark, data_dir, "winner", *RATINGS))
 
 
 def white_win_rate_by_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether White fares differently when a game is rated."""
-    return outcomes.white_win_rate_by_rated(_games(spark, data_dir))
+    return outcomes.white_win_rate_by_rated(_games(spark, data_dir, "rated", "winner"))
 
 
 def game_length_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the games divide into short, medium and long ones."""
-    return outcomes.length_shares(_games(spark, data_dir))
+    return outcomes.length_shares(_games(spark, data_dir, "turns"))
 
 
 def opening_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening families and their sizes."""
-    return outcomes.family_counts(_games(spark, data_dir))
+    return outcomes.family_counts(_games(spark, data_dir, "opening_fullname"))
 
 
 def top_family_per_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening family with which each colour wins most often."""
-    return outcomes.top_family_per_winner(_games(spark, data_dir))
+    return outcomes.top_family_per_winner(_games(spark, data_dir, "winner", "opening_fullname"))
 
 
 def time_control_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game length, draws and losses on time for each clock setting."""
-    return outcomes.time_controls(_games(spark, data_dir))
+    return outcomes.time_controls(_games(spark, data_dir, "time_increment", "turns", "victory_status", "winner"))
 
 
 def turns_by_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean length for every status and winner. The wide form is stored, and the long form returned."""
-    wide, long = outcomes.turns_by_outcome(_games(spark, data_dir))
+    wide, long = outcomes.turns_by_outcome(_games(spark, data_dir, "victory_status", "winner", "turns"))
     Table(spark, f"{output_root(spark, output_dir)}/turns_by_outcome_wide").replace(wide)
     return long
 
 
 def game_distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of game length and rating gap, and of their square roots."""
-    return charts.distribution_profile(_games(spark, data_dir))
+    return charts.distribution_profile(_games(spark, data_dir, "turns", *RATINGS))
 
 
 def game_distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of game length and rating gap, and of their square roots."""
-    return charts.distribution_histograms(_games(spark, data_dir))
+    return charts.distribution_histograms(_games(spark, data_dir, "turns", *RATINGS))
 
 
 def turns_box_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of game length for each way a game ends."""
-    return charts.turns_box_by_status(_games(spark, data_dir))
+    return charts.turns_box_by_status(_games(spark, data_dir, "victory_status", "turns"))
 
 
 def rating_turns_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rated games on a 50 by 50 grid of White's rating and game length."""
-    return charts.rating_turns_density(_games(spark, data_dir))
+    return charts.rating_turns_density(_games(spark, data_dir, "rated", "white_rating", "turns"))
 
 
 def rated_scatter_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 42) -> DataFrame:
@@ -113,32 +114,32 @@ def rated_scatter_sample(spark: SparkSession, data_dir: str, size: int = 500, se
 
 def rated_vs_unrated_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether rated games last longer, by Welch's test, with effect size and interval."""
-    return hypotheses.rated_turns_test(_games(spark, data_dir))
+    return hypotheses.rated_turns_test(_games(spark, data_dir, "rated", "turns"))
 
 
 def opening_rated_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether rated games last longer, tested within each opening code."""
-    return hypotheses.rated_turns_test_per_opening(_games(spark, data_dir))
+    return hypotheses.rated_turns_test_per_opening(_games(spark, data_dir, "opening_code", "rated", "turns"))
 
 
 def rated_turns_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether rated games last longer, by the Mann-Whitney test."""
-    return hypotheses.rated_turns_rank_test(_games(spark, data_dir))
+    return hypotheses.rated_turns_rank_test(_games(spark, data_dir, "rated", "turns"))
 
 
 def rated_turns_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much longer rated games last, as an interval from 1,000 resamples."""
-    return hypotheses.rated_turns_bootstrap(_games(spark, data_dir))
+    return hypotheses.rated_turns_bootstrap(_games(spark, data_dir, "rated", "turns"))
 
 
 def rating_group_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and expected outcomes for low, medium and high ratings of White."""
-    return hypotheses.rating_group_crosstab(_games(spark, data_dir))
+    return hypotheses.rating_group_crosstab(_games(spark, data_dir, "white_rating", "winner"))
 
 
 def rating_group_outcome_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether White's rating group bears on the outcome, and how strongly."""
-    return hypotheses.rating_group_test(_games(spark, data_dir))
+    return hypotheses.rating_group_test(_games(spark, data_dir, "white_rating", "winner"))
 
 
 def approx_players_per_opening(spark: SparkSession, data_dir: str, relative_error: float = 0.015) -> DataFrame:

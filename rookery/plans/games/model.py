@@ -12,6 +12,8 @@ from rookery.sources.inputs import GAMES_RAW
 WHITE, BLACK, DRAW = "White", "Black", "Draw"
 WINNERS = (WHITE, BLACK, DRAW)
 
+NAMES = ("white_id", "black_id")
+RATINGS = ("white_rating", "black_rating")
 OPTIONAL_COLUMNS = ("moves", "opening_moves", "opening_response", "opening_variation")
 REQUIRED_COLUMNS = tuple(name for name in GAMES_RAW.names if name not in OPTIONAL_COLUMNS)
 RESULT_CHECKS = {"winner_allowed": "winner IN ('White', 'Black', 'Draw')", "turns_positive": "turns >= 1"}
@@ -34,20 +36,25 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     return complete_rows(raw, REQUIRED_COLUMNS, RESULT_CHECKS)
 
 
-def distinct_games(rows: DataFrame) -> DataFrame:
-    """Each game once. Rows with the same id are copies, so only the columns used later are shuffled."""
-    return rows.dropDuplicates(["game_id"])
+def distinct_games(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each game once, with its id and the named columns, or with all. Rows with the same id must be copies.
 
+    Either way only the columns in use are shuffled. Naming them lets Spark hash instead of sort.
+    """
+    return rows.select("game_id", *columns).distinct() if columns else rows.dropDuplicates(["game_id"])
 
-def valid_games(raw: DataFrame) -> DataFrame:
-    """Each valid game once."""
-    return distinct_games(valid_rows(raw))
+
+def valid_games(raw: DataFrame, *columns: str) -> DataFrame:
+    """``distinct_games`` of the valid rows."""
+    return distinct_games(valid_rows(raw), *columns)
 
 
 def appearances(games: DataFrame) -> DataFrame:
-    """Two rows per game, one per side, with its ``colour``, ``username``, ``rating`` and ``opponent``."""
-    white = {"colour": F.lit(WHITE), "username": "white_id", "rating": "white_rating", "opponent": "black_id"}
-    black = {"colour": F.lit(BLACK), "username": "black_id", "rating": "black_rating", "opponent": "white_id"}
+    """Two rows per game, one per side: its ``colour``, ``username``, ``opponent`` and, if given, ``rating``."""
+    white = {"colour": F.lit(WHITE), "username": "white_id", "opponent": "black_id"}
+    black = {"colour": F.lit(BLACK), "username": "black_id", "opponent": "white_id"}
+    if set(RATINGS) <= set(games.columns):
+        white["rating"], black["rating"] = RATINGS
     return games.select("*", stack(white, black))
 
 

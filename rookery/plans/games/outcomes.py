@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.numbers import percent, rounded_percent, rounded_ratio
-from rookery.operators.aggregates import most_frequent, value_counts, with_share
+from rookery.operators.aggregates import most_frequent, value_counts, with_share, with_total
 from rookery.operators.reshape import find_headings, melt, pivot
 from rookery.plans.games import model
 from rookery.plans.games.model import BLACK, DRAW, WHITE, won_by
@@ -43,7 +43,7 @@ def family_counts(games: DataFrame) -> DataFrame:
     families = names.groupBy(model.opening_family().alias("opening_family")).agg(
         F.sum("count").alias("games"), F.count("*").alias("full_names")
     )
-    return families.withColumn("family_count", families.agg(F.count("*")).scalar())
+    return with_total(families, "family_count", F.count("*"))
 
 
 def top_family_per_winner(games: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def top_family_per_winner(games: DataFrame) -> DataFrame:
 
 def time_controls(games: DataFrame) -> DataFrame:
     """Per clock setting: games, mean length, and the shares lost on time and drawn."""
-    spellings = games.groupBy("time_increment").agg(
+    timed = games.where(model.has_clock())
+    spellings = timed.groupBy("time_increment").agg(
         F.count("*").alias("played"),
         F.sum("turns").alias("turns"),
         F.count("turns").alias("measured"),
@@ -71,7 +72,7 @@ def time_controls(games: DataFrame) -> DataFrame:
         F.try_divide(F.sum("turns"), F.sum("measured")).alias("avg_turns"),
         percent(F.sum("out_of_time"), F.sum("played")).alias("out_of_time_pct"),
         percent(F.sum("draws"), F.sum("played")).alias("draw_pct"),
-    ).where(F.col("time_base").isNotNull())
+    )
 
 
 def turns_by_outcome(games: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ from rookery.functions.numbers import percent
 from rookery.operators.constraints import key_violations, report, row_violations
 from rookery.operators.profiling import digest, duplicate_count
 from rookery.plans.games import model
+from rookery.runtime import fits_broadcast, materialize
 
 
 def quality_profile(raw: DataFrame) -> DataFrame:
@@ -33,11 +34,11 @@ def quality_profile(raw: DataFrame) -> DataFrame:
 
 
 def constraint_report(raw: DataFrame) -> DataFrame:
-    """How many rows break each rule of cleaning and of storage, from one scan."""
+    """How many rows break each rule of cleaning and of storage. Only the ids are shuffled."""
     rules = {**model.validity_rules(), "clock_format": ~model.has_clock()}
     # Rows are equal exactly if their ids are, so both rules count the same rows.
     repeats = dict.fromkeys(("unique_rows", "primary_key"), key_violations("game_id"))
-    return report(raw, {**row_violations(rules), **repeats})
+    return report(raw, row_violations(rules)).unionByName(report(raw, repeats))
 
 
 def repeated_moves(raw: DataFrame) -> DataFrame:
@@ -45,17 +46,18 @@ def repeated_moves(raw: DataFrame) -> DataFrame:
 
     Games are deduplicated and grouped by a digest of their moves; the text is fetched at the end.
     """
-    played = raw.select("game_id", "moves").dropna()
-    shared = (
-        played.select("game_id", digest("moves").alias("digest"))
-        .distinct()
+    played = raw.select("game_id", "moves").where(F.col("moves").isNotNull())
+    shared = materialize(
+        model.distinct_games(played.withColumn("digest", digest("moves")), "digest")
         .groupBy("digest")
         .agg(F.min("game_id").alias("game_id"), F.max("game_id").alias("last_game_id"), F.count("*").alias("games"))
         .where(F.col("games") > 1)
+        .drop("digest")
     )
-    return shared.join(model.distinct_games(played), "game_id").select(
-        F.col("game_id").alias("first_game_id"), "last_game_id", "games", "moves"
-    )
+    if fits_broadcast(shared):
+        played = played.join(F.broadcast(shared), "game_id", "left_semi")
+    texts = shared.join(model.distinct_games(played), "game_id")
+    return texts.select(F.col("game_id").alias("first_game_id"), "last_game_id", "games", "moves")
 
 
 def opening_name_conflicts(games: DataFrame) -> DataFrame:

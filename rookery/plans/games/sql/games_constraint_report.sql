@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT count(*) - count(COLUMNS(* EXCLUDE (moves, opening_moves, opening_response, opening_variation))) AS "not_null_\0",
+    SELECT count(*) - count(COLUMNS(* EXCLUDE (moves, opening_moves, opening_response, opening_variation)))
+               AS "not_null_\0",
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM games_raw)) AS unique_rows,
            count(*) - count(DISTINCT game_id) AS primary_key,
            count(*) FILTER (winner NOT IN ('White', 'Black', 'Draw')) AS winner_allowed,

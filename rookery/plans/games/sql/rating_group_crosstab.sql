@@ -1,6 +1,7 @@
 -- uses: distinct_games
 WITH observed AS (
-    SELECT CASE WHEN white_rating <= 1400 THEN 'low' WHEN white_rating <= 1800 THEN 'medium' ELSE 'high' END AS rating_group,
+    SELECT CASE WHEN white_rating <= 1400 THEN 'low' WHEN white_rating <= 1800 THEN 'medium' ELSE 'high' END
+               AS rating_group,
            count(*) FILTER (winner = 'White') AS white_wins,
            count(*) FILTER (winner = 'Black') AS black_wins,
            count(*) FILTER (winner = 'Draw') AS draws,

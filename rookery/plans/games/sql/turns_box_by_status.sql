@@ -1,6 +1,8 @@
 -- uses: distinct_games
 WITH lengths AS (
-    SELECT victory_status, turns::DOUBLE AS turns FROM distinct_games WHERE victory_status IS NOT NULL AND turns IS NOT NULL
+    SELECT victory_status, turns::DOUBLE AS turns
+    FROM distinct_games
+    WHERE victory_status IS NOT NULL AND turns IS NOT NULL
 ),
 boxes AS (
     SELECT victory_status, quantile_cont(turns, 0.25) AS q1, quantile_cont(turns, 0.5) AS median,

@@ -7,6 +7,8 @@ WITH cells AS (
     GROUP BY victory_status, winner
 ),
 grid AS (
-    SELECT victory_status, unnest((SELECT list(DISTINCT winner) FROM cells)) AS winner FROM cells GROUP BY victory_status
+    SELECT victory_status, unnest((SELECT list(DISTINCT winner) FROM cells)) AS winner
+    FROM cells
+    GROUP BY victory_status
 )
 SELECT * FROM grid LEFT JOIN cells USING (victory_status, winner)

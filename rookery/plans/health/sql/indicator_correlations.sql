@@ -1,6 +1,6 @@
 -- uses: health_values
 WITH cells AS MATERIALIZED (
-    SELECT * FROM health_values
+    SELECT row_id, name, value - min(value) OVER (PARTITION BY name) AS value FROM health_values
 ),
 points AS (
     SELECT a.name AS col_a, b.name AS col_b, a.value + 0 * b.value AS x, b.value + 0 * a.value AS y

@@ -1,6 +1,6 @@
 -- uses: health_values
 WITH cells AS MATERIALIZED (
-    SELECT * FROM health_values
+    SELECT row_id, name, value - min(value) OVER (PARTITION BY name) AS value FROM health_values
 ),
 plain AS (
     SELECT x.name, count(*) AS n,

@@ -20,14 +20,8 @@ def line_table(spark: SparkSession, output_dir: str) -> Table:
 
 def parse_games(lines: DataFrame) -> DataFrame:
     """Every line with its outcome: a loaded one has its typed values, a malformed one its text and reason."""
-    outcome = F.col("outcome")
-    return parse_lines(lines, GAMES_RAW).select(
-        *LINE_COLUMNS,
-        *(F.when(outcome == LOADED, F.col(name)).alias(name) for name in GAMES_RAW.names),
-        F.when(outcome == MALFORMED, F.col("line")).alias("line"),
-        "reason",
-        outcome,
-    )
+    evidence = F.when(F.col("outcome") == MALFORMED, F.col("line")).alias("line")
+    return parse_lines(lines, GAMES_RAW).select(*LINE_COLUMNS, *GAMES_RAW.names, evidence, "reason", "outcome")
 
 
 def loaded_games(parsed: DataFrame) -> DataFrame:
@@ -45,5 +39,5 @@ def load_report(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_name").agg(
         F.count("*").alias("total_lines"),
         *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (SKIPPED, MALFORMED, LOADED)),
-        F.zeroifnull(F.sum("turns")).alias("loaded_turns"),
+        F.zeroifnull(F.sum(F.when(F.col("outcome") == LOADED, F.col("turns")))).alias("loaded_turns"),
     )

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.plans.games.model import distinct_games, valid_rows
+from rookery.plans.games.model import RATINGS, distinct_games
 from rookery.plans.models import outcome, win_curve
-from rookery.plans.star.exports import features_of_valid_rows
+from rookery.plans.star.exports import features_of_export
 from rookery.runtime import materialize, output_root
 from rookery.sources.inputs import read_input
 from rookery.sources.models import save_model
@@ -21,7 +21,7 @@ HOLD_OUT_EVERY = 5
 def outcome_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a model of the winner, measure it on a held-out fifth of the games, and score them all."""
     root = output_root(spark, output_dir)
-    features = materialize(features_of_valid_rows(valid_rows(read_input(spark, data_dir, "games_raw"))))
+    features = materialize(features_of_export(read_input(spark, data_dir, "games_raw")))
     features = features.withColumn("held_out", F.col("game_id") % HOLD_OUT_EVERY == 0)
     model = outcome.train(features.where(~F.col("held_out")))
     save_model(spark, model, f"{root}/outcome_model")
@@ -33,4 +33,5 @@ def outcome_classifier(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def win_probability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How White's chance of winning rises with the lead in rating."""
-    return win_curve.win_probability_curves(distinct_games(read_input(spark, data_dir, "games_raw")))
+    games = distinct_games(read_input(spark, data_dir, "games_raw"), "rated", "winner", *RATINGS)
+    return win_curve.win_probability_curves(games)

@@ -8,40 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.labels import classify
+from rookery.operators.aggregates import value_counts
 from rookery.plans.games.model import WINNERS
-from rookery.runtime import small_table
+from rookery.runtime import materialize, small_table
 
 CHANCES = {winner: f"p_{winner.lower()}" for winner in WINNERS}
 OPENING_SLOTS = 512
 
 # Each input varies by about 1, so that one penalty suits all: it hardly touches these, and pulls
 # the effects of rare openings to zero. The rating edge is bounded against implausible ratings.
+# Rounding leaves each input a few dozen values at most, so that many games share one example.
 _INPUTS = {
-    "edge": "4 * tanh(rating_diff / 800)",
-    "mismatch": "4 * tanh(abs(rating_diff) / 800)",
-    "log_turns": "ln(turns) - 4",
+    "edge": "round(16 * tanh(rating_diff / 800)) / 4",
+    "mismatch": "abs(round(16 * tanh(rating_diff / 800))) / 4",
+    "log_turns": "round(2 * ln(turns)) / 2 - 4",
     "white_moved_last": "2 * (turns % 2) - 1",
     "is_rated": "2 * rated - 1",
-    "log_experience": "ln(white_experience) / 3",
+    "log_experience": "round(log10(white_experience))",
 }
 
+# One unremarkable game per result keeps every chance above zero, even for a result that never occurred.
+_NEUTRAL_GAME = {"rating_diff": 0, "turns": 60, "rated": 1, "opening_shortname": "", "white_experience": 1}
+
 
 def train(features: DataFrame, penalty: float = 0.01, max_iterations: int = 30) -> PipelineModel:
-    """Fit the model to labelled games. Openings are hashed, so that it can score ones it never saw."""
-    # One neutral game per result keeps every chance above zero, even for a result that never occurred.
-    neutral = small_table(
-        features.sparkSession,
-        [(0, 60, 1, "", 1, winner) for winner in WINNERS],
-        "rating_diff bigint, turns bigint, rated bigint, opening_shortname string, white_experience bigint, label string",
-    )
-    examples = features.select(neutral.columns).unionByName(neutral)
-    inputs = ", ".join(f"CAST({formula} AS double) AS {name}" for name, formula in _INPUTS.items())
+    """Fit the model to labelled games. Openings are hashed, so that it can score ones it never saw.
+
+    The games are read once. The iterations run on their distinct examples, weighted by their games.
+    """
+    labelled = features.select(*_NEUTRAL_GAME, "label")
+    neutral = small_table(features.sparkSession, [(*_NEUTRAL_GAME.values(), won) for won in WINNERS], labelled.schema)
+    formulas = ", ".join(f"CAST({formula} AS double) AS {name}" for name, formula in _INPUTS.items())
+    inputs = SQLTransformer(statement=f"SELECT *, {formulas} FROM __THIS__")
+    result = (F.array_position(F.lit(list(WINNERS)), F.col("label")) - 1).alias("result")
+    examples = value_counts(inputs.transform(labelled.union(neutral)), *_INPUTS, "opening_shortname", result)
     stages = [
-        SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
         FeatureHasher(inputCols=["opening_shortname"], outputCol="opening", numFeatures=OPENING_SLOTS),
         VectorAssembler(inputCols=[*_INPUTS, "opening"], outputCol="features"),
         LogisticRegression(
             labelCol="result",
+            weightCol="count",
             family="multinomial",
             regParam=penalty,
             standardization=False,
@@ -49,7 +55,7 @@ def train(features: DataFrame, penalty: float = 0.01, max_iterations: int = 30)
             tol=1e-5,
         ),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("result", F.array_position(F.lit(list(WINNERS)), F.col("label")) - 1))
+    return PipelineModel([inputs, *Pipeline(stages=stages).fit(materialize(examples)).stages])
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

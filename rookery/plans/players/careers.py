@@ -1,11 +1,11 @@
-"""How players fare over time. Every function takes each game once."""
+"""How players fare over time. The trends skip copies of games; the other functions take each game once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import most_frequent, value_counts
 from rookery.operators.windows import series_stats
-from rookery.plans.games.model import BLACK, DRAW, appearances, won_by
+from rookery.plans.games.model import BLACK, DRAW, WHITE, appearances, won_by
 
 REGULAR_GAMES = 15
 FORM_GAMES = 5
@@ -20,34 +20,31 @@ def most_active_white(games: DataFrame, min_games: int = REGULAR_GAMES) -> str |
     return top.white_id if top else None
 
 
-def white_rating_trends(games: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def white_rating_trends(games: DataFrame) -> DataFrame:
     """Each White player's games in order, with the five-game mean, the career mean and the peak of their rating."""
     ratings = games.select("white_id", "game_id", "white_rating")
-    series = series_stats(ratings, ["white_id"], ["game_id"], "white_rating", size=FORM_GAMES, profile=profile)
+    series = series_stats(ratings, ["white_id"], ["game_id"], "white_rating", size=FORM_GAMES)
     return series.withColumnsRenamed(_TREND_NAMES).select(
         "white_id", "game_id", "game_number", "white_rating", "rolling_5", "expanding_avg", "is_peak"
     )
 
 
-def rating_trends(games: DataFrame, min_games: int = REGULAR_GAMES, profile: DataFrame | None = None) -> DataFrame:
+def rating_trends(games: DataFrame, min_games: int = REGULAR_GAMES) -> DataFrame:
     """Each regular player's appearances in either colour, with the change and the means of their rating."""
-
-    def rated_seats(rows: DataFrame) -> DataFrame:
-        seats = appearances(rows).select("username", "game_id", "colour", "rating").dropna()
-        # In a game against oneself, White comes first.
-        return seats.withColumn("is_black", F.col("colour") == BLACK)
-
-    series = series_stats(
-        rated_seats(games),
-        ["username"],
-        ["game_id", "is_black"],
+    # In a game against oneself, White comes first.
+    seats = appearances(games).select("username", "game_id", (F.col("colour") == BLACK).alias("is_black"), "rating")
+    series = series_stats(seats.dropna(), ["username"], ["game_id", "is_black"], "rating", size=FORM_GAMES)
+    regulars = series.where(F.col("series_length") >= min_games).withColumnsRenamed(_TREND_NAMES)
+    return regulars.select(
+        "username",
+        "game_id",
+        F.when(F.col("is_black"), BLACK).otherwise(WHITE).alias("colour"),
+        "game_number",
         "rating",
-        size=FORM_GAMES,
-        profile=None if profile is None else rated_seats(profile),
+        (F.col("rating") - F.col("previous")).alias("rating_change"),
+        "rolling_5",
+        "expanding_avg",
     )
-    regulars = series.where(F.col("series_length") >= min_games).withColumnsRenamed(_TREND_NAMES)
-    change = (F.col("rating") - F.col("previous")).alias("rating_change")
-    return regulars.select("username", "game_id", "colour", "game_number", "rating", change, "rolling_5", "expanding_avg")
 
 
 def career_summaries(games: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.plans.games import model
+from rookery.plans.games.model import NAMES, RATINGS
 from rookery.plans.players import careers, network
 from rookery.sources.inputs import read_input
 
@@ -11,19 +12,19 @@ from rookery.sources.inputs import read_input
 def top_player_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history of whoever had White most often."""
     raw = read_input(spark, data_dir, "games_raw")
-    own = raw.where(F.col("white_id") == careers.most_active_white(model.distinct_games(raw)))
-    return careers.white_rating_trends(model.distinct_games(own), profile=own)
+    own = raw.where(F.col("white_id") == careers.most_active_white(model.distinct_games(raw, "white_id")))
+    return careers.white_rating_trends(own)
 
 
 def all_player_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history, over both colours, of everyone with 15 or more appearances."""
-    raw = read_input(spark, data_dir, "games_raw")
-    return careers.rating_trends(model.distinct_games(raw), profile=raw)
+    return careers.rating_trends(read_input(spark, data_dir, "games_raw"))
 
 
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's record in valid games, in one line."""
-    return careers.career_summaries(model.valid_games(read_input(spark, data_dir, "games_raw")))
+    raw = read_input(spark, data_dir, "games_raw")
+    return careers.career_summaries(model.valid_games(raw, "winner", "opening_code", *NAMES, *RATINGS))
 
 
 def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +34,4 @@ def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's strength, judged by results and opponents rather than by rating."""
-    return network.strengths(model.valid_games(read_input(spark, data_dir, "games_raw")))
+    return network.strengths(model.valid_games(read_input(spark, data_dir, "games_raw"), "winner", *NAMES))

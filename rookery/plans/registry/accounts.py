@@ -25,6 +25,8 @@ COUNTRY_ALIASES = {
     "Spain": ("ES",),
 }
 
+MAIN_GAME_COLUMNS = ("white_id", "white_rating", "winner", "turns", "rated")
+
 
 def country_spellings(registry: DataFrame) -> DataFrame:
     """Each spelling of a country, what it is standardized to, and its number of rows."""
@@ -50,7 +52,7 @@ def with_white_country(
 def games_with_country(games: DataFrame, registry: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Every game's main columns, with the White player's country."""
     enriched = with_white_country(games, account_countries(registry), ["game_id"], profile)
-    return enriched.select("game_id", "white_id", "white_rating", "winner", "turns", "rated", "country")
+    return enriched.select("game_id", *MAIN_GAME_COLUMNS, "country")
 
 
 def coverage(games: DataFrame, registry: DataFrame) -> DataFrame:

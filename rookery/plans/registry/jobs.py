@@ -32,7 +32,8 @@ def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def games_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game, valid or not, with the country of its White player."""
     raw = read_input(spark, data_dir, "games_raw")
-    return accounts.games_with_country(model.distinct_games(raw), _registry(spark, data_dir), profile=raw)
+    games = model.distinct_games(raw, *accounts.MAIN_GAME_COLUMNS)
+    return accounts.games_with_country(games, _registry(spark, data_dir), profile=raw)
 
 
 def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +43,11 @@ def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each country's players do in valid games."""
-    games = model.valid_games(read_input(spark, data_dir, "games_raw"))
+    games = model.valid_games(read_input(spark, data_dir, "games_raw"), "winner", *model.NAMES, *model.RATINGS)
     return accounts.country_scoreboard(games, _registry(spark, data_dir))
 
 
 def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the registry's game counts and the export disagree."""
-    games = model.distinct_games(read_input(spark, data_dir, "games_raw"))
+    games = model.distinct_games(read_input(spark, data_dir, "games_raw"), *model.NAMES)
     return accounts.reconciliation(games, _registry(spark, data_dir))

@@ -11,9 +11,6 @@ unquoted AS (
     FROM written
 )
 SELECT *,
-       ['game_id', 'rated', 'turns', 'victory_status', 'winner', 'time_increment', 'white_id', 'white_rating',
-        'black_id', 'black_rating', 'moves', 'opening_code', 'opening_moves', 'opening_fullname',
-        'opening_shortname', 'opening_response', 'opening_variation'][field_no] AS column_name,
        CASE WHEN field IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None') THEN 'null'
             WHEN lower(field) IN ('true', 'false') THEN 'boolean'
             WHEN regexp_full_match(field, '[+-]?\d+') AND try_cast(field AS BIGINT) IS NOT NULL THEN 'whole'

@@ -69,6 +69,7 @@ def build_from_lines(lines: DataFrame, output_dir: str) -> DataFrame:
 def _rejected_lines(parsed: DataFrame, kept: DataFrame) -> DataFrame:
     """The malformed, invalid and repeated lines, each with its reason."""
     loaded = loaded_games(parsed)
-    repeated = model.valid_rows(loaded).join(kept, "line_id", "left_anti").withColumn("reason", F.lit("repeated game_id"))
+    passed_over = model.valid_rows(loaded).join(kept, "line_id", "left_anti")
+    repeated = passed_over.withColumn("reason", F.lit("repeated game_id"))
     rejected = (quarantined_lines(parsed), violating_rows(loaded, model.validity_rules()), repeated)
     return union_all([rows.select(*LINE_COLUMNS, "reason") for rows in rejected])

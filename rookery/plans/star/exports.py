@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rookery.operators.aggregates import value_counts
 from rookery.operators.joins import lookup
 from rookery.operators.windows import rank_within
-from rookery.plans.games.model import rating_diff
-from rookery.plans.star.normalize import build_games, build_openings
+from rookery.plans.games import model
+from rookery.plans.star.normalize import build_openings
 from rookery.runtime import materialize
-from rookery.sources.csv_files import export_csv
+from rookery.sources.csv_files import export_csv, first_rows
 
 log = logging.getLogger(__name__)
 
@@ -30,19 +30,20 @@ def feature_table(games: DataFrame, openings: DataFrame, profile: DataFrame | No
     features = lookup(games, experience, "white_id", "inner", spread_by=["game_id"], profile=profile)
     return lookup(features, named, "opening_code", "inner", spread_by=["game_id"], profile=profile).select(
         "game_id",
-        rating_diff().alias("rating_diff"),
+        model.rating_diff().alias("rating_diff"),
         "turns",
-        "rated",
+        F.col("rated").cast("bigint"),
         "opening_shortname",
         "white_experience",
         F.col("winner").alias("label"),
     )
 
 
-def features_of_valid_rows(valid: DataFrame) -> DataFrame:
-    """The ``feature_table`` straight from an export's valid rows."""
+def features_of_export(raw: DataFrame) -> DataFrame:
+    """The ``feature_table`` straight from an export, without storing the star."""
+    games = model.valid_games(raw, "white_id", "opening_code", "turns", "rated", "winner", *model.RATINGS)
     # Once the openings are written their true size is known, and the join can broadcast them.
-    return feature_table(build_games(valid), materialize(build_openings(valid)), profile=valid)
+    return feature_table(games, materialize(build_openings(model.valid_rows(raw))), profile=raw)
 
 
 def export_game_ranks(games: DataFrame, path: str, profile: DataFrame | None = None) -> DataFrame:
@@ -50,6 +51,6 @@ def export_game_ranks(games: DataFrame, path: str, profile: DataFrame | None = N
     lengths = games.select("white_id", "game_id", "turns")
     ranks = rank_within(lengths, ["white_id"], "turns", "turn_rank", descending=True, profile=profile)
     exported = export_csv(ranks.orderBy(*RANK_ORDER), path)
-    preview = exported.orderBy(*RANK_ORDER).take(PREVIEW_ROWS)
+    preview = first_rows(exported, PREVIEW_ROWS)
     log.info("%s begins:\n%s", path, "\n".join(",".join(map(str, row)) for row in [exported.columns, *preview]))
     return exported

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rookery.operators.constraints import conform
 from rookery.plans.games import model
+from rookery.plans.games.model import NAMES, RATINGS
 from rookery.plans.star import build, exports, feed, load, normalize, questions, user_sql
 from rookery.plans.star.schema import GAMES, OPENINGS, PLAYERS, find_games, open_star
 from rookery.runtime import materialize, output_root
@@ -13,12 +14,20 @@ from rookery.sources.database import Database
 from rookery.sources.inputs import read_input, read_lines
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "games_raw")
+
+
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.valid_rows(read_input(spark, data_dir, "games_raw"))
+    return model.valid_rows(_raw(spark, data_dir))
+
+
+def _games(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return model.valid_games(_raw(spark, data_dir), *columns)
 
 
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.build_games(_valid(spark, data_dir))
+def _players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.build_players(_games(spark, data_dir, *NAMES, *RATINGS))
 
 
 def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) -> Database:
@@ -36,13 +45,13 @@ def star_build_from_csv(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def star_schema_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store players, openings and games under their rules, quarantine invalid rows, and return the games."""
-    return load.load_star(read_input(spark, data_dir, "games_raw"), output_root(spark, output_dir)).read("games")
+    return load.load_star(_raw(spark, data_dir), output_root(spark, output_dir)).read("games")
 
 
 def players_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check and store the players table by itself."""
     database = Database(spark, output_root(spark, output_dir), [PLAYERS])
-    return database.write("players", normalize.build_players(_games(spark, data_dir)))
+    return database.write("players", _players(spark, data_dir))
 
 
 def openings_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +60,9 @@ def openings_dimension(spark: SparkSession, data_dir: str, output_dir: str | Non
     return database.write("openings", normalize.build_openings(_valid(spark, data_dir)))
 
 
-def star_schema_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def star_schema_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Show what loading ``game_feed`` unchecked would do: add it to a trial copy of the star and audit that."""
     star = open_star(spark, f"{output_root(spark, output_dir)}/unchecked_star")
     sizes = load.store_star(star, _valid(spark, data_dir))
@@ -65,7 +76,7 @@ def player_games_lookup(
     """One player's games as White, from the stored games; these are stored first if they aren't there yet."""
     star = open_star(spark, output_root(spark, output_dir))
     if not star.tables["games"].exists():
-        star.stage("games", _games(spark, data_dir)).publish()
+        star.stage("games", normalize.build_games(_valid(spark, data_dir))).publish()
     return find_games(star.tables["games"], white_id=player)
 
 
@@ -84,7 +95,7 @@ def players_incremental_merge(spark: SparkSession, data_dir: str, output_dir: st
     valid = _valid(spark, data_dir)
     database = Database(spark, f"{output_root(spark, output_dir)}/tallies", [feed.TALLIED_PLAYERS])
     if not database.exists():
-        database.write("players", normalize.player_tallies(model.distinct_games(valid)))
+        database.write("players", normalize.player_tallies(model.distinct_games(valid, *NAMES, *RATINGS)))
     feed.merge_players(database, valid, read_input(spark, data_dir, "game_feed"))
     is_new = F.col("new_games") == F.col("total_games")
     return database.read("players").select(*PLAYERS.columns, "new_games", is_new.alias("is_new"))
@@ -94,68 +105,71 @@ def players_append_defaults(spark: SparkSession, data_dir: str, output_dir: str
     """Add the accounts of ``player_registry`` that have no games to the stored players, and return them."""
     database = Database(spark, output_root(spark, output_dir), [PLAYERS])
     if not database.exists():
-        database.write("players", normalize.build_players(_games(spark, data_dir)))
+        database.write("players", _players(spark, data_dir))
     return feed.append_accounts(database, read_input(spark, data_dir, "player_registry"))
 
 
 def feature_table_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each game's features and its winner as CSV, for training models."""
-    return export_csv(exports.features_of_valid_rows(_valid(spark, data_dir)), f"{output_root(spark, output_dir)}/features")
+    return export_csv(exports.features_of_export(_raw(spark, data_dir)), f"{output_root(spark, output_dir)}/features")
 
 
 def game_ranks_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all games as sorted CSV, each ranked by length among its White player's games."""
-    valid, path = _valid(spark, data_dir), f"{output_root(spark, output_dir)}/game_ranks"
-    return exports.export_game_ranks(normalize.build_games(valid), path, profile=valid)
+    raw, path = _raw(spark, data_dir), f"{output_root(spark, output_dir)}/game_ranks"
+    return exports.export_game_ranks(model.valid_rows(raw), path, profile=raw)
 
 
 def star_sql_query(spark: SparkSession, data_dir: str, sql: str = user_sql.BUSY_PLAYER_REPERTOIRES) -> DataFrame:
     """Run any query over ``games``, ``players`` and ``openings``; by default, the busy players' repertoires."""
     valid = _valid(spark, data_dir)
-    games, openings = normalize.build_games(valid), materialize(normalize.build_openings(valid))
-    return user_sql.run_query(spark, sql, games=games, players=normalize.build_players(games), openings=openings)
+    games, openings = conform(model.distinct_games(valid), GAMES), materialize(normalize.build_openings(valid))
+    # A join would add this filter to its own side only, and the uses of the table could no longer share their work.
+    players = normalize.build_players(games).where(F.col("username").isNotNull())
+    return user_sql.run_query(spark, sql, games=games, players=players, openings=openings)
 
 
 def game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many games there are, and how many are rated."""
-    return questions.game_totals(_games(spark, data_dir))
+    return questions.game_totals(_games(spark, data_dir, "rated"))
 
 
 def winner_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of White's wins, Black's wins and draws."""
-    return questions.winner_shares(_games(spark, data_dir))
+    return questions.winner_shares(_games(spark, data_dir, "winner"))
 
 
 def victory_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How games end, and how long each kind lasts."""
-    return questions.victory_status_summary(_games(spark, data_dir))
+    return questions.victory_status_summary(_games(spark, data_dir, "victory_status", "turns"))
 
 
 def longest_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten games with the most turns."""
-    return questions.longest_games(_games(spark, data_dir))
+    return questions.longest_games(_games(spark, data_dir, "winner", "turns"))
 
 
 def most_played_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest opening codes, by name."""
     valid = _valid(spark, data_dir)
-    return questions.most_played_openings(normalize.build_games(valid), normalize.build_openings(valid))
+    return questions.most_played_openings(model.distinct_games(valid, "opening_code"), normalize.build_openings(valid))
 
 
 def drawish_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the codes with over ten games, the five that are drawn most often."""
-    return questions.drawish_openings(_games(spark, data_dir))
+    return questions.drawish_openings(_games(spark, data_dir, "opening_code", "winner"))
 
 
 def top_opening_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest opening code for each way of ending."""
-    return questions.top_opening_per_status(_games(spark, data_dir))
+    return questions.top_opening_per_status(_games(spark, data_dir, "victory_status", "opening_code"))
 
 
 def longest_opening_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the families with over 50 games, the three whose games last longest."""
     valid = _valid(spark, data_dir)
-    return questions.longest_opening_families(normalize.build_games(valid), normalize.build_openings(valid))
+    games = model.distinct_games(valid, "opening_code", "turns")
+    return questions.longest_opening_families(games, normalize.build_openings(valid))
 
 
 def players_never_white(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,26 +180,26 @@ def players_never_white(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_white_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five players who won most often as White."""
-    return questions.top_white_winners(normalize.build_games(_valid(spark, data_dir).where(model.won_by(model.WHITE))))
+    return questions.top_white_winners(_games(spark, data_dir, "winner", "white_id"))
 
 
 def top_overall_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five players who won most often in either colour."""
-    return questions.top_overall_winners(_games(spark, data_dir))
+    return questions.top_overall_winners(_games(spark, data_dir, "winner", *NAMES))
 
 
 def stronger_as_black(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most successful players among those who win more with Black."""
-    return questions.stronger_as_black(_games(spark, data_dir))
+    return questions.stronger_as_black(_games(spark, data_dir, "winner", *NAMES))
 
 
 def rating_rank_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's rank by rating among its White player's games."""
-    valid = _valid(spark, data_dir)
-    return questions.rating_rank_per_player(normalize.build_games(valid), profile=valid)
+    raw = _raw(spark, data_dir)
+    return questions.rating_rank_per_player(model.valid_rows(raw), profile=raw)
 
 
 def previous_white_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """White's rating in each game and in their game before, for players with five or more games as White."""
-    valid = _valid(spark, data_dir)
-    return questions.previous_white_rating(normalize.build_games(valid), profile=valid)
+    raw = _raw(spark, data_dir)
+    return questions.previous_white_rating(model.valid_rows(raw), profile=raw)

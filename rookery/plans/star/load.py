@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators import constraints
-from rookery.operators.aggregates import union_all
+from rookery.operators.aggregates import stack, union_all
 from rookery.plans.games import model
 from rookery.plans.star.normalize import build_games, build_openings, build_players
 from rookery.plans.star.schema import GAMES, open_star
@@ -15,9 +15,10 @@ from rookery.sources.tables import Draft, Table
 
 def expected_sizes(valid: DataFrame) -> dict[str, int]:
     """How many rows each table must get from these valid rows, counted apart from the load itself."""
-    keys = {"players": model.appearances(valid).select("username"), "openings": valid.select("opening_code")}
-    sizes = {name: values.distinct().agg(F.count("*")).scalar() for name, values in keys.items()}
-    return valid.agg(F.count_distinct("game_id").alias("games")).withColumns(sizes).first().asDict()
+    keys = valid.select(
+        stack({"games": "game_id"}, {"players": "white_id"}, {"players": "black_id"}, {"openings": "opening_code"})
+    )
+    return keys.distinct().agg(*(F.count(table).alias(table) for table in keys.columns)).first().asDict()
 
 
 def store_star(star: Database, valid: DataFrame) -> dict[str, int]:
@@ -64,7 +65,9 @@ def audit_star(star: Database, expected_rows: dict[str, int], strict: bool = Fal
         )
         for name, spec in star.specs.items()
     ]
-    games, orphan_rules = constraints.mark_orphans(star.read("games"), GAMES, star.parents("games"), list(GAMES.columns))
+    games, orphan_rules = constraints.mark_orphans(
+        star.read("games"), GAMES, star.parents("games"), spread_by=list(GAMES.columns)
+    )
     rules = {
         "games_not_null": constraints.breaks_any(constraints.not_null_rules(GAMES.required)),
         **orphan_rules,

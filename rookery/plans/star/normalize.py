@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import first_per_key
 from rookery.operators.constraints import conform
-from rookery.plans.games.model import BLACK, appearances, distinct_games
+from rookery.plans.games.model import BLACK, appearances
 from rookery.plans.star.schema import GAMES, OPENINGS, PLAYERS
 
 
 def build_games(rows: DataFrame) -> DataFrame:
     """Each game once, in the columns and types of the games table."""
-    return conform(distinct_games(rows), GAMES)
+    return conform(rows, GAMES).distinct()
 
 
 def build_players(games: DataFrame) -> DataFrame:

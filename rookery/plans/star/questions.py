@@ -15,7 +15,8 @@ from rookery.plans.games.model import BLACK, DRAW, WHITE, appearances, won_by
 
 def game_totals(games: DataFrame) -> DataFrame:
     """The number of games, and of rated games."""
-    return games.agg(F.count("*").alias("total_games"), F.count_if(F.col("rated") == 1).alias("rated_games"))
+    rated = F.col("rated").cast("boolean")
+    return games.agg(F.count("*").alias("total_games"), F.count_if(rated).alias("rated_games"))
 
 
 def winner_shares(games: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""What multi-step jobs need from the cluster: shared scratch space and concurrent actions."""
+"""What multi-step jobs need from the cluster: shared scratch space, size estimates and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from rookery.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -39,7 +42,9 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
-    return output_dir or fresh_dir(spark, "output")
+    folder = output_dir or fresh_dir(spark, "output")
+    log.info("writing under %s", folder)
+    return folder.rstrip("/")
 
 
 class Scratch:
@@ -83,6 +88,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).write(rows)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer expects, from the sizes of the files behind ``rows``. Nothing is computed."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``estimated_bytes`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few computed values, such as a model's coefficients, made without Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, LongType
 
-from rookery.functions import as_column
+from rookery.functions import ColumnOrName, as_column
 from rookery.functions.labels import classify
 
 # The spellings of a missing value.
@@ -17,39 +17,33 @@ _WHOLE = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def is_missing(field: Column) -> Column:
-    """Whether the field is absent or spells a missing value."""
-    return field.isNull() | field.isin(*MISSING_TOKENS)
+def null_if_missing(field: ColumnOrName) -> Column:
+    """The field's text, or null if it spells a missing value."""
+    # Unlike ``isin`` this compiles to a loop, which keeps a wide row's code small enough for the JIT compiler.
+    is_missing = F.array_contains(F.split(F.lit(",".join(MISSING_TOKENS)), ","), as_column(field))
+    return F.when(~is_missing, as_column(field))
 
 
-def parse_field(field: Column, data_type: DataType) -> Column:
-    """The field as a value of the type; null if it is missing or isn't of that type.
+def convert(text: ColumnOrName, data_type: DataType) -> Column:
+    """The text as a value of the type, or null if it isn't one.
 
-    This is stricter than a cast, which would take `` 7`` for a number and ``yes`` for a boolean.
+    This is stricter than a cast, which would take `` 7`` for a whole number and ``yes`` for a boolean.
     """
+    value = as_column(text).try_cast(data_type)
     if isinstance(data_type, BooleanType):
-        readable = field.rlike(_BOOLEAN)
-    elif isinstance(data_type, IntegralType):
-        readable = field.rlike(_WHOLE)
-    else:
-        readable = ~is_missing(field)
-    return F.when(readable, field.try_cast(data_type))
-
-
-def is_mistyped(field: Column, data_type: DataType) -> Column:
-    """Whether the field holds something, but nothing of the type."""
-    if isinstance(data_type, StringType):
-        return F.lit(False)
-    return ~is_missing(field) & parse_field(field, data_type).isNull()
+        return F.when(as_column(text).rlike(_BOOLEAN), value)
+    if isinstance(data_type, IntegralType):
+        return F.when(as_column(text).rlike(_WHOLE), value)
+    return value
 
 
 def field_kind(field: Column) -> Column:
     """The first of ``KINDS`` that fits the field."""
     return classify(
         {
-            "null": is_missing(field),
+            "null": null_if_missing(field).isNull(),
             "boolean": field.rlike(_BOOLEAN),
-            "whole": field.rlike(_WHOLE) & field.try_cast("bigint").isNotNull(),
+            "whole": convert(field, LongType()).isNotNull(),
             "decimal": field.rlike(_DECIMAL),
         },
         default="text",
@@ -66,7 +60,9 @@ def infer_types(fields: DataFrame) -> DataFrame:
     columns = fields.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(fields.columns)).alias("position", "column_name")
     )
-    tallies = [F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_values") for kind in KINDS]
+    tallies = [
+        F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_values") for kind in KINDS
+    ]
     _, boolean, whole, decimal, text = (F.col(f"{kind}_values") > 0 for kind in KINDS)
     inferred = classify(
         {"string": text | (boolean & (whole | decimal)), "boolean": boolean, "bigint": whole & ~decimal},

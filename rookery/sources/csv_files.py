@@ -1,13 +1,13 @@
 """CSV files with a header, in which quotes are doubled and a backslash is an ordinary character."""
 
-from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from rookery.functions import as_column
-from rookery.sources.csv_fields import infer_types, is_mistyped, parse_field
+from rookery.sources.csv_fields import convert, infer_types, null_if_missing
 from rookery.sources.tables import Layout, Table
 
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -17,7 +17,7 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ign
 CSV = Layout(
     format="csv",
     write_options={**DIALECT, "header": "true", "lineSep": "\n"},
-    read_options={**DIALECT, "header": "true", "lineSep": "\n", "multiLine": "true", "nullValue": "﷐﷯﷐"},
+    read_options={**DIALECT, "header": "true", "lineSep": "\n", "multiLine": "true", "nullValue": "\ufdd0\ufdef\ufdd0"},
 )
 
 
@@ -29,37 +29,40 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path, CSV).replace(rows)
 
 
+def first_rows(exported: DataFrame, count: int) -> list[Row]:
+    """A preview: the first rows of what ``export_csv`` returned, from its first files only."""
+    reader = exported.sparkSession.read.options(**CSV.read_options).schema(exported.schema)
+    rows = []
+    for uri in sorted(exported.inputFiles()):
+        rows += reader.csv(unquote(uri)).take(count - len(rows))
+        if len(rows) == count:
+            break
+    return rows
+
+
 def read_csv(
     spark: SparkSession, path: str | list[str], schema: StructType | None = None, *, multi_line: bool = False
 ) -> DataFrame:
     """Read CSV files, taking ``NA`` and its kin as null and failing on a value of the wrong type.
 
-    Without a schema, types are inferred from all values in an extra pass. ``multi_line`` allows
-    line breaks inside quotes, at the price of one task per file.
+    The schema's columns are found by name and must all be there. The types of any other columns
+    are inferred from all their values, in an extra pass. ``multi_line`` allows line breaks inside
+    quotes, at the price of one task per file.
     """
-    reader = spark.read.options(**DIALECT, header=True, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
-    fields = (reader.schema(as_text(schema.names)) if schema else reader).csv(path)
-    return apply_schema(fields, schema or infer_schema(fields))
-
-
-def infer_schema(fields: DataFrame) -> StructType:
-    """The schema that ``infer_types`` finds for a frame of text columns."""
-    inferred = dict(infer_types(fields).select("column_name", "inferred_type").collect())
-    return StructType([StructField(name, DataType.fromDDL(inferred[name])) for name in fields.columns])
-
-
-def apply_schema(fields: DataFrame, schema: StructType) -> DataFrame:
-    """Give text columns their declared types. Reading a value of the wrong type fails the job."""
-
-    def typed(column: StructField) -> Column:
-        field = as_column(column.name)
-        complaint = F.concat(F.lit(f"{column.name} is not a {column.dataType.simpleString()}: "), field)
-        checked = F.when(is_mistyped(field, column.dataType), F.raise_error(complaint))
-        return checked.otherwise(parse_field(field, column.dataType)).alias(column.name)
-
-    return fields.select([typed(column) for column in schema])
-
-
-def as_text(names: Sequence[str]) -> StructType:
-    """A schema in which every named column is text."""
-    return StructType([StructField(name, StringType()) for name in names])
+    options = {**DIALECT, "header": True, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
+    fields = spark.read.options(**options).csv(path)
+    types = {column.name: column.dataType for column in schema or ()}
+    if absent := [name for name in types if name not in fields.columns]:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    if undeclared := [as_column(name) for name in fields.columns if name not in types]:
+        inferred = infer_types(fields.select(undeclared)).select("column_name", "inferred_type").collect()
+        types |= {name: DataType.fromDDL(sql_type) for name, sql_type in inferred}
+    return fields.select([_typed(name, types[name]) for name in fields.columns])
+
+
+def _typed(name: str, data_type: DataType) -> Column:
+    text = null_if_missing(name)
+    if data_type == StringType():
+        return text.alias(name)
+    failure = F.raise_error(F.concat(F.lit(f"{name} is not a {data_type.simpleString()}: "), as_column(name)))
+    return F.when(text.isNotNull(), F.coalesce(convert(name, data_type), failure)).alias(name)

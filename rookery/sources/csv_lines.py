@@ -5,14 +5,14 @@ These functions take a frame, batch or streaming, with the columns ``line_no`` a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rookery.functions import as_column
 from rookery.functions.labels import classify
-from rookery.sources.csv_fields import is_mistyped, parse_field
-from rookery.sources.csv_files import DIALECT, as_text
+from rookery.sources.csv_fields import convert, null_if_missing
+from rookery.sources.csv_files import DIALECT
 
 SKIPPED, MALFORMED, LOADED = "skipped", "malformed", "loaded"
 
@@ -22,41 +22,44 @@ _MISCOUNTED = "_miscounted"
 
 
 def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add one text column per field, ``outcome`` and, for a malformed line, the ``reason``.
+    """``parse_lines`` with every field taken as text."""
+    return parse_lines(lines, _as_text(names))
 
-    Headers and empty lines are skipped. A line is malformed if a quote never closes or the number
-    of fields is wrong.
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add one typed column per field, the line's ``outcome`` and, if it is malformed, the ``reason``.
+
+    Headers and empty lines are skipped. A line is malformed if a quote never closes, the number of
+    fields is wrong, or a field isn't of its column's type. Only a loaded line's values mean anything.
     """
-    line = F.col("line")
-    schema = as_text([*names, _MISCOUNTED]).json()
-    record = F.from_csv(line, F.lit(schema), {**DIALECT, "columnNameOfCorruptRecord": _MISCOUNTED})
+    line, options = F.col("line"), {**DIALECT, "columnNameOfCorruptRecord": _MISCOUNTED}
+    record = F.from_csv(line, F.lit(_as_text([*schema.names, _MISCOUNTED]).json()), options)
     # A generator keeps later filters from being rewritten into further parses of the same line.
     fields = lines.select("*", F.inline_outer(F.array(record)))
-    skipped = (F.col("line_no") == 1) | (line == "")
-    fault = classify(
+    texts = fields.withColumns({name: null_if_missing(as_column(name)) for name in schema.names})
+
+    typed = {f"_typed_{column.name}": column for column in schema if column.dataType != StringType()}
+    values = texts.withColumns({value: convert(column.name, column.dataType) for value, column in typed.items()})
+    faults = {
+        "unclosed quote": line.contains('"') & line.rlike(_UNCLOSED_QUOTE),
+        f"not {len(schema)} fields": F.col(_MISCOUNTED).isNotNull(),
+    }
+    for value, column in typed.items():
+        unreadable = as_column(column.name).isNotNull() & as_column(value).isNull()
+        faults[f"{column.name} is not a {column.dataType.simpleString()}"] = unreadable
+    judged = values.withColumns(
         {
-            "unclosed quote": line.contains('"') & line.rlike(_UNCLOSED_QUOTE),
-            f"not {len(names)} fields": F.col(_MISCOUNTED).isNotNull(),
+            "reason": F.when(~_is_skipped(), classify(faults)),
+            **{column.name: as_column(value) for value, column in typed.items()},
         }
     )
-    outcome = classify({SKIPPED: skipped, MALFORMED: F.col("reason").isNotNull()}, default=LOADED)
-    return fields.withColumn("reason", F.when(~skipped, fault)).withColumn("outcome", outcome).drop(_MISCOUNTED)
+    outcome = classify({SKIPPED: _is_skipped(), MALFORMED: F.col("reason").isNotNull()}, default=LOADED)
+    return judged.withColumn("outcome", outcome).drop(_MISCOUNTED, *typed)
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Like ``split_lines`` with typed fields; a field of the wrong type makes its line malformed too."""
-    fields = split_lines(lines, schema.names)
-    mistyped = classify(
-        {
-            f"{column.name} is not a {column.dataType.simpleString()}": is_mistyped(
-                as_column(column.name), column.dataType
-            )
-            for column in schema
-            if not isinstance(column.dataType, StringType)
-        }
-    )
-    reason = F.when(F.col("outcome") == LOADED, mistyped).otherwise(F.col("reason"))
-    typed = {column.name: parse_field(as_column(column.name), column.dataType) for column in schema}
-    return fields.withColumns({**typed, "reason": reason}).withColumn(
-        "outcome", F.when(F.col("reason").isNotNull(), MALFORMED).otherwise(F.col("outcome"))
-    )
+def _is_skipped() -> Column:
+    return (F.col("line_no") == 1) | (F.col("line") == "")
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

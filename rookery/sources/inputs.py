@@ -127,10 +127,10 @@ SCHEMAS = {
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from a data folder, or else ``<name>.csv``; each may be a file or a folder.
 
-    Columns and types come from the data, so columns that the library doesn't know pass through.
+    Columns beyond the declared ones pass through.
     """
     if _comes_as_csv(spark, data_dir, name):
-        return read_csv(spark, f"{data_dir}/{name}.csv", multi_line=True)
+        return read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name], multi_line=True)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

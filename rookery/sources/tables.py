@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
@@ -64,7 +65,7 @@ class Draft:
 
     def publish(self) -> None:
         """Make the rows part of the table. Fails if the table changed after they were staged."""
-        path = f"{self.table.path}/_manifests/{self.manifest.version:09d}.json"
+        path = self.table.manifest_path(self.manifest.version)
         filesystem.create_text(self.table.spark, path, json.dumps(asdict(self.manifest), indent=1))
 
 
@@ -79,14 +80,18 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The current version; version 0 until the first write is published."""
-        name = max(filesystem.names(self.spark, f"{self.path}/_manifests"), default=None)
-        if name is None or name.startswith("."):
+        version = self._latest_version()
+        if not version:
             return Manifest()
-        return Manifest(**json.loads(filesystem.read_text(self.spark, f"{self.path}/_manifests/{name}")))
+        return Manifest(**json.loads(filesystem.read_text(self.spark, self.manifest_path(version))))
+
+    def manifest_path(self, version: int) -> str:
+        """Where a version's manifest is, or will be."""
+        return f"{self.path}/_manifests/{version:09d}.json"
 
     def exists(self) -> bool:
         """Whether a write has been published. Half-written folders don't count."""
-        return self.manifest().version > 0
+        return filesystem.exists(self.spark, self.manifest_path(1))
 
     def folders(self) -> list[str]:
         """The paths that hold the table's current files."""
@@ -174,6 +179,17 @@ class Table:
         if len(self.manifest().upserts) >= MAX_UPSERT_FOLDERS:
             self.replace(self.read())
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last even after a stream has written thousands."""
+
+        def is_unused(version: int) -> bool:
+            return not filesystem.exists(self.spark, self.manifest_path(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
     def _scan(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self.layout.format).options(basePath=self.path, **self.layout.read_options)
         return reader.schema(StructType.fromJson(manifest.schema)).load([f"{self.path}/{name}" for name in names])

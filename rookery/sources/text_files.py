@@ -24,7 +24,8 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = lines.groupBy("split").agg(F.min("counter").alias("first"), F.count("*").alias("lines"))
     splits = materialize(splits.withColumns({"file": F.col("split.file_path"), "file_lines": F.col("lines")}))
-    offsets = running_totals(running_totals(splits, [], "split", ["lines"]), ["file"], "split", ["file_lines"], profile=splits)
+    across_files = running_totals(splits, [], "split", ["lines"])
+    offsets = running_totals(across_files, ["file"], "split", ["file_lines"], profile=splits)
     number = F.col("counter") - F.col("first") + 1
     return lookup(lines, materialize(offsets), "split", "inner", spread_by=["counter"]).select(
         (F.col("lines_before") + number).alias("line_id"),

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from rookery.operators.skew import MIN_PIECE_SETTING
+from rookery.runtime import small_table
 from rookery.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -11,7 +12,11 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -56,3 +61,9 @@ def at_any_size(request, configure, large_table_settings):
     """Runs a test on both the plans for small tables and those for large, skewed ones."""
     if request.param == "large":
         configure(large_table_settings)
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Makes a DataFrame from a schema and a list of tuples."""
+    return lambda schema, rows: small_table(spark, list(rows), schema)

@@ -40,7 +40,8 @@ def test_common_move_sequences(dataset, result):
 @pytest.mark.parametrize("job", [health.approx_indicator_quartiles])
 def test_yearly_quartiles(dataset, result):
     samples = defaultdict(list)
-    for row in dataset.query("SELECT * EXCLUDE (area, country, status, survey_round) FROM health_indicators").to_pylist():
+    figures = dataset.query("SELECT * EXCLUDE (area, country, status, survey_round) FROM health_indicators")
+    for row in figures.to_pylist():
         year = row.pop("year")
         for indicator, value in row.items():
             if is_finite(value):

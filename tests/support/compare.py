@@ -1,7 +1,9 @@
-"""Comparing results without regard to the order of their rows."""
+"""Looking at results and their plans. The order of rows never matters."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,13 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tole
         assert all(_same(a, b, tolerance) for a, b in zip(row, other, strict=True)), f"{row} != {other}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Sort by the exact values first, so that rounding in the doubles can't reorder the rows."""
     rows = [tuple(row) for row in rows]

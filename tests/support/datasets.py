@@ -32,7 +32,7 @@ class Dataset:
 
     def query(self, sql: str) -> pa.Table:
         """DuckDB's answer over the input tables."""
-        return self._database.execute(sql).to_arrow_table()
+        return self._database.sql(sql).to_arrow_table()
 
     def rows(self, table: str) -> list[SimpleNamespace]:
         """All rows of an input table."""

@@ -19,12 +19,13 @@ OPENING_NAMES = [
     "Amber Game: Main Line",
     "Amber Game : Side Line: Deep",
     "Amber Game\t: Tabbed",
-    " Birch Defense : Padded",
+    "\xa0Birch Defense\xa0: Padded",
     'Birch Defense: "Crooked" Trap, Declined',
     "birch defense",
     ": Nameless",
     "",
 ]
+ODD_CLOCKS = ["15", "a+b", "1+2+3", "5+3\n", "٥+٣", "1111111111+0"]
 ODD_TEXTS = ["NA", "", " padded ", "a\r\nb", "a\rb", "ends\n", '"', '""', "\\", 'x\\",y', "#1", "007", "é" * 5000]
 
 
@@ -78,7 +79,7 @@ def _dirty_game(random: Random, game_id: int) -> dict:
     row |= {
         "turns": _mostly(random, row["turns"], [0, -1, 4, 5, 19, 20, 40, 41, 600]),
         "winner": _mostly(random, row["winner"], ["white", "WIN", "White ", "victory_status", "a.b`c", ""]),
-        "time_increment": _mostly(random, row["time_increment"], ["15", "a+b", "1+2+3", "5+3\n", "٥+٣", "1" * 10 + "+0"]),
+        "time_increment": _mostly(random, row["time_increment"], ODD_CLOCKS),
         "moves": _mostly(random, f"e4 m{game_id}", ["e4 e5", "e4 e5 ", "E4 e5", *ODD_TEXTS], 0.3),
         "opening_fullname": random.choice(OPENING_NAMES),
         "opening_shortname": random.choice(["Amber Game", "Birch Defense", "NA", ""]),
@@ -110,8 +111,9 @@ def _csv_line(random: Random, game_id: int) -> str:
 
 
 def _games_csv(random: Random) -> list[dict]:
+    header = ",".join(GAMES_RAW.names)
     files = {
-        f"export_{number}.csv": [",".join(GAMES_RAW.names), *(_csv_line(random, random.randrange(400)) for _ in range(n))]
+        f"export_{number}.csv": [header, *(_csv_line(random, random.randrange(400)) for _ in range(n))]
         for number, n in enumerate([200, 80, 0])
     }
     lines = [(name, line_no, line) for name, text in files.items() for line_no, line in enumerate(text, 1)]
@@ -185,7 +187,8 @@ def _monthly(random: Random) -> list[dict]:
 
 def _titles(random: Random) -> list[dict]:
     dates = ["February 29, 2016", "February 29, 2015", "April 31, 2016", "May 0, 2016", "MAY 07, 2021", "Apr 9, 2016"]
-    dates += [" june 1, 2013\t", "April  9, 2016", "April 9,2016", "2016-04-09", "Smarch 1, 2016", "May 1, 0000", ""]
+    dates += ["\xa0june 1, 2013\t", "April  9, 2016", "April 9,2016", "2016-04-09", "Smarch 1, 2016"]
+    dates += ["May 1, 0000", ""]
     lists = ["Ebria", "Ebria, Zorland", "Ebria,Zorland", "Ebria, Ebria", ", Ebria", "Zorland, ", "ebria,  Ebria", ""]
     rows = [
         {
@@ -193,7 +196,7 @@ def _titles(random: Random) -> list[dict]:
             "type": _mostly(random, random.choice(["Movie", "TV Show"]), ["movie", "Short", ""]),
             "title": random.choice(ODD_TEXTS),
             "country": random.choice([*lists, *ODD_NAMES]),
-            "date_added": _mostly(random, f"April {random.randrange(1, 31)}, {random.randrange(2011, 2024)}", dates, 0.4),
+            "date_added": _mostly(random, f"May {random.randrange(1, 31)}, {random.randrange(2011, 2024)}", dates, 0.4),
             "release_year": 2001,
             "duration": _mostly(random, f"{random.randrange(1, 222)} min", ["unknown", "1 h 40 min", "٣ min", "-5.5"]),
             "listed_in": "Drama, Comedy",
