@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName, as_column
+from rookery.functions.numbers import round_down
 
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 SECONDS_PER_DAY = 86_400
@@ -25,16 +26,19 @@ def parse_long_date(text: ColumnOrName) -> Column:
     return F.when(day_exists, F.date_add(month_start, day.cast("int") - 1))
 
 
+def is_year_month(text: ColumnOrName) -> Column:
+    """Whether the text is a month written exactly like ``1986-01``."""
+    return as_column(text).rlike(_YEAR_MONTH)
+
+
 def parse_year_month(text: ColumnOrName) -> Column:
-    """The first day of a month written exactly like ``1986-01``, else null."""
-    month = as_column(text)
-    return F.when(month.rlike(_YEAR_MONTH), month.try_cast("date"))
+    """The first day of the month if ``is_year_month`` holds, else null."""
+    return F.when(is_year_month(text), as_column(text).try_cast("date"))
 
 
 def decade(year: ColumnOrName) -> Column:
     """The year rounded down to a multiple of ten."""
-    number = as_column(year).cast("bigint")
-    return number - F.pmod(number, F.lit(10))
+    return round_down(year, 10)
 
 
 def month_label(month: ColumnOrName) -> Column:

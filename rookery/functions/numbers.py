@@ -41,6 +41,12 @@ def rounded_percent(part: ColumnOrName, whole: ColumnOrName, digits: int) -> Col
     return rounded_ratio(part, whole, digits, scale=100)
 
 
+def round_down(value: ColumnOrName, step: int) -> Column:
+    """A whole number rounded down to a multiple of ``step``."""
+    number = as_column(value).cast("bigint")
+    return number - F.pmod(number, F.lit(step))
+
+
 def split_at_baseline(value: ColumnOrName, baseline: float = 0.0) -> tuple[Column, Column]:
     """The part of a series above a baseline, and the part at or below it."""
     number = as_column(value)

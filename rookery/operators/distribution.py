@@ -5,13 +5,13 @@ All of them start from a frequency table: one row per group and distinct ``value
 rest in parallel, so no task holds a group's values, as Spark's exact ``percentile`` would.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName
-from rookery.functions.numbers import finite, square_root
+from rookery.functions.numbers import finite
 from rookery.operators.aggregates import stack, value_counts, varies
 from rookery.operators.joins import lookup
 from rookery.operators.windows import running_totals
@@ -33,11 +33,11 @@ def frequencies(rows: DataFrame, by: str, value: ColumnOrName = "value") -> Data
     return materialize(value_counts(values, by, "value", name="frequency"))
 
 
-def with_square_roots(table: DataFrame, by: str) -> DataFrame:
-    """Add a group ``sqrt_<group>`` for each group of a frequency table. Negative values have no root."""
-    root = {by: F.concat(F.lit("sqrt_"), by), "value": square_root("value")}
-    both = table.select(stack({by: by, "value": "value"}, root), "frequency").dropna()
-    return both.groupBy(by, "value").agg(F.sum("frequency").alias("frequency"))
+def with_transformed(table: DataFrame, by: str, **transforms: Callable[[str], Column]) -> DataFrame:
+    """Add a group ``<transform>_<group>`` to a frequency table for each transform, without its null values."""
+    added = [{by: F.concat(F.lit(f"{name}_"), by), "value": apply("value")} for name, apply in transforms.items()]
+    stacked = table.select(stack({by: by, "value": "value"}, *added), "frequency").dropna()
+    return stacked.groupBy(by, "value").agg(F.sum("frequency").alias("frequency"))
 
 
 def quantiles(table: DataFrame, by: str, probabilities: Mapping[str, float] = QUARTILES) -> DataFrame:

@@ -1,9 +1,10 @@
 """Anomalies are degrees above or below a baseline, in the column ``mean``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.dates import decade, month_label, parse_year_month
+from rookery.functions.dates import decade, is_year_month, month_label, parse_year_month
+from rookery.functions.labels import flag
 from rookery.functions.numbers import finite, split_at_baseline
 from rookery.operators.constraints import violating_rows
 from rookery.operators.reshape import pivot
@@ -47,28 +48,37 @@ def warming_trends(annual: DataFrame, since: int = MODERN_ERA) -> DataFrame:
 
 def unreadable_months(monthly: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The source's rows whose ``year`` doesn't read like ``1986-01``, with a reason."""
-    return violating_rows(monthly.where(F.col("source") == source), {"month_format": parse_year_month("year").isNull()})
+    return violating_rows(monthly.where(F.col("source") == source), {"month_format": ~flag(is_year_month("year"))})
+
+
+def _monthly_totals(monthly: DataFrame, source: str, since: int) -> DataFrame:
+    """The number ``n`` and the ``total`` of the finite anomalies per ``year`` and ``month``, over all stations."""
+    anomaly, start = finite("mean"), parse_year_month("year")
+    # Readable months sort like their years, and a comparison of text reaches the scan.
+    recent = monthly.where((F.col("source") == source) & (F.col("year") >= f"{since:04d}") & is_year_month("year"))
+    stamps = recent.groupBy("year").agg(F.count(anomaly).alias("n"), F.sum(anomaly).alias("total"))
+    dated = stamps.withColumns({"year": F.year(start).cast("bigint"), "month": F.month(start).cast("bigint")})
+    return dated.where(F.col("n") > 0)
 
 
 def month_by_decade(monthly: DataFrame, source: str = DEFAULT_SOURCE, since: int = MODERN_ERA) -> DataFrame:
     """The mean anomaly over all stations for each month of each decade that has readings. Repeated rows all count."""
-    anomaly = finite("mean")
-    stamps = monthly.where((F.col("source") == source) & anomaly.isNotNull()).groupBy("year")
-    stamps = stamps.agg(F.count("*").alias("n"), F.sum(anomaly).alias("total"))
-    start = parse_year_month("year")
-    dated = stamps.select(decade(F.year(start)).alias("decade"), F.month(start).alias("month"), "n", "total")
-
-    def cell(month: int) -> Column:
-        n, total = (F.sum(F.when(F.col("month") == month, F.col(name))) for name in ("n", "total"))
-        return F.struct(
-            F.lit(month).cast("bigint").alias("month"),
-            F.zeroifnull(n).alias("readings"),
-            (total / n).alias("avg_anomaly"),
-        )
-
-    decades = dated.groupBy("decade").agg(F.array(*map(cell, range(1, 13))).alias("cells"))
-    cells = decades.where(F.col("decade") >= since).select("decade", F.inline("cells"))
-    return cells.select("decade", "month", month_label("month").alias("month_label"), "readings", "avg_anomaly")
+    totals = _monthly_totals(monthly, source, since).select(decade("year").alias("decade"), "month", "n", "total")
+    # Each total goes to all twelve cells of its decade and counts in one, so that empty cells appear too.
+    spread = totals.withColumn("cell", F.explode(F.sequence(F.lit(1), F.lit(12).cast("bigint"))))
+    n, total = (F.sum(F.when(F.col("month") == F.col("cell"), F.col(name))) for name in ("n", "total"))
+    cells = spread.groupBy("decade", F.col("cell").alias("month"), month_label("cell").alias("month_label"))
+    return cells.agg(F.zeroifnull(n).alias("readings"), (total / n).alias("avg_anomaly"))
+
+
+def warming_by_month(monthly: DataFrame, source: str = DEFAULT_SOURCE, since: int = MODERN_ERA) -> DataFrame:
+    """Per calendar month, the slope per decade of the line through its yearly means over all stations."""
+    months = _monthly_totals(monthly, source, since).groupBy("month", month_label("month").alias("month_label"))
+    return months.agg(
+        F.count("*").alias("years"),
+        F.sum("n").alias("readings"),
+        (F.regr_slope(F.col("total") / F.col("n"), "year") * 10).alias("warming_per_decade"),
+    )
 
 
 def month_by_decade_wide(cells: DataFrame) -> DataFrame:

@@ -25,3 +25,8 @@ def month_by_decade_anomaly(spark: SparkSession, data_dir: str, output_dir: str
     cells = Table(spark, f"{root}/month_by_decade").replace(anomalies.month_by_decade(monthly))
     Table(spark, f"{root}/month_by_decade_wide").replace(anomalies.month_by_decade_wide(cells))
     return cells
+
+
+def monthly_warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each calendar month has warmed since 1950, which tells a general shift from a seasonal one."""
+    return anomalies.warming_by_month(read_input(spark, data_dir, "temp_monthly"))

@@ -1,20 +1,24 @@
 """Distributions of the games, as tables small enough to plot. Every function takes each game once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookery.functions.numbers import round_down, square_root
 from rookery.operators.aggregates import with_every_label
 from rookery.operators.binning import density_grid, histogram
-from rookery.operators.distribution import box_stats, describe, finite_values, frequencies, with_square_roots
+from rookery.operators.distribution import box_stats, describe, finite_values, frequencies, with_transformed
 from rookery.plans.games import model
 
 MEASURES = ("turns", "rating_gap", "sqrt_turns", "sqrt_rating_gap")
 
 
-def measure_frequencies(games: DataFrame) -> DataFrame:
+def measure_frequencies(games: DataFrame, **more_transforms: Callable[[str], Column]) -> DataFrame:
     """The frequency table of game length and rating gap, and of their less skewed square roots."""
     gaps = games.withColumn("rating_gap", F.abs(model.rating_diff()))
-    return with_square_roots(frequencies(finite_values(gaps, ["turns", "rating_gap"], "measure"), "measure"), "measure")
+    table = frequencies(finite_values(gaps, ["turns", "rating_gap"], "measure"), "measure")
+    return with_transformed(table, "measure", sqrt=square_root, **more_transforms)
 
 
 def distribution_profile(games: DataFrame) -> DataFrame:
@@ -29,6 +33,27 @@ def distribution_histograms(games: DataFrame, bins: int = 50) -> DataFrame:
     return histogram(table, "measure", bins, "games").join(markers, "measure")
 
 
+def skew_by_transform(games: DataFrame) -> DataFrame:
+    """Each measure's skewness as it is, as its square root and as the logarithm of one more, the least marked."""
+    summary = describe(measure_frequencies(games, log=F.log1p), "measure")
+    prefix = F.regexp_substr("measure", F.lit("^(sqrt|log)"))
+    skews = summary.select(
+        F.regexp_replace("measure", "^(sqrt|log)_", "").alias("measure"),
+        F.coalesce(prefix, F.lit("none")).alias("transform"),
+        "n",
+        "skewness",
+    )
+    least = F.min(F.abs("skewness")).over(Window.partitionBy("measure"))
+    return skews.withColumn("least_skewed", F.abs("skewness") == least)
+
+
+def turns_by_rating_band(games: DataFrame, width: int = 200) -> DataFrame:
+    """The centre and the spread of rated games' length, in bands of White's rating from ``band_start`` up."""
+    banded = games.where(F.col("rated")).withColumn("band_start", round_down("white_rating", width))
+    summary = describe(frequencies(banded, "band_start", "turns"), "band_start")
+    return summary.select("band_start", F.col("n").alias("games"), "mean", "std", "q1", "median", "q3")
+
+
 def turns_box_by_status(games: DataFrame) -> DataFrame:
     """A box plot of game length for each victory status."""
     return box_stats(frequencies(games, "victory_status", "turns"), "victory_status").withColumnRenamed("n", "games")

@@ -1,4 +1,4 @@
-"""Do rated games last longer, and does White's rating decide the outcome? Every function takes each game once."""
+"""Which games last longer, and does White's rating decide the outcome? Every function takes each game once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from rookery.plans.games import model
 from rookery.runtime import materialize
 
 _RATED_NAMES = {"n1": "n_rated", "n2": "n_unrated", "mean1": "mean_rated", "mean2": "mean_unrated"}
+_DRAWN_NAMES = {"n1": "n_drawn", "n2": "n_won", "mean1": "mean_drawn", "mean2": "mean_won"}
 _WELCH = ("mean_diff", "t_stat", "welch_df", "p_value", "cohens_d")
 _OUTCOMES = {model.WHITE: "white_wins", model.BLACK: "black_wins", model.DRAW: "draws"}
 
@@ -47,6 +48,15 @@ def rated_turns_bootstrap(games: DataFrame, replicates: int = 1000, seed: int =
     ).withColumnsRenamed(_RATED_NAMES)
 
 
+def drawn_turns_tests(games: DataFrame) -> DataFrame:
+    """Welch's test of the length of draws against that of White's wins, and against that of Black's."""
+    compared_with = F.explode(F.lit([model.WHITE, model.BLACK]))
+    paired = games.withColumn("compared_with", compared_with)
+    is_draw = F.when(F.col("winner").isin(model.DRAW, F.col("compared_with")), model.won_by(model.DRAW))
+    tested = compare_means(sample_moments(paired, "turns", is_draw, ["compared_with"]))
+    return tested.select("compared_with", *_DRAWN_NAMES, *_WELCH, "ci_low", "ci_high").withColumnsRenamed(_DRAWN_NAMES)
+
+
 def rating_group_crosstab(games: DataFrame) -> DataFrame:
     """Outcomes per rating group, as observed and as expected if the group didn't matter."""
     expected = with_expected_counts(_outcomes_per_group(games), list(_OUTCOMES.values()))

@@ -26,6 +26,11 @@ def games_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_profile(_raw(spark, data_dir))
 
 
+def shortest_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the game with the fewest turns, to see why it ended so soon."""
+    return quality.shortest_game(_raw(spark, data_dir))
+
+
 def games_constraint_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """How many rows, copies included, break each rule. With ``strict``, any violation is an error."""
     findings = quality.constraint_report(_raw(spark, data_dir))
@@ -96,6 +101,16 @@ def game_distribution_histograms(spark: SparkSession, data_dir: str) -> DataFram
     return charts.distribution_histograms(_games(spark, data_dir, "turns", *RATINGS))
 
 
+def skew_by_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a square root or a logarithm makes game length and rating gap more symmetric."""
+    return charts.skew_by_transform(_games(spark, data_dir, "turns", *RATINGS))
+
+
+def turns_by_rating_band(spark: SparkSession, data_dir: str, width: int = 200) -> DataFrame:
+    """How long rated games last at each level of play, and how much that varies."""
+    return charts.turns_by_rating_band(_games(spark, data_dir, "rated", "white_rating", "turns"), width)
+
+
 def turns_box_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of game length for each way a game ends."""
     return charts.turns_box_by_status(_games(spark, data_dir, "victory_status", "turns"))
@@ -132,6 +147,11 @@ def rated_turns_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypotheses.rated_turns_bootstrap(_games(spark, data_dir, "rated", "turns"))
 
 
+def drawn_vs_decisive_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether draws last longer than wins, tested for each colour."""
+    return hypotheses.drawn_turns_tests(_games(spark, data_dir, "winner", "turns"))
+
+
 def rating_group_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and expected outcomes for low, medium and high ratings of White."""
     return hypotheses.rating_group_crosstab(_games(spark, data_dir, "white_rating", "winner"))

@@ -33,6 +33,15 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def shortest_game(raw: DataFrame) -> DataFrame:
+    """The whole record of the first game with the fewest turns, if any game has turns.
+
+    Only two columns are read to find it, and its id then lets the second scan skip most files.
+    """
+    shortest = raw.select("turns", "game_id").dropna().orderBy("turns", "game_id").first()
+    return model.distinct_games(raw.where(F.col("game_id") == (shortest.game_id if shortest else None)))
+
+
 def constraint_report(raw: DataFrame) -> DataFrame:
     """How many rows break each rule of cleaning and of storage. Only the ids are shuffled."""
     rules = {**model.validity_rules(), "clock_format": ~model.has_clock()}

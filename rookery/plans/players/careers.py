@@ -1,4 +1,4 @@
-"""How players fare over time. The trends skip copies of games; the other functions take each game once."""
+"""How players fare over time. Trends and their ranges skip copies of games; the rest take each game once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,23 @@ def white_rating_trends(games: DataFrame) -> DataFrame:
     )
 
 
+def form_ranges(games: DataFrame, min_games: int = REGULAR_GAMES) -> DataFrame:
+    """Per regular White player: how far the five-game mean and the career mean ranged, and when the peak came.
+
+    Both ranges cover the same games, namely those that have a five-game mean.
+    """
+    trends = white_rating_trends(games.where(F.col("white_id").isNotNull()))
+    career_mean = F.when(F.col("rolling_5").isNotNull(), F.col("expanding_avg"))
+    players = trends.groupBy("white_id").agg(
+        F.count("*").alias("games"),
+        (F.max("rolling_5") - F.min("rolling_5")).alias("form_range"),
+        (F.max(career_mean) - F.min(career_mean)).alias("career_range"),
+        F.max("white_rating").alias("peak_rating"),
+        F.max(F.when(F.col("is_peak"), F.col("game_number"))).alias("peak_game_number"),
+    )
+    return players.where(F.col("games") >= min_games)
+
+
 def rating_trends(games: DataFrame, min_games: int = REGULAR_GAMES) -> DataFrame:
     """Each regular player's appearances in either colour, with the change and the means of their rating."""
     # In a game against oneself, White comes first.
@@ -47,6 +64,21 @@ def rating_trends(games: DataFrame, min_games: int = REGULAR_GAMES) -> DataFrame
     )
 
 
+def stale_ratings(games: DataFrame) -> DataFrame:
+    """The players whose rating changed in games as White after their last game as Black.
+
+    The players table takes its ``last_rating`` from that game as Black, so for them it is out of date.
+    """
+    as_black, as_white = (F.when(F.col("colour") == colour, F.col("game_id")) for colour in (BLACK, WHITE))
+    players = appearances(games).groupBy("username").agg(
+        F.max_by("rating", as_black).alias("last_rating"),
+        F.max_by("rating", as_white).alias("latest_rating"),
+        (F.max(as_white) > F.max(as_black)).alias("ended_as_white"),
+    )
+    drifted = players.withColumn("drift", F.col("latest_rating") - F.col("last_rating"))
+    return drifted.where(F.col("ended_as_white") & (F.col("drift") != 0)).drop("ended_as_white")
+
+
 def career_summaries(games: DataFrame) -> DataFrame:
     """Per player of valid games: results, different opponents, latest and peak rating, and favourite opening."""
     seats = appearances(games)

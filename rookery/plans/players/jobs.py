@@ -21,6 +21,16 @@ def all_player_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.rating_trends(read_input(spark, data_dir, "games_raw"))
 
 
+def rating_form_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each regular White player's recent form swings than their career mean."""
+    return careers.form_ranges(read_input(spark, data_dir, "games_raw"))
+
+
+def stale_player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players for whom the players table holds an older rating than their latest."""
+    return careers.stale_ratings(model.valid_games(read_input(spark, data_dir, "games_raw"), *NAMES, *RATINGS))
+
+
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's record in valid games, in one line."""
     raw = read_input(spark, data_dir, "games_raw")

@@ -42,6 +42,7 @@ def report_tables(inputs: Mapping[str, DataFrame], games: DataFrame) -> dict[str
         "rated_turns_bootstrap": partial(hypotheses.rated_turns_bootstrap, games),
         "input_null_profile": partial(null_profiles, inputs),
         "games_quality_profile": partial(quality.quality_profile, raw),
+        "shortest_game": partial(quality.shortest_game, raw),
         "games_clean_quarantine": partial(cleaning.uncleanable_games, raw),
         "rated_vs_unrated_turns": partial(hypotheses.rated_turns_test, games),
         "rated_turns_rank_test": partial(hypotheses.rated_turns_rank_test, games),

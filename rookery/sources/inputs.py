@@ -16,6 +16,9 @@ from rookery.sources import filesystem
 from rookery.sources.csv_files import read_csv
 from rookery.sources.text_files import numbered_lines
 
+# A stream works off a backlog in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP = LongType(), BooleanType(), DoubleType(), StringType(), TimestampType()
 
 
@@ -146,12 +149,8 @@ def _comes_as_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
     return not filesystem.exists(spark, f"{stem}.parquet") and filesystem.exists(spark, f"{stem}.csv")
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow ``<name>.parquet`` as a stream: files added to it later arrive as new rows."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Follow ``<name>.parquet`` as a stream with its declared schema: files added later arrive as new rows."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may name one file; a plain path must name a folder.
     return reader.parquet(f"{data_dir}/{name}.{{parquet}}")

@@ -44,7 +44,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -67,3 +67,19 @@ def at_any_size(request, configure, large_table_settings):
 def frame(spark):
     """Makes a DataFrame from a schema and a list of tuples."""
     return lambda schema, rows: small_table(spark, list(rows), schema)
+
+
+@pytest.fixture
+def data_dir(tmp_path) -> Path:
+    return tmp_path / "data"
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def run(spark, data_dir, output_dir):
+    """Runs a job that writes, always on the test's own two folders."""
+    return lambda job, **options: job(spark, str(data_dir), output_dir, **options)

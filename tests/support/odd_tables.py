@@ -130,8 +130,7 @@ def _game_feed(random: Random) -> list[dict]:
         received = FEED_START + timedelta(minutes=30 * (delivery_id // 3))
         delay = timedelta(seconds=random.choice([-5, 0, 60, 3600, 3600.000001, 86_400 * 200]))
         game_id = _mostly(random, 2000 + random.randrange(250), [random.randrange(600), 2000, 2000], 0.15)
-        played = _played(random)
-        played |= {"rated": int(played["rated"]), **_mostly(random, {}, faults)}
+        played = _played(random) | _mostly(random, {}, faults)
         row = delivery(delivery_id, game_id, batch_id=delivery_id // 3, received_at=received, **played)
         row["ended_at"] = _mostly(random, received - delay, [None])
         rows.append(_with_nulls(random, row, ("delivery_id", "batch_id", "received_at"), 0.004))

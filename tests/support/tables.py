@@ -42,6 +42,7 @@ def delivery(delivery_id: int, game_id: int | None, **changes: object) -> dict:
     received = FEED_START + timedelta(minutes=delivery_id)
     envelope = {"delivery_id": delivery_id, "batch_id": delivery_id, "received_at": received, "ended_at": FEED_START}
     row = {**envelope, **game(game_id), **changes}
+    row["rated"] = int(row["rated"])
     return {name: row[name] for name in GAME_FEED.names}
 
 
@@ -50,4 +51,6 @@ def add_rows(data_dir: Path, name: str, rows: Sequence[dict]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    # The file gets its name once it is whole, since a running stream may be watching.
+    pq.write_table(table, folder / ".unfinished")
+    (folder / ".unfinished").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
