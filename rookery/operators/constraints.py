@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookery.functions import ColumnOrName
 from rookery.functions.labels import flag
 from rookery.operators.aggregates import union_all, value_counts
 from rookery.operators.joins import lookup
@@ -124,7 +125,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def mark_orphans(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], spread_by: Sequence[str]
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], spread_by: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, RowRules]:
     """Look up every foreign key. Returns the rows with a marker per key, and the rules that read them."""
     marked, rules = rows, {}

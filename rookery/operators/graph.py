@@ -10,11 +10,11 @@ from rookery.operators.joins import lookup
 from rookery.runtime import Scratch
 
 
-def with_end_values(edges: DataFrame, values: DataFrame, value: str) -> DataFrame:
-    """Add ``<value>_a`` and ``<value>_b`` to edges from ``a`` to ``b``, given a table with one row per ``vertex``."""
+def with_end_values(edges: DataFrame, values: DataFrame, value: str, key: str = "vertex") -> DataFrame:
+    """Add ``<value>_a`` and ``<value>_b`` to edges from ``a`` to ``b``, given a table with one row per ``key``."""
     joined = edges
     for end in ("a", "b"):
-        of_end = values.select(F.col("vertex").alias(end), F.col(value).alias(f"{value}_{end}"))
+        of_end = values.select(F.col(key).alias(end), F.col(value).alias(f"{value}_{end}"))
         joined = lookup(joined, of_end, end, "inner", spread_by=["a", "b"], profile=edges)
     return joined
 

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.functions import ColumnOrName
 from rookery.operators.skew import PIECES, attach_bounded, hot_keys
 from rookery.runtime import fits_broadcast
 
@@ -18,7 +19,7 @@ def lookup(
     on: str,
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[ColumnOrName],
     profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per value of ``on``, however unevenly they use it.

@@ -9,7 +9,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName, as_column
@@ -55,42 +55,66 @@ def bradley_terry(
     of it, as a ratio.
     """
     scratch = Scratch(results.sparkSession)
-    points_of_a = F.when(F.col(first) < F.col(second), as_column(first_points)).otherwise(1 - as_column(first_points))
-    pairs = scratch.write(
-        results.where(F.col(first) != F.col(second))
-        .groupBy(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
-        .agg(F.count("*").alias("games"), F.sum(points_of_a.cast("double")).alias("points"))
-    )
-    games, points = F.col("games"), F.col("points")
-    sides = pairs.select("games", stack({"vertex": "a", "points": points}, {"vertex": "b", "points": games - points}))
-    records = scratch.write(sides.groupBy("vertex").agg(F.sum(games).alias("games"), F.sum(points).alias("points")))
+    records, pairs = _tally(results, first, second, as_column(first_points), scratch)
 
     def evaluate(trial: DataFrame) -> _Point:
-        return _measure(scratch.write(_with_slopes(trial, pairs, prior_draws)), prior_draws, tolerance)
+        return _store(_with_slopes(trial, pairs, prior_draws), _is_settled(prior_draws, tolerance), scratch)
 
-    odds = (points + prior_draws / 2) / (games - points + prior_draws / 2)
-    best, step = evaluate(records.withColumn("log_strength", F.log(odds))), 1.0
+    odds = (F.col("points") + prior_draws / 2) / (F.col("games") - F.col("points") + prior_draws / 2)
+    best, step = evaluate(records.select("vertex", F.log(odds).alias("log_strength"))), 1.0
     for _ in range(MAX_PASSES):
         if not best.unsettled:
-            scratch.release(pairs, records)
+            scratch.release(pairs)
             strength = F.exp("log_strength").alias("strength")
-            return best.table.select(F.col("vertex").alias("contestant"), "games", "points", strength)
+            return records.join(best.table, "vertex").select("contestant", "games", "points", strength)
         trial = evaluate(_moved(best, step))
-        best, discarded, step = (trial, best, 1.0) if _improves(trial, best) else (best, trial, step / 2)
-        scratch.release(discarded.table)
+        if _improves(trial, best):
+            scratch.release(best.table)
+            best, step = trial, 1.0
+        else:
+            scratch.release(trial.table)
+            step /= 2
     raise ArithmeticError(f"the strengths did not settle in {MAX_PASSES} passes")
 
 
+def _tally(
+    results: DataFrame, first: str, second: str, first_points: Column, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The ``games`` and ``points`` per contestant, and those of ``a`` against ``b`` for each two who met.
+
+    Contestants get a number, their ``vertex``, which is cheaper to shuffle in every pass than a name.
+    """
+    points_of_a = F.when(F.col(first) < F.col(second), first_points).otherwise(1 - first_points)
+    named_pairs = scratch.write(
+        results.where(F.col(first) != F.col(second))
+        .groupBy(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
+        .agg(F.count("*").alias("games"), F.sum(points_of_a.cast("double")).alias("points"))
+    )
+    games, points = F.col("games"), F.col("points")
+    sides = stack({"contestant": "a", "points": points}, {"contestant": "b", "points": games - points})
+    records = scratch.write(
+        named_pairs.select("games", sides)
+        .groupBy("contestant")
+        .agg(F.sum(games).alias("games"), F.sum(points).alias("points"))
+        .withColumn("vertex", F.monotonically_increasing_id())
+    )
+    numbered = with_end_values(named_pairs, records, "vertex", key="contestant")
+    pairs = scratch.write(numbered.select(F.col("vertex_a").alias("a"), F.col("vertex_b").alias("b"), games, points))
+    scratch.release(named_pairs)
+    return records, pairs
+
+
 def _with_slopes(trial: DataFrame, pairs: DataFrame, prior_draws: float) -> DataFrame:
     """One pass over the pairs: add each contestant's gradient, curvature and share of the likelihood."""
     logit = F.col("log_strength_a") - F.col("log_strength_b")
     won, lost = F.col("points"), F.col("games") - F.col("points")
-    terms = with_end_values(pairs, trial, "log_strength").select(
-        "a",
-        "b",
-        (won * sigmoid(-logit) - lost * sigmoid(logit)).alias("surprise"),
-        (F.col("games") * sigmoid(logit) * sigmoid(-logit)).alias("weight"),
-        ((won * log_sigmoid(logit) + lost * log_sigmoid(-logit)) / 2).alias("fit"),
+    surprise = won * sigmoid(-logit) - lost * sigmoid(logit)
+    terms = with_end_values(pairs, trial, "log_strength").withColumns(
+        {
+            "surprise": surprise,
+            "weight": F.col("games") * sigmoid(logit) * sigmoid(-logit),
+            "fit": (won * log_sigmoid(logit) + lost * log_sigmoid(-logit)) / 2,
+        }
     )
     sides = stack({"vertex": "a", "surprise": "surprise"}, {"vertex": "b", "surprise": -F.col("surprise")})
     sums = terms.select(sides, "weight", "fit").groupBy("vertex").sum("surprise", "weight", "fit")
@@ -107,23 +131,34 @@ def _with_slopes(trial: DataFrame, pairs: DataFrame, prior_draws: float) -> Data
     return slopes.withColumn("drop_0", F.col("gradient_before") - F.col("gradient")).drop("gradient_before")
 
 
-def _measure(table: DataFrame, prior_draws: float, tolerance: float) -> _Point:
-    """Sum up a table from ``_with_slopes``.
+def _is_settled(prior_draws: float, tolerance: float) -> Column:
+    """A condition that holds for all contestants only if the solution is within the tolerance.
 
     Shifting all log strengths alike changes only the imaginary draws. If a shift up by the
     tolerance leaves nobody wanting more, and a shift down nobody wanting less, the solution lies
-    between the two. ``unsettled`` counts the contestants for whom that isn't so yet.
+    between the two.
     """
-    history = range(sum(name.startswith("move_") for name in table.columns))
+    own, shift = F.col("log_strength"), math.log1p(tolerance)
+    slack = [prior_draws * (sigmoid(own + offset) - sigmoid(own)) for offset in (-shift, shift)]
+    return F.col("gradient").between(*slack)
+
+
+def _store(slopes: DataFrame, is_settled: Column, scratch: Scratch) -> _Point:
+    """Write a table from ``_with_slopes``, and sum it up on the way."""
+    history = range(sum(name.startswith("move_") for name in slopes.columns))
     targets = [*(f"drop_{i}" for i in history), "gradient"]
     sources = [*(f"move_{i}" for i in history), *(f"try_divide(drop_{i}, curvature)" for i in history)]
     products = ", ".join(f"sum({source} * {target})" for source in sources for target in targets)
-    own, shift = F.col("log_strength"), math.log1p(tolerance)
-    slack = [prior_draws * (sigmoid(own + offset) - sigmoid(own)) for offset in (-shift, shift)]
-    likelihood, unsettled, sums = table.agg(
-        F.sum("likelihood"), F.count_if(~F.col("gradient").between(*slack)), F.expr(f"array({products})")
-    ).first()
-    return _Point(table, likelihood, unsettled, *np.array(sums, dtype=float).reshape(2, len(history), len(targets)))
+    totals = Observation()
+    observed = slopes.observe(
+        totals,
+        F.sum("likelihood").alias("likelihood"),
+        F.count_if(~is_settled).alias("unsettled"),
+        F.expr(f"array({products})").alias("products"),
+    )
+    table, sums = scratch.write(observed.drop("likelihood")), totals.get
+    matrices = np.array(sums["products"], dtype=float).reshape(2, len(history), len(targets))
+    return _Point(table, sums["likelihood"], sums["unsettled"], *matrices)
 
 
 def _improves(trial: _Point, best: _Point) -> bool:
@@ -138,9 +173,7 @@ def _moved(point: _Point, step: float) -> DataFrame:
     kept = range(min(len(point.move_products), HISTORY - 1))
     older = [F.col(f"{kind}_{i}").alias(f"{kind}_{i + 1}") for kind in ("move", "drop") for i in kept]
     move = (step * _direction(point)).alias("move_0")
-    shifted = point.table.select(
-        "vertex", "games", "points", "log_strength", F.col("gradient").alias("gradient_before"), move, *older
-    )
+    shifted = point.table.select("vertex", "log_strength", F.col("gradient").alias("gradient_before"), move, *older)
     return shifted.withColumn("log_strength", F.col("log_strength") + F.col("move_0"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName
 from rookery.operators.significance import two_samples
+from rookery.runtime import materialize
 
 
 def sample_distinct(rows: DataFrame, key: str, size: int, seed: int = 42) -> DataFrame:
@@ -21,7 +22,8 @@ def sample_distinct(rows: DataFrame, key: str, size: int, seed: int = 42) -> Dat
     keys = rows.agg(F.approx_count_distinct(key)).first()[0]
     share = 2 * (size + 10) / max(keys, 1)
     while True:
-        contenders = (rows if share >= 1 else rows.where(ticket < int(share * 2**63))).dropDuplicates([key])
+        low_tickets = rows if share >= 1 else rows.where(ticket < int(share * 2**63))
+        contenders = materialize(low_tickets.dropDuplicates([key]))
         if share >= 1 or contenders.count() >= size:
             return contenders.orderBy(ticket, key).limit(size)
         share *= 2

@@ -1,17 +1,19 @@
 """Estimates in fixed memory, for when an exact answer isn't worth its shuffle."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookery.functions import as_column
 from rookery.functions.numbers import finite
 from rookery.operators.aggregates import stack
 from rookery.operators.distribution import QUARTILES
 
-# Sketches of frequent items hold whole texts, so they are merged in steps rather than in one task.
-_MERGE_STEPS = (1024, 32)
+# Every task of a scan makes its own sketches. They are merged into this many, and then into one,
+# so that no task has to take in all of them.
+_BRANCHES = 512
 
 
 def approx_quantiles(
@@ -22,22 +24,22 @@ def approx_quantiles(
     probabilities: Mapping[str, float] = QUARTILES,
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Per column and group with finite values: their exact number ``n`` and estimated quantiles.
+    """Per column and group with finite values: their exact number ``n`` and quantiles from a KLL sketch.
 
-    An estimate's rank is off by at most ``rank_error`` times ``n``.
+    The sketch draws at random, and is sized so that ``rank_error`` times ``n`` is several times
+    the error in rank that it stays within in 99% of all cases.
     """
-    accuracy = math.ceil(4 / rank_error)
-    sketches = [
-        F.struct(
-            F.count(finite(name)).alias("n"),
-            F.percentile_approx(finite(name), list(probabilities.values()), accuracy).alias("estimates"),
-        ).alias(name)
-        for name in columns
-    ]
-    wide = rows.groupBy(*by).agg(*sketches)
-    long = wide.select(*by, stack(*({label: F.lit(name), "sketch": name} for name in columns)))
-    estimates = [F.col("sketch.estimates")[position].alias(name) for position, name in enumerate(probabilities)]
-    return long.where(F.col("sketch.n") > 0).select(label, *by, "sketch.n", *estimates)
+    size = math.ceil(12 / rank_error)
+    sketches = _merged_in_steps(
+        rows,
+        by,
+        {name: F.kll_sketch_agg_double(finite(name), size) for name in columns},
+        lambda name: F.kll_merge_agg_double(as_column(name), size),
+    )
+    long = sketches.select(*by, stack(*({label: F.lit(name), "sketch": name} for name in columns)))
+    filled = long.withColumn("n", F.kll_sketch_get_n_double("sketch")).where(F.col("n") > 0)
+    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(float(p))) for name, p in probabilities.items()}
+    return filled.withColumns(estimates).select(label, *by, "n", *estimates)
 
 
 def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -48,15 +50,24 @@ def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """
     # The sketch errs by at most 3.5 / slots of the rows, and has 4 / 3 slots per tracked item.
     tracked = math.ceil(3.5 * 0.75 / (min_share / 4))
-    items = rows.select(F.col(column).alias("item"), F.spark_partition_id().alias("branch")).dropna()
-    merge, count = f"approx_top_k_accumulate(item, {tracked})", F.count("*")
-    for branches in _MERGE_STEPS:
-        items = items.groupBy((F.col("branch") % branches).alias("branch")).agg(
-            F.expr(merge).alias("sketch"), count.alias("total_rows")
-        )
-        merge, count = f"approx_top_k_combine(sketch, {tracked})", F.sum("total_rows")
-    merged = items.groupBy(F.col("branch").isNull()).agg(F.expr(merge).alias("sketch"), count.alias("total_rows"))
+    merges = {"sketch": F.expr(f"approx_top_k_combine(sketch, {tracked})"), "total_rows": F.sum("total_rows")}
+    merged = _merged_in_steps(
+        # With a constant key, unlike with none, no rows give no sketch.
+        rows.select(F.lit(True).alias("all"), as_column(column).alias("item")).dropna(),
+        ["all"],
+        {"sketch": F.expr(f"approx_top_k_accumulate(item, {tracked})"), "total_rows": F.count("*")},
+        merges.get,
+    )
     top_items = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
     estimates = merged.select(F.inline(top_items), "total_rows")
     reported = estimates.where(F.col("count") >= F.col("total_rows") * (0.75 * min_share))
     return reported.select(F.col("item").alias(column), F.col("count").alias("approx_rows"), "total_rows")
+
+
+def _merged_in_steps(
+    rows: DataFrame, by: Sequence[str], sketches: Mapping[str, Column], merge: Callable[[str], Column]
+) -> DataFrame:
+    """Per group, the named aggregates. ``merge`` gives the aggregate that combines the parts of each."""
+    branches = rows.withColumn("_branch", F.spark_partition_id() % _BRANCHES).groupBy(*by, "_branch")
+    parts = branches.agg(*(sketch.alias(name) for name, sketch in sketches.items()))
+    return parts.groupBy(*by).agg(*(merge(name).alias(name) for name in sketches))

@@ -25,10 +25,9 @@ def outcome_classifier(spark: SparkSession, data_dir: str, output_dir: str | Non
     features = features.withColumn("held_out", F.col("game_id") % HOLD_OUT_EVERY == 0)
     model = outcome.train(features.where(~F.col("held_out")))
     save_model(spark, model, f"{root}/outcome_model")
-    scored = outcome.score(model, features)
-    quality = Table(spark, f"{root}/outcome_model_quality").replace(outcome.evaluate(scored.where(F.col("held_out"))))
-    log.info("on held-out games: %s", quality.first().asDict())
-    return scored.select("game_id", "held_out", "label", *outcome.CHANCES.values(), "predicted")
+    quality = outcome.evaluate(outcome.score(model, features.where(F.col("held_out"))))
+    log.info("on held-out games: %s", Table(spark, f"{root}/outcome_model_quality").replace(quality).first())
+    return outcome.score(model, features).select("game_id", "held_out", "label", *outcome.CHANCES.values(), "predicted")
 
 
 def win_probability_curve(spark: SparkSession, data_dir: str) -> DataFrame:

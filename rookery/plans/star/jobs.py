@@ -63,11 +63,12 @@ def openings_dimension(spark: SparkSession, data_dir: str, output_dir: str | Non
 def star_schema_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Show what loading ``game_feed`` unchecked would do: add it to a trial copy of the star and audit that."""
-    star = open_star(spark, f"{output_root(spark, output_dir)}/unchecked_star")
-    sizes = load.store_star(star, _valid(spark, data_dir))
-    star.tables["games"].append(read_input(spark, data_dir, "game_feed").select(*GAMES.columns))
-    return load.audit_star(star, sizes, strict)
+    """Count the violations of every rule in the stored star, such as those of rows that were added unchecked.
+
+    The expected sizes are those that the export gives. With ``strict``, any violation is an error.
+    """
+    star = _stored_star(spark, data_dir, output_dir)
+    return load.audit_star(star, load.expected_sizes(_valid(spark, data_dir)), strict)
 
 
 def player_games_lookup(

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rookery.operators.aggregates import last_per_key
+from rookery.runtime import estimated_bytes
 from rookery.sources import filesystem
 
 Mode = Literal["replace", "append", "upsert"]
 
-# Readers apply the upserted folders on the fly; at this many, they are folded into the table.
+# Readers apply the upserted folders on the fly; at this many, they are merged.
 MAX_UPSERT_FOLDERS = 16
 
 _WRITE = "table_write"
@@ -111,10 +112,9 @@ class Table:
         rows = self.read_folders(manifest, manifest.folders)
         if not manifest.upserts:
             return rows
-        changes = self._scan(manifest, manifest.upserts)
-        latest = last_per_key(changes, [self.key], _WRITE) if len(manifest.upserts) > 1 else changes
-        untouched = rows.join(changes.select(self.key), self.key, "left_anti")
-        return untouched.select(rows.columns).unionByName(latest.drop(_WRITE))
+        changed_keys = self.read_folders(manifest, manifest.upserts).select(self.key)
+        untouched = rows.join(changed_keys, self.key, "left_anti")
+        return untouched.select(rows.columns).unionByName(self._upserted(manifest))
 
     def read_folders(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
         """The rows of some of a manifest's folders."""
@@ -175,9 +175,21 @@ class Table:
         return progress is not None and progress <= self.manifest().progress
 
     def compact_if_due(self) -> None:
-        """Fold the upserted folders into the table once they start to slow readers down."""
-        if len(self.manifest().upserts) >= MAX_UPSERT_FOLDERS:
+        """Merge the upserted folders once they are many. The rest is rewritten only once they outweigh it."""
+        manifest = self.manifest()
+        if len(manifest.upserts) < MAX_UPSERT_FOLDERS:
+            return
+        earlier, changes = (self.read_folders(manifest, names) for names in (manifest.folders, manifest.upserts))
+        if estimated_bytes(changes) >= estimated_bytes(earlier):
             self.replace(self.read())
+        else:
+            draft = self.stage(self._upserted(manifest), "upsert")
+            replace(draft, manifest=replace(draft.manifest, upserts=draft.manifest.upserts[-1:])).publish()
+
+    def _upserted(self, manifest: Manifest) -> DataFrame:
+        """For each upserted key, the row that was written last."""
+        changes = self._scan(manifest, manifest.upserts)
+        return (last_per_key(changes, [self.key], _WRITE) if len(manifest.upserts) > 1 else changes).drop(_WRITE)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last even after a stream has written thousands."""

@@ -7,7 +7,6 @@ from pyspark.errors import AnalysisException
 
 from rookery.operators.constraints import RuleViolation
 from rookery.plans.star import jobs
-from rookery.plans.star.load import audit_star
 from rookery.plans.star.schema import find_games, open_star
 from rookery.plans.star.user_sql import run_query
 from rookery.sources.inputs import GAMES_RAW
@@ -34,7 +33,7 @@ def stored(spark, output_dir):
     return lambda name: Table(spark, f"{output_dir}/{name}").read()
 
 
-def test_a_load_that_stopped_between_tables_can_be_run_again(spark, run, stored, output_dir):
+def test_a_load_that_stopped_between_tables_can_be_run_again(run, stored):
     with stopped_before_publishing("games"):
         run(jobs.star_schema_load)
     assert_rows(run(jobs.star_schema_load).select("game_id", "rated"), [(1, 1), (2, 1), (3, 1)])
@@ -43,10 +42,17 @@ def test_a_load_that_stopped_between_tables_can_be_run_again(spark, run, stored,
     reasons = stored("games_quarantine").select("game_id", "reason")
     assert_rows(reasons, [(4, "not_null_black_id, winner_allowed, turns_positive")])
 
-    star, sizes = open_star(spark, output_dir), {"players": 3, "openings": 2, "games": 4}
+
+def test_the_audit_finds_rows_that_were_added_unchecked(spark, run, output_dir):
+    assert run(jobs.star_schema_audit, strict=True).count() == 12
+    star = open_star(spark, output_dir)
+    first = star.read("games").where("game_id = 1")
+    star.tables["games"].append(first.replace({"ann": "stranger", "White": "WIN"}).union(first.replace({"Mate": None})))
+    star.tables["players"].append(star.read("players").where("username = 'bob'"))
     with pytest.raises(RuleViolation) as failure:
-        audit_star(star, sizes, strict=True)
-    assert failure.value.violations == {"games_size": 1}
+        run(jobs.star_schema_audit, strict=True)
+    once = dict.fromkeys(["players_size", "players_key", "games_not_null", "black_id_parent", "games_checks"], 1)
+    assert failure.value.violations == {**once, "games_size": 2, "games_key": 2, "games_any": 2}
 
 
 def test_lookups_skip_what_cannot_match(spark, run, output_dir):

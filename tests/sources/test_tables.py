@@ -49,15 +49,19 @@ def test_appends_match_by_name_and_apply_once_per_progress(table, frame):
         table.append(frame("id bigint", [(3,)]))
 
 
-def test_the_last_upsert_of_a_key_wins_before_and_after_compaction(table, frame, monkeypatch):
+@pytest.mark.parametrize(("size", "rewritten"), [(1, True), (5_000, False)])
+def test_the_last_upsert_of_a_key_wins_before_and_after_compaction(table, frame, monkeypatch, size, rewritten):
     monkeypatch.setattr(tables, "MAX_UPSERT_FOLDERS", 3)
-    expected = {}
-    for step in range(6):
+    expected = {key: str(key) for key in range(size)}
+    table.replace(frame(SCHEMA, expected.items()).coalesce(1))
+    (first_folder,) = table.folders()
+    for step in range(5):
         changes = {0: f"step {step}", step + 1: None}
         table.upsert(frame(SCHEMA, changes.items()))
         expected |= changes
         assert_rows(table.read(), expected.items())
         assert len(table.folders()) <= 3
+    assert (first_folder not in table.folders()) == rewritten
 
 
 def test_of_two_writers_the_second_to_publish_fails(table, frame):
