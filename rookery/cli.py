@@ -52,8 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rookery", description="Run one of the library's jobs on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        summary = inspect.getdoc(job).partition("\n")[0]
-        command = commands.add_parser(name, parents=[shared], help=summary.replace("%", "%%"), description=summary)
+        description = inspect.getdoc(job).replace("``", "")
+        summary = description.partition("\n")[0].replace("%", "%%")
+        command = commands.add_parser(name, parents=[shared], help=summary, description=description)
         for parameter in _parameters(job):
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             if isinstance(default, bool):

@@ -40,22 +40,38 @@ def games_constraint_report(spark: SparkSession, data_dir: str, strict: bool = F
 
 
 def repeated_move_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The move sequences that different games have in common."""
+    """The move sequences that different games have in common.
+
+    Such games are reported and not removed: short games repeat by chance, while long ones hint at
+    arranged games. The whole text must be equal.
+    """
     return quality.repeated_moves(_raw(spark, data_dir))
 
 
 def opening_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening codes whose valid games disagree about the opening's name."""
+    """The opening codes whose valid games disagree about the opening's name.
+
+    The star schema keeps one name per code, so this shows how many games a load would rename.
+    """
     return quality.opening_name_conflicts(model.valid_games(_raw(spark, data_dir), "opening_code", "opening_fullname"))
 
 
 def games_clean_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the derived columns and export the games as CSV; quarantine those that can't be cleaned."""
+    """Add the derived columns and export the games as CSV; quarantine those that can't be cleaned.
+
+    A game needs both ratings and a clock like ``15+2``. It gains ``time_base``, ``time_inc``, the
+    signed ``rating_diff``, the absolute ``rating_gap``, ``opening_family``, ``is_suspicious`` and
+    ``game_length``. The outputs are ``games_clean`` and ``games_clean_quarantine``.
+    """
     return cleaning.export_clean_games(_raw(spark, data_dir), output_root(spark, output_dir))
 
 
 def favourite_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of undrawn games that go to the higher rating."""
+    """The share of undrawn games that go to the higher rating.
+
+    This is a check on the ratings: near 50% they would predict nothing. Games without both ratings
+    are skipped, while equal ratings and unreadable winners count as games that no favourite won.
+    """
     return outcomes.favourite_win_rate(_games(spark, data_dir, "winner", *RATINGS))
 
 
@@ -92,7 +108,11 @@ def turns_by_outcome(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def game_distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptive statistics of game length and rating gap, and of their square roots."""
+    """Descriptive statistics of game length and rating gap, and of their square roots.
+
+    Both measures have a long right tail, and the skewness shows how much of it a root removes.
+    Quartiles are exact.
+    """
     return charts.distribution_profile(_games(spark, data_dir, "turns", *RATINGS))
 
 
@@ -138,12 +158,18 @@ def opening_rated_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated_turns_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether rated games last longer, by the Mann-Whitney test."""
+    """Whether rated games last longer, by the Mann-Whitney test.
+
+    Game lengths are far from normal, so this backs up ``rated_vs_unrated_turns`` with ranks alone.
+    """
     return hypotheses.rated_turns_rank_test(_games(spark, data_dir, "rated", "turns"))
 
 
 def rated_turns_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much longer rated games last, as an interval from 1,000 resamples."""
+    """How much longer rated games last, as an interval from 1,000 resamples.
+
+    The interval assumes no distribution. The same games always give the same interval.
+    """
     return hypotheses.rated_turns_bootstrap(_games(spark, data_dir, "rated", "turns"))
 
 
@@ -158,7 +184,11 @@ def rating_group_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_group_outcome_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether White's rating group bears on the outcome, and how strongly."""
+    """Whether White's rating group bears on the outcome, and how strongly.
+
+    On many games even a trivial dependence is significant, so Cohen's d comes with the chi-square
+    test.
+    """
     return hypotheses.rating_group_test(_games(spark, data_dir, "white_rating", "winner"))
 
 

@@ -11,13 +11,23 @@ from rookery.sources.inputs import GAMES_RAW, read_lines
 
 
 def games_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the well-formed lines as typed games and quarantine the malformed ones."""
+    """Store the well-formed lines as typed games and quarantine the malformed ones.
+
+    Both go to the table ``game_lines``, in the partitions ``outcome=loaded`` and
+    ``outcome=malformed``. A malformed line keeps its file, line number, text and reason. Nothing is
+    trimmed or deduplicated yet.
+    """
     parsed = lines.parse_games(read_lines(spark, data_dir, "games_csv"))
     stored = lines.line_table(spark, output_root(spark, output_dir)).replace(parsed)
     return lines.loaded_games(stored).drop("file_name", "line_no")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column would get if the exports came without a schema, and the evidence for it."""
+    """The type that each column would get if the exports came without a schema, and the evidence for it.
+
+    Every field of every line with the right number of fields is counted as null, boolean, whole,
+    decimal or text, so the result also shows how few stray values stand between a column and a
+    narrower type.
+    """
     fields = split_lines(read_lines(spark, data_dir, "games_csv"), GAMES_RAW.names)
     return infer_types(fields.where(F.col("outcome") == LOADED).select(GAMES_RAW.names))

@@ -19,7 +19,11 @@ HOLD_OUT_EVERY = 5
 
 
 def outcome_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save a model of the winner, measure it on a held-out fifth of the games, and score them all."""
+    """Train and save a model of the winner, measure it on a held-out fifth of the games, and score them all.
+
+    The model is saved as ``outcome_model``, and its held-out log loss and accuracy as
+    ``outcome_model_quality``. Held-out games take no part in the training.
+    """
     root = output_root(spark, output_dir)
     features = materialize(features_of_export(read_input(spark, data_dir, "games_raw")))
     features = features.withColumn("held_out", F.col("game_id") % HOLD_OUT_EVERY == 0)
@@ -31,6 +35,9 @@ def outcome_classifier(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def win_probability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How White's chance of winning rises with the lead in rating."""
+    """How White's chance of winning rises with the lead in rating.
+
+    A logistic curve is fitted to the decided games, once for rated and once for unrated ones.
+    """
     games = distinct_games(read_input(spark, data_dir, "games_raw"), "rated", "winner", *RATINGS)
     return win_curve.win_probability_curves(games)

@@ -38,10 +38,18 @@ def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of players whom valid games connect."""
+    """The groups of players whom valid games connect.
+
+    Ratings mean something only among players who met, directly or through others, so they can't be
+    compared across pools.
+    """
     return network.pools(model.valid_rows(read_input(spark, data_dir, "games_raw")))
 
 
 def player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's strength, judged by results and opponents rather than by rating."""
+    """Each player's strength, judged by results and opponents rather than by rating.
+
+    A player of strength s expects s / (s + o) points against one of strength o. Everyone also gets
+    ten imaginary draws against strength 1, which keeps players with few games near the average.
+    """
     return network.strengths(model.valid_games(read_input(spark, data_dir, "games_raw"), "winner", *NAMES))

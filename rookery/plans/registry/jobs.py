@@ -17,7 +17,11 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_cached_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the cache with the registry, and return what a later load gets from it."""
+    """Fill the cache with the registry, and return what a later load gets from it.
+
+    The copy in ``cache/player_registry`` never expires, so analyses can be repeated after the source
+    has changed or gone. ``from_cache`` tells where the rows came from.
+    """
     source, path = partial(_registry, spark, data_dir), f"{output_root(spark, output_dir)}/cache/player_registry"
     cached_load(spark, source, path)
     rows, from_cache = cached_load(spark, source, path)
@@ -30,7 +34,11 @@ def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every game, valid or not, with the country of its White player."""
+    """Every game, valid or not, with the country of its White player.
+
+    No game is lost or multiplied: an unregistered player has no country, and one with several
+    registry rows has the smallest of their standardized countries.
+    """
     raw = read_input(spark, data_dir, "games_raw")
     games = model.distinct_games(raw, *accounts.MAIN_GAME_COLUMNS)
     return accounts.games_with_country(games, _registry(spark, data_dir), profile=raw)

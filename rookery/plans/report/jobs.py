@@ -12,7 +12,12 @@ _SPARSE_INPUTS = ("games_raw", "health_indicators")
 
 
 def exploration_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every table of the exploration report, or those that a stopped run left out."""
+    """Write every table of the exploration report, or those that a stopped run left out.
+
+    The six inputs are copied to ``cache`` first, and the profiles, cleaned games, chart tables and
+    tests go to ``report``. The result lists these with their sizes. For a fresh report, use a new
+    folder.
+    """
     return exploration.run_report(spark, data_dir, output_root(spark, output_dir))
 
 
@@ -22,7 +27,11 @@ def input_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the games and the health figures without the columns that are over half empty."""
+    """Store the games and the health figures without the columns that are over half empty.
+
+    The narrower tables are ``games_raw_dense`` and ``health_indicators_dense``. The result has the
+    decision on each column.
+    """
     root = output_root(spark, output_dir)
 
     def narrow(name: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs on the valid games of ``games_raw``. The questions are answered without storing the star first."""
+"""Jobs on the valid games of ``games_raw``.
+
+A job that updates or audits stored tables loads them first if its output folder lacks them. The
+questions are answered without storing anything; ``questions`` has them for a star that is stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,23 +43,40 @@ def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 
 def star_build_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """From ``games_csv`` to a verified star, all standard answers and both exports."""
+    """From ``games_csv`` to a verified star, all standard answers and both exports.
+
+    It writes ``players``, ``openings`` and ``games``, a table under ``answers`` for each standard
+    question, the CSV exports ``game_ranks`` and ``features``, and a ``quarantine`` of the malformed,
+    invalid and repeated lines. The result has a row count and a control total per output, to
+    reconcile one run with another.
+    """
     return build.build_from_lines(read_lines(spark, data_dir, "games_csv"), output_root(spark, output_dir))
 
 
 def star_schema_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store players, openings and games under their rules, quarantine invalid rows, and return the games."""
+    """Store players, openings and games under their rules, quarantine invalid rows, and return the games.
+
+    No table is replaced until all three have the expected size and keep their key, null and value
+    rules. Invalid games go to ``games_quarantine``, with the rules they break.
+    """
     return load.load_star(_raw(spark, data_dir), output_root(spark, output_dir)).read("games")
 
 
 def players_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check and store the players table by itself."""
+    """Check and store the players table by itself.
+
+    A player's ``last_rating`` is from their last game as Black, or as White if they never had Black.
+    ``total_games`` counts both colours.
+    """
     database = Database(spark, output_root(spark, output_dir), [PLAYERS])
     return database.write("players", _players(spark, data_dir))
 
 
 def openings_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check and store the openings table by itself."""
+    """Check and store the openings table by itself.
+
+    A code has several names in the games, and keeps those of its first game.
+    """
     database = Database(spark, output_root(spark, output_dir), [OPENINGS])
     return database.write("openings", normalize.build_openings(_valid(spark, data_dir)))
 
@@ -82,17 +103,31 @@ def player_games_lookup(
 
 
 def feed_batch_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append ``game_feed`` to the stored games batch by batch, each whole or not at all."""
+    """Append ``game_feed`` to the stored games batch by batch, each whole or not at all.
+
+    Batches count in the order of their ids. One is rejected as invalid if a delivery breaks a rule,
+    as orphan if a player or opening is unknown, and as duplicate if a game is stored already or comes
+    twice. The result, also kept in ``batch_outcomes``, has each batch's outcome.
+    """
     return feed.append_batches(_stored_star(spark, data_dir, output_dir), read_input(spark, data_dir, "game_feed"))
 
 
 def games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the new and corrected games of ``game_feed`` into the stored games."""
+    """Merge the new and corrected games of ``game_feed`` into the stored games.
+
+    A game's last valid delivery with known players and opening replaces it whole; other deliveries go
+    to ``feed_quarantine``. The result is the table afterwards, each game marked inserted, updated or
+    unchanged.
+    """
     return feed.upsert_games(_stored_star(spark, data_dir, output_dir), read_input(spark, data_dir, "game_feed"))
 
 
 def players_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update stored players with the new games of ``game_feed``, as if they had been rebuilt."""
+    """Update stored players with the new games of ``game_feed``, as if they had been rebuilt.
+
+    Only the players of new games are rewritten. They are stored under ``tallies``, since each must
+    also remember which game their last rating came from.
+    """
     valid = _valid(spark, data_dir)
     database = Database(spark, f"{output_root(spark, output_dir)}/tallies", [feed.TALLIED_PLAYERS])
     if not database.exists():
@@ -103,7 +138,11 @@ def players_incremental_merge(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def players_append_defaults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the accounts of ``player_registry`` that have no games to the stored players, and return them."""
+    """Add the accounts of ``player_registry`` that have no games to the stored players, and return them.
+
+    Their ``total_games`` takes its default of 0. An account without a rating gets no default, and
+    goes to ``accounts_quarantine``.
+    """
     database = Database(spark, output_root(spark, output_dir), [PLAYERS])
     if not database.exists():
         database.write("players", _players(spark, data_dir))
@@ -111,12 +150,21 @@ def players_append_defaults(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def feature_table_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each game's features and its winner as CSV, for training models."""
+    """Export each game's features and its winner as CSV, for training models.
+
+    ``white_experience`` counts all of the player's games as White, later ones too, and ``turns`` is
+    known only afterwards. The export ``features`` therefore suits explaining results rather than
+    forecasting them.
+    """
     return export_csv(exports.features_of_export(_raw(spark, data_dir)), f"{output_root(spark, output_dir)}/features")
 
 
 def game_ranks_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all games as sorted CSV, each ranked by length among its White player's games."""
+    """Export all games as sorted CSV, each ranked by length among its White player's games.
+
+    The files of ``game_ranks`` are sorted throughout by player, rank and game. Their first rows are
+    logged.
+    """
     raw, path = _raw(spark, data_dir), f"{output_root(spark, output_dir)}/game_ranks"
     return exports.export_game_ranks(model.valid_rows(raw), path, profile=raw)
 

@@ -52,24 +52,24 @@ def _white_bucket(name: Column) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(WHITE_BUCKETS)).cast("int")
 
 
+def with_white_bucket(games: DataFrame) -> DataFrame:
+    """Add the column that decides in which folder a game is stored."""
+    return games.withColumn("white_bucket", _white_bucket(F.col("white_id")))
+
+
 def _arrange_games(games: DataFrame) -> DataFrame:
     # The id at the end lets the ranges divide even the games of a single busy player.
-    order = ["white_bucket", "winner", "opening_code", "white_id", "game_id"]
-    bucketed = games.withColumn("white_bucket", _white_bucket(F.col("white_id")))
-    return bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = with_white_bucket(games).repartitionByRange("white_bucket", "white_id", "game_id")
+    return ranges.sortWithinPartitions("white_bucket", "winner", "opening_code")
 
 
-# Each kind of lookup can skip most of the table. White's name picks one folder. Winners and codes
-# have few values and are sorted, so the files' statistics rule them out. Names have many values,
-# so Bloom filters rule them out.
+# Each kind of lookup can skip most of the table. White's name picks one folder, in which each file
+# holds a narrow range of names. Within a file, winners and codes are sorted, so the statistics of
+# its pages rule them out. Black's name is ruled out by a Bloom filter.
 GAMES_LAYOUT = Layout(
     partition_by=["white_bucket"],
     arrange=_arrange_games,
-    write_options={
-        "parquet.bloom.filter.enabled#white_id": "true",
-        "parquet.bloom.filter.enabled#black_id": "true",
-        "parquet.bloom.filter.adaptive.enabled": "true",
-    },
+    write_options={"parquet.bloom.filter.enabled#black_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"},
 )
 
 

@@ -1,6 +1,7 @@
 """Tables of games that follow the live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -26,20 +27,31 @@ class ValidatedFeed(Stream):
 
 
 class VersionLog(ValidatedFeed):
-    """Every version of every game, once. A second sending is dropped however much later it comes."""
+    """Every version of every game, once. A second sending is dropped however much later it comes.
 
-    COLUMNS = (*GAMES.columns, "ended_at")
+    The state notes in which batches each version was seen. Unlike ``dropDuplicates`` on a stream,
+    an aggregation merges the sendings of a version before they are shuffled.
+    """
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        versions = valid_deliveries(arrivals).select(*self.COLUMNS).dropDuplicates()
+        # In a stream the current time is fixed per batch, and the same again if the batch is replayed.
+        stamped = valid_deliveries(arrivals).withColumn("batch_time", F.current_timestamp())
+        is_new = F.min("batch_time") == F.max("batch_time")
+        seen = stamped.groupBy(*GAMES.columns, "ended_at").agg(is_new.alias("is_new"))
         return {
-            "versions": versions.writeStream.format("parquet").option("path", f"{self.folder}/versions"),
+            "versions": seen.writeStream.outputMode("update").foreachBatch(self._append),
             "quarantine": self.quarantine_writer(arrivals),
         }
 
     def result(self) -> DataFrame:
-        schema = StructType([GAME_FEED[name] for name in self.COLUMNS])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/versions")
+        return self.table("versions").read()
+
+    def _append(self, seen: DataFrame, batch: int) -> None:
+        log = self.table("versions")
+        # Even a batch that is already in the log has to be computed, since that is what updates the state.
+        draft = log.stage(seen.where(F.col("is_new")).drop("is_new"), "append", progress=batch)
+        if not log.has_applied(batch):
+            draft.publish()
 
 
 class CurrentGames(ValidatedFeed):

@@ -20,12 +20,18 @@ def stream_csv_file_loads(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log each valid version of a game once, and quarantine invalid deliveries."""
+    """Log each valid version of a game once, and quarantine invalid deliveries.
+
+    A second sending adds nothing, however late it comes, while a correction adds another version.
+    """
     return VersionLog(spark, f"{output_root(spark, output_dir)}/version_log").catch_up(_feed(spark, data_dir))
 
 
 def stream_games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the current version of every delivered game, and quarantine invalid deliveries."""
+    """Keep the current version of every delivered game, and quarantine invalid deliveries.
+
+    The valid delivery with the highest id wins, in whatever order the deliveries arrive.
+    """
     return CurrentGames(spark, f"{output_root(spark, output_dir)}/current_games").catch_up(_feed(spark, data_dir))
 
 
@@ -37,15 +43,26 @@ def stream_games_with_country(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep hourly counts of the feed's volume and faults."""
+    """Keep hourly counts of the feed's volume and faults.
+
+    Every delivery counts in the UTC hour of its arrival, and as late if that is over an hour after
+    its game ended.
+    """
     return FeedMonitor(spark, f"{output_root(spark, output_dir)}/feed_monitor").catch_up(_feed(spark, data_dir))
 
 
 def stream_daily_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the results and the mean game length of every day."""
+    """Keep the results and the mean game length of every day.
+
+    A game counts on the UTC day it ended, even months back, and a correction takes back what it added
+    before.
+    """
     return DailyOutcomes(spark, f"{output_root(spark, output_dir)}/daily_outcomes").catch_up(_feed(spark, data_dir))
 
 
 def stream_rating_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each White player's latest rating and five-game mean."""
+    """Keep each White player's latest rating and five-game mean.
+
+    A late game takes its place by its id rather than by its arrival, and a correction replaces it.
+    """
     return RatingForm(spark, f"{output_root(spark, output_dir)}/rating_form").catch_up(_feed(spark, data_dir))

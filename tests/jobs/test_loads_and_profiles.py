@@ -47,6 +47,11 @@ def test_batches_fare_as_if_appended_one_by_one(dataset, result):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("job", [star.star_schema_audit])
+def test_a_star_that_was_just_loaded_passes_its_audit(result):
+    assert [(row.violations, row.passed) for row in records(result)] == [(0, True)] * 12
+
+
 @pytest.mark.parametrize("job", [report.input_null_profile])
 def test_null_profile_covers_every_column(dataset, result):
     tables = ["games_raw", "player_registry", "temp_annual", "temp_monthly", "titles", "health_indicators"]

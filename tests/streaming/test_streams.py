@@ -1,6 +1,5 @@
 """Streams give the batch result however their input arrives, and wherever they are stopped."""
 
-from contextlib import nullcontext
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -14,7 +13,7 @@ from rookery.streaming.game_tables import CurrentGames
 from tests.support.compare import assert_rows, rows_of
 from tests.support.datasets import connect
 from tests.support.odd_tables import write_odd_tables
-from tests.support.stops import stopped_before_publishing
+from tests.support.stops import stopped_after_publishing, stopped_before_publishing
 from tests.support.tables import FEED_START, add_rows, delivery
 
 
@@ -30,7 +29,7 @@ def parts_of(tmp_path_factory):
     ("job", "source", "last_table"),
     [
         (jobs.stream_csv_file_loads, "games_csv", "game_lines"),
-        (jobs.stream_feed_ingest, "game_feed", None),
+        (jobs.stream_feed_ingest, "game_feed", "versions"),
         (jobs.stream_games_upsert, "game_feed", "games"),
         (jobs.stream_games_with_country, "game_feed", "deliveries"),
         (jobs.stream_feed_monitor, "game_feed", "hours"),
@@ -38,13 +37,15 @@ def parts_of(tmp_path_factory):
         (jobs.stream_rating_form, "game_feed", "form"),
     ],
 )
-def test_rows_arrive_out_of_order_and_the_second_batch_is_cut_short(run, data_dir, parts_of, job, source, last_table):
+def test_rows_arrive_out_of_order_and_a_batch_is_cut_short_twice(run, data_dir, parts_of, job, source, last_table):
     add_rows(data_dir, "player_registry", parts_of("player_registry")[0])
     first, second, third = parts_of(source)
     add_rows(data_dir, source, first)
     run(job)
     add_rows(data_dir, source, second)
-    with stopped_before_publishing(last_table) if last_table else nullcontext():
+    with stopped_before_publishing(last_table):
+        run(job)
+    with stopped_after_publishing(last_table):
         run(job)
     add_rows(data_dir, source, third)
     assert_rows(run(job), rows_of(connect(data_dir).sql(result_sql(job)).to_arrow_table()))

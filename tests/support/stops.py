@@ -1,7 +1,7 @@
 """Stopping a job the way a crash would: after some of its tables are published and before the others."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -9,15 +9,26 @@ import pytest
 from rookery.sources.tables import Draft
 
 
-@contextmanager
-def stopped_before_publishing(table_name: str) -> Iterator[None]:
+def stopped_before_publishing(table_name: str) -> AbstractContextManager[None]:
     """Expect the enclosed job to fail when it has written, but not yet published, the named table."""
+    return _stopped(table_name, published=False)
+
+
+def stopped_after_publishing(table_name: str) -> AbstractContextManager[None]:
+    """Expect the enclosed job to fail as soon as it has published the named table."""
+    return _stopped(table_name, published=True)
+
+
+@contextmanager
+def _stopped(table_name: str, published: bool) -> Iterator[None]:
     publish = Draft.publish
 
     def publish_or_stop(draft: Draft) -> None:
-        if draft.table.path.endswith(f"/{table_name}"):
+        is_last = draft.table.path.endswith(f"/{table_name}")
+        if published or not is_last:
+            publish(draft)
+        if is_last:
             raise RuntimeError("simulated stop")
-        publish(draft)
 
     with patch.object(Draft, "publish", publish_or_stop), pytest.raises(Exception, match="simulated stop"):
         yield

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from rookery.catalog import all_jobs
@@ -16,6 +19,11 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_manual_describes_every_job():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^- \*\*(\w+)\*\*", manual, re.MULTILINE) == list(all_jobs())
+
+
 def test_a_result_is_printed(data_dir, capsys):
     assert main(["game_totals", str(data_dir)]) == 0
     assert "|2|1|" in capsys.readouterr().out.replace(" ", "")
