@@ -15,7 +15,7 @@ PACKAGES = (
     "rookery.plans.star",
     "rookery.plans.players",
     "rookery.plans.registry",
-    "rookery.plans.models",
+    "rookery.plans.prediction",
     "rookery.plans.climate",
     "rookery.plans.catalogue",
     "rookery.plans.health",

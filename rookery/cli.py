@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from rookery.catalog import Job, all_jobs
 from rookery.operators.constraints import RuleViolation
 from rookery.session import build_session
@@ -17,19 +19,27 @@ _LAYOUTS = {"parquet": PARQUET, "csv": CSV}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name. The exit status is 1 if the data break an enforced rule."""
+    """Run the job that the arguments name.
+
+    The exit status is 1 if the data break an enforced rule, and 2 for a wrong option, path, column or query.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rookery").setLevel(logging.INFO)
-
-    job = all_jobs()[options.job]
-    parameters = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}
     try:
-        result = job(build_session(options.master), options.data_dir, **parameters)
+        _run(all_jobs()[options.job], options)
     except RuleViolation as violation:
         log.error("%s", violation)
         return 1
+    except AnalysisException as mistake:
+        log.error("%s", mistake)
+        return 2
+    return 0
+
 
+def _run(job: Job, options: argparse.Namespace) -> None:
+    parameters = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}
+    result = job(build_session(options.master), options.data_dir, **parameters)
     if options.explain:
         result.explain("formatted")
     elif options.save:
@@ -37,7 +47,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.format(layout.format).options(**layout.write_options).save(options.save)
     else:
         result.show(options.rows, truncate=60)
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -57,10 +66,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], help=summary, description=description)
         for parameter in _parameters(job):
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-            if isinstance(default, bool):
+            if parameter.name == "output_dir":
+                command.add_argument(flag, help="where to store tables; by default a new folder in the shared one")
+            elif isinstance(default, bool):
                 command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
             else:
-                command.add_argument(flag, type=str if default is None else type(default), default=default)
+                command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
     return parser
 
 

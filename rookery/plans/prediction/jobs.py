@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.plans.games.model import RATINGS, distinct_games
-from rookery.plans.models import outcome, win_curve
+from rookery.plans.prediction import outcome, win_curve
 from rookery.plans.star.exports import features_of_export
 from rookery.runtime import materialize, output_root
 from rookery.sources.inputs import read_input
-from rookery.sources.models import save_model
+from rookery.sources.saved_models import save_model
 from rookery.sources.tables import Table
 
 log = logging.getLogger(__name__)

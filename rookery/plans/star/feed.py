@@ -67,7 +67,7 @@ def append_batches(star: Database, feed: DataFrame) -> DataFrame:
     """Append the batches that break no rule, and return every batch's outcome and ``stored_rows``.
 
     Outcomes are recorded in ``batch_outcomes`` before any game is added. A batch on record is never
-    judged again, and accepted games that a stop kept from the table are added first.
+    judged again, so each must arrive whole. Accepted games that a stop kept from the table are added first.
     """
     record = Table(star.spark, f"{star.path}/batch_outcomes")
     unjudged = feed

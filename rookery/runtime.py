@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rookery.sources import filesystem
+from rookery import filesystem
 
 log = logging.getLogger(__name__)
 

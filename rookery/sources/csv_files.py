@@ -41,18 +41,23 @@ def first_rows(exported: DataFrame, count: int) -> list[Row]:
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | None = None, *, multi_line: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | None = None,
+    *,
+    multi_line: bool = False,
+    complete: bool = True,
 ) -> DataFrame:
     """Read CSV files, taking ``NA`` and its kin as null and failing on a value of the wrong type.
 
-    The schema's columns are found by name and must all be there. The types of any other columns
-    are inferred from all their values, in an extra pass. ``multi_line`` allows line breaks inside
-    quotes, at the price of one task per file.
+    The schema's columns are found by name, and must all be there unless ``complete`` is false. The
+    types of any other columns are inferred from all their values, in an extra pass. ``multi_line``
+    allows line breaks inside quotes, at the price of one task per file.
     """
     options = {**DIALECT, "header": True, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
     fields = spark.read.options(**options).csv(path)
     types = {column.name: column.dataType for column in schema or ()}
-    if absent := [name for name in types if name not in fields.columns]:
+    if complete and (absent := [name for name in types if name not in fields.columns]):
         raise ValueError(f"{path} lacks the columns {absent}")
     if undeclared := [as_column(name) for name in fields.columns if name not in types]:
         inferred = infer_types(fields.select(undeclared)).select("column_name", "inferred_type").collect()

@@ -12,9 +12,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from rookery.sources import filesystem
+from rookery import filesystem
+from rookery.runtime import Scratch
 from rookery.sources.csv_files import read_csv
-from rookery.sources.text_files import numbered_lines
+from rookery.sources.text_files import locate_lines, number_lines
 
 # A stream works off a backlog in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
@@ -130,27 +131,35 @@ SCHEMAS = {
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from a data folder, or else ``<name>.csv``; each may be a file or a folder.
 
-    Columns beyond the declared ones pass through.
+    Columns beyond the declared ones pass through, and a job needs only the columns that it uses.
     """
     if _comes_as_csv(spark, data_dir, name):
-        return read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name], multi_line=True)
+        return read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name], multi_line=True, complete=False)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of numbered lines from ``<name>.parquet``, or else number the lines of ``<name>.csv``."""
     if _comes_as_csv(spark, data_dir, name):
-        return numbered_lines(spark, f"{data_dir}/{name}.csv")
+        return number_lines(locate_lines(spark.read.text(f"{data_dir}/{name}.csv")), Scratch(spark))
     return spark.read.schema(CSV_LINES).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _comes_as_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
-    stem = f"{data_dir}/{name}"
-    return not filesystem.exists(spark, f"{stem}.parquet") and filesystem.exists(spark, f"{stem}.csv")
-
-
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow ``<name>.parquet`` as a stream with its declared schema: files added later arrive as new rows."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may name one file; a plain path must name a folder.
     return reader.parquet(f"{data_dir}/{name}.{{parquet}}")
+
+
+def stream_lines(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Follow the numbered lines of ``<name>.parquet``, or else the text files of ``<name>.csv``, yet to be numbered."""
+    if _comes_as_csv(spark, data_dir, name):
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return locate_lines(reader.text(f"{data_dir}/{name}.{{csv}}"))
+    return stream_input(spark, data_dir, name, files_per_batch)
+
+
+def _comes_as_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
+    stem = f"{data_dir}/{name}"
+    return not filesystem.exists(spark, f"{stem}.parquet") and filesystem.exists(spark, f"{stem}.csv")

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rookery import filesystem
 from rookery.operators.aggregates import last_per_key
 from rookery.runtime import estimated_bytes
-from rookery.sources import filesystem
 
 Mode = Literal["replace", "append", "upsert"]
 

@@ -1,33 +1,35 @@
 """Text files as numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.joins import lookup
 from rookery.operators.windows import running_totals
-from rookery.runtime import materialize
+from rookery.runtime import Scratch
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id``, ``file_name``, ``line_no`` and ``line`` of all files under a path. Both numbers start at 1.
+def locate_lines(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a text source, batch or streaming, with its ``file_name`` and the ``split`` it was read in."""
+    return text.select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        "_metadata.file_name",
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(located: DataFrame, scratch: Scratch) -> DataFrame:
+    """``line_id``, ``file_name``, ``line_no`` and ``line`` for the result of ``locate_lines``. Numbers start at 1.
 
     ``line_id`` runs through the files in the order of their paths. Large files are still read in
     parallel: each split counts its own lines, and the splits before it give its offset.
     """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-            "_metadata.file_name",
-            F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("line"),
-        )
-    )
+    lines = scratch.write(located.withColumn("counter", F.monotonically_increasing_id()))
     splits = lines.groupBy("split").agg(F.min("counter").alias("first"), F.count("*").alias("lines"))
-    splits = materialize(splits.withColumns({"file": F.col("split.file_path"), "file_lines": F.col("lines")}))
+    splits = scratch.write(splits.withColumns({"file": F.col("split.file_path"), "file_lines": F.col("lines")}))
     across_files = running_totals(splits, [], "split", ["lines"])
-    offsets = running_totals(across_files, ["file"], "split", ["file_lines"], profile=splits)
+    offsets = scratch.write(running_totals(across_files, ["file"], "split", ["file_lines"], profile=splits))
     number = F.col("counter") - F.col("first") + 1
-    return lookup(lines, materialize(offsets), "split", "inner", spread_by=["counter"]).select(
+    return lookup(lines, offsets, "split", "inner", spread_by=["counter"]).select(
         (F.col("lines_before") + number).alias("line_id"),
         "file_name",
         (F.col("file_lines_before") + number).alias("line_no"),

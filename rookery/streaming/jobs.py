@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.runtime import output_root
-from rookery.sources.inputs import read_input, stream_input
+from rookery.sources.inputs import read_input, stream_input, stream_lines
 from rookery.streaming.csv_loads import CsvLoads
 from rookery.streaming.game_tables import CurrentGames, DeliveriesWithCountry, VersionLog
 from rookery.streaming.live_figures import DailyOutcomes, FeedMonitor, RatingForm
@@ -16,7 +16,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_file_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each arriving line of ``games_csv`` once, and report on every file."""
     stream = CsvLoads(spark, f"{output_root(spark, output_dir)}/csv_loads")
-    return stream.catch_up(stream_input(spark, data_dir, "games_csv"))
+    return stream.catch_up(stream_lines(spark, data_dir, "games_csv"))
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def test_shares_of_nothing_are_null(evaluate):
     assert evaluate(rounded_ratio(F.lit(1), "x", 2), [8, 0], "bigint") == {8: 0.13, 0: None}
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(-(10**13), 10**13), st.integers(1, 10**13)), min_size=20))
 @example([(201, 200), (-201, 200), (1, 8), (-1, 8), (0, 3), (2, 3)])
 def test_ratios_round_the_exact_quotient_away_from_zero(spark, pairs):

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from rookery.plans.health import jobs as health
-from rookery.plans.models import jobs as models
 from rookery.plans.players import jobs as players
+from rookery.plans.prediction import jobs as prediction
 from tests.support import textbook
 from tests.support.compare import assert_rows
 from tests.support.datasets import records
@@ -51,7 +51,7 @@ def test_regression_equals_least_squares(dataset, result):
     assert_rows(result, [(*figures, n, r_squared) for figures in zip(terms, coefficients, errors)], tolerance=1e-8)
 
 
-@pytest.mark.parametrize("job", [models.win_probability_curve])
+@pytest.mark.parametrize("job", [prediction.win_probability_curve])
 def test_win_curve_has_the_greatest_likelihood(dataset, result):
     decided = [
         game
@@ -71,7 +71,7 @@ def test_win_curve_has_the_greatest_likelihood(dataset, result):
     assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("job", [models.outcome_classifier])
+@pytest.mark.parametrize("job", [prediction.outcome_classifier])
 class TestOutcomeClassifier:
     def test_scores_every_valid_game(self, dataset, result):
         labels = [(game.game_id, game.game_id % 5 == 0, game.winner) for game in dataset.valid_games()]

@@ -2,8 +2,8 @@ import math
 
 import pytest
 
-from rookery.plans.models import jobs, outcome
-from rookery.sources.models import load_model
+from rookery.plans.prediction import jobs, outcome
+from rookery.sources.saved_models import load_model
 from rookery.sources.tables import Table
 from tests.support.compare import assert_rows
 from tests.support.tables import add_rows, game

@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
+from rookery.runtime import Scratch
 from rookery.sources.csv_files import CSV, export_csv, first_rows, read_csv
 from rookery.sources.csv_lines import parse_lines, split_lines
+from rookery.sources.inputs import read_input
 from rookery.sources.tables import Table
-from rookery.sources.text_files import numbered_lines
+from rookery.sources.text_files import locate_lines, number_lines
 from tests.support.compare import assert_rows
 
 AWKWARD = ' ,"\\#\t\'aé\U0001f600'
@@ -23,7 +25,7 @@ def texts(alphabet: str):
     return st.text(alphabet, max_size=6)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(texts(AWKWARD + "\r\n"), st.none() | texts(AWKWARD + "\r\n")), min_size=60))
 @example([("", None), (None, ""), (None, None), ("NA", "null"), ("a\r\nb", "ends\r")])
 @example([('"', '""'), ("x" * 70_000, "\\")])
@@ -84,7 +86,7 @@ def test_each_malformed_line_gets_its_reason(frame):
     assert_rows(parsed.where("outcome = 'loaded'").select("id", "rated", "name"), values)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.tuples(texts(AWKWARD + "\r"), st.booleans()), min_size=2, max_size=4), min_size=60))
 def test_lines_split_into_the_fields_they_were_written_from(frame, records):
     def written(text: str, quoted: bool) -> str:
@@ -102,4 +104,10 @@ def test_lines_are_numbered_through_splits_and_files(spark, configure, at_any_si
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines))
     numbered = [(name, line_no, line) for name, lines in files.items() for line_no, line in enumerate(lines, 1)]
-    assert_rows(numbered_lines(spark, str(tmp_path)), [(line_id, *line) for line_id, line in enumerate(numbered, 1)])
+    read = number_lines(locate_lines(spark.read.text(str(tmp_path))), Scratch(spark))
+    assert_rows(read, [(line_id, *line) for line_id, line in enumerate(numbered, 1)])
+
+
+def test_a_csv_input_may_lack_declared_columns_and_have_others(spark, tmp_path):
+    (tmp_path / "titles.csv").write_text('show_id,title,votes\ns1,1917,3\ns2,"two\nlines",NA\n')
+    assert_rows(read_input(spark, str(tmp_path), "titles"), [("s1", "1917", 3), ("s2", "two\nlines", None)])

@@ -14,7 +14,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.datasets import connect
 from tests.support.odd_tables import write_odd_tables
 from tests.support.stops import stopped_after_publishing, stopped_before_publishing
-from tests.support.tables import FEED_START, add_rows, delivery
+from tests.support.tables import FEED_START, add_rows, delivery, game
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +81,14 @@ def test_the_load_report_adds_up_to_the_stored_lines(spark, run, data_dir, outpu
     totals = run(jobs.stream_csv_file_loads).groupBy().sum("loaded", "malformed")
     lines = line_table(spark, f"{output_dir}/csv_loads").read()
     assert_rows(totals, [(loaded_games(lines).count(), quarantined_lines(lines).dropna().count())])
+
+
+def test_plain_csv_files_are_loaded_as_they_arrive(spark, run, data_dir, output_dir):
+    folder, line = data_dir / "games_csv.csv", ",".join(map(str, game(1).values()))
+    folder.mkdir(parents=True)
+    (folder / "monday.csv").write_text(f"header\n{line}\n\n{line}\n")
+    run(jobs.stream_csv_file_loads)
+    (folder / "tuesday.csv").write_text(f"header\r\n{line}\r\n1,true\r\n")
+    assert_rows(run(jobs.stream_csv_file_loads), [("monday.csv", 4, 2, 0, 2, 80), ("tuesday.csv", 3, 1, 1, 1, 40)])
+    malformed = quarantined_lines(line_table(spark, f"{output_dir}/csv_loads").read())
+    assert_rows(malformed.drop("line_id"), [("tuesday.csv", 3, "not 17 fields", "1,true")])

@@ -38,3 +38,8 @@ def test_options_reach_the_job_and_a_result_can_be_saved(data_dir, tmp_path):
 def test_an_enforced_rule_sets_the_exit_status(data_dir, caplog):
     assert main(["games_constraint_report", str(data_dir), "--strict"]) == 1
     assert "turns_positive (1)" in caplog.text
+
+
+def test_a_missing_table_is_reported_by_its_path(data_dir, caplog):
+    assert main(["country_spellings", str(data_dir)]) == 2
+    assert "player_registry.parquet" in caplog.text
