@@ -127,11 +127,14 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def mark_orphans(
     rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], spread_by: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, RowRules]:
-    """Look up every foreign key. Returns the rows with a marker per key, and the rules that read them."""
+    """Look up every foreign key in its parent, whose keys must be unique.
+
+    Returns the rows with a marker per key, and the rules that read them.
+    """
     marked, rules = rows, {}
     for key in spec.foreign_keys:
         marker = f"_has_{key.rule}"
-        known = parents[key.parent].select(F.col(key.parent_key).alias(key.column)).distinct()
+        known = parents[key.parent].select(F.col(key.parent_key).alias(key.column))
         marked = lookup(marked, known.withColumn(marker, F.lit(True)), key.column, spread_by=spread_by, profile=rows)
         rules[key.rule] = F.col(key.column).isNotNull() & F.col(marker).isNull()
     return marked, rules

@@ -18,7 +18,8 @@ from rookery.operators.aggregates import stack
 from rookery.operators.graph import with_end_values
 from rookery.runtime import Scratch
 
-HISTORY = 5
+# The moves that the search remembers. Each costs two columns in every pass, and more save hardly any passes.
+HISTORY = 3
 MAX_PASSES = 2_000
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rookery.functions.labels import flag
-from rookery.operators.aggregates import top_per_group
+from rookery.operators.aggregates import top_per_group, value_counts
 from rookery.operators.skew import BLOCK, PIECES, attach_bounded, with_blocks
 
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -41,6 +41,16 @@ def running_totals(
     return joined.withColumns(whole).select(*rows.columns, *sums)
 
 
+def count_within(
+    rows: DataFrame, by: Sequence[str], row_id: str, name: str = "count", *, profile: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct row with the number of its key's distinct rows. Rows with the same id must be copies."""
+    hot, others = _split_off_hot_keys(rows, by, row_id, profile)
+    key = Window.partitionBy(*by)
+    counted = _skip_copies(others, key.orderBy(row_id)).withColumn(name, F.count("*").over(key))
+    return counted.union(attach_bounded(hot, value_counts(hot, *by, name=name), by)).select(*rows.columns, name)
+
+
 def rank_within(
     rows: DataFrame,
     by: Sequence[str],
@@ -48,17 +58,30 @@ def rank_within(
     name: str = "rank",
     *,
     descending: bool = False,
+    sort: bool = False,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Each distinct row with its rank within its key: ties share a rank and leave a gap, and null is lowest."""
+    """Each distinct row with its rank within its key: ties share a rank and leave a gap, and null is lowest.
+
+    With ``sort``, the same shuffle also sorts the result throughout: by key, rank and the other columns.
+    """
     hot, others = _split_off_hot_keys(rows, by, order, profile)
-    # The rows of an odd block all tie, so they can be ranked in any number of tasks.
-    share = F.when(F.col(BLOCK) % 2 != 0, F.pmod(F.hash(*rows.columns), F.col(PIECES)))
-    block, direction = Window.partitionBy(*by, BLOCK, "_share"), F.desc(order) if descending else F.asc(order)
-    singles = _skip_copies(hot.union(others).withColumn("_share", share), block.orderBy(direction, *rows.columns))
+    rest = [column for column in rows.columns if column not in (*by, order)]
+    # The rows of an odd block all tie, so each can be ranked by itself, in any task.
+    places = {
+        "_block_place": -F.col(BLOCK) if descending else F.col(BLOCK),
+        **{f"_tied_{column}": F.when(F.col(BLOCK) % 2 != 0, F.col(column)) for column in rest},
+    }
+    placed = hot.union(others).withColumns(places)
+    if sort:
+        placed = placed.repartitionByRange(*by, *places)
+
+    block, direction = Window.partitionBy(*by, *places), F.desc(order) if descending else F.asc(order)
+    singles = _skip_copies(placed, block.orderBy(direction, *rest))
     outside = _sums_outside_block(hot.withColumn(name, F.lit(1)), by, [name], descending)
     ranked = attach_bounded(singles.withColumn(name, F.rank().over(block.orderBy(direction))), outside, [*by, BLOCK])
-    return ranked.select(*rows.columns, (F.col(name) + F.zeroifnull(f"_outside_{name}_before")).alias(name))
+    ranked = ranked.select(*rows.columns, (F.col(name) + F.zeroifnull(f"_outside_{name}_before")).alias(name))
+    return ranked.sortWithinPartitions(*by, name, *rest) if sort else ranked
 
 
 def series_stats(

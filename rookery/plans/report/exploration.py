@@ -90,6 +90,6 @@ def run_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
 
     loads = [partial(load, name, partial(read_input, spark, data_dir, name)) for name in INPUTS]
     inputs = dict(zip(INPUTS, run_together(spark, loads)))
-    games = load("games_distinct", lambda: model.distinct_games(inputs["games_raw"].select(*model.REQUIRED_COLUMNS)))
+    games = load("games_distinct", lambda: inputs["games_raw"].select(*model.REQUIRED_COLUMNS).distinct())
     written = run_together(spark, [partial(write, name, make) for name, make in report_tables(inputs, games).items()])
     return small_table(spark, sorted(written), "table_name string, row_count bigint, column_count bigint")

@@ -5,9 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.aggregates import value_counts
 from rookery.operators.joins import lookup
-from rookery.operators.windows import rank_within
+from rookery.operators.windows import count_within, rank_within
 from rookery.plans.games import model
 from rookery.plans.star.normalize import build_openings
 from rookery.runtime import materialize
@@ -15,42 +14,42 @@ from rookery.sources.csv_files import export_csv, first_rows
 
 log = logging.getLogger(__name__)
 
-RANK_ORDER = ("white_id", "turn_rank", "game_id")
 PREVIEW_ROWS = 10
 
 
 def feature_table(games: DataFrame, openings: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """What is known about each game, with its winner as the ``label``.
+    """What is known about each game, with its winner as the ``label``. Copies of games count once.
 
     ``white_experience`` counts all of the player's games as White, later ones too.
     """
-    experience = value_counts(games, "white_id", name="white_experience")
     profile = games if profile is None else profile
-    named = openings.select("opening_code", "opening_shortname")
-    features = lookup(games, experience, "white_id", "inner", spread_by=["game_id"], profile=profile)
-    return lookup(features, named, "opening_code", "inner", spread_by=["game_id"], profile=profile).select(
+    own = games.select(
         "game_id",
+        "white_id",
+        "opening_code",
         model.rating_diff().alias("rating_diff"),
         "turns",
         F.col("rated").cast("bigint"),
-        "opening_shortname",
-        "white_experience",
         F.col("winner").alias("label"),
     )
+    experienced = count_within(own, ["white_id"], "game_id", "white_experience", profile=profile)
+    names = openings.select("opening_code", "opening_shortname")
+    features = lookup(experienced, names, "opening_code", "inner", spread_by=["game_id"], profile=profile)
+    return features.select("game_id", "rating_diff", "turns", "rated", "opening_shortname", "white_experience", "label")
 
 
 def features_of_export(raw: DataFrame) -> DataFrame:
     """The ``feature_table`` straight from an export, without storing the star."""
-    games = model.valid_games(raw, "white_id", "opening_code", "turns", "rated", "winner", *model.RATINGS)
+    valid = model.valid_rows(raw)
     # Once the openings are written their true size is known, and the join can broadcast them.
-    return feature_table(games, materialize(build_openings(model.valid_rows(raw))), profile=raw)
+    return feature_table(valid, materialize(build_openings(valid)), profile=raw)
 
 
 def export_game_ranks(games: DataFrame, path: str, profile: DataFrame | None = None) -> DataFrame:
     """Rank each White player's games by length, export them sorted throughout, and log the first rows."""
     lengths = games.select("white_id", "game_id", "turns")
-    ranks = rank_within(lengths, ["white_id"], "turns", "turn_rank", descending=True, profile=profile)
-    exported = export_csv(ranks.orderBy(*RANK_ORDER), path)
+    ranks = rank_within(lengths, ["white_id"], "turns", "turn_rank", descending=True, sort=True, profile=profile)
+    exported = export_csv(ranks, path)
     preview = first_rows(exported, PREVIEW_ROWS)
     log.info("%s begins:\n%s", path, "\n".join(",".join(map(str, row)) for row in [exported.columns, *preview]))
     return exported

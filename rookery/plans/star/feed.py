@@ -72,22 +72,22 @@ def append_batches(star: Database, feed: DataFrame) -> DataFrame:
     record = Table(star.spark, f"{star.path}/batch_outcomes")
     unjudged = feed
     if record.exists():
-        _append_accepted(star, feed, record.read())
+        earlier = _accepted(feed, record.read())
+        star.write("games", earlier.join(star.tables["games"].read_keys(earlier), "game_id", "left_anti"), "append")
         unjudged = lookup(feed, record.read().select("batch_id"), "batch_id", "left_anti", spread_by=["delivery_id"])
-    record.append(judge_batches(star, unjudged))
-    outcomes = record.read()
-    accepted = _append_accepted(star, feed, outcomes)
-    found = value_counts(accepted.join(star.read("games").select("game_id"), "game_id"), "batch_id", name="stored_rows")
+    verdicts = record.stage(judge_batches(star, unjudged), "append")
+    verdicts.publish()
+    star.write("games", _accepted(feed, verdicts.rows), "append")
+
+    outcomes, stored_ids = record.read(), star.read("games").select("game_id")
+    found = value_counts(_accepted(feed, outcomes).join(stored_ids, "game_id"), "batch_id", name="stored_rows")
     return outcomes.join(found, "batch_id", "left").fillna(0, "stored_rows")
 
 
-def _append_accepted(star: Database, feed: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add the games of accepted batches that the table lacks, and return all of those batches' deliveries."""
+def _accepted(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The deliveries of the batches whose outcome is to be appended."""
     batches = outcomes.where(F.col("outcome") == "appended").select("batch_id")
-    accepted = materialize(lookup(feed, batches, "batch_id", "left_semi", spread_by=["delivery_id"]))
-    missing = accepted.join(star.tables["games"].read_keys(accepted), "game_id", "left_anti")
-    star.write("games", missing, "append")
-    return accepted
+    return lookup(feed, batches, "batch_id", "left_semi", spread_by=["delivery_id"])
 
 
 def upsert_games(star: Database, feed: DataFrame) -> DataFrame:

@@ -65,9 +65,10 @@ def audit_star(star: Database, expected_rows: dict[str, int], strict: bool = Fal
         )
         for name, spec in star.specs.items()
     ]
+    parents = {name: rows.select(star.specs[name].key).distinct() for name, rows in star.parents("games").items()}
     # Unchecked rows may all be equal, and then only their place in the table tells them apart.
     place = ["game_id", F.spark_partition_id()]
-    games, orphan_rules = constraints.mark_orphans(star.read("games"), GAMES, star.parents("games"), spread_by=place)
+    games, orphan_rules = constraints.mark_orphans(star.read("games"), GAMES, parents, spread_by=place)
     rules = {
         "games_not_null": constraints.breaks_any(constraints.not_null_rules(GAMES.required)),
         **orphan_rules,

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rookery.sources.tables import Table
 
 # No stream here drops a late row, so state never expires. RocksDB keeps it off the heap, and its
-# change log makes a checkpoint as large as the batch rather than as the state.
+# change log makes a checkpoint as large as the batch rather than as the state. Counting its rows
+# for the progress reports would cost a read before every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -4,7 +4,7 @@ from random import Random
 import pandas as pd
 import pytest
 
-from rookery.operators.windows import rank_within, running_totals, series_stats
+from rookery.operators.windows import count_within, rank_within, running_totals, series_stats
 from tests.support.compare import assert_rows
 
 SCHEMA = "key string, step bigint, value bigint"
@@ -40,6 +40,18 @@ def test_rank_counts_the_distinct_rows_ahead(frame, rows, at_any_size, descendin
     assert_rows(rank_within(frame(SCHEMA, rows), ["key"], "value", descending=descending), expected)
 
 
+def test_ranks_can_come_sorted_throughout(frame, rows, at_any_size, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ranked = rank_within(frame(SCHEMA, rows), ["key"], "value", descending=True)
+    in_order = rank_within(frame(SCHEMA, rows), ["key"], "value", descending=True, sort=True)
+    assert in_order.collect() == ranked.orderBy("key", "rank", "step").collect()
+
+
+def test_each_distinct_row_gets_the_size_of_its_key(frame, rows, at_any_size):
+    expected = [(*row, len(series)) for series in per_key(rows).values() for row in series]
+    assert_rows(count_within(frame(SCHEMA, rows), ["key"], "step"), expected)
+
+
 @pytest.mark.parametrize(("size", "min_values"), [(2, None), (25, 1)])
 def test_series_figures_equal_those_of_pandas(frame, rows, at_any_size, size, min_values):
     expected = []

@@ -1,5 +1,6 @@
 """What the star jobs leave in storage, also when they are stopped or run twice."""
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,17 @@ def test_lookups_skip_what_cannot_match(spark, run, output_dir):
     assert "EqualTo(opening_code,B01)" in plan_of(find_games(games, opening_code="B01"))
 
 
+def test_the_export_of_ranks_is_sorted_across_its_files(spark, run, data_dir, output_dir, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    add_rows(data_dir, "games_raw", [game(n, white_id="bot" * (n % 3), turns=1 + n % 7) for n in range(10, 310)])
+    run(jobs.game_ranks_export)
+    files = sorted(Path(Table(spark, f"{output_dir}/game_ranks").folders()[0]).glob("*.csv"))
+    exported = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    order = [(row["white_id"], int(row["turn_rank"]), int(row["game_id"])) for row in exported]
+    assert len(files) > 1 and len(order) == 303
+    assert order == sorted(order)
+
+
 def test_batches_are_appended_once_across_a_stop_and_later_runs(spark, run, data_dir, output_dir):
     sent = [(1, 10), (1, 11), (2, 11), (2, 12), (3, 12), (4, 1)]
     feed = [delivery(number, game_id, batch_id=batch) for number, (batch, game_id) in enumerate(sent, -1)]
