@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except RuleViolation as violation:
         log.error("%s", violation)
         return 1
-    except AnalysisException as mistake:
+    except (AnalysisException, FileNotFoundError) as mistake:
         log.error("%s", mistake)
         return 2
     return 0

@@ -176,18 +176,17 @@ def check_table(
     spec: TableSpec,
     parents: Mapping[str, DataFrame] | None = None,
     *,
-    existing: DataFrame | None = None,
+    clashing: DataFrame | None = None,
     expected_rows: int | None = None,
 ) -> DataFrame:
-    """Report on all of a table's rules. Keys must also be new to the ``existing`` rows, if given."""
+    """Report on all of a table's rules. For an append, ``clashing`` are the stored rows with the same keys."""
     violations = row_violations(spec.row_rules())
     if expected_rows is not None:
         violations["row_count"] = size_violations(expected_rows)
     reports = [report(rows, violations), report(rows, {"primary_key": key_violations(spec.key)})]
     reports += [check_foreign_key(rows, key, parents[key.parent]) for key in spec.foreign_keys]
-    if existing is not None:
-        taken = existing.join(rows.select(spec.key).distinct(), spec.key, "left_semi")
-        reports.append(report(taken, {"key_already_stored": F.count("*")}))
+    if clashing is not None:
+        reports.append(report(clashing, {"key_already_stored": F.count("*")}))
     return union_all(reports).withColumn("rule", F.concat(F.lit(f"{spec.name}."), "rule"))
 
 

@@ -146,8 +146,8 @@ def _split_off_hot_keys(
     The others keep their copies for now. They are too few to swamp a task, so the window's own
     sort can find them, which saves a shuffle.
     """
-    blocked = with_blocks(rows, by, order, profile)
-    return blocked.where(F.col(PIECES).isNotNull()).distinct(), blocked.where(F.col(PIECES).isNull())
+    blocked, is_hot = with_blocks(rows, by, order, profile), F.col(PIECES).isNotNull()
+    return blocked.where(is_hot).distinct(), blocked.where(~is_hot).withColumn(BLOCK, F.lit(None).cast("int"))
 
 
 def _skip_copies(rows: DataFrame, window: WindowSpec) -> DataFrame:

@@ -7,12 +7,11 @@ questions are answered without storing anything; ``questions`` has them for a st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.operators.constraints import conform
 from rookery.plans.games import model
 from rookery.plans.games.model import NAMES, RATINGS
 from rookery.plans.star import build, exports, feed, load, normalize, questions, user_sql
-from rookery.plans.star.schema import GAMES, OPENINGS, PLAYERS, find_games, open_star
-from rookery.runtime import materialize, output_root
+from rookery.plans.star.schema import OPENINGS, PLAYERS, find_games, open_star
+from rookery.runtime import output_root
 from rookery.sources.csv_files import export_csv
 from rookery.sources.database import Database
 from rookery.sources.inputs import read_input, read_lines
@@ -169,13 +168,18 @@ def game_ranks_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return exports.export_game_ranks(model.valid_rows(raw), path, profile=raw)
 
 
-def star_sql_query(spark: SparkSession, data_dir: str, sql: str = user_sql.BUSY_PLAYER_REPERTOIRES) -> DataFrame:
-    """Run any query over ``games``, ``players`` and ``openings``; by default, the busy players' repertoires."""
-    valid = _valid(spark, data_dir)
-    games, openings = conform(model.distinct_games(valid), GAMES), materialize(normalize.build_openings(valid))
-    # A join would add this filter to its own side only, and the uses of the table could no longer share their work.
-    players = normalize.build_players(games).where(F.col("username").isNotNull())
-    return user_sql.run_query(spark, sql, games=games, players=players, openings=openings)
+def star_sql_query(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sql: str = user_sql.BUSY_PLAYER_REPERTOIRES
+) -> DataFrame:
+    """Run any query over ``games``, ``players`` and ``openings``; by default, the busy players' repertoires.
+
+    Given an output folder, the query reads the star that is stored there. Otherwise the three
+    tables are derived from the export as far as the query needs them.
+    """
+    if output_dir:
+        star = _stored_star(spark, data_dir, output_dir)
+        return user_sql.run_query(spark, sql, **{name: star.read(name) for name in star.specs})
+    return user_sql.run_query(spark, sql, **normalize.star_views(_valid(spark, data_dir)))
 
 
 def game_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import first_per_key
 from rookery.operators.constraints import conform
-from rookery.plans.games.model import BLACK, appearances
+from rookery.plans.games.model import BLACK, appearances, distinct_games
 from rookery.plans.star.schema import GAMES, OPENINGS, PLAYERS
+from rookery.runtime import materialize
 
 
 def build_games(rows: DataFrame) -> DataFrame:
@@ -49,3 +50,11 @@ def build_openings(rows: DataFrame) -> DataFrame:
     """Each code with the names from its first game. Copies of games make no difference."""
     names = rows.groupBy(*OPENINGS.columns).agg(F.min("game_id").alias("first_use"))
     return first_per_key(names, ["opening_code"], "first_use").drop("first_use")
+
+
+def star_views(rows: DataFrame) -> dict[str, DataFrame]:
+    """The three tables without storing the large ones, so that a query pays only for the columns it uses."""
+    games = conform(distinct_games(rows), GAMES)
+    # A join would add this filter to its own side only, and the uses of the table could no longer share their work.
+    players = build_players(games).where(F.col("username").isNotNull())
+    return {"games": games, "players": players, "openings": materialize(build_openings(rows))}

@@ -75,8 +75,8 @@ class Database:
     def _check(self, name: str, drafts: Mapping[str, Draft], expected_rows: int | None) -> DataFrame:
         spec, draft = self.specs[name], drafts[name]
         parents = {parent: self._keys_after(parent, drafts.get(parent)) for parent in spec.parent_names}
-        existing = self.read(name) if draft.mode == "append" else None
-        return check_table(draft.rows, spec, parents, existing=existing, expected_rows=expected_rows)
+        clashing = self.tables[name].read_keys(draft.rows) if draft.mode == "append" else None
+        return check_table(draft.rows, spec, parents, clashing=clashing, expected_rows=expected_rows)
 
     def _keys_after(self, name: str, draft: Draft | None) -> DataFrame:
         parts = [] if draft is None else [draft.rows]

@@ -6,11 +6,12 @@ checked before anyone sees it, and nothing that an earlier run wrote is ever del
 A table has one writer at a time.
 """
 
+import dataclasses
 import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ Mode = Literal["replace", "append", "upsert"]
 # Readers apply the upserted folders on the fly; at this many, they are merged.
 MAX_UPSERT_FOLDERS = 16
 
+# Folders are named like partitions of this column, so a reader can tell which write a row came from.
 _WRITE = "table_write"
 
 
@@ -49,6 +51,9 @@ class Manifest:
 
     version: int = 0
     schema: dict = field(default_factory=dict)
+    format: str = PARQUET.format
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    key: str | None = None
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     rules: dict = field(default_factory=dict)
@@ -67,90 +72,65 @@ class Draft:
     def publish(self) -> None:
         """Make the rows part of the table. Fails if the table changed after they were staged."""
         path = self.table.manifest_path(self.manifest.version)
-        filesystem.create_text(self.table.spark, path, json.dumps(asdict(self.manifest), indent=1))
+        filesystem.create_text(self.table.spark, path, json.dumps(dataclasses.asdict(self.manifest), indent=1))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table in the folder ``path``. ``key`` is needed for upserts only, and must not be null."""
+    """A table in the folder ``path``. Only a writer needs the ``layout``, and for upserts a ``key`` without nulls."""
 
     spark: SparkSession
     path: str
     layout: Layout = PARQUET
     key: str | None = None
 
-    def manifest(self) -> Manifest:
-        """The current version; version 0 until the first write is published."""
-        version = self._latest_version()
-        if not version:
-            return Manifest()
-        return Manifest(**json.loads(filesystem.read_text(self.spark, self.manifest_path(version))))
-
-    def manifest_path(self, version: int) -> str:
-        """Where a version's manifest is, or will be."""
-        return f"{self.path}/_manifests/{version:09d}.json"
-
     def exists(self) -> bool:
         """Whether a write has been published. Half-written folders don't count."""
         return filesystem.exists(self.spark, self.manifest_path(1))
 
-    def folders(self) -> list[str]:
-        """The paths that hold the table's current files."""
-        manifest = self.manifest()
-        return [f"{self.path}/{name}" for name in (*manifest.folders, *manifest.upserts)]
-
-    def superseded_folders(self) -> list[str]:
-        """Paths of replaced or abandoned writes, for the owner's retention policy to clear."""
-        written = [f"{self.path}/{name}" for name in filesystem.names(self.spark, self.path) if name.startswith(_WRITE)]
-        return sorted(set(written) - set(self.folders()))
-
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change what the returned frame holds."""
-        manifest = self.manifest()
-        if not manifest.version:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        rows = self.read_folders(manifest, manifest.folders)
-        if not manifest.upserts:
-            return rows
-        changed_keys = self.read_folders(manifest, manifest.upserts).select(self.key)
-        untouched = rows.join(changed_keys, self.key, "left_anti")
-        return untouched.select(rows.columns).unionByName(self._upserted(manifest))
-
-    def read_folders(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
-        """The rows of some of a manifest's folders."""
-        return self._scan(manifest, names).drop(_WRITE)
+        return self._current(lambda rows: rows)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``wanted``; files outside its key range are skipped."""
+        keys = wanted.select(self.key).distinct()
         lowest, highest = wanted.agg(F.min(self.key), F.max(self.key)).first()
-        nearby = self.read().where(F.col(self.key).between(F.lit(lowest), F.lit(highest)))
-        return nearby.join(wanted.select(self.key).distinct(), self.key, "left_semi")
+        nearby = F.col(self.key).between(F.lit(lowest), F.lit(highest))
+        return self._current(lambda rows: rows.where(nearby).join(keys, self.key, "left_semi"))
+
+    def read_folders(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
+        """The rows of some of a manifest's folders."""
+        return self._scan(manifest, names).drop(_WRITE)
 
     def stage(
         self, rows: DataFrame, mode: Mode = "replace", *, rules: dict | None = None, progress: int | None = None
     ) -> Draft:
         """Write rows to a new folder, to be published later or never."""
-        current = self.manifest()
         if mode == "upsert" and self.key is None:
             raise ValueError(f"{self.path} has no key to upsert on")
-        if self.layout.arrange:
-            rows = self.layout.arrange(rows)
+        current, layout = self.manifest(), self.layout
+        if layout.arrange:
+            rows = layout.arrange(rows)
         name = f"{_WRITE}=v{current.version + 1:09d}-{uuid.uuid4().hex[:8]}"
         if mode == "replace" or not current.version:
             mode, changes = "replace", {"schema": rows.schema.jsonValue(), "folders": [name], "upserts": []}
         else:
-            _require_same_columns(rows.schema, StructType.fromJson(current.schema))
+            _require_same_form(rows.schema, layout, current)
             listing = "folders" if mode == "append" else "upserts"
             changes = {listing: [*getattr(current, listing), name]}
-        manifest = replace(
+        manifest = dataclasses.replace(
             current,
             version=current.version + 1,
+            format=layout.format,
+            read_options=layout.read_options,
+            key=self.key or current.key,
             rules=current.rules if rules is None else rules,
             progress=current.progress if progress is None else progress,
             **changes,
         )
-        writer = rows.write.format(self.layout.format).options(**self.layout.write_options)
-        writer.partitionBy(*self.layout.partition_by).save(f"{self.path}/{name}")
+        writer = rows.write.format(layout.format).options(**layout.write_options)
+        writer.partitionBy(*layout.partition_by).save(f"{self.path}/{name}")
         return Draft(self, mode, self.read_folders(manifest, [name]), manifest)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -179,17 +159,34 @@ class Table:
         manifest = self.manifest()
         if len(manifest.upserts) < MAX_UPSERT_FOLDERS:
             return
-        earlier, changes = (self.read_folders(manifest, names) for names in (manifest.folders, manifest.upserts))
+        earlier, changes = (self._scan(manifest, names) for names in (manifest.folders, manifest.upserts))
         if estimated_bytes(changes) >= estimated_bytes(earlier):
             self.replace(self.read())
-        else:
-            draft = self.stage(self._upserted(manifest), "upsert")
-            replace(draft, manifest=replace(draft.manifest, upserts=draft.manifest.upserts[-1:])).publish()
+            return
+        merged = self.stage(last_per_key(changes, [self.key], _WRITE).drop(_WRITE), "upsert")
+        only_merged = dataclasses.replace(merged.manifest, upserts=merged.manifest.upserts[-1:])
+        dataclasses.replace(merged, manifest=only_merged).publish()
+
+    def folders(self) -> list[str]:
+        """The paths that hold the table's current files."""
+        manifest = self.manifest()
+        return [f"{self.path}/{name}" for name in (*manifest.folders, *manifest.upserts)]
 
-    def _upserted(self, manifest: Manifest) -> DataFrame:
-        """For each upserted key, the row that was written last."""
-        changes = self._scan(manifest, manifest.upserts)
-        return (last_per_key(changes, [self.key], _WRITE) if len(manifest.upserts) > 1 else changes).drop(_WRITE)
+    def superseded_folders(self) -> list[str]:
+        """Paths of replaced or abandoned writes, for the owner's retention policy to clear while no job runs."""
+        written = [f"{self.path}/{name}" for name in filesystem.names(self.spark, self.path) if name.startswith(_WRITE)]
+        return sorted(set(written) - set(self.folders()))
+
+    def manifest(self) -> Manifest:
+        """The current version; version 0 until the first write is published."""
+        version = self._latest_version()
+        if not version:
+            return Manifest()
+        return Manifest(**json.loads(filesystem.read_text(self.spark, self.manifest_path(version))))
+
+    def manifest_path(self, version: int) -> str:
+        """Where a version's manifest is, or will be."""
+        return f"{self.path}/_manifests/{version:09d}.json"
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last even after a stream has written thousands."""
@@ -202,12 +199,28 @@ class Table:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply the upserts. ``narrow`` picks keys before that, so that only their rows can be shuffled."""
+        manifest = self.manifest()
+        if not manifest.version:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        rows = narrow(self.read_folders(manifest, manifest.folders))
+        if not manifest.upserts:
+            return rows
+        changes = narrow(self._scan(manifest, manifest.upserts))
+        untouched = rows.join(changes.select(manifest.key), manifest.key, "left_anti").select(rows.columns)
+        latest = last_per_key(changes, [manifest.key], _WRITE) if len(manifest.upserts) > 1 else changes
+        return untouched.unionByName(latest.drop(_WRITE))
+
     def _scan(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format(self.layout.format).options(basePath=self.path, **self.layout.read_options)
+        reader = self.spark.read.format(manifest.format).options(basePath=self.path, **manifest.read_options)
         return reader.schema(StructType.fromJson(manifest.schema)).load([f"{self.path}/{name}" for name in names])
 
 
-def _require_same_columns(new: StructType, stored: StructType) -> None:
-    offered, expected = ({column.simpleString() for column in schema} for schema in (new, stored))
+def _require_same_form(schema: StructType, layout: Layout, stored: Manifest) -> None:
+    if layout.format != stored.format:
+        raise ValueError(f"the table is stored as {stored.format}, not as {layout.format}")
+    offered = {column.simpleString() for column in schema}
+    expected = {column.simpleString() for column in StructType.fromJson(stored.schema)}
     if offered != expected:
         raise ValueError(f"the rows and the table differ in these columns: {sorted(offered ^ expected)}")

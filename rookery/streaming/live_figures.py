@@ -18,6 +18,9 @@ from rookery.streaming.runner import Stream
 class FeedMonitor(Stream):
     """Per UTC hour of arrival: the deliveries, and how many were invalid, very short or over an hour late."""
 
+    # The state has one row per hour however busy the feed is.
+    state_partitions = 4
+
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         late = F.unix_micros("received_at") - F.unix_micros("ended_at") > 3_600_000_000
         hours = arrivals.groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start")).agg(

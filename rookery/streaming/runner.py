@@ -1,6 +1,8 @@
 """Starting streams. Each keeps its tables and its checkpoints in one folder, and resumes from there."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,7 +11,7 @@ from rookery.sources.tables import Table
 
 # No stream here drops a late row, so state never expires. RocksDB keeps it off the heap, and its
 # change log makes a checkpoint as large as the batch rather than as the state. Counting its rows
-# for the progress reports would cost a read before every write.
+# for the progress reports would cost a read before every write. The session can override all three.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +24,9 @@ STATE_SETTINGS = {
 class Stream(ABC):
     """A result that is kept up to date in ``folder`` as rows arrive, whatever their order."""
 
+    # Every partition of the state is a store of its own. By default there is one per shuffle partition.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -40,18 +45,15 @@ class Stream(ABC):
 
     def start(self, arrivals: DataFrame, **trigger: bool | str) -> list[StreamingQuery]:
         """Start or resume with the given trigger, such as ``processingTime="1 minute"``."""
-        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, STATE_SETTINGS[name])
-        try:
+        settings = {name: self.spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the settings when it starts, so the session can have its own back at once.
+        with _temporarily(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 for name, writer in self.writers(arrivals).items()
             ]
-        finally:
-            # A query copies the settings when it starts, so the session can have its own back.
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -63,3 +65,18 @@ class Stream(ABC):
             for query in queries:
                 query.stop()
         return self.result()
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -108,6 +108,7 @@ def test_an_upsert_is_all_or_nothing_and_changes_nothing_the_second_time(spark,
     assert_rows(again, [(game_id, turns, "unchanged") for game_id, turns, _ in merged])
     reasons = stored("feed_quarantine").select("delivery_id", "reason")
     assert_rows(reasons, [(3, "turns_positive"), (6, "opening_code_parent")])
+    assert_rows(run(jobs.star_sql_query, sql="SELECT count(*), min(turns) FROM games"), [(4, 8)])
 
 
 def test_merging_players_counts_no_game_twice(run, data_dir):

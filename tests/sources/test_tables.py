@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rookery.sources import tables
 from rookery.sources.cache import cached_load
+from rookery.sources.csv_files import CSV
 from rookery.sources.tables import Table
 from tests.support.compare import assert_rows
 
@@ -74,8 +75,21 @@ def test_of_two_writers_the_second_to_publish_fails(table, frame):
 
 
 def test_reading_by_keys(table, frame):
+    wanted = frame("id bigint", [(2,), (2,), (7,), (50,), (None,)])
     table.replace(frame(SCHEMA, [(n, "x") for n in range(9)]))
-    assert_rows(table.read_keys(frame("id bigint", [(2,), (2,), (7,), (50,), (None,)])), [(2, "x"), (7, "x")])
+    assert_rows(table.read_keys(wanted), [(2, "x"), (7, "x")])
+    table.upsert(frame(SCHEMA, [(7, "y"), (8, "y"), (50, "y")]))
+    table.upsert(frame(SCHEMA, [(50, "z")]))
+    assert_rows(table.read_keys(wanted), [(2, "x"), (7, "y"), (50, "z")])
+
+
+def test_a_reader_needs_only_the_path(spark, frame, tmp_path):
+    writer = Table(spark, str(tmp_path), CSV, key="id")
+    writer.upsert(frame(SCHEMA, [(1, "old"), (2, "")]))
+    writer.upsert(frame(SCHEMA, [(1, "new")]))
+    assert_rows(Table(spark, str(tmp_path)).read(), [(1, "new"), (2, "")])
+    with pytest.raises(ValueError, match="stored as csv"):
+        Table(spark, str(tmp_path)).append(frame(SCHEMA, [(3, "parquet")]))
 
 
 def test_the_cache_serves_its_copy_without_touching_the_source(spark, frame, tmp_path):

@@ -60,6 +60,13 @@ def test_a_correction_takes_a_game_back_from_its_day(run, data_dir):
     assert_rows(run(jobs.stream_daily_outcomes), [(earlier.date(), 1, 0, 0, 1, 40.0)])
 
 
+def test_a_stream_leaves_the_settings_of_its_session_alone(spark, run, data_dir):
+    add_rows(data_dir, "game_feed", [delivery(1, 1)])
+    before = spark.conf.getAll
+    run(jobs.stream_feed_monitor)
+    assert spark.conf.getAll == before
+
+
 def test_a_running_stream_follows_new_files_and_quarantines_invalid_rows(spark, data_dir, output_dir):
     add_rows(data_dir, "game_feed", [delivery(2, 1, turns=7)])
     stream = CurrentGames(spark, output_dir)
