@@ -194,11 +194,7 @@ def rating_group_outcome_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_players_per_opening(spark: SparkSession, data_dir: str, relative_error: float = 0.015) -> DataFrame:
     """Per opening code, its rows, copies included, and a HyperLogLog estimate of its different players."""
-    seats = model.appearances(_raw(spark, data_dir).where(F.col("opening_code").isNotNull()))
-    return seats.groupBy("opening_code").agg(
-        F.count_if(F.col("colour") == model.WHITE).alias("game_rows"),
-        F.approx_count_distinct("username", relative_error).alias("approx_players"),
-    )
+    return outcomes.approx_players_per_opening(_raw(spark, data_dir), relative_error)
 
 
 def approx_common_move_sequences(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:

@@ -56,6 +56,15 @@ def top_family_per_winner(games: DataFrame) -> DataFrame:
     )
 
 
+def approx_players_per_opening(rows: DataFrame, relative_error: float) -> DataFrame:
+    """Per opening code, its rows and an estimate of its different players, which copies of games don't change."""
+    seats = model.appearances(rows.select("opening_code", *model.NAMES).where(F.col("opening_code").isNotNull()))
+    return seats.groupBy("opening_code").agg(
+        F.count_if(F.col("colour") == WHITE).alias("game_rows"),
+        F.approx_count_distinct("username", relative_error).alias("approx_players"),
+    )
+
+
 def time_controls(games: DataFrame) -> DataFrame:
     """Per clock setting: games, mean length, and the shares lost on time and drawn."""
     timed = games.where(model.has_clock())

@@ -174,12 +174,12 @@ def star_sql_query(
     """Run any query over ``games``, ``players`` and ``openings``; by default, the busy players' repertoires.
 
     Given an output folder, the query reads the star that is stored there. Otherwise the three
-    tables are derived from the export as far as the query needs them.
+    tables are derived from the export for this run.
     """
     if output_dir:
         star = _stored_star(spark, data_dir, output_dir)
         return user_sql.run_query(spark, sql, **{name: star.read(name) for name in star.specs})
-    return user_sql.run_query(spark, sql, **normalize.star_views(_valid(spark, data_dir)))
+    return user_sql.run_query(spark, sql, **normalize.scratch_star(_valid(spark, data_dir)))
 
 
 def game_totals(spark: SparkSession, data_dir: str) -> DataFrame:

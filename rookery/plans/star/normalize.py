@@ -1,15 +1,16 @@
 """The rows of the three tables, derived from the valid rows of an export."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import first_per_key
 from rookery.operators.constraints import conform
-from rookery.plans.games.model import BLACK, appearances, distinct_games
+from rookery.plans.games.model import BLACK, appearances
 from rookery.plans.star.schema import GAMES, OPENINGS, PLAYERS
-from rookery.runtime import materialize
+from rookery.runtime import materialize, run_together
 
 
 def build_games(rows: DataFrame) -> DataFrame:
@@ -52,9 +53,8 @@ def build_openings(rows: DataFrame) -> DataFrame:
     return first_per_key(names, ["opening_code"], "first_use").drop("first_use")
 
 
-def star_views(rows: DataFrame) -> dict[str, DataFrame]:
-    """The three tables without storing the large ones, so that a query pays only for the columns it uses."""
-    games = conform(distinct_games(rows), GAMES)
-    # A join would add this filter to its own side only, and the uses of the table could no longer share their work.
-    players = build_players(games).where(F.col("username").isNotNull())
-    return {"games": games, "players": players, "openings": materialize(build_openings(rows))}
+def scratch_star(rows: DataFrame) -> dict[str, DataFrame]:
+    """The three tables for one run, unchecked. They can be used many times without deduplicating the games again."""
+    builds = [partial(materialize, build(rows)) for build in (build_games, build_openings)]
+    games, openings = run_together(rows.sparkSession, builds)
+    return {"games": games, "players": build_players(games), "openings": openings}

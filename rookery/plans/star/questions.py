@@ -10,7 +10,7 @@ from rookery.functions.numbers import rounded_percent, rounded_ratio
 from rookery.functions.text import prefix_before
 from rookery.operators.aggregates import top_k, top_per_group, value_counts, with_share
 from rookery.operators.windows import rank_within, series_stats
-from rookery.plans.games.model import BLACK, DRAW, WHITE, appearances, won_by
+from rookery.plans.games.model import BLACK, DRAW, NAMES, WHITE, appearances, won_by
 
 
 def game_totals(games: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def longest_opening_families(games: DataFrame, openings: DataFrame, k: int = 3,
 
 def players_never_white(games: DataFrame) -> DataFrame:
     """The number of players in the games, and how many of them only ever had Black."""
-    players = appearances(games).groupBy("username").agg(F.every(F.col("colour") == BLACK).alias("only_black"))
+    seats = appearances(games.select(*NAMES))
+    players = seats.groupBy("username").agg(F.every(F.col("colour") == BLACK).alias("only_black"))
     return players.agg(F.count("*").alias("players"), F.count_if("only_black").alias("never_played_white"))
 
 

@@ -34,6 +34,10 @@ def test_no_moves_are_read_no_pairs_formed_and_no_python_run(plan, as_if_large,
     assert not re.search(r"\bmoves\b|CartesianProduct|NestedLoop|EvalPython|InPandas", plan(job))
 
 
+def test_counting_players_reads_no_ratings(plan):
+    assert "_rating" not in plan(games.approx_players_per_opening)
+
+
 def test_filters_reach_the_scan(plan):
     assert "EqualTo(source,GISTEMP)" in plan(climate.annual_anomaly_trend)
     assert "GreaterThanOrEqual(turns,1)" in plan(star.game_totals)

@@ -68,7 +68,8 @@ def components(edges: Sequence[tuple]) -> list[tuple]:
             smaller, larger = sorted([first, second], key=len)
             larger |= smaller
             groups.update(dict.fromkeys(smaller, larger))
-    return [(vertex, min(group), len(group)) for vertex, group in groups.items()]
+    distinct = {id(group): group for group in groups.values()}
+    return [(vertex, group[0], len(group)) for group in map(sorted, distinct.values()) for vertex in group]
 
 
 def bradley_terry(results: Sequence[tuple[str, str, float]]) -> dict[str, float]:
