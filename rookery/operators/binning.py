@@ -26,9 +26,11 @@ class Bins:
         return cls(lowest - margin, highest + margin, count)
 
     def start(self, index: Column) -> Column:
+        """Where a bin begins; the first has index 0."""
         return self.low + index * ((self.high - self.low) / self.count)
 
     def end(self, index: Column) -> Column:
+        """Where a bin ends. The last ends exactly at ``high``, whatever the rounding."""
         return F.when(index == self.count - 1, self.high).otherwise(self.start(index + 1))
 
     def index(self, value: Column) -> Column:

@@ -1,6 +1,8 @@
-"""First come, first served, where a claimant gets all of its items or none."""
+"""First come, first served, where a claimant gets all of its items or none.
 
-from itertools import count
+That is how batches fare that are appended one after another under a primary key: each batch
+claims the keys of its rows.
+"""
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,24 +25,39 @@ def refused_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     all their items and refuses their rivals; only items that are still contested go on.
     """
     scratch = Scratch(claims.sparkSession)
-    waiting = claims.select(F.col(claimant).alias("claimant"), F.col(item).alias("item"))
-    refused = [waiting.select("claimant").where(F.lit(False))]
-    for passes in count():
-        queues = waiting.groupBy("item").agg(F.min("claimant").alias("first"), F.max("claimant").alias("last"))
-        contested = queues.where(F.col("first") != F.col("last")).drop("last")
-        queued = scratch.write(lookup(waiting, contested, "item", "inner", spread_by=["claimant"]))
-        if queued.isEmpty():
-            break
-        unopposed = queued.groupBy("claimant").agg(F.min("first").alias("first"))
-        served = unopposed.where(F.col("claimant") == F.col("first")).select("claimant")
-        if passes >= _PLAIN_PASSES:
+    named = claims.select(F.col(claimant).alias("claimant"), F.col(item).alias("item"))
+    queued, refused = scratch.write(_contested(named)), []
+    while not queued.isEmpty():
+        served = _first_in_every_line(queued)
+        if len(refused) >= _PLAIN_PASSES:
             served = served.union(_served_along_chains(queued)).distinct()
-        taken = lookup(queued, served, "claimant", "left_semi", spread_by=["item"])
-        owners = taken.select("item", F.col("claimant").alias("owner"))
-        rivals = lookup(queued, owners, "item", "inner", spread_by=["claimant"])
-        refused.append(scratch.write(rivals.where(F.col("claimant") != F.col("owner")).select("claimant").distinct()))
-        waiting = lookup(queued, refused[-1], "claimant", "left_anti", spread_by=["item"]).drop("first")
-    return union_all(refused).toDF(claimant)
+        refused.append(scratch.write(_rivals(queued, served)))
+        waiting = lookup(queued.drop("first"), refused[-1], "claimant", "left_anti", spread_by=["item"])
+        still_queued = scratch.write(_contested(waiting))
+        scratch.release(queued)
+        queued = still_queued
+    nobody = named.select("claimant").where(F.lit(False))
+    return union_all([nobody, *refused]).toDF(claimant)
+
+
+def _contested(claims: DataFrame) -> DataFrame:
+    """The claims on items that several claimants want, each with the ``first`` of those claimants."""
+    queues = claims.groupBy("item").agg(F.min("claimant").alias("first"), F.max("claimant").alias("last"))
+    contested = queues.where(F.col("first") != F.col("last")).drop("last")
+    return lookup(claims, contested, "item", "inner", spread_by=["claimant"])
+
+
+def _first_in_every_line(queued: DataFrame) -> DataFrame:
+    earliest = queued.groupBy("claimant").agg(F.min("first").alias("first"))
+    return earliest.where(F.col("claimant") == F.col("first")).select("claimant")
+
+
+def _rivals(queued: DataFrame, served: DataFrame) -> DataFrame:
+    """The other claimants of the items that the served ones take."""
+    taken = lookup(queued, served, "claimant", "left_semi", spread_by=["item"])
+    owners = taken.select("item", F.col("claimant").alias("owner"))
+    on_taken_items = lookup(queued, owners, "item", "inner", spread_by=["claimant"])
+    return on_taken_items.where(F.col("claimant") != F.col("owner")).select("claimant").distinct()
 
 
 def _served_along_chains(queued: DataFrame) -> DataFrame:

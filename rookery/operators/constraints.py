@@ -37,6 +37,7 @@ class ForeignKey:
 
     @property
     def rule(self) -> str:
+        """The key's name in reports."""
         return f"{self.column}_parent"
 
 
@@ -58,10 +59,12 @@ class TableSpec:
 
     @property
     def required(self) -> list[str]:
+        """The columns that allow no null."""
         return [name for name in self.columns if name not in self.nullable]
 
     @property
     def parent_names(self) -> list[str]:
+        """The tables that the foreign keys point to, each once."""
         return list(dict.fromkeys(key.parent for key in self.foreign_keys))
 
     def row_rules(self) -> RowRules:
@@ -190,8 +193,12 @@ def check_table(
     return union_all(reports).withColumn("rule", F.concat(F.lit(f"{spec.name}."), "rule"))
 
 
+def violations_in(findings: DataFrame) -> dict[str, int]:
+    """The rules of a report that didn't pass, each with its number of violations."""
+    return dict(findings.where(~F.col("passed")).select("rule", "violations").collect())
+
+
 def enforce(findings: DataFrame) -> None:
     """Raise ``RuleViolation``, naming the broken rules, unless every rule of a report passed."""
-    broken = findings.where(~F.col("passed")).select("rule", "violations").collect()
-    if broken:
-        raise RuleViolation(dict(broken))
+    if broken := violations_in(findings):
+        raise RuleViolation(broken)

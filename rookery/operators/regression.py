@@ -80,6 +80,7 @@ class _Curve:
 
     @property
     def trial(self) -> list[float]:
+        """The coefficients to try next, which are the answer once the search has converged."""
         return (self.best + self.step).tolist()
 
     def advance(self, sums: Row) -> None:

@@ -37,7 +37,20 @@ def bootstrap_mean_difference(
     confidence: float = 0.95,
     seed: int = 42,
 ) -> DataFrame:
-    """``n1``, ``n2``, ``mean_diff``, and its percentile interval and standard error over resamples.
+    """``n1``, ``n2``, ``mean_diff``, and its percentile interval and standard error over resamples."""
+    original = F.col("replicate") == 0
+    drawn = F.when(~original, F.col("difference"))
+    return _resamples(two_samples(rows, value, in_first), replicates, seed).agg(
+        *(F.zeroifnull(F.max(F.when(original, F.col(n)))).cast("bigint").alias(n) for n in ("n1", "n2")),
+        F.max(F.when(original, F.col("difference"))).alias("mean_diff"),
+        F.percentile(drawn, (1 - confidence) / 2).alias("ci_low"),
+        F.percentile(drawn, (1 + confidence) / 2).alias("ci_high"),
+        F.stddev_samp(drawn).alias("boot_se"),
+    )
+
+
+def _resamples(samples: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Per ``replicate``, both sizes and the ``difference`` of the means. Replicate 0 is the data as they are.
 
     This is the Poisson bootstrap (Hanley and MacGibbon, 2006): a resample holds each row a
     Poisson(1) number of times. Then ``c`` equal rows occur Poisson(``c``) times together, so the
@@ -45,7 +58,6 @@ def bootstrap_mean_difference(
     """
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Resample 0 is the data as they are.
         sums = {name: np.zeros(replicates + 1) for name in ("n1", "sum1", "n2", "sum2")}
         for batch in batches:
             for first, number, count in zip(*(column.to_pylist() for column in batch.columns)):
@@ -55,19 +67,10 @@ def bootstrap_mean_difference(
                 sums["sum1" if first else "sum2"] += draws * number
         yield pa.record_batch({"replicate": np.arange(replicates + 1), **sums})
 
-    counts = two_samples(rows, value, in_first).groupBy("in_first", "value").count()
+    counts = samples.groupBy("in_first", "value").count()
     partial = counts.mapInArrow(resample, "replicate bigint, n1 double, sum1 double, n2 double, sum2 double")
-    resamples = partial.groupBy("replicate").agg(
+    return partial.groupBy("replicate").agg(
         F.sum("n1").alias("n1"),
         F.sum("n2").alias("n2"),
         (F.try_divide(F.sum("sum1"), F.sum("n1")) - F.try_divide(F.sum("sum2"), F.sum("n2"))).alias("difference"),
     )
-    original = F.col("replicate") == 0
-    drawn = F.when(~original, F.col("difference"))
-    return resamples.agg(
-        *(F.zeroifnull(F.max(F.when(original, F.col(n)))).cast("bigint").alias(n) for n in ("n1", "n2")),
-        F.max(F.when(original, F.col("difference"))).alias("mean_diff"),
-        F.percentile(drawn, (1 - confidence) / 2).alias("ci_low"),
-        F.percentile(drawn, (1 + confidence) / 2).alias("ci_high"),
-        F.stddev_samp(drawn).alias("boot_se"),
-    )

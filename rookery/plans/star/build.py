@@ -46,23 +46,21 @@ def build_from_lines(lines: DataFrame, output_dir: str) -> DataFrame:
             *(partial(store, f"answers/{name}", ask) for name, ask in standard_questions(games, openings).items()),
         ],
     )
-    controls = {
-        "players": (star.read("players"), "last_rating"),
-        "openings": (openings, F.length("opening_fullname")),
-        "games": (games, "turns"),
-        "game_ranks": (ranks, "turn_rank"),
-        "features": (features, "white_experience"),
-        "quarantine": (quarantine, "line_no"),
-    }
+    return _control_totals(
+        players=star.read("players").select("last_rating"),
+        openings=openings.select(F.length("opening_fullname")),
+        games=games.select("turns"),
+        game_ranks=ranks.select("turn_rank"),
+        features=features.select("white_experience"),
+        quarantine=quarantine.select("line_no"),
+    )
+
+
+def _control_totals(**outputs: DataFrame) -> DataFrame:
+    """For each frame of one column, its name, its number of rows and their sum."""
+    totals = [F.count("*").alias("row_count"), F.zeroifnull(F.sum("figure")).alias("control_total")]
     return union_all(
-        [
-            rows.agg(
-                F.lit(name).alias("output_name"),
-                F.count("*").alias("row_count"),
-                F.zeroifnull(F.sum(figure)).alias("control_total"),
-            )
-            for name, (rows, figure) in controls.items()
-        ]
+        [rows.toDF("figure").agg(F.lit(name).alias("output_name"), *totals) for name, rows in outputs.items()]
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.labels import classify
 from rookery.operators import constraints
-from rookery.operators.aggregates import first_per_key, last_per_key, union_all, value_counts
+from rookery.operators.aggregates import first_per_key, last_per_key, value_counts
 from rookery.operators.claims import refused_claimants
 from rookery.operators.joins import lookup
 from rookery.plans.star.normalize import combine_tallies, player_tallies
@@ -100,7 +100,8 @@ def upsert_games(star: Database, feed: DataFrame) -> DataFrame:
     judged = materialize(marked.select(*feed.columns, reason.alias("reason")))
     Table(star.spark, f"{star.path}/feed_quarantine").replace(judged.where(F.col("reason") != ""))
 
-    usable, game = judged.where(F.col("reason") == "").select("delivery_id", *GAMES.columns), F.struct(*GAMES.columns)
+    usable = judged.where(F.col("reason") == "").select("delivery_id", *GAMES.columns)
+    game = F.struct(*GAMES.columns)
     before = star.tables["games"].read_keys(usable).select("game_id", game.alias("before"))
     compared = last_per_key(usable, ["game_id"], "delivery_id").join(before, "game_id", "left")
     change = classify({"inserted": F.isnull("before"), "updated": game != F.col("before")})
@@ -116,7 +117,9 @@ def merge_players(database: Database, known_games: DataFrame, feed: DataFrame) -
     they include, so whatever a stop leaves uncounted is picked up by the next run.
     """
     players, log = database.tables["players"], Table(database.spark, f"{database.path}/merged_games")
-    seen = union_all([rows.select("game_id") for rows in (known_games, *([log.read()] if log.exists() else []))])
+    seen = known_games.select("game_id")
+    if log.exists():
+        seen = seen.union(log.read().select("game_id"))
     seats = ("game_id", "white_id", "white_rating", "black_id", "black_rating")
     delivered = first_per_key(valid_deliveries(feed).select("delivery_id", *seats), ["game_id"], "delivery_id")
     log.append(delivered.join(seen.distinct(), "game_id", "left_anti"))

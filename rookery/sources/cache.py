@@ -9,6 +9,8 @@ from rookery.sources.tables import Table
 
 
 class Loaded(NamedTuple):
+    """A source's rows, and whether the copy was there before this load."""
+
     rows: DataFrame
     from_cache: bool
 

@@ -1,11 +1,14 @@
 """A set of tables that keep their declared rules."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators.aggregates import union_all
-from rookery.operators.constraints import RuleViolation, TableSpec, check_table, conform, enforce
+from rookery.operators.constraints import RuleViolation, TableSpec, check_table, conform, violations_in
+from rookery.runtime import run_together
 from rookery.sources.tables import PARQUET, Draft, Layout, Mode, Table
 
 
@@ -46,7 +49,7 @@ class Database:
     def commit(self, drafts: Mapping[str, Draft], expected_rows: Mapping[str, int] | None = None) -> None:
         """Check all drafts and then publish them, parents first. One violation publishes nothing."""
         names = [name for name in self.specs if name in drafts]
-        enforce(union_all([self._check(name, drafts, (expected_rows or {}).get(name)) for name in names]))
+        self._enforce(partial(self._violations, drafts, expected_rows or {}), names)
         for name in names:
             drafts[name].publish()
 
@@ -59,24 +62,32 @@ class Database:
 
     def verify_definitions(self) -> None:
         """Fail unless every table's files have the declared columns and its rules are on record."""
-        faults = {}
-        for name, spec in self.specs.items():
-            table = self.tables[name]
-            manifest = table.manifest()
-            faults[f"{name}_rules_recorded"] = int(manifest.rules != spec.describe())
-            written = [table.read_folders(manifest, [folder]) for folder in (*manifest.folders, *manifest.upserts)]
-            first_files = [path for rows in written for path in rows.inputFiles()[:1]]
-            faults[f"{name}_columns"] = sum(
-                dict(self.spark.read.parquet(path).dtypes) != dict(spec.columns) for path in first_files
-            )
-        if any(faults.values()):
-            raise RuleViolation({rule: count for rule, count in faults.items() if count})
-
-    def _check(self, name: str, drafts: Mapping[str, Draft], expected_rows: int | None) -> DataFrame:
+        self._enforce(self._definition_faults, self.specs)
+
+    def _enforce(self, check: Callable[[str], Mapping[str, int]], names: Iterable[str]) -> None:
+        """Check the named tables side by side, and raise one error for all that they break."""
+        findings = run_together(self.spark, [partial(check, name) for name in names])
+        if broken := {rule: count for found in findings for rule, count in found.items() if count}:
+            raise RuleViolation(broken)
+
+    def _definition_faults(self, name: str) -> dict[str, int]:
+        spec, table = self.specs[name], self.tables[name]
+        manifest = table.manifest()
+        written = [table.read_folders(manifest, [folder]) for folder in (*manifest.folders, *manifest.upserts)]
+        # The files of one write all have the same columns.
+        first_files = [unquote(uri) for rows in written for uri in rows.inputFiles()[:1]]
+        columns = [dict(self.spark.read.parquet(path).dtypes) for path in first_files]
+        return {
+            f"{name}_rules_recorded": int(manifest.rules != spec.describe()),
+            f"{name}_columns": sum(found != dict(spec.columns) for found in columns),
+        }
+
+    def _violations(self, drafts: Mapping[str, Draft], expected_rows: Mapping[str, int], name: str) -> dict[str, int]:
         spec, draft = self.specs[name], drafts[name]
         parents = {parent: self._keys_after(parent, drafts.get(parent)) for parent in spec.parent_names}
         clashing = self.tables[name].read_keys(draft.rows) if draft.mode == "append" else None
-        return check_table(draft.rows, spec, parents, clashing=clashing, expected_rows=expected_rows)
+        findings = check_table(draft.rows, spec, parents, clashing=clashing, expected_rows=expected_rows.get(name))
+        return violations_in(findings)
 
     def _keys_after(self, name: str, draft: Draft | None) -> DataFrame:
         parts = [] if draft is None else [draft.rows]

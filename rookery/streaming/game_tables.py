@@ -18,6 +18,7 @@ class ValidatedFeed(Stream):
     """A stream that sets invalid deliveries aside in ``quarantine``, with the rules they break."""
 
     def quarantine_writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        """A sink that appends each invalid delivery once."""
         return invalid_deliveries(arrivals).writeStream.format("parquet").option("path", f"{self.folder}/quarantine")
 
     def quarantine(self) -> DataFrame:

@@ -71,12 +71,12 @@ def frame(spark):
 
 @pytest.fixture
 def data_dir(tmp_path) -> Path:
-    return tmp_path / "data"
+    return tmp_path / "input tables"
 
 
 @pytest.fixture
 def output_dir(tmp_path) -> str:
-    return str(tmp_path / "output")
+    return str(tmp_path / "output tables")
 
 
 @pytest.fixture

@@ -24,7 +24,7 @@ class Dataset:
 
         with ThreadPoolExecutor(6) as pool:
             self._runs = {job: pool.submit(run, job) for job in jobs}
-        self._database = connect(folder)
+        self._folder = folder
 
     def result(self, job: Job) -> pa.Table:
         """What the job returned. If it failed, its error is raised here."""
@@ -32,7 +32,8 @@ class Dataset:
 
     def query(self, sql: str) -> pa.Table:
         """DuckDB's answer over the input tables."""
-        return self._database.sql(sql).to_arrow_table()
+        with connect(self._folder) as database:
+            return database.sql(sql).to_arrow_table()
 
     def rows(self, table: str) -> list[SimpleNamespace]:
         """All rows of an input table."""
