@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.runtime import estimated_bytes
@@ -50,7 +50,7 @@ def _sample_hot_keys(rows: DataFrame, by: Sequence[str], order: str | None) -> t
     if estimated_bytes(rows) <= min_rows or (total := rows.count()) <= min_rows:
         return None, 1
 
-    pieces = min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+    pieces = min(PIECES_PER_PARTITION * _shuffle_partitions(spark), MAX_PIECES)
     piece_rows = max(math.ceil(total / pieces), min_rows)
     stride = min(SAMPLES_PER_PIECE, piece_rows)
     sample = rows.select(*by, *([order] if order else [])).sample(fraction=stride / piece_rows, seed=0)
@@ -67,6 +67,11 @@ def _sample_hot_keys(rows: DataFrame, by: Sequence[str], order: str | None) -> t
     return spark.createDataFrame(fixed, hot.schema), max(fixed[PIECES].to_pylist())
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def attach_bounded(rows: DataFrame, per_piece: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join a table with a few rows per hot piece, so on the order of ``MAX_PIECES``. Null keys match."""
     if not on:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import most_frequent, value_counts
 from rookery.operators.windows import series_stats
-from rookery.plans.games.model import BLACK, DRAW, WHITE, appearances, won_by
+from rookery.plans.games.model import BLACK, DRAW, NAMES, WHITE, appearances, won_by
 
 REGULAR_GAMES = 15
 FORM_GAMES = 5
@@ -101,7 +101,13 @@ def career_summaries(games: DataFrame) -> DataFrame:
         F.max("top_rating").alias("peak_rating"),
         most_frequent("opening_code", "played").alias("favourite_opening"),
     )
-    opponents = seats.groupBy("username").agg(F.count_distinct("opponent").alias("opponents"))
-    return records.join(opponents, "username").select(
+    return records.join(_opponent_counts(games), "username").select(
         "username", "games", "wins", "draws", "losses", "opponents", "latest_rating", "peak_rating", "favourite_opening"
     )
+
+
+def _opponent_counts(games: DataFrame) -> DataFrame:
+    """Each player's different ``opponents``. Two who met are shuffled as one row, whoever had White."""
+    met = games.select(F.least(*NAMES).alias("a"), F.greatest(*NAMES).alias("b")).distinct()
+    players = met.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("username"))
+    return value_counts(players, "username", name="opponents")

@@ -31,7 +31,7 @@ def build_from_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     kept = materialize(first_per_key(valid.select("line_id", *model.REQUIRED_COLUMNS), ["game_id"], "line_id"))
 
     star = open_star(spark, output_dir)
-    store_star(star, kept)
+    store_star(star, kept, has_copies=False)
     games, openings = star.read("games"), star.read("openings")
 
     def store(name: str, rows: Callable[[], DataFrame]) -> DataFrame:

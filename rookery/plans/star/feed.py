@@ -106,8 +106,11 @@ def upsert_games(star: Database, feed: DataFrame) -> DataFrame:
     compared = last_per_key(usable, ["game_id"], "delivery_id").join(before, "game_id", "left")
     change = classify({"inserted": F.isnull("before"), "updated": game != F.col("before")})
     changes = materialize(compared.select(*GAMES.columns, change.alias("change")).where(F.col("change").isNotNull()))
-    star.write("games", changes, "upsert")
-    return star.read("games").join(changes.select("game_id", "change"), "game_id", "left").fillna("unchanged", "change")
+
+    # Labelling the two parts of the merged table apart saves joining all games to the labels.
+    labels = changes.select("game_id", "change")
+    untouched = star.read("games").join(labels, "game_id", "left_anti").withColumn("change", F.lit("unchanged"))
+    return untouched.unionByName(star.write("games", changes, "upsert").join(labels, "game_id"))
 
 
 def merge_players(database: Database, known_games: DataFrame, feed: DataFrame) -> None:

@@ -21,14 +21,15 @@ def expected_sizes(valid: DataFrame) -> dict[str, int]:
     return keys.distinct().agg(*(F.count(table).alias(table) for table in keys.columns)).first().asDict()
 
 
-def store_star(star: Database, valid: DataFrame) -> dict[str, int]:
-    """Replace all three tables from valid rows, which may hold copies, and return their sizes.
+def store_star(star: Database, valid: DataFrame, *, has_copies: bool = True) -> dict[str, int]:
+    """Replace all three tables from valid rows, and return their sizes.
 
-    Nothing is replaced unless all three have the expected size and keep every rule.
+    Nothing is replaced unless all three have the expected size and keep every rule. Saying that
+    the rows have no copies saves a shuffle, and the check of the primary key confirms it.
     """
 
     def stage_games_and_players() -> dict[str, Draft]:
-        games = star.stage("games", build_games(valid))
+        games = star.stage("games", build_games(valid) if has_copies else valid)
         return {"games": games, "players": star.stage("players", build_players(games.rows))}
 
     drafts, openings, sizes = run_together(

@@ -43,3 +43,8 @@ def test_an_enforced_rule_sets_the_exit_status(data_dir, caplog):
 def test_a_missing_table_is_reported_by_its_path(data_dir, caplog):
     assert main(["country_spellings", str(data_dir)]) == 2
     assert "player_registry.parquet" in caplog.text
+
+
+def test_a_plan_can_be_printed_in_place_of_the_result(data_dir, capsys):
+    assert main(["longest_games", str(data_dir), "--explain"]) == 0
+    assert "PushedFilters" in capsys.readouterr().out
