@@ -10,17 +10,29 @@ from rookery.sources.tables import Table
 
 
 def movie_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the films are, in 40 bins."""
+    """How long the films are, in 40 bins.
+
+    A film's minutes are the first number in its duration, so ``1 h 40 min`` shows up as a one-minute
+    film.
+    """
     return titles.movie_durations(read_input(spark, data_dir, "titles"))
 
 
 def top_title_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten countries with the most listings."""
+    """The ten countries with the most listings.
+
+    A co-production counts for each country in its list. Entries are taken exactly as they are
+    written.
+    """
     return titles.top_countries(read_input(spark, data_dir, "titles"))
 
 
 def titles_added_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Additions per year and type, from 2013 to 2021."""
+    """Additions per year and type, from 2013 to 2021.
+
+    Dates must read like ``April 9, 2016``, and titles with others are skipped. Types other than films
+    and series share a column.
+    """
     return titles.added_per_year(read_input(spark, data_dir, "titles"))
 
 

@@ -9,17 +9,28 @@ from rookery.sources.tables import Table
 
 
 def annual_anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's yearly anomalies, smoothed, with its hottest year marked."""
+    """Every station's yearly anomalies, smoothed, with its hottest year marked.
+
+    It uses the source GISTEMP. The trailing mean covers ten rows, so it reaches further back across
+    gaps. The anomaly also comes split at the baseline, for shading a chart.
+    """
     return anomalies.annual_trends(read_input(spark, data_dir, "temp_annual"))
 
 
 def station_warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each station has warmed since 1950, according to each source."""
+    """How fast each station has warmed since 1950, according to each source.
+
+    The pace is the slope of the least-squares line in degrees per decade, and null for a single year.
+    """
     return anomalies.warming_trends(read_input(spark, data_dir, "temp_annual"))
 
 
 def month_by_decade_anomaly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mean anomaly per month and decade since 1950. The wide form and the unreadable rows are stored too."""
+    """Mean anomaly per month and decade since 1950. The wide form and the unreadable rows are stored too.
+
+    It uses the source GISTEMP over all stations. ``month_by_decade_wide`` is the heat map, and rows
+    whose month isn't written like ``1986-01`` go to ``temp_monthly_quarantine``.
+    """
     monthly, root = read_input(spark, data_dir, "temp_monthly"), output_root(spark, output_dir)
     Table(spark, f"{root}/temp_monthly_quarantine").replace(anomalies.unreadable_months(monthly))
     cells = Table(spark, f"{root}/month_by_decade").replace(anomalies.month_by_decade(monthly))

@@ -22,7 +22,10 @@ def _games(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def games_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first look at the export: size, repeats, missing opening details and the shortest game."""
+    """A first look at the export: size, repeats, missing opening details and the shortest game.
+
+    Run it on a new export before anything else. All rows count here, copies too.
+    """
     return quality.quality_profile(_raw(spark, data_dir))
 
 
@@ -32,7 +35,11 @@ def shortest_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_constraint_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """How many rows, copies included, break each rule. With ``strict``, any violation is an error."""
+    """How many rows, copies included, break each rule. With ``strict``, any violation is an error.
+
+    It shows what cleaning and loading would set aside. A row counts under every rule that it breaks,
+    and a null breaks only its not-null rule.
+    """
     findings = quality.constraint_report(_raw(spark, data_dir))
     if strict:
         enforce(findings)
@@ -81,12 +88,19 @@ def white_win_rate_by_rated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_length_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the games divide into short, medium and long ones."""
+    """How the games divide into short, medium and long ones.
+
+    Short is under 20 turns and medium up to 40; a game without turns counts as long. Games under five
+    turns, probably forfeits, are counted as suspicious too.
+    """
     return outcomes.length_shares(_games(spark, data_dir, "turns"))
 
 
 def opening_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening families and their sizes."""
+    """The opening families and their sizes.
+
+    A family is an opening's name before its first colon, which brings its variations together.
+    """
     return outcomes.family_counts(_games(spark, data_dir, "opening_fullname"))
 
 
@@ -96,12 +110,19 @@ def top_family_per_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_control_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Game length, draws and losses on time for each clock setting."""
+    """Game length, draws and losses on time for each clock setting.
+
+    Clocks are compared by their two numbers, so ``5 + 3`` is ``5+3``. Unreadable ones are skipped.
+    """
     return outcomes.time_controls(_games(spark, data_dir, "time_increment", "turns", "victory_status", "winner"))
 
 
 def turns_by_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mean length for every status and winner. The wide form is stored, and the long form returned."""
+    """Mean length for every status and winner. The wide form is stored, and the long form returned.
+
+    The long form suits a grouped bar chart. Misspelt statuses and winners stand alone, and a
+    combination without games is null.
+    """
     wide, long = outcomes.turns_by_outcome(_games(spark, data_dir, "victory_status", "winner", "turns"))
     Table(spark, f"{output_root(spark, output_dir)}/turns_by_outcome_wide").replace(wide)
     return long
@@ -117,7 +138,11 @@ def game_distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms of game length and rating gap, and of their square roots."""
+    """Histograms of game length and rating gap, and of their square roots.
+
+    Each has 50 equal bins between its extremes, empty ones included, with the mean and the median to
+    mark.
+    """
     return charts.distribution_histograms(_games(spark, data_dir, "turns", *RATINGS))
 
 
@@ -132,12 +157,20 @@ def turns_by_rating_band(spark: SparkSession, data_dir: str, width: int = 200) -
 
 
 def turns_box_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles, whiskers and outliers of game length for each way a game ends."""
+    """Quartiles, whiskers and outliers of game length for each way a game ends.
+
+    Whiskers reach the furthest games within one and a half box lengths, and games beyond are
+    outliers.
+    """
     return charts.turns_box_by_status(_games(spark, data_dir, "victory_status", "turns"))
 
 
 def rating_turns_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rated games on a 50 by 50 grid of White's rating and game length."""
+    """All rated games on a 50 by 50 grid of White's rating and game length.
+
+    It takes the place of a scatter plot where there are too many games to draw. Empty cells are left
+    out.
+    """
     return charts.rating_turns_density(_games(spark, data_dir, "rated", "white_rating", "turns"))
 
 
@@ -148,12 +181,19 @@ def rated_scatter_sample(spark: SparkSession, data_dir: str, size: int = 500, se
 
 
 def rated_vs_unrated_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether rated games last longer, by Welch's test, with effect size and interval."""
+    """Whether rated games last longer, by Welch's test, with effect size and interval.
+
+    The 95% interval is the cautious one, with the degrees of freedom of the smaller group.
+    """
     return hypotheses.rated_turns_test(_games(spark, data_dir, "rated", "turns"))
 
 
 def opening_rated_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether rated games last longer, tested within each opening code."""
+    """Whether rated games last longer, tested within each opening code.
+
+    This shows whether the overall difference comes from the choice of openings. A code needs two
+    games of each kind, and the p-values are not adjusted for the number of tests.
+    """
     return hypotheses.rated_turns_test_per_opening(_games(spark, data_dir, "opening_code", "rated", "turns"))
 
 
@@ -193,10 +233,17 @@ def rating_group_outcome_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_players_per_opening(spark: SparkSession, data_dir: str, relative_error: float = 0.015) -> DataFrame:
-    """Per opening code, its rows, copies included, and a HyperLogLog estimate of its different players."""
+    """Per opening code, its rows, copies included, and a HyperLogLog estimate of its different players.
+
+    No names are shuffled. ``relative_error`` is the standard error of an estimate.
+    """
     return outcomes.approx_players_per_opening(_raw(spark, data_dir), relative_error)
 
 
 def approx_common_move_sequences(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """The move sequences in more than ``min_share`` of the rows, copies included, from a fixed-size sketch."""
+    """The move sequences in more than ``min_share`` of the rows, copies included, from a fixed-size sketch.
+
+    It is the cheap companion of ``repeated_move_sequences``. Sequences down to half that share may
+    appear too.
+    """
     return frequent_items(_raw(spark, data_dir), "moves", min_share)

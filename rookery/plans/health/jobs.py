@@ -1,4 +1,4 @@
-"""Jobs on ``health_indicators``."""
+"""Jobs on ``health_indicators``. Repeated rows all count, and NaN and the infinities are gaps like null."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,25 +17,43 @@ def indicator_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_indicator_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles of each indicator per year, to within a thousandth in rank."""
+    """Quartiles of each indicator per year, to within a thousandth in rank.
+
+    Unlike ``indicator_describe`` this needs one scan and no sort, which suits a quick look at a large
+    table.
+    """
     return indicators.yearly_quartiles(_health(spark, data_dir))
 
 
 def indicator_status_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which indicators set developed districts apart from developing ones."""
+    """Which indicators set developed districts apart from developing ones.
+
+    Each gets a Mann-Whitney test, since many indicators are too skewed to compare by their means.
+    """
     return indicators.status_rank_tests(_health(spark, data_dir))
 
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two numeric columns, over the rows that have both."""
+    """The correlation of every two numeric columns, over the rows that have both.
+
+    Gaps in one column therefore cost the other pairs nothing. A pair with a constant column has no
+    correlation.
+    """
     return correlation_matrix(_health(spark, data_dir))
 
 
 def indicator_partial_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each indicator's link with life expectancy is left once schooling is allowed for."""
+    """How much of each indicator's link with life expectancy is left once schooling is allowed for.
+
+    Schooling goes with both wealth and health, so it can inflate the plain correlation ``r``.
+    """
     return indicators.correlations_given_schooling(_health(spark, data_dir))
 
 
 def life_expectancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Life expectancy as a linear function of schooling, income, mortality and HIV."""
+    """Life expectancy as a linear function of schooling, income, mortality and HIV.
+
+    Each coefficient is in years per unit of its predictor, with the others held fixed. Only rows with
+    all six values count.
+    """
     return indicators.life_expectancy_fit(_health(spark, data_dir))

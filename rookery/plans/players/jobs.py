@@ -10,14 +10,22 @@ from rookery.sources.inputs import read_input
 
 
 def top_player_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating history of whoever had White most often."""
+    """The rating history of whoever had White most often.
+
+    The five-game mean shows form, the career mean the lasting level, and ``is_peak`` the first game
+    at the highest rating. The result is empty unless someone had White 15 times.
+    """
     raw = read_input(spark, data_dir, "games_raw")
     own = raw.where(F.col("white_id") == careers.most_active_white(model.distinct_games(raw, "white_id")))
     return careers.white_rating_trends(own)
 
 
 def all_player_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating history, over both colours, of everyone with 15 or more appearances."""
+    """The rating history, over both colours, of everyone with 15 or more appearances.
+
+    Each appearance has its number in the career, the change since the last one, the five-game mean
+    and the career mean. Appearances without a name or a rating are skipped.
+    """
     return careers.rating_trends(read_input(spark, data_dir, "games_raw"))
 
 
@@ -32,7 +40,11 @@ def stale_player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's record in valid games, in one line."""
+    """Each player's record in valid games, in one line.
+
+    Both colours count. Unlike in the players table, the latest rating is from the last game in either
+    colour.
+    """
     raw = read_input(spark, data_dir, "games_raw")
     return careers.career_summaries(model.valid_games(raw, "winner", "opening_code", *NAMES, *RATINGS))
 

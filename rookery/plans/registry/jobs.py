@@ -29,7 +29,11 @@ def registry_cached_load(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the registry spells its countries, before and after standardizing."""
+    """How the registry spells its countries, before and after standardizing.
+
+    Only exact, known aliases are replaced, so this list is where to look for spellings to add to
+    them.
+    """
     return accounts.country_spellings(_registry(spark, data_dir))
 
 
@@ -45,17 +49,28 @@ def games_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many White players are unregistered, or have no known country."""
+    """How many White players are unregistered, or have no known country.
+
+    It tells how far any figure by country can be trusted. Those without a country include the
+    unregistered.
+    """
     return accounts.coverage(read_input(spark, data_dir, "games_raw"), _registry(spark, data_dir))
 
 
 def country_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each country's players do in valid games."""
+    """How each country's players do in valid games.
+
+    Both colours count. Players without a known country have a row of their own, so the totals add up.
+    """
     games = model.valid_games(read_input(spark, data_dir, "games_raw"), "winner", *model.NAMES, *model.RATINGS)
     return accounts.country_scoreboard(games, _registry(spark, data_dir))
 
 
 def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the registry's game counts and the export disagree."""
+    """Where the registry's game counts and the export disagree.
+
+    Every name on either side has a row. ``missing_games`` is negative where the export has more games
+    than claimed.
+    """
     games = model.distinct_games(read_input(spark, data_dir, "games_raw"), *model.NAMES)
     return accounts.reconciliation(games, _registry(spark, data_dir))

@@ -2,6 +2,7 @@
 
 A job that updates or audits stored tables loads them first if its output folder lacks them. The
 questions are answered without storing anything; ``questions`` has them for a star that is stored.
+In top lists, ties go to the smaller name, code or id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -203,13 +204,19 @@ def longest_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_played_openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five commonest opening codes, by name."""
+    """The five commonest opening codes, by name.
+
+    The name is that of the code's first game, while the total covers its games under every name.
+    """
     valid = _valid(spark, data_dir)
     return questions.most_played_openings(model.distinct_games(valid, "opening_code"), normalize.build_openings(valid))
 
 
 def drawish_openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the codes with over ten games, the five that are drawn most often."""
+    """Of the codes with over ten games, the five that are drawn most often.
+
+    The minimum keeps rare codes from leading by chance. Rates are compared as rounded, to two places.
+    """
     return questions.drawish_openings(_games(spark, data_dir, "opening_code", "winner"))
 
 
@@ -219,7 +226,11 @@ def top_opening_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_opening_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the families with over 50 games, the three whose games last longest."""
+    """Of the families with over 50 games, the three whose games last longest.
+
+    A game belongs to the family of its code's stored name, which need not be the game's own name for
+    it.
+    """
     valid = _valid(spark, data_dir)
     games = model.distinct_games(valid, "opening_code", "turns")
     return questions.longest_opening_families(games, normalize.build_openings(valid))
@@ -247,12 +258,20 @@ def stronger_as_black(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_rank_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's rank by rating among its White player's games."""
+    """Each game's rank by rating among its White player's games.
+
+    Rank 1 marks the games that a player played at their highest rating. Ties share a rank and leave a
+    gap.
+    """
     raw = _raw(spark, data_dir)
     return questions.rating_rank_per_player(model.valid_rows(raw), profile=raw)
 
 
 def previous_white_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """White's rating in each game and in their game before, for players with five or more games as White."""
+    """White's rating in each game and in their game before, for players with five or more games as White.
+
+    The difference is the change of rating from one game as White to the next. Games are in the order
+    of their ids.
+    """
     raw = _raw(spark, data_dir)
     return questions.previous_white_rating(model.valid_rows(raw), profile=raw)
