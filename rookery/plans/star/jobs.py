@@ -1,6 +1,6 @@
 """Jobs on the valid games of ``games_raw``.
 
-A job that updates or audits stored tables loads them first if its output folder lacks them. The
+A job that updates stored tables loads them first if its output folder lacks them. The
 questions are answered without storing anything; ``questions`` has them for a star that is stored.
 In top lists, ties go to the smaller name, code or id.
 """
@@ -42,6 +42,13 @@ def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return star
 
 
+def _existing_star(spark: SparkSession, path: str) -> Database:
+    star = open_star(spark, path)
+    if not star.exists():
+        raise FileNotFoundError(f"no star has been loaded at {path}")
+    return star
+
+
 def star_build_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From ``games_csv`` to a verified star, all standard answers and both exports.
 
@@ -87,8 +94,9 @@ def star_schema_audit(
     """Count the violations of every rule in the stored star, such as those of rows that were added unchecked.
 
     The expected sizes are those that the export gives. With ``strict``, any violation is an error.
+    The star in the output folder is only read. Without a folder, a trial load is audited.
     """
-    star = _stored_star(spark, data_dir, output_dir)
+    star = _existing_star(spark, output_dir) if output_dir else _stored_star(spark, data_dir, None)
     return load.audit_star(star, load.expected_sizes(_valid(spark, data_dir)), strict)
 
 
@@ -178,7 +186,7 @@ def star_sql_query(
     tables are derived from the export for this run.
     """
     if output_dir:
-        star = _stored_star(spark, data_dir, output_dir)
+        star = _existing_star(spark, output_dir)
         return user_sql.run_query(spark, sql, **{name: star.read(name) for name in star.specs})
     return user_sql.run_query(spark, sql, **normalize.scratch_star(_valid(spark, data_dir)))
 

@@ -45,6 +45,9 @@ def test_a_load_that_stopped_between_tables_can_be_run_again(run, stored):
 
 
 def test_the_audit_finds_rows_that_were_added_unchecked(spark, run, output_dir):
+    with pytest.raises(FileNotFoundError):
+        run(jobs.star_schema_audit)
+    run(jobs.star_schema_load)
     assert run(jobs.star_schema_audit, strict=True).count() == 12
     star = open_star(spark, output_dir)
     first = star.read("games").where("game_id = 1")
