@@ -48,7 +48,8 @@ def test_rows_arrive_out_of_order_and_a_batch_is_cut_short_twice(run, data_dir,
     with stopped_after_publishing(last_table):
         run(job)
     add_rows(data_dir, source, third)
-    assert_rows(run(job), rows_of(connect(data_dir).sql(result_sql(job)).to_arrow_table()))
+    with connect(data_dir) as database:
+        assert_rows(run(job), rows_of(database.sql(result_sql(job)).to_arrow_table()))
 
 
 def test_a_correction_takes_a_game_back_from_its_day(run, data_dir):
