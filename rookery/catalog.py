@@ -40,7 +40,10 @@ def result_sql(job: Job) -> str | None:
 
     A statement that begins with ``-- uses: <names>`` gets those of ``rookery/plans/sql`` put before it.
     """
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = files(package) / "sql" / f"{job.__name__}.sql"
     return _with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
 
 
