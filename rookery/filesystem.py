@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can read, through Hadoop's interface."""
 
+import posixpath
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -38,12 +39,25 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    system, location = resolve(spark, path)
-    _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = hidden_sibling(path)
+    system, location = resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
+
+
+def hidden_sibling(path: str) -> str:
+    """An unused path beside ``path`` that readers pass over, for something that is still being written."""
+    return posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    system, location = resolve(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not (system.mkdirs(location.getParent()) and system.rename(resolve(spark, source)[1], location)):
+        raise OSError(f"could not rename {source} to {target}")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookery.plans.catalogue import titles
 from rookery.runtime import output_root
-from rookery.sources.csv_files import CSV, read_csv
+from rookery.sources.csv_files import export_csv, read_csv
 from rookery.sources.inputs import TITLES, read_input
-from rookery.sources.tables import Table
 
 
 def movie_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +37,6 @@ def titles_added_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def titles_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the catalogue as CSV and return what a reader of those files gets, for whom a title ``NA`` is null."""
-    export = Table(spark, f"{output_root(spark, output_dir)}/titles", CSV)
-    export.replace(read_input(spark, data_dir, "titles").select(TITLES.names))
-    return read_csv(spark, export.folders(), TITLES, multi_line=True)
+    path = f"{output_root(spark, output_dir)}/titles"
+    export_csv(read_input(spark, data_dir, "titles").select(TITLES.names), path)
+    return read_csv(spark, path, TITLES, multi_line=True)

@@ -17,9 +17,9 @@ from rookery.plans.report.profiles import null_profiles
 from rookery.plans.star import questions
 from rookery.runtime import run_together, small_table
 from rookery.sources.cache import cached_load
-from rookery.sources.csv_files import CSV
+from rookery.sources.csv_files import export_csv, exported_rows, is_exported, read_export
 from rookery.sources.inputs import read_input
-from rookery.sources.tables import PARQUET, Table
+from rookery.sources.tables import Table
 
 INPUTS = ("games_raw", "player_registry", "temp_annual", "temp_monthly", "titles", "health_indicators")
 CSV_TABLES = ("games_clean",)
@@ -84,7 +84,10 @@ def run_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
         return cached_load(spark, source, f"{output_dir}/cache/{name}").rows
 
     def write(name: str, make: Callable[[], DataFrame]) -> tuple[str, int, int]:
-        table = Table(spark, f"{output_dir}/report/{name}", CSV if name in CSV_TABLES else PARQUET)
+        table = Table(spark, f"{output_dir}/report/{name}")
+        if name in CSV_TABLES:
+            rows = read_export(spark, table.path) if is_exported(spark, table.path) else export_csv(make(), table.path)
+            return name, exported_rows(spark, table.path), len(rows.columns)
         rows = table.read() if table.exists() else table.replace(make())
         return name, rows.count(), len(rows.columns)
 

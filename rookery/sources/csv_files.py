@@ -1,14 +1,17 @@
 """CSV files with a header, in which quotes are doubled and a backslash is an ordinary character."""
 
+import json
+import posixpath
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from rookery import filesystem
 from rookery.functions import as_column
 from rookery.sources.csv_fields import convert, infer_types, null_if_missing
-from rookery.sources.tables import Layout, Table
+from rookery.sources.tables import Layout
 
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -20,13 +23,47 @@ CSV = Layout(
     read_options={**DIALECT, "header": "true", "lineSep": "\n", "multiLine": "true", "nullValue": "\ufdd0\ufdef\ufdd0"},
 )
 
+# The file in an export that records its columns and its size. Readers of CSV pass over such a name.
+_RECORD = "_export.json"
+
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the export at ``path`` and return its rows as read back, with every value intact.
+    """Make the folder ``path`` hold these rows and no others, and return them as read back, every value intact.
 
-    The files are numbered in the order of the rows, so a sorted frame gives a sorted export.
+    The files are numbered in the order of the rows, so a sorted frame gives a sorted export. An earlier
+    export stays in place until the new one is whole, and is then kept among the ``superseded_exports``.
     """
-    return Table(rows.sparkSession, path, CSV).replace(rows)
+    spark, path = rows.sparkSession, path.rstrip("/")
+    if filesystem.names(spark, path) and not is_exported(spark, path):
+        raise FileExistsError(f"{path} holds something other than an export")
+    draft, written = filesystem.hidden_sibling(path), Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.options(**CSV.write_options).csv(draft)
+    filesystem.create_text(spark, f"{draft}/{_RECORD}", json.dumps({"schema": rows.schema.jsonValue(), **written.get}))
+    if filesystem.exists(spark, path):
+        number = max(map(int, filesystem.names(spark, _history(path))), default=0) + 1
+        filesystem.rename(spark, path, f"{_history(path)}/{number:09d}")
+    filesystem.rename(spark, draft, path)
+    return read_export(spark, path)
+
+
+def is_exported(spark: SparkSession, path: str) -> bool:
+    """Whether ``export_csv`` has finished an export at ``path``."""
+    return filesystem.exists(spark, f"{path}/{_RECORD}")
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an export, with the types that they were written from."""
+    return spark.read.options(**CSV.read_options).schema(StructType.fromJson(_record(spark, path)["schema"])).csv(path)
+
+
+def exported_rows(spark: SparkSession, path: str) -> int:
+    """How many rows an export has, as counted while it was written."""
+    return _record(spark, path)["rows"]
+
+
+def superseded_exports(spark: SparkSession, path: str) -> list[str]:
+    """The earlier exports to ``path``, oldest first. They stay until their owner clears them."""
+    return [f"{_history(path)}/{name}" for name in filesystem.names(spark, _history(path))]
 
 
 def first_rows(exported: DataFrame, count: int) -> list[Row]:
@@ -65,6 +102,15 @@ def read_csv(
     return fields.select([_typed(name, types[name]) for name in fields.columns])
 
 
+def _record(spark: SparkSession, path: str) -> dict:
+    return json.loads(filesystem.read_text(spark, f"{path}/{_RECORD}"))
+
+
+def _history(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, "_superseded", name)
+
+
 def _typed(name: str, data_type: DataType) -> Column:
     text = null_if_missing(name)
     if data_type == StringType():

@@ -12,13 +12,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rookery.functions import as_column
 from rookery.functions.labels import classify
 from rookery.sources.csv_fields import convert, null_if_missing
-from rookery.sources.csv_files import DIALECT
 
 SKIPPED, MALFORMED, LOADED = "skipped", "malformed", "loaded"
 
 # Whole fields, and then one that opens a quote and runs to the end of the line.
 _UNCLOSED_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
-_MISCOUNTED = "_miscounted"
+
+# A comma and the field after it. A pattern has no state to carry into the next line, and no limit on fields.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_FIELDS = "_fields"
 
 
 def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -32,17 +34,17 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Headers and empty lines are skipped. A line is malformed if a quote never closes, the number of
     fields is wrong, or a field isn't of its column's type. Only a loaded line's values mean anything.
     """
-    line, options = F.col("line"), {**DIALECT, "columnNameOfCorruptRecord": _MISCOUNTED}
-    record = F.from_csv(line, F.lit(_as_text([*schema.names, _MISCOUNTED]).json()), options)
+    line = F.col("line")
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     # A generator keeps later filters from being rewritten into further parses of the same line.
-    fields = lines.select("*", F.inline_outer(F.array(record)))
-    texts = fields.withColumns({name: null_if_missing(as_column(name)) for name in schema.names})
+    split = lines.withColumn(_FIELDS, F.explode(F.array(F.transform(written, _unquoted))))
+    texts = split.withColumns({name: null_if_missing(F.get(_FIELDS, at)) for at, name in enumerate(schema.names)})
 
     typed = {f"_typed_{column.name}": column for column in schema if column.dataType != StringType()}
     values = texts.withColumns({value: convert(column.name, column.dataType) for value, column in typed.items()})
     faults = {
         "unclosed quote": line.contains('"') & line.rlike(_UNCLOSED_QUOTE),
-        f"not {len(schema)} fields": F.col(_MISCOUNTED).isNotNull(),
+        f"not {len(schema)} fields": F.size(_FIELDS) != len(schema),
     }
     for value, column in typed.items():
         unreadable = as_column(column.name).isNotNull() & as_column(value).isNull()
@@ -54,7 +56,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         }
     )
     outcome = classify({SKIPPED: _is_skipped(), MALFORMED: F.col("reason").isNotNull()}, default=LOADED)
-    return judged.withColumn("outcome", outcome).drop(_MISCOUNTED, *typed)
+    return judged.withColumn("outcome", outcome).drop(_FIELDS, *typed)
+
+
+def _unquoted(field: Column) -> Column:
+    """The text inside a field's quotes. A field with stray quotes stays as it is written."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
 def _is_skipped() -> Column:

@@ -127,6 +127,9 @@ SCHEMAS = {
     "health_indicators": HEALTH_INDICATORS,
 }
 
+# Only these tables have values with line breaks. CSV files of the others can be split among tasks.
+_FREE_TEXT = ("titles", "player_registry")
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from a data folder, or else ``<name>.csv``; each may be a file or a folder.
@@ -134,7 +137,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Columns beyond the declared ones pass through, and a job needs only the columns that it uses.
     """
     if _comes_as_csv(spark, data_dir, name):
-        return read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name], multi_line=True, complete=False)
+        return read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name], multi_line=name in _FREE_TEXT, complete=False)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

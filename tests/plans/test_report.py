@@ -4,6 +4,7 @@ import pyarrow.parquet
 from rookery.plans.climate import jobs as climate
 from rookery.plans.games import jobs as games
 from rookery.plans.report import exploration, jobs
+from rookery.sources.csv_files import superseded_exports
 from rookery.sources.tables import Table
 from tests.support.compare import assert_rows
 from tests.support.stops import stopped_before_publishing
@@ -20,6 +21,7 @@ def test_a_stopped_report_on_csv_inputs_goes_on_from_its_cache(spark, run, data_
 
     listing = jobs.exploration_report_run(spark, str(tmp_path / "inputs are gone"), output_dir).collect()
     tables = {name: Table(spark, f"{output_dir}/report/{name}") for name, *_ in listing}
+    assert not superseded_exports(spark, tables.pop("games_clean").path)
     assert {table.manifest().version for table in tables.values()} == {1}
     for job in (games.favourite_win_rate, games.game_distribution_profile, climate.annual_anomaly_trend):
         assert_rows(tables[job.__name__].read(), job(spark, str(sample)).collect())

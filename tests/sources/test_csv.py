@@ -7,14 +7,13 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PySparkException, SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from rookery.runtime import Scratch
-from rookery.sources.csv_files import CSV, export_csv, first_rows, read_csv
+from rookery.sources.csv_files import export_csv, exported_rows, first_rows, read_csv, read_export, superseded_exports
 from rookery.sources.csv_lines import parse_lines, split_lines
 from rookery.sources.inputs import read_input
-from rookery.sources.tables import Table
 from rookery.sources.text_files import locate_lines, number_lines
 from tests.support.compare import assert_rows
 
@@ -32,7 +31,7 @@ def texts(alphabet: str):
 def test_an_export_keeps_every_value(spark, frame, tmp_path_factory, rows):
     path = tmp_path_factory.mktemp("export")
     assert_rows(export_csv(frame("a string, b string", rows), str(path)), rows)
-    files = [file.read_bytes().decode() for file in path.glob("*/*.csv")]
+    files = [file.read_bytes().decode() for file in path.glob("*.csv")]
     read_elsewhere = [tuple(row) for text in files for row in list(csv.reader(io.StringIO(text, newline="")))[1:]]
     assert sorted(read_elsewhere) == sorted((a or "", b or "") for a, b in rows)
 
@@ -41,12 +40,31 @@ def test_a_sorted_export_is_sorted_across_its_files(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.enabled": "false"})
     path = str(tmp_path / "with space")
     exported = export_csv(spark.range(40).repartition(3).orderBy("id"), path)
-    files = sorted(Path(Table(spark, path, CSV).folders()[0]).glob("*.csv"))
+    files = sorted(Path(path).glob("*.csv"))
     assert len(files) > 1
     assert [int(line) for file in files for line in file.read_text().split()[1:]] == list(range(40))
     assert first_rows(exported, 12) == [(n,) for n in range(12)]
 
 
+def test_an_export_replaces_the_last_one_only_once_it_is_whole(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    export_csv(spark.range(3), path)
+    with pytest.raises(PySparkException):
+        export_csv(spark.range(99).selectExpr("if(id = 98, raise_error('stop'), id) AS id"), path)
+    assert spark.read.csv(path, header=True).count() == exported_rows(spark, path) == 3
+    export_csv(spark.range(7, 9), path)
+    assert_rows(spark.read.csv(path, header=True), [("7",), ("8",)])
+    (earlier,) = superseded_exports(spark, path)
+    assert_rows(read_export(spark, earlier), [(0,), (1,), (2,)])
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(3), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_declared_types_apply_by_name_and_the_others_are_inferred(spark, tmp_path):
     lines = ["flag,code,whole,mixed,word,blank", 'TRUE,007,+1,1,"a, ""b""",NA', "false,n/a,,2.5,3,"]
     (tmp_path / "rows.csv").write_text("\n".join(lines))
@@ -98,6 +116,18 @@ def test_lines_split_into_the_fields_they_were_written_from(frame, records):
     assert_rows(split.where("outcome = 'loaded'").select("line_no", "a", "b", "c"), expected)
 
 
+@settings(max_examples=4, deadline=None, derandomize=True)
+@given(st.lists(st.text(max_size=12), min_size=40))
+@example(["1,\uffff,2", "," * 30_000, '"' * 30_001, '"a""' * 20_000 + '"'])
+def test_no_line_affects_its_neighbours(frame, odd_lines):
+    lines = [line for odd in odd_lines for line in (odd, '7,"a,\uffff",\x00')]
+    split = split_lines(
+        frame("line_no bigint, line string", enumerate(lines, 2)).coalesce(1), ["a", "b", "c"]
+    ).collect()
+    assert [row.line for row in split] == lines
+    assert {(row.a, row.b, row.c, row.outcome) for row in split[1::2]} == {("7", "a,\uffff", "\x00", "loaded")}
+
+
 def test_lines_are_numbered_through_splits_and_files(spark, configure, at_any_size, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
     files = {"a.csv": [f"line {n}" * (n % 4) for n in range(1, 60)], "b.csv": ["header", "", "last"]}

@@ -1,12 +1,14 @@
 """Stopping a job the way a crash would: after some of its tables are published and before the others."""
 
+import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
-from rookery.sources.tables import Draft
+from rookery import filesystem
 
 
 def stopped_before_publishing(table_name: str) -> AbstractContextManager[None]:
@@ -21,14 +23,15 @@ def stopped_after_publishing(table_name: str) -> AbstractContextManager[None]:
 
 @contextmanager
 def _stopped(table_name: str, published: bool) -> Iterator[None]:
-    publish = Draft.publish
+    rename = filesystem.rename
 
-    def publish_or_stop(draft: Draft) -> None:
-        is_last = draft.table.path.endswith(f"/{table_name}")
+    # Whatever is published gets its final name: a table's manifest, a log's batch or an export's folder.
+    def rename_or_stop(spark: SparkSession, source: str, target: str) -> None:
+        is_last = re.search(rf"/{table_name}(/_manifests/.*|/batch=\d+)?$", target)
         if published or not is_last:
-            publish(draft)
+            rename(spark, source, target)
         if is_last:
             raise RuntimeError("simulated stop")
 
-    with patch.object(Draft, "publish", publish_or_stop), pytest.raises(Exception, match="simulated stop"):
+    with patch.object(filesystem, "rename", rename_or_stop), pytest.raises(Exception, match="simulated stop"):
         yield
