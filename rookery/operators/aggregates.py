@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName, as_column
 from rookery.functions.numbers import rounded_percent
-from rookery.runtime import materialize
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -23,9 +22,8 @@ def value_counts(rows: DataFrame, *keys: ColumnOrName, name: str = "count") -> D
 
 
 def with_total(summary: DataFrame, name: str, total: Column) -> DataFrame:
-    """Put an aggregate over all rows of a summary beside each of them. The summary is computed once."""
-    stored = materialize(summary)
-    return stored.withColumn(name, stored.agg(total).scalar())
+    """Put an aggregate over all rows of a summary beside each of them."""
+    return summary.withColumn(name, summary.agg(total).scalar())
 
 
 def with_share(counts: DataFrame, count: str, name: str, digits: int = 2) -> DataFrame:

@@ -1,19 +1,18 @@
 """Unpenalized fits. Spark sums over the rows; what is solved locally is as wide as the model, not the data."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName, as_column
 from rookery.functions.numbers import finite, log_sigmoid, sigmoid
 from rookery.operators.aggregates import varies
-from rookery.runtime import materialize, small_table
+from rookery.operators.joins import lookup
+from rookery.runtime import Scratch, fits_broadcast, materialize, small_table
 
-MAX_CURVES = 100
 MAX_NEWTON_STEPS = 200
 
 # Predictors are collinear if their correlation matrix has an eigenvalue this close to zero.
@@ -68,75 +67,67 @@ def _inverse(covariance: np.ndarray) -> np.ndarray | None:
     return np.linalg.inv(covariance / scale) / scale
 
 
-@dataclass
-class _Curve:
-    """Newton's method for one curve, whose two coefficients apply to ``x - centre``."""
-
-    centre: float
-    best: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    step: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    likelihood: float = -np.inf
-    converged: bool = False
-
-    @property
-    def trial(self) -> list[float]:
-        """The coefficients to try next, which are the answer once the search has converged."""
-        return (self.best + self.step).tolist()
-
-    def advance(self, sums: Row) -> None:
-        """Take in the sums at the trial point, and choose the next one."""
-        if sums.likelihood < self.likelihood * (1 + 1e-12):
-            self.step = self.step / 2
-            return
-        self.best, self.likelihood = self.best + self.step, sums.likelihood
-        self.step = np.linalg.solve([sums.curvature[:2], sums.curvature[1:]], sums.gradient)
-        self.converged = self.step @ sums.gradient < -1e-12 * self.likelihood
-
-
 def logistic_curves(rows: DataFrame, x: ColumnOrName, success: ColumnOrName, by: str) -> DataFrame:
-    """Fit ``P(success) = sigmoid(intercept + slope * x)`` by maximum likelihood in each of a few groups.
+    """Fit ``P(success) = sigmoid(intercept + slope * x)`` by maximum likelihood in each of any number of groups.
 
     Returns ``by``, ``n``, ``intercept`` and ``slope``. The last two are null unless successes and
-    failures overlap in ``x``, as no single finite fit is best otherwise. The rows are read once;
-    the iterations run on their counts per distinct ``x``.
+    failures overlap in ``x``, as no single finite fit is best otherwise. The rows are read once; Newton's
+    method runs on their counts per distinct ``x``, with the state of each curve as one row of a table.
     """
-    points = rows.select(by, finite(x).alias("x"), as_column(success).alias("success")).dropna()
-    counts = materialize(
-        points.groupBy(by, "x").agg(F.count_if("success").alias("wins"), F.count_if(~F.col("success")).alias("losses"))
-    )
+    spark = rows.sparkSession
+    points = rows.select(F.col(by).alias("curve"), finite(x).alias("x"), as_column(success).alias("success")).dropna()
+    outcomes = F.count_if("success").alias("wins"), F.count_if(~F.col("success")).alias("losses")
+    with Scratch(spark) as scratch:
+        counts = scratch.write(points.groupBy("curve", "x").agg(*outcomes))
+
+        def keep(curves: DataFrame, write=scratch.write) -> DataFrame:
+            # There are no more curves than counts. Few are quicker to hold than to write.
+            return spark.createDataFrame(curves.toArrow(), curves.schema) if fits_broadcast(counts) else write(curves)
+
+        curves = keep(_first_guesses(counts))
+        for _ in range(MAX_NEWTON_STEPS):
+            if curves.where("moving").isEmpty():
+                level, slope = _trial_point()
+                fit = (level - slope * F.col("centre")).alias("intercept"), slope.alias("slope")
+                return keep(curves.select(F.col("curve").alias(by), "n", *fit), materialize)
+            curves = keep(_newton_step(curves, counts))
+    raise ArithmeticError(f"the logistic fit did not converge in {MAX_NEWTON_STEPS} steps")
+
+
+def _first_guesses(counts: DataFrame) -> DataFrame:
+    """Each curve's best ``level`` and ``slope`` so far, which apply to ``x - centre``, and the step to try next."""
     won, lost = F.when(F.col("wins") > 0, F.col("x")), F.when(F.col("losses") > 0, F.col("x"))
-    overlap_middle = (F.greatest(F.min(won), F.min(lost)) + F.least(F.max(won), F.max(lost))) / 2
-    groups = counts.groupBy(by).agg(
+    overlap = F.coalesce((F.min(won) < F.max(lost)) & (F.min(lost) < F.max(won)), F.lit(False))
+    return counts.groupBy("curve").agg(
         F.sum(F.col("wins") + F.col("losses")).alias("n"),
-        F.when((F.min(won) < F.max(lost)) & (F.min(lost) < F.max(won)), overlap_middle).alias("centre"),
+        ((F.greatest(F.min(won), F.min(lost)) + F.least(F.max(won), F.max(lost))) / 2).alias("centre"),
+        *(F.when(overlap, 0.0).alias(name) for name in ("level", "slope", "level_step", "slope_step")),
+        F.lit(-np.inf).alias("likelihood"),
+        overlap.alias("moving"),
     )
-    found = groups.orderBy(by).take(MAX_CURVES + 1)
-    if len(found) > MAX_CURVES:
-        raise ValueError(f"{by} has over {MAX_CURVES} values")
-
-    curves = {key: _Curve(centre) for key, _, centre in found if centre is not None}
-    for _ in range(MAX_NEWTON_STEPS):
-        moving = {key: curve for key, curve in curves.items() if not curve.converged}
-        if not moving:
-            break
-        for sums in _likelihood_sums(counts, by, moving).collect():
-            curves[sums[by]].advance(sums)
-    else:
-        raise ArithmeticError(f"the logistic fit did not converge in {MAX_NEWTON_STEPS} steps")
-
-    fitted = {key: (c.trial[0] - c.trial[1] * c.centre, c.trial[1]) for key, c in curves.items()}
-    schema = groups.select(by, "n").schema.add("intercept", "double").add("slope", "double")
-    return small_table(rows.sparkSession, [(key, n, *fitted.get(key, (None, None))) for key, n, _ in found], schema)
-
-
-def _likelihood_sums(counts: DataFrame, by: str, curves: dict[object, _Curve]) -> DataFrame:
-    trial = F.coalesce(*(F.when(F.col(by) == key, F.lit([c.centre, *c.trial])) for key, c in curves.items()))
-    x, logit, wins, losses = (F.col(name) for name in ("x", "logit", "wins", "losses"))
-    scored = counts.where(trial.isNotNull()).withColumn("x", x - trial[0]).withColumn("logit", trial[1] + trial[2] * x)
+
+
+def _trial_point() -> tuple[Column, Column]:
+    return F.col("level") + F.col("level_step"), F.col("slope") + F.col("slope_step")
+
+
+def _newton_step(curves: DataFrame, counts: DataFrame) -> DataFrame:
+    """Move each curve to its trial point and solve for the next step, or halve the step if it made things worse."""
+    (level, slope), x, wins, losses = _trial_point(), F.col("x") - F.col("centre"), F.col("wins"), F.col("losses")
+    logit = level + slope * x
     surprise = wins * sigmoid(-logit) - losses * sigmoid(logit)
     weight = (wins + losses) * sigmoid(logit) * sigmoid(-logit)
-    return scored.groupBy(by).agg(
-        F.sum(wins * log_sigmoid(logit) + losses * log_sigmoid(-logit)).alias("likelihood"),
-        F.array(F.sum(surprise), F.sum(surprise * x)).alias("gradient"),
-        F.array(F.sum(weight), F.sum(weight * x), F.sum(weight * x * x)).alias("curvature"),
-    )
+    terms = {"reached": wins * log_sigmoid(logit) + losses * log_sigmoid(-logit), "g0": surprise, "g1": surprise * x}
+    terms |= {"h00": weight, "h01": weight * x, "h11": weight * x * x}
+    scored = lookup(counts, curves.where("moving"), "curve", "inner", spread_by=["x"])
+    sums = scored.groupBy(*curves.columns).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+
+    reached, g0, g1, h00, h01, h11 = map(F.col, terms)
+    determinant = h00 * h11 - h01 * h01
+    steps = {"level_step": (h11 * g0 - h01 * g1) / determinant, "slope_step": (h00 * g1 - h01 * g0) / determinant}
+    gain = steps["level_step"] * g0 + steps["slope_step"] * g1
+    taken = {"level": level, "slope": slope, **steps, "likelihood": reached, "moving": gain >= -1e-12 * reached}
+    retried = {name: F.col(name) / 2 if name in steps else F.col(name) for name in taken}
+    worse = reached < F.col("likelihood") * (1 + 1e-12)
+    stepped = sums.withColumns({name: F.when(worse, retried[name]).otherwise(taken[name]) for name in taken})
+    return stepped.drop(*terms).unionByName(curves.where(~F.col("moving")))

@@ -4,12 +4,11 @@ from collections.abc import Hashable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rookery.functions import ColumnOrName, as_column
 from rookery.operators.aggregates import stack
 
-MAX_HEADINGS = 1_000
-
 
 def headings_for(labels: Iterable[Hashable], taken: Iterable[str] = ()) -> dict[Hashable, str]:
     """A column name for each label. Spark ignores case, so ``white`` after ``White`` is ``white (2)``."""
@@ -26,10 +25,8 @@ def headings_for(labels: Iterable[Hashable], taken: Iterable[str] = ()) -> dict[
 
 
 def find_headings(cells: DataFrame, column: str, taken: Iterable[str] = ()) -> dict[Hashable, str]:
-    """``headings_for`` the sorted non-null values of a column. Fails beyond ``MAX_HEADINGS`` of them."""
-    labels = cells.select(column).dropna().distinct().orderBy(column).take(MAX_HEADINGS + 1)
-    if len(labels) > MAX_HEADINGS:
-        raise ValueError(f"{column} has over {MAX_HEADINGS} values, too many to be columns; keep the table long")
+    """``headings_for`` the sorted non-null values of a column, which a wide table's schema has to hold anyway."""
+    labels = cells.select(column).dropna().distinct().orderBy(column).collect()
     return headings_for((label for (label,) in labels), taken)
 
 
@@ -41,8 +38,13 @@ def pivot(
         headings = find_headings(cells, column, index)
     if not headings:
         return cells.select(*index).distinct()
-    spread = [F.max(F.when(F.col(column) == label, F.col(value))).alias(name) for label, name in headings.items()]
-    return cells.groupBy(*index).agg(*spread)
+    return cells.groupBy(*index).pivot(column, list(headings)).agg(F.max(value)).toDF(*index, *headings.values())
+
+
+def with_every_cell(cells: DataFrame, index: Sequence[str], column: str, labels: Iterable[Hashable]) -> DataFrame:
+    """A row for every index and label, with nulls where there was none: what ``pivot`` and then ``melt`` would give."""
+    listed = F.lit(list(labels)).cast(ArrayType(cells.schema[column].dataType))
+    return cells.select(*index).distinct().withColumn(column, F.explode(listed)).join(cells, [*index, column], "left")
 
 
 def melt(wide: DataFrame, index: Sequence[str], column: str, value: str, headings: Mapping[Hashable, str]) -> DataFrame:

@@ -11,6 +11,10 @@ from rookery.functions import ColumnOrName
 from rookery.operators.significance import two_samples
 from rookery.runtime import materialize
 
+# Distinct values are dealt into so many lanes, each with one stream of random numbers.
+_LANES = 2**14
+_DRAWS_AT_ONCE = 2**20
+
 
 def sample_distinct(rows: DataFrame, key: str, size: int, seed: int = 42) -> DataFrame:
     """``size`` rows with different keys, each key as likely as any other. Equal keys must be copies.
@@ -58,16 +62,23 @@ def _resamples(samples: DataFrame, replicates: int, seed: int) -> DataFrame:
     """
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {name: np.zeros(replicates + 1) for name in ("n1", "sum1", "n2", "sum2")}
+        sums, generator, current = np.zeros((4, replicates + 1)), None, None
         for batch in batches:
-            for first, number, count in zip(*(column.to_pylist() for column in batch.columns)):
-                generator = np.random.default_rng([seed, int(first), int(np.float64(number).view(np.uint64))])
-                draws = np.append(count, generator.poisson(count, replicates))
-                sums["n1" if first else "n2"] += draws
-                sums["sum1" if first else "sum2"] += draws * number
-        yield pa.record_batch({"replicate": np.arange(replicates + 1), **sums})
+            lanes, firsts, values, counts = (np.array(column) for column in batch.columns)
+            weights = np.array([firsts, firsts * values, ~firsts, ~firsts * values])
+            strides = np.arange(0, len(lanes), _DRAWS_AT_ONCE // replicates + 1)
+            cuts = np.union1d(np.flatnonzero(np.diff(lanes)) + 1, strides)
+            for start, stop in zip(cuts, [*cuts[1:], len(lanes)]):
+                if lanes[start] != current:
+                    current, generator = lanes[start], np.random.default_rng([seed, lanes[start]])
+                expected = counts[start:stop, None]
+                draws = generator.poisson(expected, (stop - start, replicates))
+                sums += weights[:, start:stop] @ np.hstack([expected, draws])
+        yield pa.record_batch([np.arange(replicates + 1), *sums], ["replicate", "n1", "sum1", "n2", "sum2"])
 
-    counts = samples.groupBy("in_first", "value").count()
+    lane = F.pmod(F.xxhash64("in_first", "value"), F.lit(_LANES)).alias("lane")
+    distinct = samples.groupBy(lane, "in_first", "value").count()
+    counts = distinct.repartition("lane").sortWithinPartitions("lane", "in_first", "value")
     partial = counts.mapInArrow(resample, "replicate bigint, n1 double, sum1 double, n2 double, sum2 double")
     return partial.groupBy("replicate").agg(
         F.sum("n1").alias("n1"),

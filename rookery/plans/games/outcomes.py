@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.numbers import percent, rounded_percent, rounded_ratio
 from rookery.operators.aggregates import most_frequent, value_counts, with_share, with_total
-from rookery.operators.reshape import find_headings, melt, pivot
+from rookery.operators.reshape import find_headings, pivot, with_every_cell
 from rookery.plans.games import model
 from rookery.plans.games.model import BLACK, DRAW, WHITE, won_by
 from rookery.runtime import materialize
@@ -91,4 +91,4 @@ def turns_by_outcome(games: DataFrame) -> tuple[DataFrame, DataFrame]:
     cells = materialize(outcomes.agg(rounded_ratio(F.sum("turns"), F.count("*"), 1).alias("avg_turns")))
     headings = find_headings(cells, "winner", index)
     wide = pivot(cells, index, "winner", "avg_turns", headings)
-    return wide, melt(wide, index, "winner", "avg_turns", headings) if headings else cells
+    return wide, with_every_cell(cells, index, "winner", headings)

@@ -2,60 +2,57 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.labels import classify
-from rookery.operators.aggregates import value_counts
 from rookery.plans.games.model import WINNERS
-from rookery.runtime import materialize, small_table
+from rookery.runtime import small_table
 
 CHANCES = {winner: f"p_{winner.lower()}" for winner in WINNERS}
-OPENING_SLOTS = 512
+MAX_ITERATIONS = 5_000
 
 # Each input varies by about 1, so that one penalty suits all: it hardly touches these, and pulls
 # the effects of rare openings to zero. The rating edge is bounded against implausible ratings.
-# Rounding leaves each input a few dozen values at most, so that many games share one example.
 _INPUTS = {
-    "edge": "round(16 * tanh(rating_diff / 800)) / 4",
-    "mismatch": "abs(round(16 * tanh(rating_diff / 800))) / 4",
-    "log_turns": "round(2 * ln(turns)) / 2 - 4",
+    "edge": "4 * tanh(rating_diff / 800)",
+    "mismatch": "abs(4 * tanh(rating_diff / 800))",
+    "log_turns": "ln(turns) - 4",
     "white_moved_last": "2 * (turns % 2) - 1",
     "is_rated": "2 * rated - 1",
-    "log_experience": "round(log10(white_experience))",
+    "log_experience": "log10(white_experience)",
 }
 
 # One unremarkable game per result keeps every chance above zero, even for a result that never occurred.
 _NEUTRAL_GAME = {"rating_diff": 0, "turns": 60, "rated": 1, "opening_shortname": "", "white_experience": 1}
 
 
-def train(features: DataFrame, penalty: float = 0.01, max_iterations: int = 30) -> PipelineModel:
-    """Fit the model to labelled games. Openings are hashed, so that it can score ones it never saw.
-
-    The games are read once. The iterations run on their distinct examples, weighted by their games.
-    """
+def train(features: DataFrame, penalty: float = 0.01, tolerance: float = 1e-5) -> PipelineModel:
+    """Fit the model to labelled games until it converges. Each opening has a weight; one it never saw adds nothing."""
     labelled = features.select(*_NEUTRAL_GAME, "label")
     neutral = small_table(features.sparkSession, [(*_NEUTRAL_GAME.values(), won) for won in WINNERS], labelled.schema)
+    examples = labelled.union(neutral).withColumn("result", F.array_position(F.lit(list(WINNERS)), F.col("label")) - 1)
     formulas = ", ".join(f"CAST({formula} AS double) AS {name}" for name, formula in _INPUTS.items())
-    inputs = SQLTransformer(statement=f"SELECT *, {formulas} FROM __THIS__")
-    result = (F.array_position(F.lit(list(WINNERS)), F.col("label")) - 1).alias("result")
-    examples = value_counts(inputs.transform(labelled.union(neutral)), *_INPUTS, "opening_shortname", result)
     stages = [
-        FeatureHasher(inputCols=["opening_shortname"], outputCol="opening", numFeatures=OPENING_SLOTS),
+        SQLTransformer(statement=f"SELECT *, {formulas} FROM __THIS__"),
+        StringIndexer(inputCol="opening_shortname", outputCol="opening_number", handleInvalid="keep"),
+        OneHotEncoder(inputCol="opening_number", outputCol="opening"),
         VectorAssembler(inputCols=[*_INPUTS, "opening"], outputCol="features"),
         LogisticRegression(
             labelCol="result",
-            weightCol="count",
             family="multinomial",
             regParam=penalty,
             standardization=False,
-            maxIter=max_iterations,
-            tol=1e-5,
+            maxIter=MAX_ITERATIONS,
+            tol=tolerance,
         ),
     ]
-    return PipelineModel([inputs, *Pipeline(stages=stages).fit(materialize(examples)).stages])
+    model = Pipeline(stages=stages).fit(examples)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the model did not converge in {MAX_ITERATIONS} iterations")
+    return model
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

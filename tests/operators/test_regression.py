@@ -55,3 +55,12 @@ def test_logistic_curves_exist_only_where_the_outcomes_overlap(frame):
         (case, len(rows), -math.log(3) if case in slopes else None, slopes.get(case)) for case, rows in outcomes.items()
     ]
     assert_rows(logistic_curves(frame("case string, x bigint, won boolean", points), "x", "won", "case"), expected)
+
+
+def test_a_thousand_curves_are_fitted_at_once(frame, at_any_size):
+    odds = {curve: 2 + curve % 5 for curve in range(1_000)}
+    points = [
+        (curve, *point) for curve in odds for point in [(0, True), (0, False), (1, False), *[(1, True)] * odds[curve]]
+    ]
+    fitted = logistic_curves(frame("curve bigint, x bigint, won boolean", points), "x", "won", "curve")
+    assert_rows(fitted, [(curve, 3 + odds[curve], 0.0, math.log(odds[curve])) for curve in odds])

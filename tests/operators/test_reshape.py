@@ -21,9 +21,9 @@ def test_melting_restores_the_labels_and_keeps_empty_cells(frame):
     assert_rows(long, [*cells, ("Mate", "A.`B", None), ("Draw", "a.b", None)])
 
 
-def test_too_many_labels_are_an_error_rather_than_a_narrower_table(spark):
-    with pytest.raises(ValueError, match="too many to be columns"):
-        reshape.find_headings(spark.range(reshape.MAX_HEADINGS + 1), "id")
+def test_any_number_of_labels_become_columns(frame):
+    cells = frame(SCHEMA, [("Mate", f"w{n:04d}", float(n)) for n in range(1_001)])
+    assert_rows(reshape.pivot(cells, ["status"], "winner", "turns"), [("Mate", *map(float, range(1_001)))])
 
 
 def test_crosstab_fills_with_zeros_and_skips_nulls(frame):

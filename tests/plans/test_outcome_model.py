@@ -1,4 +1,5 @@
 import math
+from random import Random
 
 import pytest
 
@@ -37,3 +38,21 @@ def test_the_model_is_saved_measured_and_blind_to_held_out_labels(spark, frame,
     add_rows(tmp_path / "relabelled", "games_raw", games_won_by_the_favourite(held_out_winner="Draw"))
     relabelled = jobs.outcome_classifier(spark, str(tmp_path / "relabelled"))
     assert_rows(relabelled.select(*CHANCES), scored.select(*CHANCES).collect())
+
+
+def test_the_fit_converges_on_exact_features_or_fails(frame, monkeypatch):
+    schema = "rating_diff bigint, turns bigint, rated bigint, opening_shortname string, white_experience bigint, label string"
+    random = Random(1)
+    rows = [(lead, 40, 1, f"Opening {lead % 600}", 1) for lead in range(-600, 600)]
+    features = frame(schema, [(*row, "White" if random.gauss(row[0], 300) > 0 else "Black") for row in rows])
+    model = outcome.train(features)
+    assert model.stages[-1].numFeatures >= 606
+
+    scored = outcome.score(model, features).collect()
+    assert sum(row.p_white for row in scored) == pytest.approx(sum(row.label == "White" for row in scored), abs=2)
+    close = outcome.score(model, frame(schema, [(lead, 40, 1, "Opening 0", 1, None) for lead in (0, 1)])).collect()
+    assert close[0].p_white < close[1].p_white
+
+    monkeypatch.setattr(outcome, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        outcome.train(features)
