@@ -44,16 +44,34 @@ def duplicate_count(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return copies.agg(F.zeroifnull(F.sum(F.col("_copies") - 1)).alias("duplicates"))
 
 
+def row_fingerprint(rows: DataFrame) -> Column:
+    """64 bits that tell apart the rows of one key, so that their other columns need not be shuffled."""
+    # The hash passes over nulls and refuses maps.
+    values = [F.to_json(as_column(name)) if "map<" in kind else as_column(name) for name, kind in rows.dtypes]
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
+def repeat_counts(rows: DataFrame, key: str) -> DataFrame:
+    """One row: how many rows are ``copies`` of an earlier one, and how many others are ``conflicts`` over its key."""
+    versions = value_counts(rows, key, row_fingerprint(rows).alias("_version"), name="_copies")
+    keys = versions.groupBy(key).agg(F.sum(F.col("_copies") - 1).alias("copies"), (F.count("*") - 1).alias("conflicts"))
+    return keys.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("copies", "conflicts")))
+
+
 def drop_wide_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per non-null key, for rows that are much wider than their key. Equal keys must be copies.
+    """The distinct rows, for rows that are much wider than their non-null key. Different rows with one key all stay.
 
     The repeated keys are found first. If they fit a broadcast, only their rows are shuffled.
     """
+
+    def distinct(some: DataFrame) -> DataFrame:
+        return some.withColumn("_version", row_fingerprint(rows)).dropDuplicates([key, "_version"]).drop("_version")
+
     repeated = materialize(value_counts(rows, key).where(F.col("count") > 1).select(key))
     if not fits_broadcast(repeated):
-        return rows.dropDuplicates([key])
+        return distinct(rows)
     singles, copies = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
-    return singles.union(copies.dropDuplicates([key])).select(*map(as_column, rows.columns))
+    return singles.union(distinct(copies)).select(*map(as_column, rows.columns))
 
 
 def digest(text: ColumnOrName) -> Column:

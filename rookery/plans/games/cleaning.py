@@ -7,13 +7,12 @@ from rookery.operators.constraints import (
     RowRules,
     breaks_any,
     enforce,
-    key_violations,
     not_null_rules,
     report,
     row_violations,
     violating_rows,
 )
-from rookery.operators.profiling import drop_wide_copies
+from rookery.operators.profiling import drop_wide_copies, repeat_counts
 from rookery.plans.games import model
 from rookery.runtime import run_together
 from rookery.sources.csv_files import export_csv
@@ -44,9 +43,10 @@ def clean_games(raw: DataFrame) -> DataFrame:
 
 
 def check_cleaned(cleaned: DataFrame) -> DataFrame:
-    """Report missing rating differences and repeated rows. A repeated row repeats its id, which is cheaper to find."""
-    missing = row_violations(not_null_rules(["rating_diff"]))
-    return report(cleaned, {**missing, "unique_rows": key_violations("game_id")})
+    """Report missing rating differences, repeated rows, and different games that share an id."""
+    rules = {"unique_rows": F.sum("copies"), "key_conflicts": F.sum("conflicts")}
+    repeats = report(repeat_counts(cleaned, "game_id"), rules)
+    return report(cleaned, row_violations(not_null_rules(["rating_diff"]))).unionByName(repeats)
 
 
 def checked_clean_games(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rookery.operators.constraints import enforce
 from rookery.operators.sampling import sample_distinct
 from rookery.operators.sketches import frequent_items
-from rookery.plans.games import charts, cleaning, hypotheses, model, outcomes, quality
+from rookery.plans.games import charts, cleaning, hypotheses, model, move_tree, outcomes, quality
 from rookery.plans.games.model import RATINGS
 from rookery.runtime import output_root
 from rookery.sources.inputs import read_input
@@ -63,12 +63,22 @@ def opening_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.opening_name_conflicts(model.valid_games(_raw(spark, data_dir), "opening_code", "opening_fullname"))
 
 
+def opening_move_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each line of opening moves is played, and how its games end.
+
+    A game counts for its first move, its first two, and so on through its ``opening_moves``. Each
+    line names its parent, so the rows form a tree. Moves compare as text and need not be legal.
+    """
+    return move_tree.opening_move_tree(_raw(spark, data_dir))
+
+
 def games_clean_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the derived columns and export the games as CSV; quarantine those that can't be cleaned.
 
     A game needs both ratings and a clock like ``15+2``. It gains ``time_base``, ``time_inc``, the
     signed ``rating_diff``, the absolute ``rating_gap``, ``opening_family``, ``is_suspicious`` and
-    ``game_length``. The outputs are ``games_clean`` and ``games_clean_quarantine``.
+    ``game_length``. The outputs are ``games_clean`` and ``games_clean_quarantine``. Two different
+    games with one id are an error.
     """
     return cleaning.export_clean_games(_raw(spark, data_dir), output_root(spark, output_dir))
 

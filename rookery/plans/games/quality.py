@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.numbers import percent
-from rookery.operators.constraints import key_violations, report, row_violations
-from rookery.operators.profiling import digest, duplicate_count
+from rookery.operators.constraints import report, row_violations
+from rookery.operators.profiling import digest, duplicate_count, repeat_counts, row_fingerprint
 from rookery.plans.games import model
 from rookery.runtime import fits_broadcast, materialize
 
@@ -23,8 +23,7 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     return totals.select(
         "row_count",
         F.lit(len(raw.columns)).cast("bigint").alias("column_count"),
-        # Rows are equal exactly if their ids are.
-        duplicate_count(raw, "game_id").scalar().alias("duplicate_rows"),
+        duplicate_count(raw, "game_id", row_fingerprint(raw)).scalar().alias("duplicate_rows"),
         duplicate_count(raw, digest("moves")).scalar().alias("duplicate_moves"),
         "response_null_pct",
         "variation_null_pct",
@@ -43,11 +42,10 @@ def shortest_game(raw: DataFrame) -> DataFrame:
 
 
 def constraint_report(raw: DataFrame) -> DataFrame:
-    """How many rows break each rule of cleaning and of storage. Only the ids are shuffled."""
+    """How many rows break each rule of cleaning and of storage. Only ids and fingerprints are shuffled."""
     rules = {**model.validity_rules(), "clock_format": ~model.has_clock()}
-    # Rows are equal exactly if their ids are, so both rules count the same rows.
-    repeats = dict.fromkeys(("unique_rows", "primary_key"), key_violations("game_id"))
-    return report(raw, row_violations(rules)).unionByName(report(raw, repeats))
+    repeats = {"unique_rows": F.sum("copies"), "primary_key": F.sum(F.col("copies") + F.col("conflicts"))}
+    return report(raw, row_violations(rules)).unionByName(report(repeat_counts(raw, "game_id"), repeats))
 
 
 def repeated_moves(raw: DataFrame) -> DataFrame:

@@ -27,3 +27,10 @@ def test_wide_rows_lose_their_copies_and_keep_their_columns(frame, at_any_size):
 def test_a_digest_covers_the_whole_text(frame):
     texts = frame("text string", [("e4 " * 50_000 + ending,) for ending in ("e5", "e6", "e6")])
     assert_rows(profiling.duplicate_count(texts, profiling.digest("text")), [(1,)])
+
+
+def test_copies_are_told_from_conflicts_over_a_key(frame, at_any_size):
+    distinct = [(1, "a", None), (1, None, "a"), (2, "b", "b"), (3, None, None)]
+    rows = frame("id bigint, x string, y string", distinct + distinct[1:3] * 2)
+    assert_rows(profiling.repeat_counts(rows, "id"), [(4, 1)])
+    assert_rows(profiling.drop_wide_copies(rows.selectExpr("*", "map('k', x) AS tags"), "id").drop("tags"), distinct)

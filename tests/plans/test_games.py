@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery.operators.constraints import RuleViolation, enforce
+from rookery.plans.catalogue import jobs as catalogue
 from rookery.plans.games import cleaning, jobs
 from rookery.plans.players import jobs as players
-from rookery.sources.csv_files import CSV
+from rookery.plans.star import jobs as star
 from rookery.sources.inputs import read_input
 from rookery.sources.tables import Table
 from tests.support.compare import assert_rows
@@ -31,11 +32,51 @@ def test_a_rerun_replaces_the_export_and_the_quarantine(spark, run, data_dir, ou
     run(jobs.games_clean_export)
     add_rows(data_dir, "games_raw", [game(3), game(4, white_rating=None)])
     run(jobs.games_clean_export)
-    assert_rows(Table(spark, f"{output_dir}/games_clean", CSV).read().select("game_id"), [(1,), (3,)])
+    assert_rows(spark.read.csv(f"{output_dir}/games_clean", header=True).select("game_id"), [("1",), ("3",)])
     quarantine = Table(spark, f"{output_dir}/games_clean_quarantine").read()
     assert_rows(quarantine.select("game_id", "reason"), [(2, "clock_format"), (4, "not_null_white_rating")])
 
 
+@pytest.mark.parametrize(
+    ("job", "export", "key"),
+    [
+        (star.feature_table_export, "features", "game_id"),
+        (star.game_ranks_export, "game_ranks", "game_id"),
+        (catalogue.titles_csv_round_trip, "titles", "title_id"),
+    ],
+)
+def test_any_reader_of_an_export_sees_only_the_last_run(spark, tmp_path, output_dir, job, export, key):
+    for number in (1, 2):
+        add_rows(tmp_path / str(number), "games_raw", [game(number)])
+        add_rows(tmp_path / str(number), "titles", [{"title_id": number}])
+        job(spark, str(tmp_path / str(number)), output_dir)
+    assert_rows(spark.read.csv(f"{output_dir}/{export}", header=True).select(key), [("2",)])
+
+
+def test_different_games_with_one_id_are_reported_and_stop_the_export(spark, run, data_dir):
+    add_rows(data_dir, "games_raw", [game(1), game(1), game(2), game(2, moves="d4")])
+    findings = jobs.games_constraint_report(spark, str(data_dir)).where("NOT passed")
+    assert_rows(findings, [("unique_rows", 1, False), ("primary_key", 2, False)])
+    assert jobs.games_quality_profile(spark, str(data_dir)).first().duplicate_rows == 1
+    with pytest.raises(RuleViolation, match=r"key_conflicts \(1\)"):
+        run(jobs.games_clean_export)
+
+
+def test_over_a_thousand_winners_each_get_their_cells(run, data_dir):
+    add_rows(data_dir, "games_raw", [game(n, winner=f"w{n}", victory_status=f"s{n % 2}") for n in range(1_001)])
+    assert_rows(run(jobs.turns_by_outcome).groupBy("avg_turns").count(), [(40.0, 1_001), (None, 1_001)])
+
+
+def test_the_tree_of_opening_moves(spark, data_dir):
+    played = [
+        game(1, moves=" e4  e5 Nf3"), game(2, moves="e4 c5", opening_moves=2**40, winner="Draw"), game(3, moves="E4")
+    ]
+    skipped = [game(4, moves=" "), game(5, opening_moves=0), game(6, winner="white"), game(7, moves=None)]
+    add_rows(data_dir, "games_raw", played * 2 + skipped)
+    expected = [("e4", None, 1, 2, 1, 0, 1), ("e4 e5", "e4", 2, 1, 1, 0, 0), ("e4 c5", "e4", 2, 1, 0, 0, 1)]
+    assert_rows(jobs.opening_move_tree(spark, str(data_dir)), [*expected, ("E4", None, 1, 1, 1, 0, 0)])
+
+
 def test_the_wide_table_of_turns_is_stored_too(spark, run, data_dir, output_dir):
     add_rows(data_dir, "games_raw", [game(1, turns=1), game(2, turns=2), game(3, victory_status="Draw", winner="Draw")])
     run(jobs.turns_by_outcome)
