@@ -10,12 +10,11 @@ from rookery.operators.aggregates import first_per_key, union_all
 from rookery.operators.constraints import violating_rows
 from rookery.plans.games import model
 from rookery.plans.ingest.lines import LINE_COLUMNS, line_table, loaded_games, parse_games, quarantined_lines
-from rookery.plans.star.exports import export_game_ranks, feature_table
+from rookery.plans.star.exports import export_star
 from rookery.plans.star.load import store_star
 from rookery.plans.star.questions import standard_questions
 from rookery.plans.star.schema import open_star
-from rookery.runtime import materialize, run_together
-from rookery.sources.csv_files import export_csv
+from rookery.runtime import Scratch, run_together
 from rookery.sources.tables import Table
 
 
@@ -28,30 +27,25 @@ def build_from_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     spark = lines.sparkSession
     parsed = line_table(spark, output_dir).replace(parse_games(lines))
     valid = model.valid_rows(loaded_games(parsed))
-    kept = materialize(first_per_key(valid.select("line_id", *model.REQUIRED_COLUMNS), ["game_id"], "line_id"))
-
     star = open_star(spark, output_dir)
-    store_star(star, kept, has_copies=False)
-    games, openings = star.read("games"), star.read("openings")
 
     def store(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         return Table(spark, f"{output_dir}/{name}").replace(rows())
 
-    ranks, features, quarantine, *_ = run_together(
-        spark,
-        [
-            lambda: export_game_ranks(games, f"{output_dir}/game_ranks"),
-            lambda: export_csv(feature_table(games, openings), f"{output_dir}/features"),
-            partial(store, "quarantine", lambda: _rejected_lines(parsed, kept)),
-            *(partial(store, f"answers/{name}", ask) for name, ask in standard_questions(games, openings).items()),
-        ],
-    )
+    with Scratch(spark) as scratch:
+        kept = scratch.write(first_per_key(valid.select("line_id", *model.REQUIRED_COLUMNS), ["game_id"], "line_id"))
+        set_aside = partial(store, "quarantine", partial(_rejected_lines, parsed, kept))
+        _, quarantine = run_together(spark, [partial(store_star, star, kept, has_copies=False), set_aside])
+
+    games, openings = star.read("games"), star.read("openings")
+    answers = [partial(store, f"answers/{name}", ask) for name, ask in standard_questions(star).items()]
+    exported, *_ = run_together(spark, [partial(export_star, star), *answers])
     return _control_totals(
         players=star.read("players").select("last_rating"),
         openings=openings.select(F.length("opening_fullname")),
         games=games.select("turns"),
-        game_ranks=ranks.select("turn_rank"),
-        features=features.select("white_experience"),
+        game_ranks=exported["game_ranks"].select("turn_rank"),
+        features=exported["features"].select("white_experience"),
         quarantine=quarantine.select("line_no"),
     )
 

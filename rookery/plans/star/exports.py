@@ -1,6 +1,7 @@
 """The two tables that leave the star as CSV."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from rookery.operators.joins import lookup
 from rookery.operators.windows import count_within, rank_within
 from rookery.plans.games import model
 from rookery.plans.star.normalize import build_openings
-from rookery.runtime import materialize
+from rookery.runtime import materialize, run_together
 from rookery.sources.csv_files import export_csv, first_rows
+from rookery.sources.database import Database
 
 log = logging.getLogger(__name__)
 
+EXPORTS = ("game_ranks", "features")
 PREVIEW_ROWS = 10
 
 
@@ -53,3 +56,13 @@ def export_game_ranks(games: DataFrame, path: str, profile: DataFrame | None = N
     preview = first_rows(exported, PREVIEW_ROWS)
     log.info("%s begins:\n%s", path, "\n".join(",".join(map(str, row)) for row in [exported.columns, *preview]))
     return exported
+
+
+def export_star(star: Database, names: Sequence[str] = EXPORTS) -> dict[str, DataFrame]:
+    """Make the named exports from the stored tables, in the star's folder, and return them as read back."""
+    games, openings = star.read("games"), star.read("openings")
+    makers = {
+        "game_ranks": lambda: export_game_ranks(games, f"{star.path}/game_ranks"),
+        "features": lambda: export_csv(feature_table(games, openings), f"{star.path}/features"),
+    }
+    return dict(zip(names, run_together(star.spark, [makers[name] for name in names])))

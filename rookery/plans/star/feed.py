@@ -1,5 +1,6 @@
 """Bringing delivered games into a stored star. Each step can be run again after a stop."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from rookery.operators import constraints
 from rookery.operators.aggregates import first_per_key, last_per_key, value_counts
 from rookery.operators.claims import refused_claimants
 from rookery.operators.joins import lookup
+from rookery.plans.games.model import NAMES, RATINGS
 from rookery.plans.star.normalize import combine_tallies, player_tallies
 from rookery.plans.star.schema import GAMES, PLAYERS
-from rookery.runtime import materialize
+from rookery.runtime import Scratch, materialize
 from rookery.sources.database import Database
 from rookery.sources.tables import Table
 
@@ -23,6 +25,9 @@ TALLIED_PLAYERS = replace(
     defaults={**PLAYERS.defaults, "new_games": 0},
 )
 
+# Known games are narrowed to the blocks of so many consecutive ids that a feed touches, before any is shuffled.
+_IDS_PER_BLOCK_BITS = 12
+
 
 def valid_deliveries(feed: DataFrame) -> DataFrame:
     """The deliveries that keep the games table's rules for a single row."""
@@ -34,10 +39,10 @@ def invalid_deliveries(feed: DataFrame) -> DataFrame:
     return constraints.violating_rows(feed, GAMES.row_rules())
 
 
-def judge_batches(star: Database, feed: DataFrame) -> DataFrame:
+def judge_batches(star: Database, feed: DataFrame, scratch: Scratch) -> DataFrame:
     """Each batch's ``outcome`` if they were appended one by one: invalid, orphan, duplicate or appended."""
     marked, orphan_rules = constraints.mark_orphans(feed, GAMES, star.parents("games"), ["delivery_id"])
-    entries = materialize(
+    entries = scratch.write(
         marked.groupBy("batch_id", "game_id").agg(
             F.count("*").alias("sent"),
             F.bool_or(constraints.breaks_any(GAMES.row_rules())).alias("invalid"),
@@ -53,7 +58,7 @@ def judge_batches(star: Database, feed: DataFrame) -> DataFrame:
         }
     )
     batches = lookup(entries, stored, "game_id", spread_by=["batch_id"]).groupBy("batch_id")
-    batches = materialize(batches.agg(F.sum("sent").alias("deliveries"), fault.alias("fault")))
+    batches = scratch.write(batches.agg(F.sum("sent").alias("deliveries"), fault.alias("fault")))
 
     # What is left are batches that are sound by themselves but may bring the same new game.
     sound = batches.where(F.isnull("fault")).select("batch_id")
@@ -75,12 +80,15 @@ def append_batches(star: Database, feed: DataFrame) -> DataFrame:
         earlier = _accepted(feed, record.read())
         star.write("games", earlier.join(star.tables["games"].read_keys(earlier), "game_id", "left_anti"), "append")
         unjudged = lookup(feed, record.read().select("batch_id"), "batch_id", "left_anti", spread_by=["delivery_id"])
-    verdicts = record.stage(judge_batches(star, unjudged), "append")
+    with Scratch(star.spark) as scratch:
+        verdicts = record.stage(judge_batches(star, unjudged, scratch), "append")
     verdicts.publish()
     star.write("games", _accepted(feed, verdicts.rows), "append")
 
-    outcomes, stored_ids = record.read(), star.read("games").select("game_id")
-    found = value_counts(_accepted(feed, outcomes).join(stored_ids, "game_id"), "batch_id", name="stored_rows")
+    outcomes = record.read()
+    accepted = _accepted(feed, outcomes).select("batch_id", "game_id")
+    stored_ids = star.tables["games"].read_keys(accepted).select("game_id")
+    found = value_counts(accepted.join(stored_ids, "game_id"), "batch_id", name="stored_rows")
     return outcomes.join(found, "batch_id", "left").fillna(0, "stored_rows")
 
 
@@ -90,14 +98,15 @@ def _accepted(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     return lookup(feed, batches, "batch_id", "left_semi", spread_by=["delivery_id"])
 
 
-def upsert_games(star: Database, feed: DataFrame) -> DataFrame:
-    """Merge each game's last usable delivery, and return all games with their ``change``.
+def changed_games(star: Database, feed: DataFrame, scratch: Scratch, parents: Sequence[str]) -> DataFrame:
+    """Each game's last usable delivery if it differs from what is stored, with that ``change``.
 
-    Invalid and orphan deliveries go to ``feed_quarantine``. Only games that differ are written.
+    Deliveries that are invalid, or lack their row in one of the ``parents``, go to ``feed_quarantine``.
     """
-    marked, orphan_rules = constraints.mark_orphans(feed, GAMES, star.parents("games"), ["delivery_id"])
+    spec = replace(GAMES, foreign_keys=[key for key in GAMES.foreign_keys if key.parent in parents])
+    marked, orphan_rules = constraints.mark_orphans(feed, spec, star.parents("games"), ["delivery_id"])
     reason = constraints.broken_rules({**GAMES.row_rules(), **orphan_rules})
-    judged = materialize(marked.select(*feed.columns, reason.alias("reason")))
+    judged = scratch.write(marked.select(*feed.columns, reason.alias("reason")))
     Table(star.spark, f"{star.path}/feed_quarantine").replace(judged.where(F.col("reason") != ""))
 
     usable = judged.where(F.col("reason") == "").select("delivery_id", *GAMES.columns)
@@ -105,7 +114,16 @@ def upsert_games(star: Database, feed: DataFrame) -> DataFrame:
     before = star.tables["games"].read_keys(usable).select("game_id", game.alias("before"))
     compared = last_per_key(usable, ["game_id"], "delivery_id").join(before, "game_id", "left")
     change = classify({"inserted": F.isnull("before"), "updated": game != F.col("before")})
-    changes = materialize(compared.select(*GAMES.columns, change.alias("change")).where(F.col("change").isNotNull()))
+    return compared.select(*GAMES.columns, change.alias("change")).where(F.col("change").isNotNull())
+
+
+def upsert_games(star: Database, feed: DataFrame) -> DataFrame:
+    """Merge each game's last usable delivery, and return all games with their ``change``.
+
+    Invalid and orphan deliveries go to ``feed_quarantine``. Only games that differ are written.
+    """
+    with Scratch(star.spark) as scratch:
+        changes = materialize(changed_games(star, feed, scratch, GAMES.parent_names))
 
     # Labelling the two parts of the merged table apart saves joining all games to the labels.
     labels = changes.select("game_id", "change")
@@ -113,25 +131,35 @@ def upsert_games(star: Database, feed: DataFrame) -> DataFrame:
     return untouched.unionByName(star.write("games", changes, "upsert").join(labels, "game_id"))
 
 
-def merge_players(database: Database, known_games: DataFrame, feed: DataFrame) -> None:
-    """Count the feed's new games in a stored table of ``TALLIED_PLAYERS``, each exactly once.
+def merge_players(database: Database, tallies: Database, known_games: DataFrame, feed: DataFrame) -> None:
+    """Count the feed's new games in the stored ``players``, each exactly once.
 
-    New games are first added to the log ``merged_games``. The players record how much of that log
-    they include, so whatever a stop leaves uncounted is picked up by the next run.
+    New games are first added to the log ``merged_games``. The ``tallies`` record how much of that log they
+    include, and the players then take over the tallies that differ. Whatever a stop leaves undone is
+    therefore picked up by the next run.
     """
-    players, log = database.tables["players"], Table(database.spark, f"{database.path}/merged_games")
+    tallied, log = tallies.tables["players"], Table(tallies.spark, f"{tallies.path}/merged_games")
     seen = known_games.select("game_id")
     if log.exists():
         seen = seen.union(log.read().select("game_id"))
-    seats = ("game_id", "white_id", "white_rating", "black_id", "black_rating")
-    delivered = first_per_key(valid_deliveries(feed).select("delivery_id", *seats), ["game_id"], "delivery_id")
-    log.append(delivered.join(seen.distinct(), "game_id", "left_anti"))
+    seats = valid_deliveries(feed).select("delivery_id", "game_id", *NAMES, *RATINGS)
+
+    with Scratch(tallies.spark) as scratch:
+        block = F.shiftright("game_id", _IDS_PER_BLOCK_BITS).alias("block")
+        touched = scratch.write(seats.select(block).distinct())
+        nearby = lookup(seen.select("game_id", block), touched, "block", "left_semi", spread_by=["game_id"])
+        delivered = first_per_key(seats, ["game_id"], "delivery_id")
+        log.append(delivered.join(nearby.select("game_id").distinct(), "game_id", "left_anti"))
+
+        logged = log.manifest()
+        uncounted = log.read_folders(logged, logged.folders[tallied.manifest().progress + 1 :])
+        additions = scratch.write(player_tallies(uncounted).withColumn("new_games", F.col("total_games")))
+        updated = combine_tallies(tallied.read_keys(additions).unionByName(additions), ["total_games", "new_games"])
+        tallies.stage("players", updated, "upsert", progress=len(logged.folders) - 1).publish()
+    tallied.compact_if_due()
 
-    logged = log.manifest()
-    uncounted = log.read_folders(logged, logged.folders[players.manifest().progress + 1 :])
-    additions = materialize(player_tallies(uncounted).withColumn("new_games", F.col("total_games")))
-    updated = combine_tallies(players.read_keys(additions).unionByName(additions), ["total_games", "new_games"])
-    database.write("players", updated, "upsert", progress=len(logged.folders) - 1)
+    merged = tallies.read("players").where(F.col("new_games") > 0)
+    database.write("players", merged.join(database.read("players"), list(PLAYERS.columns), "left_anti"), "upsert")
 
 
 def append_accounts(database: Database, registry: DataFrame) -> DataFrame:
@@ -140,7 +168,9 @@ def append_accounts(database: Database, registry: DataFrame) -> DataFrame:
     ``total_games`` is left to its default. An account without any rating goes to ``accounts_quarantine``.
     """
     accounts = registry.groupBy("username").agg(F.max("rating_registry").alias("last_rating"))
-    unknown = materialize(accounts.join(database.read("players"), "username", "left_anti"))
-    rules = constraints.not_null_rules(unknown.columns)
-    Table(database.spark, f"{database.path}/accounts_quarantine").replace(constraints.violating_rows(unknown, rules))
-    return database.write("players", unknown.where(~constraints.breaks_any(rules)), "append")
+    rules = constraints.not_null_rules(accounts.columns)
+    quarantine = Table(database.spark, f"{database.path}/accounts_quarantine")
+    with Scratch(database.spark) as scratch:
+        unknown = scratch.write(accounts.join(database.read("players"), "username", "left_anti"))
+        quarantine.replace(constraints.violating_rows(unknown, rules))
+        return database.write("players", unknown.where(~constraints.breaks_any(rules)), "append")

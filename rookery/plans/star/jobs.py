@@ -1,7 +1,8 @@
 """Jobs on the valid games of ``games_raw``.
 
 A job that updates stored tables loads them first if its output folder lacks them. The
-questions are answered without storing anything; ``questions`` has them for a star that is stored.
+questions store nothing: given an output folder they read the star there, with every append and
+upsert since its load, and otherwise the export.
 In top lists, ties go to the smaller name, code or id.
 """
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rookery.plans.games import model
 from rookery.plans.games.model import NAMES, RATINGS
-from rookery.plans.star import build, exports, feed, load, normalize, questions, user_sql
-from rookery.plans.star.schema import OPENINGS, PLAYERS, find_games, open_star
+from rookery.plans.star import build, exports, feed, load, normalize, questions, refresh, screening, user_sql
+from rookery.plans.star.schema import OPENINGS, PLAYERS, existing_star, find_games, open_star
 from rookery.runtime import output_root
 from rookery.sources.csv_files import export_csv
 from rookery.sources.database import Database
@@ -42,11 +43,8 @@ def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return star
 
 
-def _existing_star(spark: SparkSession, path: str) -> Database:
-    star = open_star(spark, path)
-    if not star.exists():
-        raise FileNotFoundError(f"no star has been loaded at {path}")
-    return star
+def _stored_answer(spark: SparkSession, path: str, question: str) -> DataFrame:
+    return questions.standard_questions(existing_star(spark, path))[question]()
 
 
 def star_build_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,11 +91,11 @@ def star_schema_audit(
 ) -> DataFrame:
     """Count the violations of every rule in the stored star, such as those of rows that were added unchecked.
 
-    The expected sizes are those that the export gives. With ``strict``, any violation is an error.
-    The star in the output folder is only read. Without a folder, a trial load is audited.
+    The expected sizes are those that the checked writes add up to. With ``strict``, any violation is
+    an error. The star in the output folder is only read. Without a folder, a trial load is audited.
     """
-    star = _existing_star(spark, output_dir) if output_dir else _stored_star(spark, data_dir, None)
-    return load.audit_star(star, load.expected_sizes(_valid(spark, data_dir)), strict)
+    star = existing_star(spark, output_dir) if output_dir else _stored_star(spark, data_dir, None)
+    return load.audit_star(star, star.checked_sizes(), strict)
 
 
 def player_games_lookup(
@@ -106,7 +104,8 @@ def player_games_lookup(
     """One player's games as White, from the stored games; these are stored first if they aren't there yet."""
     star = open_star(spark, output_root(spark, output_dir))
     if not star.tables["games"].exists():
-        star.stage("games", normalize.build_games(_valid(spark, data_dir))).publish()
+        valid = _valid(spark, data_dir)
+        star.stage("games", normalize.build_games(valid), profile=valid).publish()
     return find_games(star.tables["games"], white_id=player)
 
 
@@ -133,16 +132,54 @@ def games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def players_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update stored players with the new games of ``game_feed``, as if they had been rebuilt.
 
-    Only the players of new games are rewritten. They are stored under ``tallies``, since each must
-    also remember which game their last rating came from.
+    Only the players of new games are rewritten, and a later ``games_upsert`` then accepts their games.
+    Which game each last rating came from is remembered under ``tallies``.
     """
-    valid = _valid(spark, data_dir)
-    database = Database(spark, f"{output_root(spark, output_dir)}/tallies", [feed.TALLIED_PLAYERS])
+    valid, root = _valid(spark, data_dir), output_root(spark, output_dir)
+    database, tallies = Database(spark, root, [PLAYERS]), Database(spark, f"{root}/tallies", [feed.TALLIED_PLAYERS])
+    if not tallies.exists():
+        tallies.stage("players", normalize.player_tallies(model.distinct_games(valid, *NAMES, *RATINGS))).publish()
     if not database.exists():
-        database.write("players", normalize.player_tallies(model.distinct_games(valid, *NAMES, *RATINGS)))
-    feed.merge_players(database, valid, read_input(spark, data_dir, "game_feed"))
-    is_new = F.col("new_games") == F.col("total_games")
-    return database.read("players").select(*PLAYERS.columns, "new_games", is_new.alias("is_new"))
+        database.write("players", tallies.read("players"))
+    feed.merge_players(database, tallies, valid, read_input(spark, data_dir, "game_feed"))
+    merged = tallies.read("players").where(F.col("new_games") > 0).select("username", "new_games")
+    players = database.read("players").join(merged, "username", "left").fillna(0, "new_games")
+    return players.withColumn("is_new", F.col("new_games") == F.col("total_games"))
+
+
+def star_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh the stored games, players and both CSV exports from ``game_feed``, so that they all agree.
+
+    A game's last valid delivery with a known opening replaces it whole, and may bring new players.
+    Players left without games go. The result counts each output's rows and how many of them were
+    inserted, updated or deleted. Once the star is stored, the export of games is no longer needed.
+    """
+    return refresh.refresh_star(_stored_star(spark, data_dir, output_dir), read_input(spark, data_dir, "game_feed"))
+
+
+def stored_star_answers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, merge: bool = True
+) -> DataFrame:
+    """Answer all fourteen standard questions from the stored star, as one row of text per row of an answer.
+
+    With ``merge``, ``game_feed`` is upserted first. Without it, only the star in the output folder is read.
+    """
+    root = output_root(spark, output_dir)
+    if merge:
+        games_upsert(spark, data_dir, root)
+    return questions.all_answers(existing_star(spark, root))
+
+
+def game_id_conflict_screen(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Pool all rows of ``games_raw`` and ``game_feed``, and tell harmless copies from different games under one id.
+
+    Each game without a conflict goes to ``screened_games`` once. Every record of a conflicting or missing
+    id goes to ``screen_quarantine``. With ``strict``, copies and conflicts are errors and nothing is written.
+    """
+    sources = {name: read_input(spark, data_dir, name) for name in ("games_raw", "game_feed")}
+    return screening.screen_games(sources, output_root(spark, output_dir), strict)
 
 
 def players_append_defaults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -186,100 +223,128 @@ def star_sql_query(
     tables are derived from the export for this run.
     """
     if output_dir:
-        star = _existing_star(spark, output_dir)
+        star = existing_star(spark, output_dir)
         return user_sql.run_query(spark, sql, **{name: star.read(name) for name in star.specs})
     return user_sql.run_query(spark, sql, **normalize.scratch_star(_valid(spark, data_dir)))
 
 
-def game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many games there are, and how many are rated."""
+    if output_dir:
+        return _stored_answer(spark, output_dir, "game_totals")
     return questions.game_totals(_games(spark, data_dir, "rated"))
 
 
-def winner_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def winner_shares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shares of White's wins, Black's wins and draws."""
+    if output_dir:
+        return _stored_answer(spark, output_dir, "winner_shares")
     return questions.winner_shares(_games(spark, data_dir, "winner"))
 
 
-def victory_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def victory_status_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How games end, and how long each kind lasts."""
+    if output_dir:
+        return _stored_answer(spark, output_dir, "victory_status_summary")
     return questions.victory_status_summary(_games(spark, data_dir, "victory_status", "turns"))
 
 
-def longest_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ten games with the most turns."""
+    if output_dir:
+        return _stored_answer(spark, output_dir, "longest_games")
     return questions.longest_games(_games(spark, data_dir, "winner", "turns"))
 
 
-def most_played_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_played_openings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five commonest opening codes, by name.
 
     The name is that of the code's first game, while the total covers its games under every name.
     """
+    if output_dir:
+        return _stored_answer(spark, output_dir, "most_played_openings")
     valid = _valid(spark, data_dir)
     return questions.most_played_openings(model.distinct_games(valid, "opening_code"), normalize.build_openings(valid))
 
 
-def drawish_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawish_openings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Of the codes with over ten games, the five that are drawn most often.
 
     The minimum keeps rare codes from leading by chance. Rates are compared as rounded, to two places.
     """
+    if output_dir:
+        return _stored_answer(spark, output_dir, "drawish_openings")
     return questions.drawish_openings(_games(spark, data_dir, "opening_code", "winner"))
 
 
-def top_opening_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_opening_per_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The commonest opening code for each way of ending."""
+    if output_dir:
+        return _stored_answer(spark, output_dir, "top_opening_per_status")
     return questions.top_opening_per_status(_games(spark, data_dir, "victory_status", "opening_code"))
 
 
-def longest_opening_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_opening_families(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Of the families with over 50 games, the three whose games last longest.
 
     A game belongs to the family of its code's stored name, which need not be the game's own name for
     it.
     """
+    if output_dir:
+        return _stored_answer(spark, output_dir, "longest_opening_families")
     valid = _valid(spark, data_dir)
     games = model.distinct_games(valid, "opening_code", "turns")
     return questions.longest_opening_families(games, normalize.build_openings(valid))
 
 
-def players_never_white(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_never_white(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many players have only ever had Black."""
+    if output_dir:
+        return _stored_answer(spark, output_dir, "players_never_white")
     # Copies of a game can't change the answer, which saves the shuffle that removes them.
     return questions.players_never_white(_valid(spark, data_dir))
 
 
-def top_white_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_white_winners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five players who won most often as White."""
+    if output_dir:
+        return _stored_answer(spark, output_dir, "top_white_winners")
     return questions.top_white_winners(_games(spark, data_dir, "winner", "white_id"))
 
 
-def top_overall_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_overall_winners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five players who won most often in either colour."""
+    if output_dir:
+        return _stored_answer(spark, output_dir, "top_overall_winners")
     return questions.top_overall_winners(_games(spark, data_dir, "winner", *NAMES))
 
 
-def stronger_as_black(spark: SparkSession, data_dir: str) -> DataFrame:
+def stronger_as_black(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ten most successful players among those who win more with Black."""
+    if output_dir:
+        return _stored_answer(spark, output_dir, "stronger_as_black")
     return questions.stronger_as_black(_games(spark, data_dir, "winner", *NAMES))
 
 
-def rating_rank_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_rank_per_player(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each game's rank by rating among its White player's games.
 
     Rank 1 marks the games that a player played at their highest rating. Ties share a rank and leave a
     gap.
     """
+    if output_dir:
+        return _stored_answer(spark, output_dir, "rating_rank_per_player")
     raw = _raw(spark, data_dir)
     return questions.rating_rank_per_player(model.valid_rows(raw), profile=raw)
 
 
-def previous_white_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_white_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """White's rating in each game and in their game before, for players with five or more games as White.
 
     The difference is the change of rating from one game as White to the next. Games are in the order
     of their ids.
     """
+    if output_dir:
+        return _stored_answer(spark, output_dir, "previous_white_rating")
     raw = _raw(spark, data_dir)
     return questions.previous_white_rating(model.valid_rows(raw), profile=raw)

@@ -29,7 +29,7 @@ def store_star(star: Database, valid: DataFrame, *, has_copies: bool = True) ->
     """
 
     def stage_games_and_players() -> dict[str, Draft]:
-        games = star.stage("games", build_games(valid) if has_copies else valid)
+        games = star.stage("games", build_games(valid) if has_copies else valid, profile=valid)
         return {"games": games, "players": star.stage("players", build_players(games.rows))}
 
     drafts, openings, sizes = run_together(

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rookery.functions.numbers import rounded_percent, rounded_ratio
 from rookery.functions.text import prefix_before
-from rookery.operators.aggregates import top_k, top_per_group, value_counts, with_share
+from rookery.operators.aggregates import top_k, top_per_group, union_all, value_counts, with_share
 from rookery.operators.windows import rank_within, series_stats
 from rookery.plans.games.model import BLACK, DRAW, NAMES, WHITE, appearances, won_by
+from rookery.runtime import run_together
+from rookery.sources.database import Database
 
 
 def game_totals(games: DataFrame) -> DataFrame:
@@ -71,11 +73,14 @@ def longest_opening_families(games: DataFrame, openings: DataFrame, k: int = 3,
     return top_k(families.where(F.col("total") > more_games_than), k, F.desc("avg_turns"), "opening_family")
 
 
-def players_never_white(games: DataFrame) -> DataFrame:
-    """The number of players in the games, and how many of them only ever had Black."""
-    seats = appearances(games.select(*NAMES))
-    players = seats.groupBy("username").agg(F.every(F.col("colour") == BLACK).alias("only_black"))
-    return players.agg(F.count("*").alias("players"), F.count_if("only_black").alias("never_played_white"))
+def players_never_white(games: DataFrame, players: DataFrame | None = None) -> DataFrame:
+    """The number of ``players``, or else of those in the games, and how many of them never had White."""
+    if players is None:
+        seats = appearances(games.select(*NAMES)).select("username", (F.col("colour") == WHITE).alias("as_white"))
+    else:
+        seats = players.select("username", F.lit(False).alias("as_white")).union(games.select("white_id", F.lit(True)))
+    names = seats.groupBy("username").agg(F.bool_or("as_white").alias("was_white"))
+    return names.agg(F.count("*").alias("players"), F.count_if(~F.col("was_white")).alias("never_played_white"))
 
 
 def wins_by_colour(games: DataFrame) -> DataFrame:
@@ -116,8 +121,9 @@ def previous_white_rating(games: DataFrame, min_games: int = 5, profile: DataFra
     return regulars.select(*ratings.columns, F.col("previous").alias("prev_rating"))
 
 
-def standard_questions(games: DataFrame, openings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every standard question by name, ready to be asked of these tables."""
+def standard_questions(star: Database) -> dict[str, Callable[[], DataFrame]]:
+    """Every standard question by name, ready to be asked of the tables as they are stored now."""
+    games, players, openings = (star.read(name) for name in ("games", "players", "openings"))
     of_games = (
         game_totals,
         winner_shares,
@@ -125,7 +131,6 @@ def standard_questions(games: DataFrame, openings: DataFrame) -> dict[str, Calla
         longest_games,
         drawish_openings,
         top_opening_per_status,
-        players_never_white,
         top_white_winners,
         top_overall_winners,
         stronger_as_black,
@@ -136,4 +141,17 @@ def standard_questions(games: DataFrame, openings: DataFrame) -> dict[str, Calla
     return {
         **{question.__name__: partial(question, games) for question in of_games},
         **{question.__name__: partial(question, games, openings) for question in of_both},
+        players_never_white.__name__: partial(players_never_white, games, players),
     }
+
+
+def all_answers(star: Database) -> DataFrame:
+    """A row of text for each row of each standard answer: its values joined by ``|``, doubles to two places."""
+
+    def as_text(name: str, ask: Callable[[], DataFrame]) -> DataFrame:
+        rows = ask()
+        values = [F.col(column).cast("decimal(38, 2)" if kind == "double" else kind) for column, kind in rows.dtypes]
+        answer = F.array_join(F.array(*(value.cast("string") for value in values)), "|", null_replacement="")
+        return rows.select(F.lit(name).alias("question"), answer.alias("answer"))
+
+    return union_all(run_together(star.spark, [partial(as_text, *named) for named in standard_questions(star).items()]))

@@ -1,11 +1,13 @@
 """The three tables, their rules and their layout on disk."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators.constraints import ForeignKey, TableSpec
 from rookery.plans.games.model import RESULT_CHECKS
 from rookery.sources.database import Database
+from rookery.sources.partitions import Partition, count_and_spacing, folder_rows, ranges_of
 from rookery.sources.tables import Layout, Table
 
 PLAYERS = TableSpec(
@@ -45,29 +47,30 @@ GAMES = TableSpec(
     ),
 )
 
-WHITE_BUCKETS = 8
-
-
-def _white_bucket(name: Column) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(WHITE_BUCKETS)).cast("int")
+MIN_WHITE_BUCKETS = 8
 
 
-def with_white_bucket(games: DataFrame) -> DataFrame:
-    """Add the column that decides in which folder a game is stored."""
-    return games.withColumn("white_bucket", _white_bucket(F.col("white_id")))
+def _partition_games(games: DataFrame) -> list[Partition]:
+    """As many ranges of ids as buckets of players, so either kind of lookup opens the square root of all folders."""
+    count, spacing = count_and_spacing(games, "game_id")
+    per_folder = folder_rows(games.sparkSession)
+    buckets = max(math.isqrt(count // per_folder), MIN_WHITE_BUCKETS)
+    by_player = Partition("white_bucket", "white_id", buckets, hashed=True)
+    return [ranges_of("game_id", buckets * per_folder, spacing), by_player]
 
 
 def _arrange_games(games: DataFrame) -> DataFrame:
+    folders = ("game_id_range", "white_bucket")
     # The id at the end lets the ranges divide even the games of a single busy player.
-    ranges = with_white_bucket(games).repartitionByRange("white_bucket", "white_id", "game_id")
-    return ranges.sortWithinPartitions("white_bucket", "winner", "opening_code")
+    ranges = games.repartitionByRange(*folders, "white_id", "game_id")
+    return ranges.sortWithinPartitions(*folders, "winner", "opening_code")
 
 
-# Each kind of lookup can skip most of the table. White's name picks one folder, in which each file
-# holds a narrow range of names. Within a file, winners and codes are sorted, so the statistics of
-# its pages rule them out. Black's name is ruled out by a Bloom filter.
+# Each kind of lookup can skip most of the table. A game's id picks one range of folders. White's name
+# picks one folder in each, in which each file holds a narrow range of names. Within a file, winners and
+# codes are sorted, so the statistics of its pages rule them out. Black's name is ruled out by a Bloom filter.
 GAMES_LAYOUT = Layout(
-    partition_by=["white_bucket"],
+    plan_partitions=_partition_games,
     arrange=_arrange_games,
     write_options={"parquet.bloom.filter.enabled#black_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"},
 )
@@ -78,11 +81,14 @@ def open_star(spark: SparkSession, path: str) -> Database:
     return Database(spark, path, [PLAYERS, OPENINGS, GAMES], {"games": GAMES_LAYOUT})
 
 
+def existing_star(spark: SparkSession, path: str) -> Database:
+    """The star that has been loaded under ``path``."""
+    star = open_star(spark, path)
+    if not star.exists():
+        raise FileNotFoundError(f"no star has been loaded at {path}")
+    return star
+
+
 def find_games(games: Table, **wanted: str) -> DataFrame:
     """The stored games with exactly these values, such as ``white_id="ladder_bot"``."""
-    rows = games.read()
-    if "white_id" in wanted:
-        rows = rows.where(F.col("white_bucket") == _white_bucket(F.lit(wanted["white_id"])))
-    for column, value in wanted.items():
-        rows = rows.where(F.col(column) == value)
-    return rows.select(*GAMES.columns)
+    return games.find(**wanted).select(*GAMES.columns)

@@ -1,5 +1,7 @@
 """Questions that come as SQL text."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 BUSY_PLAYER_REPERTOIRES = """
@@ -16,6 +18,12 @@ FROM players JOIN repertoires USING (username)
 WHERE total_games > (SELECT avg(total_games) FROM players)
 """
 
+_COMMENT = r"--[^\n]*(?:\n|\Z)|/\*(?:[^*]|\*(?!/))*\*/"
+_QUOTED = r"""(?:'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`)"""
+
+# Matches quoted text and comments, which stay, or a semicolon that only comments follow.
+_FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*\Z)", re.DOTALL)
+
 
 def run_query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Answer a Spark SQL query in which each keyword names a table.
@@ -24,5 +32,5 @@ def run_query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     than queries are rejected.
     """
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    query = _FINAL_SEMICOLON.sub(r"\1", sql).replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {definitions} (\n{query}\n)", **tables)

@@ -1,6 +1,7 @@
 """A set of tables that keep their declared rules."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from urllib.parse import unquote
 
@@ -41,17 +42,29 @@ class Database:
         """The tables that a table's foreign keys point to."""
         return {parent: self.read(parent) for parent in self.specs[name].parent_names}
 
-    def stage(self, name: str, rows: DataFrame, mode: Mode = "replace", progress: int | None = None) -> Draft:
+    def checked_sizes(self) -> dict[str, int]:
+        """How many rows each table must have, going by the writes that were committed."""
+        return {name: table.manifest().checked_rows for name, table in self.tables.items()}
+
+    def stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        mode: Mode = "replace",
+        progress: int | None = None,
+        profile: DataFrame | None = None,
+    ) -> Draft:
         """Write rows under the table's declared columns, types and defaults, and record its rules."""
-        spec = self.specs[name]
-        return self.tables[name].stage(conform(rows, spec), mode, rules=spec.describe(), progress=progress)
+        spec, table = self.specs[name], self.tables[name]
+        return table.stage(conform(rows, spec), mode, rules=spec.describe(), progress=progress, profile=profile)
 
     def commit(self, drafts: Mapping[str, Draft], expected_rows: Mapping[str, int] | None = None) -> None:
-        """Check all drafts and then publish them, parents first. One violation publishes nothing."""
+        """Check all drafts and publish them with their new sizes, parents first. One violation publishes nothing."""
         names = [name for name in self.specs if name in drafts]
-        self._enforce(partial(self._violations, drafts, expected_rows or {}), names)
-        for name in names:
-            drafts[name].publish()
+        check = partial(self._enforce, partial(self._violations, drafts, expected_rows or {}), names)
+        _, *sizes = run_together(self.spark, [check, *(partial(_size_after, drafts[name]) for name in names)])
+        for name, size in zip(names, sizes):
+            replace(drafts[name], manifest=replace(drafts[name].manifest, checked_rows=size)).publish()
 
     def write(self, name: str, rows: DataFrame, mode: Mode = "replace", progress: int | None = None) -> DataFrame:
         """Stage and commit one table's rows, and return the written rows as read back."""
@@ -94,3 +107,10 @@ class Database:
         if draft is None or draft.mode != "replace":
             parts.append(self.read(name))
         return union_all([rows.select(self.specs[name].key) for rows in parts])
+
+
+def _size_after(draft: Draft) -> int:
+    if draft.mode == "replace":
+        return draft.rows.count()
+    replaced = draft.table.read_keys(draft.rows).count() if draft.mode == "upsert" else 0
+    return draft.manifest.checked_rows + draft.rows.count() - replaced

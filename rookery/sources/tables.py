@@ -21,24 +21,33 @@ from pyspark.sql.types import StructType
 from rookery import filesystem
 from rookery.operators.aggregates import last_per_key
 from rookery.runtime import estimated_bytes
+from rookery.sources.partitions import Partition
 
 Mode = Literal["replace", "append", "upsert"]
 
 # Readers apply the upserted folders on the fly; at this many, they are merged.
 MAX_UPSERT_FOLDERS = 16
 
+# A lookup by key names at most so many partitions in its filter. One that touches more reads them all.
+MAX_LISTED_PARTITIONS = 10_000
+
 # Folders are named like partitions of this column, so a reader can tell which write a row came from.
 _WRITE = "table_write"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are put in files."""
+    """How a table's rows are put in files.
+
+    ``plan_partitions`` sizes further levels of folders whenever the table is replaced. They are recorded
+    with the table, so appends and lookups follow them, and readers never see their columns.
+    """
 
     format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    plan_partitions: Callable[[DataFrame], Sequence[Partition]] | None = None
     arrange: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -47,7 +56,11 @@ PARQUET = Layout()
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. ``progress`` is the last unit of input that the writer applied."""
+    """One version of a table.
+
+    ``progress`` is the last unit of input that the writer applied, and ``checked_rows`` the size that the
+    checked writes add up to.
+    """
 
     version: int = 0
     schema: dict = field(default_factory=dict)
@@ -58,6 +71,8 @@ class Manifest:
     upserts: Sequence[str] = ()
     rules: dict = field(default_factory=dict)
     progress: int = -1
+    partitions: Sequence[Partition] = ()
+    checked_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -90,31 +105,67 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change what the returned frame holds."""
-        return self._current(lambda rows: rows)
+        return self.find()
+
+    def find(self, **wanted: str | int) -> DataFrame:
+        """The current rows with exactly these values, from the folders that can hold them."""
+        manifest = self._published()
+        rows = self._current(manifest, lambda rows: rows)
+        for partition in manifest.partitions:
+            if partition.column in wanted:
+                value = F.lit(wanted[partition.column]).cast(rows.schema[partition.column].dataType)
+                rows = rows.where(F.col(partition.name) == partition.of(value))
+        for column, value in wanted.items():
+            rows = rows.where(F.col(column) == value)
+        return _visible(rows, manifest)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``; files outside its key range are skipped."""
+        """The current rows whose key occurs in ``wanted``. Folders and files that hold none of its keys are skipped."""
+        manifest, key = self._published(), F.col(self.key)
+        partition = next((partition for partition in manifest.partitions if partition.column == self.key), None)
+        folder = partition.of(key) if partition else F.lit("all")
+        extents = wanted.where(key.isNotNull()).groupBy(folder).agg(F.min(key), F.max(key))
+        touched = extents.limit(MAX_LISTED_PARTITIONS + 1).collect()
+        nearby = F.lit(bool(touched))
+        if 0 < len(touched) <= MAX_LISTED_PARTITIONS:
+            folders, lowest, highest = zip(*touched)
+            nearby = key.between(min(lowest), max(highest))
+            if partition:
+                nearby &= F.col(partition.name).isin(*folders)
         keys = wanted.select(self.key).distinct()
-        lowest, highest = wanted.agg(F.min(self.key), F.max(self.key)).first()
-        nearby = F.col(self.key).between(F.lit(lowest), F.lit(highest))
-        return self._current(lambda rows: rows.where(nearby).join(keys, self.key, "left_semi"))
+        found = self._current(manifest, lambda rows: rows.where(nearby).join(keys, self.key, "left_semi"))
+        return _visible(found, manifest)
 
     def read_folders(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
         """The rows of some of a manifest's folders."""
-        return self._scan(manifest, names).drop(_WRITE)
+        return _visible(self._scan(manifest, names), manifest)
 
     def stage(
-        self, rows: DataFrame, mode: Mode = "replace", *, rules: dict | None = None, progress: int | None = None
+        self,
+        rows: DataFrame,
+        mode: Mode = "replace",
+        *,
+        rules: dict | None = None,
+        progress: int | None = None,
+        profile: DataFrame | None = None,
     ) -> Draft:
-        """Write rows to a new folder, to be published later or never."""
+        """Write rows to a new folder, to be published later or never.
+
+        Partitions are planned from the ``profile`` if there is one: similar rows that are cheaper to scan.
+        """
         if mode == "upsert" and self.key is None:
             raise ValueError(f"{self.path} has no key to upsert on")
         current, layout = self.manifest(), self.layout
+        partitions = current.partitions
+        if mode == "replace" or not current.version:
+            plan = layout.plan_partitions
+            mode, partitions = "replace", plan(rows if profile is None else profile) if plan else ()
+        rows = rows.withColumns({partition.name: partition.of(F.col(partition.column)) for partition in partitions})
         if layout.arrange:
             rows = layout.arrange(rows)
         name = f"{_WRITE}=v{current.version + 1:09d}-{uuid.uuid4().hex[:8]}"
-        if mode == "replace" or not current.version:
-            mode, changes = "replace", {"schema": rows.schema.jsonValue(), "folders": [name], "upserts": []}
+        if mode == "replace":
+            changes = {"schema": rows.schema.jsonValue(), "folders": [name], "upserts": [], "partitions": partitions}
         else:
             _require_same_form(rows.schema, layout, current)
             listing = "folders" if mode == "append" else "upserts"
@@ -130,7 +181,7 @@ class Table:
             **changes,
         )
         writer = rows.write.format(layout.format).options(**layout.write_options)
-        writer.partitionBy(*layout.partition_by).save(f"{self.path}/{name}")
+        writer.partitionBy(*layout.partition_by, *(part.name for part in partitions)).save(f"{self.path}/{name}")
         return Draft(self, mode, self.read_folders(manifest, [name]), manifest)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -182,7 +233,8 @@ class Table:
         version = self._latest_version()
         if not version:
             return Manifest()
-        return Manifest(**json.loads(filesystem.read_text(self.spark, self.manifest_path(version))))
+        recorded = json.loads(filesystem.read_text(self.spark, self.manifest_path(version)))
+        return Manifest(**recorded | {"partitions": [Partition(**entry) for entry in recorded.get("partitions", ())]})
 
     def manifest_path(self, version: int) -> str:
         """Where a version's manifest is, or will be."""
@@ -199,12 +251,15 @@ class Table:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply the upserts. ``narrow`` picks keys before that, so that only their rows can be shuffled."""
+    def _published(self) -> Manifest:
         manifest = self.manifest()
         if not manifest.version:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        rows = narrow(self.read_folders(manifest, manifest.folders))
+        return manifest
+
+    def _current(self, manifest: Manifest, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply the upserts. ``narrow`` picks keys before that, so that only their rows can be shuffled."""
+        rows = narrow(self._scan(manifest, manifest.folders).drop(_WRITE))
         if not manifest.upserts:
             return rows
         changes = narrow(self._scan(manifest, manifest.upserts))
@@ -217,6 +272,10 @@ class Table:
         return reader.schema(StructType.fromJson(manifest.schema)).load([f"{self.path}/{name}" for name in names])
 
 
+def _visible(rows: DataFrame, manifest: Manifest) -> DataFrame:
+    return rows.drop(_WRITE, *(partition.name for partition in manifest.partitions))
+
+
 def _require_same_form(schema: StructType, layout: Layout, stored: Manifest) -> None:
     if layout.format != stored.format:
         raise ValueError(f"the table is stored as {stored.format}, not as {layout.format}")

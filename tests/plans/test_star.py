@@ -11,9 +11,10 @@ from rookery.plans.star import jobs
 from rookery.plans.star.schema import find_games, open_star
 from rookery.plans.star.user_sql import run_query
 from rookery.sources.inputs import GAMES_RAW
+from rookery.sources.partitions import FOLDER_ROWS_SETTING
 from rookery.sources.tables import Table
 from tests.support.compare import assert_rows, plan_of, rows_of
-from tests.support.stops import stopped_before_publishing
+from tests.support.stops import stopped_after_publishing, stopped_before_publishing
 from tests.support.tables import add_rows, delivery, game
 
 GAMES = [
@@ -74,7 +75,7 @@ def test_the_export_of_ranks_is_sorted_across_its_files(spark, run, data_dir, ou
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     add_rows(data_dir, "games_raw", [game(n, white_id="bot" * (n % 3), turns=1 + n % 7) for n in range(10, 310)])
     run(jobs.game_ranks_export)
-    files = sorted(Path(Table(spark, f"{output_dir}/game_ranks").folders()[0]).glob("*.csv"))
+    files = sorted(Path(output_dir, "game_ranks").glob("*.csv"))
     exported = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     order = [(row["white_id"], int(row["turn_rank"]), int(row["game_id"])) for row in exported]
     assert len(files) > 1 and len(order) == 303
@@ -101,8 +102,10 @@ def test_an_upsert_is_all_or_nothing_and_changes_nothing_the_second_time(spark,
     corrections = [delivery(1, 1, turns=7), delivery(2, 1, turns=8), delivery(3, 1, turns=0)]
     others = [delivery(4, **GAMES[1]), delivery(5, 9), delivery(6, 10, opening_code="Z99")]
     add_rows(data_dir, "game_feed", [*corrections, *others])
-    with stopped_before_publishing("feed_quarantine"):
+    run(jobs.star_schema_load)
+    with stopped_before_publishing("games"):
         run(jobs.games_upsert)
+    assert open_star(spark, output_dir).tables["games"].superseded_folders()
     assert_rows(open_star(spark, output_dir).read("games").select("game_id", "turns"), [(1, 40), (2, 40), (3, 40)])
 
     merged = [(1, 8, "updated"), (2, 40, "unchanged"), (3, 40, "unchanged"), (9, 40, "inserted")]
@@ -120,12 +123,82 @@ def test_merging_players_counts_no_game_twice(run, data_dir):
     assert first[1::2] == [("bob", 1450, 4, 1, False), ("dee", 1500, 1, 1, True)]
 
     add_rows(data_dir, "game_feed", [delivery(4, 9), delivery(5, 8, black_id="dee", black_rating=1111)])
-    with stopped_before_publishing("players"):
-        run(jobs.players_incremental_merge)
+    for stopped in (stopped_before_publishing, stopped_after_publishing):
+        with stopped("tallies/players"):
+            run(jobs.players_incremental_merge)
     expected = [("ann", 1510, 3, 1, False), first[1], ("cy", 900, 1, 0, False), ("dee", 1111, 2, 2, True)]
     assert_rows(run(jobs.players_incremental_merge), expected)
 
 
+def test_load_merge_upsert_audit_and_questions_work_in_one_folder(run, stored, data_dir):
+    add_rows(data_dir, "game_feed", [delivery(1, 9, white_id="dee", rated=0), delivery(2, 3, white_id="cy", turns=77)])
+    run(jobs.star_schema_load)
+    run(jobs.players_incremental_merge)
+    run(jobs.games_upsert)
+    assert_rows(stored("feed_quarantine"), [])
+    assert_rows(stored("players").where("username = 'dee'"), [("dee", 1500, 1)])
+    run(jobs.star_schema_audit, strict=True)
+    assert_rows(run(jobs.game_totals), [(4, 3)])
+
+    answers = rows_of(run(jobs.stored_star_answers, merge=False))
+    # So few games leave four of the fourteen questions without a row.
+    assert len({question for question, _ in answers}) == 10
+    expected = {
+        ("winner_shares", "White|4|100.00"),
+        ("victory_status_summary", "Mate|4|100.00|49.30|77"),
+        ("longest_games", "1|3|White|77"),
+        ("most_played_openings", "1|A00|Amber Game: Main Line|4|false"),
+        ("players_never_white", "4|0"),
+    }
+    assert expected <= set(answers)
+
+
+def test_a_refresh_that_stops_anywhere_keeps_players_for_all_games_and_can_be_run_again(
+    spark, run, tmp_path, output_dir
+):
+    def refresh():
+        return jobs.star_refresh_run(spark, str(tmp_path / "feed only"), output_dir)
+
+    feed = [
+        delivery(1, 3, white_id="dee", opening_code="B01"),
+        delivery(2, 9, turns=50),
+        delivery(3, 10, opening_code="Z99"),
+    ]
+    add_rows(tmp_path / "feed only", "game_feed", feed)
+    run(jobs.star_schema_load)
+    star = open_star(spark, output_dir)
+    for stopped in (
+        stopped_before_publishing("games"), stopped_after_publishing("games"), stopped_before_publishing("features")
+    ):
+        with stopped:
+            refresh()
+        seated = {name for pair in rows_of(star.read("games").select("white_id", "black_id")) for name in pair}
+        assert seated <= {name for name, *_ in rows_of(star.read("players"))}
+    totals = {"players": (3, 4410), "games": (4, 5990), "game_ranks": (4, 5), "features": (4, 6)}
+    assert_rows(refresh(), [(name, *figures, 0, 0, 0) for name, figures in totals.items()])
+    assert_rows(star.read("players"), [("ann", 1510, 3), ("bob", 1400, 4), ("dee", 1500, 1)])
+    assert spark.read.csv(f"{output_dir}/features", header=True).count() == 4
+    assert_rows(Table(spark, f"{output_dir}/feed_quarantine").read().select("reason"), [("opening_code_parent",)])
+
+
+def test_feeds_and_lookups_open_only_the_folders_that_they_touch(spark, run, configure, data_dir, output_dir):
+    configure({FOLDER_ROWS_SETTING: "10"})
+    add_rows(data_dir, "games_raw", [game(n) for n in range(5, 400)] * 2)
+    add_rows(data_dir, "game_feed", [delivery(1, 400), delivery(2, 401), delivery(3, 2, turns=9)])
+    run(jobs.star_schema_load)
+    games = open_star(spark, output_dir).tables["games"]
+    assert [partition.size for partition in games.manifest().partitions] == [80, 8]
+
+    # These files are spoilt on purpose, so that any job that opens them fails.
+    untouched = list(Path(games.folders()[0]).glob("game_id_range=[123]/*/*.parquet"))
+    for file in untouched:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert len(untouched) >= 3
+    assert_rows(run(jobs.feed_batch_append), [(1, 1, "appended", 1), (2, 1, "appended", 1), (3, 1, "duplicate", 0)])
+    assert_rows(run(jobs.games_upsert).where("change = 'updated'").select("game_id", "turns"), [(2, 9)])
+    assert_rows(run(jobs.player_games_lookup, player="cy").select("game_id"), [(3,)])
+
+
 def test_accounts_are_appended_once_and_never_given_a_rating(run, stored, data_dir):
     ratings = [("ann", 1), ("new", 1200), ("new", 1300), ("new", None), ("unrated", None)]
     add_rows(data_dir, "player_registry", [{"username": name, "rating_registry": rating} for name, rating in ratings])
@@ -149,6 +222,7 @@ def test_building_from_csv_files_after_a_stop(run, stored, data_dir, output_dir)
     reasons = [(5, "repeated game_id"), (6, "turns_positive"), (7, "not 17 fields")]
     assert_rows(stored("quarantine").select("line_no", "reason"), reasons)
     assert_rows(stored("answers/winner_shares"), [("White", 2, 66.67), ("Draw", 1, 33.33)])
+    assert all(len(list(Path(output_dir, name).rglob("*.csv"))) == 1 for name in ("game_ranks", "features"))
     assert len(list(Path(output_dir, "answers").iterdir())) == 14
 
 
@@ -159,3 +233,9 @@ def test_sql_text_sees_the_named_tables_and_leaves_no_views(spark, frame):
     assert not spark.catalog.tableExists("games")
     with pytest.raises(AnalysisException):
         run_query(spark, "DROP TABLE games", games=games)
+
+
+@pytest.mark.parametrize("ending", ["", ";", "; -- all; that's it", " /* a; */ ; /* b */ ;\n-- c\n", " -- no ;"])
+def test_sql_text_may_end_in_semicolons_and_comments(spark, frame, ending):
+    sql = f"SELECT count(*), '; -- kept' FROM games{ending}"
+    assert_rows(run_query(spark, sql, games=frame("turns bigint", [(1,)])), [(1, "; -- kept")])
