@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rookery.plans.ingest.lines import line_table, load_report, parse_games
+from rookery.plans.ingest.lines import load_report, parse_games
 from rookery.runtime import Scratch
 from rookery.sources.text_files import number_lines
 from rookery.streaming.runner import Stream
@@ -20,17 +20,11 @@ class CsvLoads(Stream):
         return {"game_lines": arrivals.writeStream.foreachBatch(self._load)}
 
     def result(self) -> DataFrame:
-        loads = self.table("file_loads").read()
+        loads = self.log("file_loads").read()
         return loads.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in loads.drop("file_name").columns))
 
     def _load(self, arrived: DataFrame, batch: int) -> None:
-        lines = line_table(self.spark, self.folder)
-        if lines.has_applied(batch):
-            return
         with Scratch(self.spark) as scratch:
             numbered = arrived if "line_no" in arrived.columns else number_lines(arrived, scratch)
-            draft = lines.stage(parse_games(numbered), "append", progress=batch)
-        # The report is counted from the written lines, and the lines are published last, so a
-        # batch that is replayed after a stop finds both done or is able to finish both.
-        self.table("file_loads").append(load_report(draft.rows), batch)
-        draft.publish()
+            stored = self.log("game_lines", partition_by=["outcome"]).append(parse_games(numbered), batch)
+        self.log("file_loads").append(load_report(stored), batch)

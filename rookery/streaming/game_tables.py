@@ -30,29 +30,25 @@ class ValidatedFeed(Stream):
 class VersionLog(ValidatedFeed):
     """Every version of every game, once. A second sending is dropped however much later it comes.
 
-    The state notes in which batches each version was seen. Unlike ``dropDuplicates`` on a stream,
-    an aggregation merges the sendings of a version before they are shuffled.
+    Repeats are dropped twice: first within each of a few salts, so that a version that is sent again
+    and again reaches the task that decides on it only a few times.
     """
 
+    _SALTS = 1024
+    _COLUMNS = (*GAMES.columns, "ended_at")
+
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        # In a stream the current time is fixed per batch, and the same again if the batch is replayed.
-        stamped = valid_deliveries(arrivals).withColumn("batch_time", F.current_timestamp())
-        is_new = F.min("batch_time") == F.max("batch_time")
-        seen = stamped.groupBy(*GAMES.columns, "ended_at").agg(is_new.alias("is_new"))
+        salt = F.pmod("delivery_id", F.lit(self._SALTS)).alias("salt")
+        salted = valid_deliveries(arrivals).select(*self._COLUMNS, salt)
+        versions = salted.dropDuplicates().drop("salt").dropDuplicates()
         return {
-            "versions": seen.writeStream.outputMode("update").foreachBatch(self._append),
+            "versions": versions.writeStream.format("parquet").option("path", f"{self.folder}/versions"),
             "quarantine": self.quarantine_writer(arrivals),
         }
 
     def result(self) -> DataFrame:
-        return self.table("versions").read()
-
-    def _append(self, seen: DataFrame, batch: int) -> None:
-        log = self.table("versions")
-        # Even a batch that is already in the log has to be computed, since that is what updates the state.
-        draft = log.stage(seen.where(F.col("is_new")).drop("is_new"), "append", progress=batch)
-        if not log.has_applied(batch):
-            draft.publish()
+        schema = StructType([GAME_FEED[name] for name in self._COLUMNS])
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/versions")
 
 
 class CurrentGames(ValidatedFeed):
@@ -87,9 +83,9 @@ class DeliveriesWithCountry(Stream):
         # Joining inside the batch, unlike a stream-static join, can spread a busy player's rows.
         def enrich(deliveries: DataFrame, batch: int) -> None:
             enriched = with_white_country(deliveries, countries, ["delivery_id"])
-            self.table("deliveries").append(enriched.select(*columns, "country", "registered"), batch)
+            self.log("deliveries").append(enriched.select(*columns, "country", "registered"), batch)
 
         return {"deliveries": arrivals.select(*columns).writeStream.foreachBatch(enrich)}
 
     def result(self) -> DataFrame:
-        return self.table("deliveries").read()
+        return self.log("deliveries").read()

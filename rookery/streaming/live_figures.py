@@ -1,17 +1,24 @@
 """Figures that follow the live feed, and that late games and corrections revise."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from rookery.functions.dates import utc_date
-from rookery.operators.aggregates import last_per_key, top_per_group
+from rookery.operators.aggregates import last_per_key
 from rookery.operators.constraints import breaks_any
 from rookery.plans.games.model import BLACK, DRAW, WHITE, is_suspicious, won_by
 from rookery.plans.players.careers import FORM_GAMES
 from rookery.plans.star.feed import valid_deliveries
 from rookery.plans.star.schema import GAMES
 from rookery.runtime import Scratch
+from rookery.sources.partitions import Partition, count_and_spacing, folder_rows, ranges_of
+from rookery.sources.tables import Layout
 from rookery.streaming.runner import Stream
 
 
@@ -39,7 +46,8 @@ class FeedMonitor(Stream):
 class DailyOutcomes(Stream):
     """Results and mean length per UTC day on which games ended, each game as its last valid delivery has it.
 
-    ``counted_games`` remembers what each game contributed, so that a correction can take it back.
+    ``counted_games`` remembers what each game contributed, so that a correction can take it back. It is
+    kept in ranges of ids, and a batch reads only the ranges of its own games.
     """
 
     _COUNTS = {"white_wins": WHITE, "black_wins": BLACK, "draws": DRAW}
@@ -56,7 +64,8 @@ class DailyOutcomes(Stream):
         return days.select("game_day", games.alias("games"), *self._COUNTS, (F.col("turns") / games).alias("avg_turns"))
 
     def _revise(self, deliveries: DataFrame, batch: int) -> None:
-        counted, days = self.table("counted_games", "game_id"), self.table("days", "game_day")
+        counted = self.table("counted_games", "game_id", Layout(plan_partitions=self._id_ranges, arrange=self._by_id))
+        days = self.table("days", "game_day")
         if counted.has_applied(batch):
             return
         with Scratch(self.spark) as scratch:
@@ -72,6 +81,12 @@ class DailyOutcomes(Stream):
             days.upsert(entries.groupBy("game_day").sum().toDF(*entries.columns), batch)
             counted.upsert(newer, batch)
 
+    def _id_ranges(self, games: DataFrame) -> list[Partition]:
+        return [ranges_of("game_id", folder_rows(self.spark), count_and_spacing(games, "game_id")[1])]
+
+    def _by_id(self, games: DataFrame) -> DataFrame:
+        return games.hint("rebalance", "game_id_range")
+
     def _entries(self, games: DataFrame, sign: int) -> DataFrame:
         counts = [(won_by(winner).cast("bigint") * sign).alias(name) for name, winner in self._COUNTS.items()]
         return games.dropna(subset="game_day").select("game_day", *counts, (F.col("turns") * sign).alias("turns"))
@@ -80,30 +95,36 @@ class DailyOutcomes(Stream):
 class RatingForm(Stream):
     """Each White player's latest rating and mean over their last five games, in the order of game ids.
 
-    Five games per player are all that is kept: an older game can never return to the five.
+    Five games per player are all that the state store keeps: an older game can never return to the five.
+    A batch touches only the state of its own players, and is cut to five games per player before it is shuffled.
     """
 
+    _FORM = "white_id string, last_game_id bigint, last_rating bigint, recent_games bigint, rolling_5 double"
+    _STATE = "recent array<array<bigint>>"
+
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        ratings = valid_deliveries(arrivals).select("white_id", "game_id", "delivery_id", "white_rating")
-        return {"form": ratings.writeStream.foreachBatch(self._revise)}
+        columns = pd.Index(StructType.fromDDL(self._FORM).names)
+
+        def latest_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                ordered = batch.sort_values(["game_id", "delivery_id"])
+                yield ordered.drop_duplicates(["white_id", "game_id"], keep="last").groupby("white_id").tail(FORM_GAMES)
+
+        def revise(player: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            sent = [game for batch in batches for _, *game in batch.values.tolist()]
+            sent += map(list, state.get[0] if state.exists else ())
+            # Sorted by game and then by delivery, so each game's last delivery is the one that stays.
+            recent = list({game[0]: game for game in sorted(sent)}.values())[-FORM_GAMES:]
+            state.update((recent,))
+            game_ids, _, ratings = zip(*recent)
+            mean = sum(ratings) / FORM_GAMES if len(recent) == FORM_GAMES else None
+            yield pd.DataFrame([(*player, game_ids[-1], ratings[-1], len(recent), mean)], columns=columns, dtype=object)
+
+        games = valid_deliveries(arrivals).select("white_id", "game_id", "delivery_id", "white_rating")
+        players = games.mapInPandas(latest_of_each, games.schema).groupBy("white_id")
+        form = players.applyInPandasWithState(revise, self._FORM, self._STATE, "update", GroupStateTimeout.NoTimeout)
+        changed = form.writeStream.outputMode("update")
+        return {"form": changed.foreachBatch(lambda rows, _: self.table("form", "white_id").upsert(rows))}
 
     def result(self) -> DataFrame:
-        last, games = F.element_at("recent", -1), F.size("recent")
-        total = F.aggregate("recent.white_rating", F.lit(0.0), lambda so_far, rating: so_far + rating)
-        form = self.table("form", "white_id").read()
-        return form.select(
-            "white_id",
-            last["game_id"].alias("last_game_id"),
-            last["white_rating"].alias("last_rating"),
-            games.cast("bigint").alias("recent_games"),
-            F.when(games == FORM_GAMES, total / FORM_GAMES).alias("rolling_5"),
-        )
-
-    def _revise(self, ratings: DataFrame, batch: int) -> None:
-        form = self.table("form", "white_id")
-        if form.exists():
-            ratings = ratings.unionByName(form.read_keys(ratings).select("white_id", F.inline("recent")))
-        games = last_per_key(ratings, ["white_id", "game_id"], "delivery_id")
-        latest = top_per_group(games, ["white_id"], F.desc("game_id"), k=FORM_GAMES)
-        recent = F.sort_array(F.collect_list(F.struct("game_id", "delivery_id", "white_rating")))
-        form.upsert(latest.groupBy("white_id").agg(recent.alias("recent")), batch)
+        return self.table("form", "white_id").read()

@@ -1,13 +1,14 @@
 """Starting streams. Each keeps its tables and its checkpoints in one folder, and resumes from there."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rookery.sources.tables import Table
+from rookery.runtime import configured
+from rookery.sources.batch_logs import BatchLog
+from rookery.sources.tables import PARQUET, Layout, Table
 
 # No stream here drops a late row, so state never expires. RocksDB keeps it off the heap, and its
 # change log makes a checkpoint as large as the batch rather than as the state. Counting its rows
@@ -39,9 +40,13 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """The result so far, as stored."""
 
-    def table(self, name: str, key: str | None = None) -> Table:
-        """One of the stream's tables."""
-        return Table(self.spark, f"{self.folder}/{name}", key=key)
+    def table(self, name: str, key: str, layout: Layout = PARQUET) -> Table:
+        """One of the stream's tables whose rows are revised by key."""
+        return Table(self.spark, f"{self.folder}/{name}", layout, key)
+
+    def log(self, name: str, partition_by: Sequence[str] = ()) -> BatchLog:
+        """One of the stream's tables that only grow."""
+        return BatchLog(self.spark, f"{self.folder}/{name}", partition_by)
 
     def start(self, arrivals: DataFrame, **trigger: bool | str) -> list[StreamingQuery]:
         """Start or resume with the given trigger, such as ``processingTime="1 minute"``."""
@@ -49,7 +54,7 @@ class Stream(ABC):
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the settings when it starts, so the session can have its own back at once.
-        with _temporarily(self.spark, settings):
+        with configured(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 for name, writer in self.writers(arrivals).items()
@@ -65,18 +70,3 @@ class Stream(ABC):
             for query in queries:
                 query.stop()
         return self.result()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

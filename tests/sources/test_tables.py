@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rookery.sources import tables
+from rookery.sources.batch_logs import BatchLog
 from rookery.sources.cache import cached_load
 from rookery.sources.csv_files import CSV
 from rookery.sources.tables import Table
@@ -92,6 +93,16 @@ def test_a_reader_needs_only_the_path(spark, frame, tmp_path):
         Table(spark, str(tmp_path)).append(frame(SCHEMA, [(3, "parquet")]))
 
 
+def test_a_log_takes_each_batch_once_and_keeps_no_list_of_them(spark, frame, failing_rows, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    with pytest.raises(PySparkException):
+        log.append(failing_rows, 0)
+    for batch in (0, 1, 1, 2):
+        assert_rows(log.append(frame(SCHEMA, [(batch, "x")]), batch), [(batch, "x")])
+    assert_rows(log.read(), [(0, "x"), (1, "x"), (2, "x")])
+    assert sorted(file.name for file in tmp_path.glob("[!.]*")) == ["_schema.json", "batch=0", "batch=1", "batch=2"]
+
+
 def test_the_cache_serves_its_copy_without_touching_the_source(spark, frame, tmp_path):
     rows, path = [(1, ""), (1, ""), (None, ' "é" ')], str(tmp_path / "new" / "cache")
     first = cached_load(spark, lambda: frame(SCHEMA, rows), path)

@@ -1,13 +1,15 @@
 """Streams give the batch result however their input arrives, and wherever they are stopped."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from rookery.catalog import result_sql
-from rookery.plans.ingest.lines import line_table, loaded_games, quarantined_lines
+from rookery.plans.ingest.lines import loaded_games, quarantined_lines
 from rookery.sources.inputs import stream_input
+from rookery.sources.partitions import FOLDER_ROWS_SETTING
 from rookery.streaming import jobs
 from rookery.streaming.game_tables import CurrentGames
 from tests.support.compare import assert_rows, rows_of
@@ -29,7 +31,6 @@ def parts_of(tmp_path_factory):
     ("job", "source", "last_table"),
     [
         (jobs.stream_csv_file_loads, "games_csv", "game_lines"),
-        (jobs.stream_feed_ingest, "game_feed", "versions"),
         (jobs.stream_games_upsert, "game_feed", "games"),
         (jobs.stream_games_with_country, "game_feed", "deliveries"),
         (jobs.stream_feed_monitor, "game_feed", "hours"),
@@ -52,6 +53,33 @@ def test_rows_arrive_out_of_order_and_a_batch_is_cut_short_twice(run, data_dir,
         assert_rows(run(job), rows_of(database.sql(result_sql(job)).to_arrow_table()))
 
 
+def test_a_replayed_batch_logs_no_version_twice(run, data_dir, output_dir, parts_of):
+    first, second, third = parts_of("game_feed")
+    for part in (first, second):
+        add_rows(data_dir, "game_feed", part)
+        run(jobs.stream_feed_ingest)
+    # Without its commit, the second batch looks as if the stream had stopped just after writing it.
+    for commit in Path(output_dir, "version_log/checkpoints/versions/commits").glob("*1*"):
+        commit.unlink()
+    add_rows(data_dir, "game_feed", third + first)
+    with connect(data_dir) as database:
+        expected = rows_of(database.sql(result_sql(jobs.stream_feed_ingest)).to_arrow_table())
+    assert_rows(run(jobs.stream_feed_ingest), expected)
+
+
+def test_a_batch_of_new_games_and_an_old_correction_reads_no_games_between(run, configure, data_dir, output_dir):
+    configure({FOLDER_ROWS_SETTING: "10"})
+    add_rows(data_dir, "game_feed", [delivery(n, n) for n in range(45)])
+    run(jobs.stream_daily_outcomes)
+    # These files are spoilt on purpose, so that a batch that opens them fails.
+    between = list(Path(output_dir).glob("*/counted_games/*/game_id_range=[123]/*.parquet"))
+    for file in between:
+        file.write_bytes(bytes(file.stat().st_size))
+    add_rows(data_dir, "game_feed", [delivery(45, 45), delivery(46, 1, winner="Draw")])
+    assert len(between) == 3
+    assert_rows(run(jobs.stream_daily_outcomes), [(FEED_START.date(), 46, 45, 0, 1, 40.0)])
+
+
 def test_a_correction_takes_a_game_back_from_its_day(run, data_dir):
     earlier = FEED_START - timedelta(days=200)
     add_rows(data_dir, "game_feed", [delivery(2, 1), delivery(3, 2)])
@@ -87,7 +115,7 @@ def test_the_load_report_adds_up_to_the_stored_lines(spark, run, data_dir, outpu
     add_rows(data_dir, "games_csv", parts_of("games_csv")[0])
     run(jobs.stream_csv_file_loads)
     totals = run(jobs.stream_csv_file_loads).groupBy().sum("loaded", "malformed")
-    lines = line_table(spark, f"{output_dir}/csv_loads").read()
+    lines = spark.read.parquet(f"{output_dir}/csv_loads/game_lines")
     assert_rows(totals, [(loaded_games(lines).count(), quarantined_lines(lines).dropna().count())])
 
 
@@ -96,7 +124,8 @@ def test_plain_csv_files_are_loaded_as_they_arrive(spark, run, data_dir, output_
     folder.mkdir(parents=True)
     (folder / "monday.csv").write_text(f"header\n{line}\n\n{line}\n")
     run(jobs.stream_csv_file_loads)
-    (folder / "tuesday.csv").write_text(f"header\r\n{line}\r\n1,true\r\n")
-    assert_rows(run(jobs.stream_csv_file_loads), [("monday.csv", 4, 2, 0, 2, 80), ("tuesday.csv", 3, 1, 1, 1, 40)])
-    malformed = quarantined_lines(line_table(spark, f"{output_dir}/csv_loads").read())
-    assert_rows(malformed.drop("line_id"), [("tuesday.csv", 3, "not 17 fields", "1,true")])
+    (folder / "tuesday.csv").write_text(f"header\r\n{line}\r\n1,true\r\n{',' * 30_000}\r\n")
+    assert_rows(run(jobs.stream_csv_file_loads), [("monday.csv", 4, 2, 0, 2, 80), ("tuesday.csv", 4, 1, 2, 1, 40)])
+    malformed = quarantined_lines(spark.read.parquet(f"{output_dir}/csv_loads/game_lines"))
+    expected = [("tuesday.csv", line_no, "not 17 fields", text) for line_no, text in ((3, "1,true"), (4, "," * 30_000))]
+    assert_rows(malformed.drop("line_id"), expected)
