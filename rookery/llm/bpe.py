@@ -48,7 +48,8 @@ WITH RECURSIVE tokens AS (
            if(next_pos = left_pos, merged, next_token),
            merged IS NULL
     FROM tokens LEFT JOIN (
-        SELECT word, (best >> 32)::INT AS merged, (best >> 16 & 65535)::INT AS left_pos, (best & 65535)::INT AS right_pos
+        SELECT word, (best >> 32)::INT AS merged,
+               (best >> 16 & 65535)::INT AS left_pos, (best & 65535)::INT AS right_pos
         FROM (
             SELECT word, min(rank::BIGINT << 32 | (pos << 16 | next_pos)) AS best
             FROM tokens JOIN merges USING (token, next_token)
@@ -108,7 +109,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for. Null gives none; an unknown id is an error."""
     token_ids = F.col("token_ids").cast("array<int>")
-    return rows.withColumn("decoded", _with_codec(vocabulary, lambda codec, ids: [codec.decode(ids)], "binary", token_ids))
+    decoded = _with_codec(vocabulary, lambda codec, ids: [codec.decode(ids)], "binary", token_ids)
+    return rows.withColumn("decoded", decoded)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -229,7 +231,8 @@ def _explicit_split_pattern() -> str:
         matcher = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
         codes = np.frombuffer(bytes(matcher.encode_ordinary(characters)).decode().encode("utf-32-le"), "<u4")
         starts, counts = runs_of(codes - np.arange(len(codes)))
-        return "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in zip(codes[starts], codes[starts + counts - 1]))
+        runs = zip(codes[starts], codes[starts + counts - 1])
+        return "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in runs)
 
     letters, numbers, spaces = map(members, (r"\p{L}", r"\p{N}", r"\s"))
     classes = {

@@ -18,6 +18,8 @@ from rookery.llm.frames import Workspace, one_per_id
 from rookery.llm.hnsw import BATCH, MAX_LINKS, NOBODY, Graph, build_graph, layer_sizes, search
 from rookery.operators.joins import lookup
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 FIRST_BEAM = 16
 
 # An audit compares so many of the real queries, and as many made-up borderline ones, with brute force.
@@ -58,14 +60,15 @@ def embedding_components(
         graphs = workspace.write(_build_graphs(_deal_into_shards(distinct, shard_size, workspace), threshold))
         found = workspace.write(_search_every_shard(graphs, threshold, recall))
 
-        forest = found.where(F.col("vec_id") != F.col("root")).select(F.col("root").alias("a"), F.col("vec_id").alias("b"))
+        forest = found.where(F.col("vec_id") != F.col("root")).select("root", "vec_id").toDF("a", "b")
         degrees = found.groupBy(F.col("vec_id").alias("vertex")).agg(F.sum("links").alias("links"))
         linked = degrees.join(component_ids(forest), "vertex").withColumnRenamed("vertex", "representative")
         members = with_copy_group(digests, workspace.write(groups.join(linked, "representative", "left")), "vec_id")
         n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
         component = F.coalesce("component", "representative", "vec_id")
         kept = (component == F.col("vec_id")).alias("kept")
-        return Workspace(spark).write(members.select("vec_id", n_links.alias("n_links"), component.alias("component_id"), kept))
+        result = members.select("vec_id", n_links.alias("n_links"), component.alias("component_id"), kept)
+        return Workspace(spark).write(result)
 
 
 class RangeSearch:
@@ -81,7 +84,7 @@ class RangeSearch:
         np.maximum.at(radius, graph.hubs, np.arccos(np.einsum("nd,nd->n", vectors, vectors[graph.hubs]).clip(-1, 1)))
         self._reach = np.cos(np.minimum(np.arccos(threshold) + radius + _SLACK, np.pi))
 
-    def links(self, queries: np.ndarray, beam: int, hints: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def links(self, queries: np.ndarray, beam: int, hints: np.ndarray | None = None) -> Iterator[Pairs]:
         """Verified pairs of a query's number and a node, a bounded number at a time."""
         step = max(min(BATCH, _NUMBERS_AT_ONCE // beam), 1)
         for start in range(0, len(queries), step):
@@ -107,7 +110,7 @@ class RangeSearch:
             beam *= 2
         return beam
 
-    def _verify(self, queries: np.ndarray, asked: np.ndarray, hubs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _verify(self, queries: np.ndarray, asked: np.ndarray, hubs: np.ndarray) -> Iterator[Pairs]:
         for some in slabs(self._counts[hubs], _NUMBERS_AT_ONCE // queries.shape[1]):
             counts = self._counts[hubs[some]]
             left, right = np.repeat(asked[some], counts), self._members[ranges(self._firsts[hubs[some]], counts)]
@@ -115,7 +118,7 @@ class RangeSearch:
             yield left[linked], right[linked]
 
     def _borderline_queries(self) -> np.ndarray:
-        """Indexed vectors turned by almost the threshold angle, so that an audit has links to find even if they are rare."""
+        """Indexed vectors turned by almost the threshold angle: links for an audit to find where real ones are rare."""
         random = np.random.default_rng(0)
         origins = random.choice(self._vectors, AUDIT_QUERIES)
         sideways = random.standard_normal(origins.shape)

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.runtime import Scratch, estimated_bytes
+from rookery.runtime import Scratch, configured, estimated_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,13 +22,8 @@ class Workspace(Scratch):
     """
 
     def write(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with configured(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
             return super().write(rows)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:

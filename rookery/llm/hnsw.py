@@ -39,7 +39,9 @@ def build_graph(vectors: np.ndarray, attach_at: float) -> Graph:
     return graph
 
 
-def search(graph: Graph, queries: np.ndarray, beam: int, hints: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def search(
+    graph: Graph, queries: np.ndarray, beam: int, hints: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` best hubs found for each query and their cosines, best first; ``hints`` are extra entry points."""
     queries, entries = queries.astype(np.float32), np.zeros((len(queries), 1), np.int32)
     if beam >= len(graph.vectors):

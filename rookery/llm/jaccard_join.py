@@ -80,7 +80,8 @@ def adaptive_prefixes(shared: DataFrame, ratio: Fraction) -> DataFrame:
     """
     of_doc = Window.partitionBy("doc_id")
     need = _at_least(F.col("size"), ratio)
-    counted = shared.withColumn("remaining", F.row_number().over(of_doc.orderBy(F.desc("frequency"), F.desc("shingle"))))
+    commonest_first = of_doc.orderBy(F.desc("frequency"), F.desc("shingle"))
+    counted = shared.withColumn("remaining", F.row_number().over(commonest_first))
     longest = counted.withColumn("reach", need - F.col("remaining") + 1).where(F.col("reach") <= MAX_MATCHES)
 
     scanned = F.sum(F.col("frequency") - 1).over(of_doc.orderBy("reach"))
@@ -108,7 +109,8 @@ def _linkable_sets(texts: DataFrame, ratio: Fraction, width: int, workspace: Wor
             shingles, sizes = shingle_sets(rows["text"].to_pylist(), width)
             linkable = (sizes > 0) & (rows["n_repeated"].to_numpy() * ratio.denominator >= sizes * ratio.numerator)
             kept, counts = shingles[np.repeat(linkable, sizes)].view(np.int64), sizes * linkable
-            digests = [xxhash.xxh3_128_digest(one) if len(one) else None for one in np.split(kept, bounds_of(counts)[1:-1])]
+            each = np.split(kept, bounds_of(counts)[1:-1])
+            digests = [xxhash.xxh3_128_digest(one) if len(one) else None for one in each]
             found = {"digest": pa.array(digests, pa.binary()), "shingles": list_column(kept, counts)}
             yield pa.record_batch({"doc_id": rows["doc_id"], "size": sizes, **found})
 
@@ -163,7 +165,8 @@ def _across_groups(live: DataFrame) -> DataFrame:
     salts = F.ceil(F.col("postings") / POSTINGS_PER_SALT)
     outsiders = live.where(F.col("component") != F.col("largest"))
     probes = outsiders.select("shingle", "largest", *_POSTING, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
-    index = live.select("shingle", F.pmod(F.xxhash64("doc_id"), salts).alias("salt"), F.struct(*_POSTING).alias("other"))
+    own_salt = F.pmod(F.xxhash64("doc_id"), salts).alias("salt")
+    index = live.select("shingle", own_salt, F.struct(*_POSTING).alias("other"))
     once = (F.col("other.component") == F.col("largest")) | (F.col("other.doc_id") < F.col("doc_id"))
     return probes.join(index, ["shingle", "salt"]).where(once)
 
@@ -177,7 +180,8 @@ def _candidates(met: DataFrame, ratio: Fraction) -> DataFrame:
     overlap = _at_least(F.col("size") + F.col("other.size"), ratio / (1 + ratio))
     in_time = F.least("remaining", "other.remaining") + required - 1 >= overlap
     counting = met.where((F.col("component") != F.col("other.component")) & in_time)
-    pairs = counting.groupBy(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"))
+    ends = "doc_id", "other.doc_id"
+    pairs = counting.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return pairs.agg((F.count("*") >= F.max(required)).alias("enough")).where("enough").select("a", "b")
 
 

@@ -138,7 +138,8 @@ def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
     lines = hashed.select("doc_id", "host", "content", F.posexplode(normalized_lines(text)).alias("number", "form"))
     words = F.octet_length("form") - F.octet_length(F.replace("form", F.lit(" "))) + 1
     line = F.struct("host", F.xxhash64("form").alias("form"))
-    return lines.where(F.col("form") != "").select("doc_id", "content", "number", line.alias("line"), words.alias("words"))
+    worded = lines.where(F.col("form") != "")
+    return worded.select("doc_id", "content", "number", line.alias("line"), words.alias("words"))
 
 
 def _frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:

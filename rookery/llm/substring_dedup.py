@@ -55,9 +55,11 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, whole_characte
     with Workspace(spark) as workspace:
         originals = workspace.write(_originals(texts))
         expected = (originals.agg(F.sum("size")).first()[0] or 0) / bytes_per_segment(length)
-        repeated = workspace.write(locate_repeated_keys(texts.join(originals, "doc_id", "left_semi"), anchors_of, expected))
+        distinct_texts = texts.join(originals, "doc_id", "left_semi")
+        repeated = workspace.write(locate_repeated_keys(distinct_texts, anchors_of, expected))
         segments = workspace.write(_distinct_segments(texts.join(repeated, "doc_id"), length))
-        fresh = _fresh_windows(segments, length, workspace).groupBy("doc_id").agg(F.collect_list("fresh").alias("fresh"))
+        per_segment = _fresh_windows(segments, length, workspace)
+        fresh = per_segment.groupBy("doc_id").agg(F.collect_list("fresh").alias("fresh"))
         verdicts = Workspace(spark).write(originals.join(repeated, "doc_id", "left").join(fresh, "doc_id", "left"))
 
     @F.arrow_udf(_SPANS)
@@ -103,7 +105,8 @@ def _fresh_windows(segments: DataFrame, length: int, workspace: Workspace) -> Da
     """Rows of ``doc_id`` and ``fresh``: a segment's position in the upper half, a bit per fresh window below."""
     sizes = segments.groupBy("anchor").count()
     crowded = workspace.write(sizes.where(F.col("count") > MAX_SEGMENTS_PER_ANCHOR).select("anchor"))
-    in_crowds, others = (lookup(segments, crowded, "anchor", how, spread_by=["doc_id"]) for how in ("left_semi", "left_anti"))
+    in_crowds = lookup(segments, crowded, "anchor", "left_semi", spread_by=["doc_id"])
+    others = lookup(segments, crowded, "anchor", "left_anti", spread_by=["doc_id"])
 
     def sort_shard(shard: pa.Table) -> pa.Table:
         fresh = _fresh_bits(shard, length)
@@ -170,7 +173,8 @@ def _merge_into_spans(segments: Segments, starts: np.ndarray, whole_characters:
     opens = np.ones(len(starts), bool)
     opens[1:] = (starts[1:] > stops[:-1]) | (texts[1:] != texts[:-1])
     origins = segments.bounds[texts[opens]]
-    spans = pa.StructArray.from_arrays([starts[opens] - origins, stops[np.roll(opens, -1)] - origins], ["start", "stop"])
+    ends = [starts[opens] - origins, stops[np.roll(opens, -1)] - origins]
+    spans = pa.StructArray.from_arrays(ends, ["start", "stop"])
     return list_column(spans, np.bincount(texts[opens], minlength=len(segments.counts)))
 
 

@@ -94,12 +94,9 @@ def write_warc(
         ending = struct.pack(_SKIPPABLE_HEADER, _EXTENSION_MAGIC, 0).decode("ascii")
         files.select(F.col("file").cast("string")).write.options(lineSep=ending, maxRecordsPerFile=1).text(path)
 
-    system, _ = filesystem.resolve(spark, path)
     for name in filesystem.names(spark, path):
         if name.endswith(".txt"):
-            old, new = (filesystem.resolve(spark, f"{path}/{n}")[1] for n in (name, name.removesuffix(".txt") + SUFFIX))
-            if not system.rename(old, new):
-                raise OSError(f"could not rename {old} to {new}")
+            filesystem.rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{SUFFIX}")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -117,7 +114,8 @@ def with_revisited_payloads(records: DataFrame) -> DataFrame:
     revisit = F.col("record_type") == "revisit"
     stored = records.where(~revisit)
     responses = stored.select(F.col("page_id").alias("refers_to"), "payload")
-    return stored.unionByName(lookup(records.where(revisit).drop("payload"), responses, "refers_to", spread_by=["page_id"]))
+    restored = lookup(records.where(revisit).drop("payload"), responses, "refers_to", spread_by=["page_id"])
+    return stored.unionByName(restored)
 
 
 def _revisits(payloads: DataFrame, min_bytes: int, workspace: Workspace) -> DataFrame:
@@ -139,7 +137,8 @@ def _archive(batches: Iterator[pa.RecordBatch], date: str, options: ArchiveOptio
         dictionary = _train(samples, options)
         compressor = zstandard.ZstdCompressor(options.level, dict_data=dictionary, write_checksum=True)
         packed = zstandard.compress(dictionary.as_bytes())
-        head = [struct.pack(_SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)), packed, *map(compressor.compress, samples)]
+        leading_frame = struct.pack(_SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)) + packed
+        head = [leading_frame, *map(compressor.compress, samples)]
         rest = _until(map(compressor.compress, records), options.file_bytes - sum(map(len, head)))
         yield pa.record_batch({"file": [b"".join(chain(head, rest))]})
 

@@ -44,7 +44,9 @@ def mixed_corpus(seed: int, originals: int = 40) -> dict[int, str | None]:
     passages = [prose(rng, words) for words in (8, 12, 25, 70)]
     texts = []
     for _ in range(originals):
-        lines = [prose(rng, rng.randrange(1, 45)) for _ in range(rng.randrange(1, 7))] + rng.sample(passages, rng.randrange(2))
+        lines = [
+            prose(rng, rng.randrange(1, 45)) for _ in range(rng.randrange(1, 7))
+        ] + rng.sample(passages, rng.randrange(2))
         text = "\n".join(rng.sample(lines, len(lines)))
         for _ in range(rng.choice((1, 1, 2, 7))):
             texts.append(text)

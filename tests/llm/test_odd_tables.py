@@ -33,33 +33,49 @@ def archived(docs):
 
 
 def embedded(docs):
-    return embedding_components(docs.withColumns({"vec_id": F.col("doc_id"), "label": F.lit(0), "embedding": F.array(F.length("text"))}))
+    return embedding_components(
+        docs.withColumns({"vec_id": F.col("doc_id"), "label": F.lit(0), "embedding": F.array(F.length("text"))})
+    )
 
 
 OPERATORS = {
     "warc": (archived, [(1, 2), (2, None), (3, None)]),
     "sharding": (lambda docs: assign_shards(docs, 1).select("shard", "slot"), [(0, 0), (0, 1), (0, 2)]),
-    "substrings": (lambda docs: remove_repeated_substrings(docs).select("doc_id", "kept_bytes"), [(1, TEXT.encode()), (2, b""), (3, b"")]),
-    "quality": (lambda docs: apply_quality_rules(docs).select("doc_id", "n_words", "kept"), [(1, 11, True), (2, 11, True), (3, 0, False)]),
+    "substrings": (
+        lambda docs: remove_repeated_substrings(docs).select("doc_id", "kept_bytes"),
+        [(1, TEXT.encode()), (2, b""), (3, b"")],
+    ),
+    "quality": (
+        lambda docs: apply_quality_rules(docs).select("doc_id", "n_words", "kept"),
+        [(1, 11, True), (2, 11, True), (3, 0, False)],
+    ),
     "token counts": (
         lambda docs: count_tokens(docs, tokenizer_file(TOKENIZER_FILE)).select("doc_id", "n_tokens"),
         [(None, 11), (1, 11), (1, 11), (2, 11), (3, 0)],
     ),
-    "packing": (lambda docs: pack_texts(docs, tokenizer_file(TOKENIZER_FILE)), [(1, 0, 11, 0, 0), (2, 0, 11, 1, 0), (3, 0, 0, None, None)]),
+    "packing": (
+        lambda docs: pack_texts(docs, tokenizer_file(TOKENIZER_FILE)),
+        [(1, 0, 11, 0, 0), (2, 0, 11, 1, 0), (3, 0, 0, None, None)],
+    ),
     "jaccard join": (jaccard_components, [(1, 7, 1), (2, 7, 1), (3, 0, 3)]),
     "embeddings": (embedded, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]),
     "bpe": (
         lambda docs: encode(docs, load_vocabulary(tokenizer_file(RANKS_FILE))).select("doc_id", "token_ids"),
         [(None, IDS), (1, IDS), (1, IDS), (2, IDS), (3, [])],
     ),
-    "lines": (lambda docs: remove_similar_lines(docs).select("doc_id", "text", "removed_lines"), [(1, TEXT, []), (2, "", [0]), (3, None, [])]),
+    "lines": (
+        lambda docs: remove_similar_lines(docs).select("doc_id", "text", "removed_lines"),
+        [(1, TEXT, []), (2, "", [0]), (3, None, [])],
+    ),
 }
 
 
 @pytest.fixture
 def odd_docs(frame):
     rows = [(None, TEXT, None), (1, TEXT, None), (1, TEXT, None), (2, TEXT, "host"), (3, None, None)]
-    return frame("doc_id int, text string, source string", rows).withColumns(dict.fromkeys(CLASHING, F.lit("in the way")))
+    return frame(
+        "doc_id int, text string, source string", rows
+    ).withColumns(dict.fromkeys(CLASHING, F.lit("in the way")))
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -75,5 +91,7 @@ def test_an_empty_table_gives_no_rows(odd_docs, name):
 
 
 def test_of_different_rows_with_one_id_the_least_text_stands(frame):
-    docs = frame("doc_id long, text string, source string", [(1, "b", "x"), (1, "a", "z"), (1, "a", "y"), (2, "c", None)])
+    docs = frame(
+        "doc_id long, text string, source string", [(1, "b", "x"), (1, "a", "z"), (1, "a", "y"), (2, "c", None)]
+    )
     assert_rows(one_per_id(docs), [(1, "a", "y"), (2, "c", None)])

@@ -18,7 +18,11 @@ def test_each_item_goes_to_the_tightest_compatible_bin(items):
     bins, expected = [], []
     for length, source, cluster in items:
         used = [sum(item[0] for item in held) for held in bins] + [0]
-        fitting = [n for n, held in enumerate(bins) if used[n] + length <= 10 and not any(source & s or cluster & c for _, s, c in held)]
+        fitting = [
+            n
+            for n, held in enumerate(bins)
+            if used[n] + length <= 10 and not any(source & s or cluster & c for _, s, c in held)
+        ]
         chosen = max(fitting, key=used.__getitem__, default=len(bins))
         bins += [[]] * (chosen == len(bins))
         bins[chosen].append((length, source, cluster))
@@ -42,10 +46,14 @@ def test_a_source_may_be_allowed_several_documents_per_bin(frame):
 def test_many_pools_with_a_hot_source_and_a_hot_cluster(frame, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_POOL", 300)
     rng = random.Random(8)
-    rows = [(n, rng.randrange(1, 150), f"s{rng.choice([0, n % 17, n % 19])}", rng.choice([-1, n, n])) for n in range(1500)]
+    rows = [
+        (n, rng.randrange(1, 150), f"s{rng.choice([0, n % 17, n % 19])}", rng.choice([-1, n, n])) for n in range(1500)
+    ]
     placed = rows_of(pack_documents(frame(SCHEMA, rows), 100))
     assert placed == rows_of(pack_documents(frame(SCHEMA, rows[::-1]).repartition(4), 100))
-    assert [row[:3] for row in placed] == [(n, at, min(100, size - at)) for n, size, *_ in rows for at in range(0, size, 100)]
+    assert [row[:3] for row in placed] == [
+        (n, at, min(100, size - at)) for n, size, *_ in rows for at in range(0, size, 100)
+    ]
 
     bins = defaultdict(list)
     for doc_id, _, length, bin_id, offset in placed:

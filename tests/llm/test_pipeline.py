@@ -30,7 +30,9 @@ def test_each_stage_catches_its_own_kind_and_leaves_clean_documents_alone(spark,
     texts = {n: f"{text}\nAll rights reserved {2000 + n}" for n, text in clean.items()} | planted
     rows = [(n, text, "en", "host", text and len(text)) for n, text in texts.items()]
     extra = {"kept": F.lit("mine"), "row": F.lit(1), "n_tokens": F.lit(None).cast("string")}
-    frame(SCHEMA, [*rows, rows[0], (None, clean[5], None, None, None)]).withColumns(extra).write.parquet(f"{data_dir}/documents.parquet")
+    frame(
+        SCHEMA, [*rows, rows[0], (None, clean[5], None, None, None)]
+    ).withColumns(extra).write.parquet(f"{data_dir}/documents.parquet")
 
     changes = [
         {**clean, 20: None},
@@ -47,7 +49,9 @@ def test_each_stage_catches_its_own_kind_and_leaves_clean_documents_alone(spark,
 
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
     packed = corpus_pipeline.run(spark, str(data_dir))
-    assert rows_of(packed.select("doc_id", "n_tokens")) == [(n, len(tokenizer.encode(text))) for n, text in texts.items()]
+    assert rows_of(packed.select("doc_id", "n_tokens")) == [
+        (n, len(tokenizer.encode(text))) for n, text in texts.items()
+    ]
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

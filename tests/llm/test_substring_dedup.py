@@ -35,7 +35,10 @@ def cut(docs, **options) -> dict:
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab" * 7, b"\xff", b"a" * 19]), max_size=30).map(b"".join), st.integers(8, 70))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"ab" * 7, b"\xff", b"a" * 19]), max_size=30).map(b"".join),
+    st.integers(8, 70),
+)
 def test_suffixes_are_sorted_to_the_depth(data, depth):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(suffix_array, "_SUFFIXES_AT_ONCE", 5)
@@ -86,7 +89,13 @@ def test_whole_characters_keeps_texts_valid(documents):
 
 def test_the_job_on_the_sample(spark, sample_dir, sample_texts):
     expected = [
-        (doc_id, size := len(sample_texts[doc_id].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            size := len(sample_texts[doc_id].encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc_id, (spans, kept) in brute_force(sample_texts, 50).items()
     ]
     assert_rows(jobs.substring_dedup(spark, sample_dir), expected)

@@ -20,7 +20,9 @@ from tests.llm.corpora import prose
 from tests.support.compare import assert_rows
 
 TRICKY = [" ", "  ", "\n", " ", " ", "à", "'", "s", "ll", "a", "é", "7", ".", "\x1c", "<|endoftext|>", "the"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=12).map("".join), min_size=1, max_size=30)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=12).map("".join), min_size=1, max_size=30
+)
 
 
 def library_encoding(path) -> tiktoken.Encoding:
@@ -70,7 +72,9 @@ def test_any_text_encodes_as_in_the_library_and_decodes_back(codec, encoding, so
 
 def test_counts_of_odd_and_long_texts(documents, texts, tokenizer, tokenizer_dir):
     counted = count_tokens(documents(texts), str(tokenizer_dir / TOKENIZER_FILE)).drop("text")
-    assert_rows(counted, [(n, len(tokenizer.encode(text or "", add_special_tokens=False))) for n, text in texts.items()])
+    assert_rows(
+        counted, [(n, len(tokenizer.encode(text or "", add_special_tokens=False))) for n, text in texts.items()]
+    )
 
 
 def test_a_vocabulary_string_that_the_merges_miss_is_no_shortcut(tokenizer):
@@ -105,7 +109,11 @@ def test_the_jobs_on_the_sample(spark, sample_dir, sample_texts, encoding):
     counts = [(n, len(text.encode()), len(ids[n]), len(ids[n]) > 512) for n, text in sample_texts.items()]
     assert_rows(jobs.token_counts(spark, sample_dir), counts)
     digests = [
-        (n, len(ids[n]), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids[n])}I", *ids[n]), text.encode())))
+        (
+            n,
+            len(ids[n]),
+            *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids[n])}I", *ids[n]), text.encode())),
+        )
         for n, text in sample_texts.items()
     ]
     assert_rows(jobs.bpe_round_trip(spark, sample_dir), digests)

@@ -22,7 +22,10 @@ def expected_records(pages: dict) -> list[tuple]:
     payloads = {page_id: (html or "").encode() for page_id, html in pages.items()}
     latest = {payloads[page_id]: page_id for page_id in sorted(pages)}
     roles = {n: ("response", None) if latest[data] == n else ("revisit", latest[data]) for n, data in payloads.items()}
-    return [(n, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), *roles[n]) for n, data in payloads.items()]
+    return [
+        (n, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), *roles[n])
+        for n, data in payloads.items()
+    ]
 
 
 def test_odd_and_long_pages_make_the_round_trip_through_many_files(spark, frame, corpus, output_dir, at_any_size):
@@ -48,7 +51,9 @@ def test_a_file_leads_with_its_dictionary_and_each_record_stands_alone(spark, sa
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(data[8 : 8 + size]))
     decompressor = zstandard.ZstdDecompressor(dictionary)
 
-    frames = [data[at : at + stored] for at, stored in rows_of(read_warc(spark, output_dir).select("offset", "stored_bytes"))]
+    frames = [
+        data[at : at + stored] for at, stored in rows_of(read_warc(spark, output_dir).select("offset", "stored_bytes"))
+    ]
     records = [decompressor.decompress(one) for one in frames]
     assert {zstandard.get_frame_parameters(one).dict_id for one in frames} == {dictionary.dict_id()} != {0}
     assert decompressor.stream_reader(data, read_across_frames=True).read() == b"".join(records)
