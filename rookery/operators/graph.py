@@ -1,13 +1,19 @@
 """Graphs given as one row per edge."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.aggregates import stack
+from rookery.operators.aggregates import stack, value_counts
 from rookery.operators.joins import lookup
-from rookery.runtime import Scratch
+from rookery.runtime import Scratch, configured, fits_broadcast
+
+# Edges are pinned in more cells than there are partitions, which evens out the partitions.
+_CELLS_PER_PARTITION = 4
 
 
 def with_end_values(edges: DataFrame, values: DataFrame, value: str, key: str = "vertex") -> DataFrame:
@@ -19,6 +25,43 @@ def with_end_values(edges: DataFrame, values: DataFrame, value: str, key: str =
     return joined
 
 
+@contextmanager
+def pinned_edges(edges: DataFrame, vertices: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives ``with_end_values`` for a loop over a written table of edges, in which the edges are never shuffled.
+
+    Unless the ``vertices`` fit a broadcast, each edge is cached in the cell of its less connected end, and a
+    value travels once to each cell that needs it. A hub's edges are thus spread over all cells.
+    """
+    if fits_broadcast(vertices):
+        yield partial(with_end_values, edges)
+        return
+    spark, ends = edges.sparkSession, F.explode(F.array("a", "b")).alias("vertex")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def attach(values: DataFrame, value: str) -> DataFrame:
+        joined, sent = cells, routes.join(values.select("vertex", value), "vertex").repartition(partitions, "cell")
+        for end in ("a", "b"):
+            joined = joined.join(sent.withColumnsRenamed({"vertex": end, value: f"{value}_{end}"}), ["cell", end])
+        return joined.drop("cell")
+
+    # The setting lets a join on cell and vertex use a partitioning by cell alone.
+    with Scratch(spark) as scratch, configured(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        degrees = scratch.write(value_counts(edges.select(ends), "vertex", name="degree"))
+        owner = F.when(F.col("degree_a") <= F.col("degree_b"), F.col("a")).otherwise(F.col("b"))
+        cell = F.pmod(F.xxhash64(owner), F.lit(_CELLS_PER_PARTITION * partitions)).alias("cell")
+        placed = scratch.write(with_end_values(edges, degrees, "degree").select(*edges.columns, cell))
+        cells = placed.repartition(partitions, "cell").persist()
+        routes = placed.select("cell", ends).distinct().repartition(partitions, "vertex").persist()
+        try:
+            # Spark relies on the partitioning of a cache only once it is filled.
+            for cached in (cells, routes):
+                cached.count()
+            yield attach
+        finally:
+            for cached in (cells, routes):
+                cached.unpersist()
+
+
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Each ``vertex`` with its ``component``, named after its smallest vertex, and that component's ``size``.
 

@@ -2,26 +2,35 @@
 
 There is one unknown per contestant, too many for one machine, so all vectors are columns of a
 written table. They are improved by L-BFGS, of which only a few inner products leave the cluster
-(Chen, Wang and Zhou, 2014). Each contestant's own curvature serves as the preconditioner.
+(Chen, Wang and Zhou, 2014). Each contestant's own curvature serves as the preconditioner. Where that
+is slow, as along a ladder of regular opponents, each circle of them is solved as a block.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName, as_column
 from rookery.functions.numbers import log_sigmoid, sigmoid
 from rookery.operators.aggregates import stack
-from rookery.operators.graph import with_end_values
+from rookery.operators.graph import connected_components, pinned_edges, with_end_values
 from rookery.runtime import Scratch
 
+log = logging.getLogger(__name__)
+
 # The moves that the search remembers. Each costs two columns in every pass, and more save hardly any passes.
 HISTORY = 3
 MAX_PASSES = 2_000
 
+# After so many passes, circles of regular opponents are looked for. One task solves a circle of up to so many.
+PLAIN_PASSES = 14
+MAX_CIRCLE = 2_048
+
 
 @dataclass(frozen=True)
 class _Point:
@@ -29,7 +38,7 @@ class _Point:
 
     Besides ``log_strength``, ``gradient`` and ``curvature``, the table holds the latest moves
     ``move_<i>`` and the drops in gradient ``drop_<i>`` that they caused, newest first. The two
-    matrices hold the inner products of the moves, and of the drops over the curvature, with each
+    matrices hold the inner products of the moves, and of the preconditioned drops, with each
     drop and, in the last column, with the gradient.
     """
 
@@ -57,25 +66,33 @@ def bradley_terry(
     """
     scratch = Scratch(results.sparkSession)
     records, pairs = _tally(results, first, second, as_column(first_points), scratch)
+    odds = (F.col("points") + prior_draws / 2) / (F.col("games") - F.col("points") + prior_draws / 2)
+    start, circles = records.select("vertex", F.log(odds).alias("log_strength")), None
 
     def evaluate(trial: DataFrame) -> _Point:
-        return _store(_with_slopes(trial, pairs, prior_draws), _is_settled(prior_draws, tolerance), scratch)
-
-    odds = (F.col("points") + prior_draws / 2) / (F.col("games") - F.col("points") + prior_draws / 2)
-    best, step = evaluate(records.select("vertex", F.log(odds).alias("log_strength"))), 1.0
-    for _ in range(MAX_PASSES):
-        if not best.unsettled:
-            scratch.release(pairs)
-            strength = F.exp("log_strength").alias("strength")
-            return records.join(best.table, "vertex").select("contestant", "games", "points", strength)
-        trial = evaluate(_moved(best, step))
-        if _improves(trial, best):
-            scratch.release(best.table)
-            best, step = trial, 1.0
-        else:
-            scratch.release(trial.table)
-            step /= 2
-    raise ArithmeticError(f"the strengths did not settle in {MAX_PASSES} passes")
+        slopes = _with_slopes(trial, with_values(trial, "log_strength"), prior_draws)
+        with Scratch(results.sparkSession) as passing:
+            scaled = _solved_in_circles(passing.write(slopes), *circles) if circles else slopes
+            return _store(scaled, _is_settled(prior_draws, tolerance), scratch)
+
+    with pinned_edges(pairs, records) as with_values:
+        best, step, passes = evaluate(start), 1.0, 1
+        while best.unsettled:
+            if passes == MAX_PASSES:
+                raise ArithmeticError(f"the strengths did not settle in {MAX_PASSES} passes")
+            if passes == PLAIN_PASSES:
+                circles = _circles(pairs.where(F.col("games") >= prior_draws), scratch)
+            trial, passes = evaluate(_moved(best, step)), passes + 1
+            if _improves(trial, best):
+                scratch.release(best.table)
+                best, step = trial, 1.0
+            else:
+                scratch.release(trial.table)
+                step /= 2
+    log.info("the strengths settled in %d passes", passes)
+    scratch.release(pairs)
+    strength = F.exp("log_strength").alias("strength")
+    return records.join(best.table, "vertex").select("contestant", "games", "points", strength)
 
 
 def _tally(
@@ -106,11 +123,11 @@ def _tally(
 
 
 def _with_slopes(trial: DataFrame, pairs: DataFrame, prior_draws: float) -> DataFrame:
-    """One pass over the pairs: add each contestant's gradient, curvature and share of the likelihood."""
+    """Add each contestant's gradient, curvature and share of the likelihood, given the pairs with their strengths."""
     logit = F.col("log_strength_a") - F.col("log_strength_b")
     won, lost = F.col("points"), F.col("games") - F.col("points")
     surprise = won * sigmoid(-logit) - lost * sigmoid(logit)
-    terms = with_end_values(pairs, trial, "log_strength").withColumns(
+    terms = pairs.withColumns(
         {
             "surprise": surprise,
             "weight": F.col("games") * sigmoid(logit) * sigmoid(-logit),
@@ -132,6 +149,36 @@ def _with_slopes(trial: DataFrame, pairs: DataFrame, prior_draws: float) -> Data
     return slopes.withColumn("drop_0", F.col("gradient_before") - F.col("gradient")).drop("gradient_before")
 
 
+def _circles(regular_pairs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The ``component`` of each contestant whom these pairs connect to not too many others, and of each such pair."""
+    found = connected_components(regular_pairs, "a", "b")
+    members = scratch.write(found.where(F.col("size") <= MAX_CIRCLE).select("vertex", "component"))
+    return members, scratch.write(regular_pairs.join(members.withColumnRenamed("vertex", "a"), "a"))
+
+
+def _solved_in_circles(slopes: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``scaled_<name>`` for the gradient and the drops: each divided by its circle's matrix of curvatures."""
+    names = [name for name in slopes.columns if name == "gradient" or name.startswith("drop_")]
+
+    def solve(circle: pa.Table, met: pa.Table) -> pa.Table:
+        circle = circle.sort_by("vertex")
+        a, b = (np.searchsorted(circle["vertex"], met[end]) for end in ("a", "b"))
+        strengths, matrix = np.array(circle["log_strength"]), np.diag(circle["curvature"])
+        matrix[a, b] = matrix[b, a] = -np.array(met["games"]) / (2 + 2 * np.cosh(strengths[a] - strengths[b]))
+        solved = np.linalg.solve(matrix, np.column_stack([circle[name] for name in names]))
+        return pa.table([circle["vertex"], *solved.T], ["vertex", *(f"scaled_{name}" for name in names)])
+
+    schema = ", ".join(["vertex bigint", *(f"scaled_{name} double" for name in names)])
+    circles = slopes.join(members, "vertex").groupBy("component").cogroup(pairs.groupBy("component"))
+    return slopes.join(circles.applyInArrow(solve, schema), "vertex", "left")
+
+
+def _preconditioned(table: DataFrame, name: str) -> str:
+    """The SQL for a gradient or a drop over the curvature: that of a circle if there is one, or else one's own."""
+    own = f"try_divide({name}, curvature)"
+    return f"coalesce(scaled_{name}, {own})" if f"scaled_{name}" in table.columns else own
+
+
 def _is_settled(prior_draws: float, tolerance: float) -> Column:
     """A condition that holds for all contestants only if the solution is within the tolerance.
 
@@ -148,7 +195,7 @@ def _store(slopes: DataFrame, is_settled: Column, scratch: Scratch) -> _Point:
     """Write a table from ``_with_slopes``, and sum it up on the way."""
     history = range(sum(name.startswith("move_") for name in slopes.columns))
     targets = [*(f"drop_{i}" for i in history), "gradient"]
-    sources = [*(f"move_{i}" for i in history), *(f"try_divide(drop_{i}, curvature)" for i in history)]
+    sources = [*(f"move_{i}" for i in history), *(_preconditioned(slopes, f"drop_{i}") for i in history)]
     products = ", ".join(f"sum({source} * {target})" for source in sources for target in targets)
     totals = Observation()
     observed = slopes.observe(
@@ -189,6 +236,6 @@ def _direction(point: _Point) -> Column:
     momentum = np.zeros(len(moves))
     for i in reversed(history):
         momentum[i] = -residual[i] - (scale * drops[i] @ residual + momentum @ moves[:, i]) / moves[i, i]
-    corrected = sum((float(residual[i]) * F.col(f"drop_{i}") for i in history), F.col("gradient"))
-    preconditioned = float(scale) * corrected / F.col("curvature")
+    terms = zip([*(f"drop_{i}" for i in history), "gradient"], scale * residual)
+    preconditioned = sum(float(factor) * F.expr(_preconditioned(point.table, name)) for name, factor in terms)
     return sum((float(momentum[i]) * F.col(f"move_{i}") for i in history), preconditioned)

@@ -1,12 +1,15 @@
+import logging
+import re
 from random import Random
 
 import pytest
 
 from rookery.operators.claims import refused_claimants
-from rookery.operators.graph import connected_components
+from rookery.operators.graph import connected_components, pinned_edges
 from rookery.operators.paired_comparisons import bradley_terry
+from rookery.runtime import materialize
 from tests.support import textbook
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 
 
 def test_components_of_a_long_chain_a_hub_and_loners(frame):
@@ -25,6 +28,26 @@ def test_strengths_settle_although_two_rivals_played_most_games(frame):
     assert_rows(strengths.select("contestant", "strength"), textbook.bradley_terry(results).items(), tolerance=0.01)
 
 
+def test_strengths_settle_along_a_ladder_of_regular_opponents(frame, caplog):
+    results = [(f"rung{n + 1}", f"rung{n}", float(game < 300)) for n in range(100) for game in range(500)]
+    with caplog.at_level(logging.INFO, "rookery"):
+        strengths = bradley_terry(frame("s string, t string, won double", results), "s", "t", "won")
+    assert_rows(strengths.select("contestant", "strength"), textbook.bradley_terry(results).items(), tolerance=0.01)
+    assert int(re.search(r"settled in (\d+) passes", caplog.text)[1]) <= 35
+
+
+def test_pinned_edges_get_their_values_without_being_shuffled(frame, as_if_large):
+    links = [(0, n) for n in range(1, 40)] + [(n, n + 1) for n in range(1, 39)]
+    edges = materialize(frame("a bigint, b bigint", links))
+    values = materialize(frame("vertex bigint, value bigint", [(n, -n) for n in range(40)]))
+    with pinned_edges(edges, values) as with_values:
+        joined = with_values(values, "value").select("a", "b", "value_a", "value_b")
+        assert_rows(joined, [(a, b, -a, -b) for a, b in links])
+        plan = plan_of(joined)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
+    assert all("REPARTITION_BY_NUM" in how for columns, how in shuffled if "a#" in columns and "b#" in columns)
+
+
 def random_claims() -> list[tuple[int, int]]:
     random = Random(5)
     return [(claimant, item) for claimant in range(150) for item in random.sample(range(120), random.randint(1, 3))]
