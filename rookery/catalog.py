@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,10 +27,13 @@ PACKAGES = (
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of every package's ``jobs`` module. Each takes a session and a data folder."""
-    modules = [import_module(f"{package}.jobs") for package in PACKAGES]
+    return {name: job for package in PACKAGES for name, job in jobs_in(import_module(f"{package}.jobs")).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, in order."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
@@ -18,20 +18,21 @@ log = logging.getLogger(__name__)
 _LAYOUTS = {"parquet": PARQUET, "csv": CSV}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name.
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run the job that the arguments name, out of ``jobs`` or else the whole catalogue.
 
     The exit status is 1 if the data break an enforced rule, and 2 for a wrong option, path, column or query.
     """
-    options = _parser().parse_args(arguments)
+    jobs = jobs or all_jobs()
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rookery").setLevel(logging.INFO)
     try:
-        _run(all_jobs()[options.job], options)
+        _run(jobs[options.job], options)
     except RuleViolation as violation:
         log.error("%s", violation)
         return 1
-    except (AnalysisException, FileNotFoundError) as mistake:
+    except (AnalysisException, FileExistsError, FileNotFoundError) as mistake:
         log.error("%s", mistake)
         return 2
     return 0
@@ -49,7 +50,7 @@ def _run(job: Job, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="the folder that holds the input tables")
     shared.add_argument("--master", help="the Spark master, unless spark-submit names one")
@@ -60,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser("rookery", description="Run one of the library's jobs on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[shared], help=summary, description=description)

@@ -9,6 +9,7 @@ from rookery.sources.tables import Table
 from tests.support.compare import assert_rows
 from tests.support.tables import add_rows, game
 
+FEATURES = "rating_diff bigint, turns bigint, rated bigint, opening_shortname string, white_experience bigint"
 CHANCES = ("game_id", "p_white", "p_black", "p_draw")
 
 
@@ -29,8 +30,7 @@ def test_the_model_is_saved_measured_and_blind_to_held_out_labels(spark, frame,
     assert_rows(Table(spark, f"{output_dir}/outcome_model_quality").read(), [(20, loss, accuracy)])
     assert accuracy >= 0.9
 
-    schema = "rating_diff bigint, turns bigint, rated bigint, opening_shortname string, white_experience bigint"
-    new_game = frame(schema, [(-(10**6), 40, 1, "Never Seen", 100)])
+    new_game = frame(FEATURES, [(-(10**6), 40, 1, "Never Seen", 100)])
     (row,) = outcome.score(load_model(spark, f"{output_dir}/outcome_model"), new_game).collect()
     assert row.predicted == "Black" and row.p_draw > 0
     assert row.p_white + row.p_black + row.p_draw == pytest.approx(1)
@@ -41,7 +41,7 @@ def test_the_model_is_saved_measured_and_blind_to_held_out_labels(spark, frame,
 
 
 def test_the_fit_converges_on_exact_features_or_fails(frame, monkeypatch):
-    schema = "rating_diff bigint, turns bigint, rated bigint, opening_shortname string, white_experience bigint, label string"
+    schema = f"{FEATURES}, label string"
     random = Random(1)
     rows = [(lead, 40, 1, f"Opening {lead % 600}", 1) for lead in range(-600, 600)]
     features = frame(schema, [(*row, "White" if random.gauss(row[0], 300) > 0 else "Black") for row in rows])
