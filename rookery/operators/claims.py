@@ -5,7 +5,7 @@ claims the keys of its rows.
 """
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import union_all
@@ -22,12 +22,14 @@ def refused_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
 
     A claimant is refused if an earlier one that was served wanted one of its items. A refused
     claimant takes nothing and so blocks nobody. Each pass serves everyone who is first in line for
-    all their items and refuses their rivals; only items that are still contested go on.
+    all their items and refuses their rivals; only items that are still contested go on. Once passes
+    stop halving them, the rest is one long chain, and is followed range by range.
     """
     scratch = Scratch(claims.sparkSession)
     named = claims.select(F.col(claimant).alias("claimant"), F.col(item).alias("item"))
     queued, refused = scratch.write(_contested(named)), []
-    while not queued.isEmpty():
+    size = queued.count()
+    while size:
         served = _first_in_every_line(queued)
         if len(refused) >= _PLAIN_PASSES:
             served = served.union(_served_along_chains(queued)).distinct()
@@ -35,7 +37,11 @@ def refused_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
         waiting = lookup(queued.drop("first"), refused[-1], "claimant", "left_anti", spread_by=["item"])
         still_queued = scratch.write(_contested(waiting))
         scratch.release(queued)
-        queued = still_queued
+        queued, size, size_before = still_queued, still_queued.count(), size
+        if len(refused) > _PLAIN_PASSES and 2 * size > size_before:
+            refused.append(_refused_range_by_range(queued, scratch))
+            break
+    scratch.release(queued)
     nobody = named.select("claimant").where(F.lit(False))
     return union_all([nobody, *refused]).toDF(claimant)
 
@@ -66,7 +72,14 @@ def _served_along_chains(queued: DataFrame) -> DataFrame:
     Whoever depends on a claimant before the range stays undecided. Claimants too large for a range
     have an odd block to themselves and are left to the plain passes.
     """
+    blocked = with_blocks(queued, [], "claimant")
+    # Exploding an empty array drops a row like a filter would, but isn't pushed into the search for the block.
+    in_range = F.when(F.coalesce(F.col(BLOCK), F.lit(0)) % 2 == 0, F.array(BLOCK))
+    ranges = blocked.select("claimant", "item", "first", F.explode(in_range).alias("range"))
+    return _walked(ranges.groupBy("range"), queued)
+
 
+def _walked(ranges: GroupedData, queued: DataFrame) -> DataFrame:
     def walk(claims: pd.DataFrame) -> pd.DataFrame:
         undecided = set(claims.loc[claims["first"] < claims["claimant"].min(), "item"])
         taken, served = set(), []
@@ -80,8 +93,25 @@ def _served_along_chains(queued: DataFrame) -> DataFrame:
                 undecided.update(items)
         return pd.DataFrame({"claimant": pd.Series(served, dtype=claims["claimant"].dtype)})
 
-    blocked = with_blocks(queued, [], "claimant")
-    # Exploding an empty array drops a row like a filter would, but isn't pushed into the search for the block.
-    in_range = F.when(F.coalesce(F.col(BLOCK), F.lit(0)) % 2 == 0, F.array(BLOCK))
-    ranges = blocked.select("claimant", "item", "first", F.explode(in_range).alias("range"))
-    return ranges.groupBy("range").applyInPandas(walk, queued.select("claimant").schema)
+    return ranges.applyInPandas(walk, queued.select("claimant").schema)
+
+
+def _refused_range_by_range(queued: DataFrame, scratch: Scratch) -> DataFrame:
+    """Serve one range of claimants after another. Only the taken items that later ones want are carried on."""
+    lasts = queued.groupBy("item").agg(F.max("claimant").alias("last"))
+    blocked = with_blocks(lookup(queued, lasts, "item", spread_by=["claimant"]), [], "claimant", profile=queued)
+    with Scratch(queued.sparkSession) as steps:
+        ordered = steps.write(blocked.fillna(0, BLOCK).orderBy(BLOCK, "item"))
+        taken, refused = ordered.select("item", "last").limit(0), []
+        for block, end in ordered.groupBy(BLOCK).agg(F.max("claimant")).orderBy(BLOCK).collect():
+            claims = ordered.where(F.col(BLOCK) == block)
+            too_late = claims.join(taken, "item", "left_semi").select("claimant").distinct()
+            served = claims.join(too_late, "claimant", "left_anti")
+            if block % 2 == 0:
+                # Everyone before the range has been dealt with, so nobody in it stays undecided.
+                alone = served.withColumn("first", F.col("claimant")).groupBy(BLOCK)
+                served = claims.join(_walked(alone, claims), "claimant")
+            refused.append(steps.write(claims.select("claimant").subtract(served.select("claimant"))))
+            granted = claims.join(refused[-1], "claimant", "left_anti").select("item", "last")
+            taken = steps.write(taken.union(granted).where(F.col("last") > end))
+        return scratch.write(union_all(refused))

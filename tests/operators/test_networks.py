@@ -7,6 +7,7 @@ import pytest
 from rookery.operators.claims import refused_claimants
 from rookery.operators.graph import connected_components, pinned_edges
 from rookery.operators.paired_comparisons import bradley_terry
+from rookery.operators.skew import MIN_PIECE_SETTING
 from rookery.runtime import materialize
 from tests.support import textbook
 from tests.support.compare import assert_rows, plan_of
@@ -63,6 +64,16 @@ def random_claims() -> list[tuple[int, int]]:
     ],
 )
 def test_claimants_fare_as_if_served_one_by_one(frame, claims):
+    assert_served_in_order(frame, claims)
+
+
+def test_a_chain_through_many_ranges_and_one_huge_claimant(frame, configure):
+    configure({MIN_PIECE_SETTING: "250"})
+    chain = [(claimant, claimant + step) for claimant in range(500) for step in (0, 1)]
+    assert_served_in_order(frame, chain + [(claimant, item) for claimant in (200, 490) for item in range(1000, 1500)])
+
+
+def assert_served_in_order(frame, claims: list[tuple[int, int]]) -> None:
     taken, refused = set(), []
     for claimant in sorted({claimant for claimant, _ in claims}):
         wanted = {item for owner, item in claims if owner == claimant}
