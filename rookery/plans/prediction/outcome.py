@@ -14,8 +14,7 @@ from rookery.runtime import small_table
 CHANCES = {winner: f"p_{winner.lower()}" for winner in WINNERS}
 MAX_ITERATIONS = 5_000
 
-# Each input varies by about 1, so that one penalty suits all: it hardly touches these, and pulls
-# the effects of rare openings to zero. The rating edge is bounded against implausible ratings.
+# The rating edge is bounded against implausible ratings.
 _INPUTS = {
     "edge": "4 * tanh(rating_diff / 800)",
     "mismatch": "abs(4 * tanh(rating_diff / 800))",
@@ -29,24 +28,20 @@ _INPUTS = {
 _NEUTRAL_GAME = {"rating_diff": 0, "turns": 60, "rated": 1, "opening_shortname": "", "white_experience": 1}
 
 
-def train(features: DataFrame, penalty: float = 0.01, tolerance: float = 1e-5) -> PipelineModel:
+def train(features: DataFrame, penalty: float = 0.01, tolerance: float = 1e-6) -> PipelineModel:
     """Fit the model to labelled games until it converges. Each opening has a weight; one it never saw adds nothing."""
     labelled = features.select(*_NEUTRAL_GAME, "label")
     neutral = small_table(features.sparkSession, [(*_NEUTRAL_GAME.values(), won) for won in WINNERS], labelled.schema)
     examples = labelled.union(neutral).withColumn("result", F.array_position(F.lit(list(WINNERS)), F.col("label")) - 1)
     formulas = ", ".join(f"CAST({formula} AS double) AS {name}" for name, formula in _INPUTS.items())
     stages = [
-        SQLTransformer(statement=f"SELECT *, {formulas} FROM __THIS__"),
-        StringIndexer(inputCol="opening_shortname", outputCol="opening_number", handleInvalid="keep"),
+        # The brackets are there because a feature's name must not be empty.
+        SQLTransformer(statement=f"SELECT *, {formulas}, '[' || opening_shortname || ']' AS bracketed FROM __THIS__"),
+        StringIndexer(inputCol="bracketed", outputCol="opening_number", handleInvalid="keep"),
         OneHotEncoder(inputCol="opening_number", outputCol="opening"),
         VectorAssembler(inputCols=[*_INPUTS, "opening"], outputCol="features"),
         LogisticRegression(
-            labelCol="result",
-            family="multinomial",
-            regParam=penalty,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=tolerance,
+            labelCol="result", family="multinomial", regParam=penalty, maxIter=MAX_ITERATIONS, tol=tolerance
         ),
     ]
     model = Pipeline(stages=stages).fit(examples)
