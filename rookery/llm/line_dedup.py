@@ -49,6 +49,9 @@ POSTINGS_PER_BUCKET = 400_000
 # How many neighbours of a posting the first pass examines. It decides how much is left to the second, no result.
 FIRST_PASS_WINDOW = 256
 
+# Each names two lines, which makes a broadcast of 100 MB at most.
+MAX_BROADCAST_CANDIDATES = 1_000_000
+
 _SLAB_BYTES = 2**20
 
 
@@ -109,7 +112,7 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, ratio: Fraction, workspac
     matched = workspace.write(_verified(nearest.dropna(subset="a"), texts, ratio, workspace))
 
     doubted = nearest.where("in_doubt").select("b.*").join(matched, ["doc_id", "number"], "left_anti")
-    pending = workspace.write(lines.join(doubted, ["doc_id", "number"], "left_semi"))
+    pending = workspace.write(lines.join(_sent_if_few(doubted, nearest.count()), doubted.columns, "left_semi"))
     if pending.isEmpty():
         return matched
     everyone = _in_role(lines, INDEXED).unionByName(_in_role(pending, PROBING))
@@ -117,6 +120,11 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, ratio: Fraction, workspac
     return matched if rest.isEmpty() else matched.union(_verified(rest, texts, ratio, workspace))
 
 
+def _sent_if_few(rows: DataFrame, candidates: int) -> DataFrame:
+    """Few lines have a candidate, so as a rule their numbers can travel in place of all lines or texts."""
+    return F.broadcast(rows) if candidates <= MAX_BROADCAST_CANDIDATES else rows
+
+
 def _in_role(lines: DataFrame, role: int) -> DataFrame:
     return lines.withColumn("role", F.lit(role))
 
@@ -163,6 +171,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, ratio: Fraction, workspac
         pairs = zip(map(word_set, lefts.to_pylist()), map(word_set, rights.to_pylist()))
         return pa.array([len(a & b) * ratio.denominator >= len(a | b) * ratio.numerator for a, b in pairs], pa.bool_())
 
-    wanted = workspace.write(texts.join(ends, "doc_id").select(F.inline(let(F.split("text", "\n"), pick))))
+    sources = texts.join(_sent_if_few(ends, candidates.count()), "doc_id")
+    wanted = workspace.write(sources.select(F.inline(let(F.split("text", "\n"), pick))))
     both = with_end_values(candidates.select("a", "b"), wanted, "words", key="line")
     return both.where(similar(utf8("words_a"), utf8("words_b"))).select("b.*")

@@ -14,7 +14,9 @@ def brute_force(texts: dict, percent: int = 80) -> list[tuple]:
         lines, removed = (texts[doc_id] or "").split("\n"), []
         for number, line in enumerate(lines):
             if words := frozenset(line.encode().lower().split()):
-                if any((100 + percent) * len(words & other) >= percent * (len(words) + len(other)) for other in earlier):
+                if any(
+                    (100 + percent) * len(words & other) >= percent * (len(words) + len(other)) for other in earlier
+                ):
                     removed.append(number)
                 earlier.add(words)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -30,6 +32,7 @@ def test_equals_brute_force(documents, corpus, percent):
 @pytest.mark.parametrize(("cell_lines", "window"), [(4, 256), (16_384, 1)])
 def test_the_second_pass_finds_what_the_first_cannot_see(documents, monkeypatch, cell_lines, window):
     monkeypatch.setattr(line_dedup, "LINES_PER_CELL", cell_lines)
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_CANDIDATES", cell_lines)
     monkeypatch.setattr(line_dedup, "FIRST_PASS_WINDOW", window)
     rng = random.Random(4)
     common = prose(rng, 20)
@@ -45,7 +48,9 @@ def test_the_threshold_is_inclusive_and_a_removed_line_still_counts_as_earlier(d
 
 def test_very_long_lines_are_verified_on_their_words(documents):
     words = [f"w{n}" for n in range(30_000)]
-    texts = {n: " ".join(words[start:stop]) for n, (start, stop) in enumerate([(0, 9000), (1001, 10_001), (2001, 11_001)])}
+    texts = {
+        n: " ".join(words[start:stop]) for n, (start, stop) in enumerate([(0, 9000), (1001, 10_001), (2001, 11_001)])
+    }
     assert_rows(remove_similar_lines(documents(texts)).drop("text"), [(0, []), (1, []), (2, [0])])
 
 
