@@ -25,7 +25,7 @@ class FrequencyTable(NamedTuple):
 
     def level(self, tokens: np.ndarray) -> np.ndarray:
         """A small number that grows with each token's frequency."""
-        return self.levels[(tokens % np.uint64(SLOTS)).view(np.int64)]
+        return self.levels[_slots(tokens)]
 
     def at_most(self, tokens: np.ndarray | None = None) -> np.ndarray:
         """An upper bound on the count of each token, or of each slot."""
@@ -39,7 +39,7 @@ def count_frequencies(rows: DataFrame, tokens_of: Callable[[pa.RecordBatch], Ite
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for tokens in (tokens for batch in batches for tokens in tokens_of(batch)):
-            np.add.at(counts, (tokens % np.uint64(SLOTS)).view(np.int64), 1)
+            np.add.at(counts, _slots(tokens), 1)
         slots = np.flatnonzero(counts != 0)
         yield pack((slots % reducers).astype(np.uint16), {"slot": slots // reducers, "count": counts[slots]}, _FIELDS)
 
@@ -55,3 +55,7 @@ def count_frequencies(rows: DataFrame, tokens_of: Callable[[pa.RecordBatch], Ite
     for bucket, levels in parts.applyInArrow(add_up, "bucket long, levels binary").collect():
         table[bucket::reducers] = np.frombuffer(levels, np.uint8)
     return FrequencyTable(table)
+
+
+def _slots(tokens: np.ndarray) -> np.ndarray:
+    return tokens.view(np.int64) & (SLOTS - 1)

@@ -43,6 +43,8 @@ POSTING = {
 # A posting may be matched (INDEXED), may look for a match (PROBING), and may miss some of its token's (SPLIT).
 INDEXED, PROBING, SPLIT = 1, 2, 4
 
+# A token is its word's level of frequency, followed by so many bits of its hash.
+_HASH_BITS = 64 - LEVEL_BITS
 _PAIRS_AT_ONCE = 2**18
 
 
@@ -55,7 +57,7 @@ def describe_lines(doc_ids: np.ndarray, texts: list[bytes], rarity: FrequencyTab
     numbered = [{line: number for number, line in reversed(list(enumerate(text.split(b"\n"))))} for text in texts]
     lines = [line for of_text in numbered for line in of_text]
     words, counts = hashed_words(lines)
-    ranked = rarity.level(words).astype(np.uint64) << np.uint64(64 - LEVEL_BITS) | words % np.uint64(2 ** (64 - LEVEL_BITS))
+    ranked = rarity.level(words).astype(np.uint64) << np.uint64(_HASH_BITS) | words & np.uint64(2**_HASH_BITS - 1)
     tokens, sizes = sorted_sets(ranked, counts)
 
     bounds, classes = bounds_of(sizes), tokens >> np.uint64(32)
@@ -130,9 +132,15 @@ def find_candidates(postings: Records, ratio: Fraction, window: int | None) -> I
         firsts = np.maximum(firsts, stops - window)
 
     indexed, probing = take(postings, index), take(postings, probes)
+    most_differing = np.minimum(size * ratio.denominator // ratio.numerator - size, 64).astype(np.uint8)
     for some in slabs(stops - firsts, _PAIRS_AT_ONCE):
         counts = stops[some] - firsts[some]
-        later, earlier, distance = _filter(probing, indexed, some.start + owners_of(counts), ranges(firsts[some], counts), ratio)
+        earlier = ranges(firsts[some], counts)
+        # Half the bits against the loosest bound rule out nearly all pairs, at a quarter of the cost.
+        differing = np.bitwise_count(np.repeat(probing["bits_0"][some], counts) ^ indexed["bits_0"][earlier])
+        near = np.flatnonzero(differing <= np.repeat(most_differing[some], counts))
+        later = some.start + np.searchsorted(np.cumsum(counts), near, "right")
+        later, earlier, distance = _filter(probing, indexed, later, earlier[near], ratio)
         if window:
             starts, found = runs_of(later)
             nearest = np.lexsort((distance, later))[starts]
