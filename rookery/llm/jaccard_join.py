@@ -38,7 +38,7 @@ PAIRS_PER_POSTING = 64
 
 POSTINGS_PER_SALT = 512
 _BYTES_PER_WORD = 6
-_POSTING = ("doc_id", "size", "remaining", "matches", "component")
+_POSTING = ("doc_id", "size", "remaining", "component")
 
 
 def jaccard_components(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -138,7 +138,7 @@ def _connect(sets: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFram
         last = attempt > 0 and (pairs <= affordable or 2 * pairs > pairs_before)
 
         live = lookup(postings, contested, "shingle", "inner", spread_by=["doc_id"], profile=prefixes)
-        candidates = workspace.write(_candidates(_across_groups(live) if last else live, ratio))
+        candidates = workspace.write(_across_groups(live, prefixes, ratio, workspace) if last else _with_leaders(live))
         links.append(workspace.write(_verified(candidates, sets, ratio)))
         labels = workspace.write(component_ids(union_all(links)))
         if last:
@@ -149,10 +149,13 @@ def _connect(sets: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFram
 
 def _contested_shingles(postings: DataFrame, rank: Column) -> DataFrame:
     """The shingles in the prefixes of several groups: their leader as ``other``, and how many ``pairs`` cross."""
-    leader = F.min(F.struct(rank.alias("rank"), F.struct(*_POSTING).alias("posting")))
-    per_group = postings.groupBy("shingle", "component").agg(F.count("*").alias("members"), leader.alias("leader"))
+    leader = F.min(F.struct(rank.alias("rank"), F.struct("doc_id", "matches", "component").alias("posting")))
+    per_group = postings.groupBy("shingle", "component").agg(
+        F.count("*").alias("members"), F.min("size").alias("smallest"), leader.alias("leader")
+    )
     per_shingle = per_group.groupBy("shingle").agg(
         F.sum("members").alias("postings"),
+        F.min("smallest").alias("smallest"),
         F.max_by("component", "members").alias("largest"),
         F.min("leader")["posting"].alias("other"),
         ((F.pow(F.sum("members"), 2) - F.sum(F.pow("members", 2))) / 2).alias("pairs"),
@@ -160,29 +163,40 @@ def _contested_shingles(postings: DataFrame, rank: Column) -> DataFrame:
     return per_shingle.where(F.col("pairs") > 0)
 
 
-def _across_groups(live: DataFrame) -> DataFrame:
-    """Each posting outside its shingle's largest group, beside each ``other`` posting that it has yet to meet."""
-    salts = F.ceil(F.col("postings") / POSTINGS_PER_SALT)
-    outsiders = live.where(F.col("component") != F.col("largest"))
-    probes = outsiders.select("shingle", "largest", *_POSTING, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
-    own_salt = F.pmod(F.xxhash64("doc_id"), salts).alias("salt")
-    index = live.select("shingle", own_salt, F.struct(*_POSTING).alias("other"))
-    once = (F.col("other.component") == F.col("largest")) | (F.col("other.doc_id") < F.col("doc_id"))
-    return probes.join(index, ["shingle", "salt"]).where(once)
+def _with_leaders(live: DataFrame) -> DataFrame:
+    """The documents ``b`` that meet a leader ``a`` of another group on as many shingles as their prefixes promise."""
+    met = live.where(F.col("component") != F.col("other.component"))
+    pairs = met.groupBy(F.col("other.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    enough = F.count("*") >= F.max(F.least("matches", "other.matches"))
+    return pairs.agg(enough.alias("enough")).where("enough").select("a", "b")
 
 
-def _candidates(met: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs that meet on as many shingles as the shorter of their prefixes promises.
+def _across_groups(live: DataFrame, prefixes: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFrame:
+    """Every pair from two groups whose prefixes share as many shingles as the shorter one promises.
 
-    A meeting counts only if both documents have enough shingles left after it to reach the threshold.
+    A pair is formed only on a shingle that leaves both documents enough others to reach the threshold, as
+    their first common one must. The rest of the prefixes can confirm a pair, but makes no new ones.
     """
-    required = F.least("matches", "other.matches")
-    overlap = _at_least(F.col("size") + F.col("other.size"), ratio / (1 + ratio))
-    in_time = F.least("remaining", "other.remaining") + required - 1 >= overlap
-    counting = met.where((F.col("component") != F.col("other.component")) & in_time)
-    ends = "doc_id", "other.doc_id"
-    pairs = counting.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return pairs.agg((F.count("*") >= F.max(required)).alias("enough")).where("enough").select("a", "b")
+
+    def in_time(remaining: Column, partner_size: Column) -> Column:
+        return remaining >= _at_least(F.col("size") + partner_size, ratio / (1 + ratio))
+
+    early = live.where(in_time(F.col("remaining"), F.col("smallest")))
+    salts = F.ceil(F.col("postings") / POSTINGS_PER_SALT)
+    # Each pair has an end outside the shingle's largest group, so that group never meets itself.
+    outsiders = early.where(F.col("component") != F.col("largest"))
+    probes = outsiders.select("shingle", "largest", *_POSTING, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    own_salt = F.pmod(F.xxhash64("doc_id"), salts).alias("salt")
+    index = early.select("shingle", own_salt, F.struct(*_POSTING).alias("other"))
+    once = (F.col("other.component") == F.col("largest")) | (F.col("other.component") < F.col("component"))
+    both_early = in_time(F.least("remaining", "other.remaining"), F.col("other.size"))
+    met, ends = probes.join(index, ["shingle", "salt"]).where(once & both_early), ("doc_id", "other.doc_id")
+    pairs = workspace.write(met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct())
+
+    prefix = F.struct(F.first("matches").alias("matches"), F.collect_list("shingle").alias("shingles"))
+    both = with_end_values(pairs, prefixes.groupBy("doc_id").agg(prefix.alias("prefix")), "prefix", key="doc_id")
+    shared = F.size(F.array_intersect("prefix_a.shingles", "prefix_b.shingles"))
+    return both.where(shared >= F.least("prefix_a.matches", "prefix_b.matches")).select("a", "b")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
