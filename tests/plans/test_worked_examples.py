@@ -6,9 +6,11 @@ from itertools import count
 import pytest
 
 from rookery.operators.constraints import RuleViolation
+from rookery.plans.catalogue import jobs as catalogue
 from rookery.plans.climate import jobs as climate
 from rookery.plans.games import jobs as games
 from rookery.plans.players import jobs as players
+from rookery.plans.registry import jobs as registry
 from rookery.plans.star import jobs as star
 from rookery.sources.tables import Table
 from tests.support.compare import assert_rows
@@ -95,6 +97,96 @@ def test_the_first_of_the_shortest_games_is_shown(ask):
     assert_rows(shortest, [tuple(game(3, turns=-1).values())])
 
 
+def test_equal_ratings_and_odd_winners_count_against_the_favourite(ask):
+    others = times(1, black_rating=1500), times(1, winner=None), times(13, winner="Black"), times(3, winner="Draw")
+    assert_rows(ask(games.favourite_win_rate, times(1), *others, times(1, white_rating=None)), [(16, 1, 6.3)])
+
+
+def test_whites_win_rate_counts_every_other_result_against_it(ask):
+    rates = ask(games.white_win_rate_by_rated, times(1), times(31, winner="white"), times(1, rated=None))
+    assert_rows(rates, [(True, 32, 1, 3.13)])
+
+
+def test_lengths_at_the_edges_of_their_classes(ask):
+    shares = ask(games.game_length_shares, [{"turns": turns} for turns in (4, 5, 19, 20, 40, 41, None, 300)])
+    assert_rows(shares, [("Short", 3, 37.5, 1), ("Medium", 2, 25.0, 0), ("Long", 3, 37.5, 0)])
+
+
+def test_rating_groups_include_their_upper_edge(ask):
+    ratings = [{"white_rating": rating} for rating in (0, 1400, 1401, 1800, 3001)]
+    table = ask(games.rating_group_crosstab, ratings, times(1, white_rating=3000, winner="Draw"))
+    expected = [("low", 1, 0, 0, 0.75, 0.0, 0.25), ("medium", 2, 0, 0, 1.5, 0.0, 0.5)]
+    assert_rows(table, [*expected, ("high", 0, 0, 1, 0.75, 0.0, 0.25)])
+
+
+def test_a_value_on_the_fence_is_no_outlier(ask):
+    boxes = ask(games.turns_box_by_status, [{"turns": turns} for turns in (6, 10, 11, 12, 15)])
+    assert_rows(boxes, [("Mate", 5, 10.0, 11.0, 12.0, 10.0, 15.0, 1)])
+
+
+def test_families_that_tie_go_to_the_smaller_name(ask):
+    names = [{"opening_fullname": name} for name in ("amber", "amber: X", "Birch\t: X", " Birch")]
+    assert_rows(ask(games.top_family_per_winner, names), [("White", "Birch", 2)])
+
+
+def test_clocks_are_grouped_by_their_numbers(ask):
+    lost_on_time = times(1, time_increment="05+3", turns=None, victory_status="Out of Time")
+    clocks = ask(
+        games.time_control_summary, times(1, time_increment="5 + 3"), lost_on_time, times(1, time_increment="5")
+    )
+    assert_rows(clocks, [(5, 3, 2, 40.0, 50.0, 0.0)])
+
+
+def test_only_whole_move_texts_of_different_games_repeat(ask):
+    repeated = ask(
+        games.repeated_move_sequences, [{"moves": moves} for moves in ("e4", "e4 ", "e4", "e4 e5", None, None)]
+    )
+    assert_rows(repeated, [(1, 3, 2, "e4")])
+
+
+def test_a_code_keeps_its_first_name_however_rare(ask):
+    assert_rows(ask(games.opening_name_conflicts, times(1, opening_fullname="Z"), times(3)), [("A00", 2, 4, "Z", 3)])
+
+
+def test_a_game_against_oneself_is_a_win_and_a_loss(ask):
+    alone = [{"black_id": "ann", "opening_code": code} for code in ("B", "A")]
+    assert_rows(ask(players.player_career_summary, alone), [("ann", 4, 2, 0, 2, 1, 1400, 1500, "A")])
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (registry.registry_coverage, [(3, 1, 2)]),
+        (registry.country_scoreboard, [("Germany", 1, 1, 1, 0, 100.0, 1500.0), (None, 3, 5, 2, 0, 40.0, 1440.0)]),
+        (registry.country_spellings, [("DE", "Germany", True, 1), ("de", "de", False, 1), (None, None, False, 1)]),
+    ],
+)
+def test_names_and_countries_match_exactly(ask, data_dir, job, expected):
+    accounts = [("ann", "DE"), ("ann", "de"), ("cy", None)]
+    add_rows(data_dir, "player_registry", [{"username": name, "country": country} for name, country in accounts])
+    assert_rows(ask(job, [{"white_id": name} for name in ("ann", "Ann", "cy")]), expected)
+
+
+def test_countries_split_only_at_a_comma_with_a_space(spark, data_dir):
+    add_rows(data_dir, "titles", [{"title_id": 1, "country": "B, B, A,C, "}, {"title_id": 2}])
+    assert_rows(catalogue.top_title_countries(spark, str(data_dir)), [(1, "B", 2), (2, "", 1), (3, "A,C", 1)])
+
+
+def test_titles_count_from_2013_to_2021_if_their_date_exists(spark, data_dir):
+    dates = ["December 31, 2012", " JANUARY 1, 2013", "December 31, 2021", "January 1, 2022", "February 29, 2021"]
+    add_rows(data_dir, "titles", [{"title_id": n, "type": "Movie", "date_added": day} for n, day in enumerate(dates)])
+    assert_rows(catalogue.titles_added_per_year(spark, str(data_dir)), [(2013, 1, 0, 0), (2021, 1, 0, 0)])
+
+
+def test_zero_is_below_the_baseline_and_the_first_peak_is_the_hottest(spark, data_dir):
+    means = {1900: 0.0, 1901: math.nan, 1950: 3.0, 2000: 3.0}
+    rows = [{"station_id": 1, "source": "GISTEMP", "year": year, "mean": mean} for year, mean in means.items()]
+    add_rows(data_dir, "temp_annual", rows)
+    early = [(1, 1900, 0.0, 0.0, None, 0.0, False), (1, 1901, None, 0.0, None, None, False)]
+    late = [(1, 1950, 3.0, 1.5, 3.0, None, True), (1, 2000, 3.0, 2.0, 3.0, None, False)]
+    assert_rows(climate.annual_anomaly_trend(spark, str(data_dir)), early + late)
+
+
 def test_a_root_makes_squares_symmetric(ask):
     skews = ask(games.skew_by_transform, [{"turns": root**2} for root in (1, 2, 3)]).where("measure = 'turns'")
     # The deviations of 1, 4 and 9 are -11/3, -2/3 and 13/3, and their sample variance is 49/3.

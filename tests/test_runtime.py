@@ -1,7 +1,9 @@
 import pytest
 
+from rookery.plans.star import jobs as star
 from rookery.runtime import SHARED_DIR_SETTING, Scratch, run_together, shared_dir
 from tests.support.compare import assert_rows
+from tests.support.tables import add_rows, delivery, game
 
 
 @pytest.fixture
@@ -31,3 +33,12 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_an_append_frees_its_scratch_tables_and_a_question_needs_none(run, name_shared_folder, data_dir, tmp_path):
+    name_shared_folder(str(tmp_path / "shared"))
+    add_rows(data_dir, "games_raw", [game(1)])
+    add_rows(data_dir, "game_feed", [delivery(1, 2)])
+    run(star.feed_batch_append)
+    assert run(star.winner_shares).collect() == [("White", 2, 100.0)]
+    assert not list((tmp_path / "shared").iterdir())
