@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rookery.llm.arrays import list_column, mix, ranges, runs_of, text_slabs
 from rookery.llm.frames import utf8
-from rookery.llm.packed import Fields, bucket_count, bucket_of, pack, packed_schema, unpack
+from rookery.llm.packed import Fields, bucket_count, bucket_of, pack, packed_schema, take, unpack
 
 # Given texts, returns the well-mixed 64-bit keys of all of them in order, and how many each has.
 KeysOf = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -22,38 +22,43 @@ KeysOf = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 KEYS_PER_BUCKET = 1_000_000
 SLAB_BYTES = 2 * 2**20
 
-_COUNTED = {"fingerprint": np.uint32, "doc_id": np.int64}
+_DEALT = {"fingerprint": np.uint32}
+_COUNTED = {"doc_id": np.int64}
 _LOCATED = {**_COUNTED, "position": np.int32}
 _KNOWN_REPEAT = 0
 
 
 def count_repeated_keys(docs: DataFrame, keys_of: KeysOf, expected_keys: float) -> DataFrame:
     """Each ``doc_id`` that has repeated keys, and their number ``n_repeated``."""
-    found = _repeated_keys(docs, keys_of, expected_keys, _COUNTED, "doc_id long, n long")
-    return found.groupBy("doc_id").agg(F.sum("n").alias("n_repeated"))
+    return _repeated_keys(docs, keys_of, expected_keys, _COUNTED, "doc_id long, n_repeated long")
 
 
 def locate_repeated_keys(docs: DataFrame, keys_of: KeysOf, expected_keys: float) -> DataFrame:
     """Each ``doc_id`` that has repeated keys, and as ``repeated`` their ascending positions among its keys."""
-    found = _repeated_keys(docs, keys_of, expected_keys, _LOCATED, "doc_id long, positions array<int>")
-    return found.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("repeated"))
+    return _repeated_keys(docs, keys_of, expected_keys, _LOCATED, "doc_id long, repeated array<int>")
 
 
 def _repeated_keys(docs: DataFrame, keys_of: KeysOf, expected_keys: float, fields: Fields, schema: str) -> DataFrame:
     buckets = bucket_count(expected_keys, KEYS_PER_BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
-    deal = partial(_deal_keys, keys_of=keys_of, buckets=buckets, fields=fields)
-    dealt = docs.select("doc_id", utf8().alias("text")).mapInArrow(deal, packed_schema(fields))
+    deal = partial(_deal_keys, keys_of=keys_of, buckets=buckets, fields={**_DEALT, **fields})
+    dealt = docs.select("doc_id", utf8().alias("text")).mapInArrow(deal, packed_schema({**_DEALT, **fields}))
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = unpack(batches, fields)
+    def send_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = unpack(batches, {**_DEALT, **fields})
         order, fingerprints = _sort_fingerprints(keys["fingerprint"])
         _, counts = runs_of(fingerprints)
-        repeated = np.sort(order[np.repeat(counts > 1, counts) | (fingerprints == _KNOWN_REPEAT)])
-        starts, counts = runs_of(keys["doc_id"][repeated])
-        found = {"positions": list_column(keys["position"][repeated], counts)} if "position" in keys else {"n": counts}
-        yield pa.record_batch({"doc_id": keys["doc_id"][repeated[starts]], **found})
+        repeated = take(keys, np.sort(order[np.repeat(counts > 1, counts) | (fingerprints == _KNOWN_REPEAT)]))
+        yield pack(_home_of(repeated["doc_id"], buckets), repeated, fields)
 
-    return dealt.groupBy("bucket").applyInArrow(report, schema)
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = unpack(batches, fields)
+        keys = take(keys, np.lexsort(list(keys.values())[::-1]))
+        starts, counts = runs_of(keys["doc_id"])
+        found = {"repeated": list_column(keys["position"], counts)} if "position" in keys else {"n_repeated": counts}
+        yield pa.record_batch({"doc_id": keys["doc_id"][starts], **found})
+
+    returned = dealt.groupBy("bucket").applyInArrow(send_back, packed_schema(fields))
+    return returned.groupBy("bucket").applyInArrow(report, schema)
 
 
 def _deal_keys(
@@ -72,11 +77,15 @@ def _deal_keys(
             order = np.argsort(keys)
             ascending = keys[order]
             surplus = order[2:][ascending[2:] == ascending[:-2]]
-            bucket[surplus] = bucket_of(mix(doc_ids[surplus].view(np.uint64)), buckets)
+            bucket[surplus] = _home_of(doc_ids[surplus], buckets)
             fingerprints[surplus] = _KNOWN_REPEAT
             yield pack(bucket, {"fingerprint": fingerprints, "doc_id": doc_ids, "position": ranges(0, counts)}, fields)
 
 
+def _home_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return bucket_of(mix(doc_ids.astype(np.uint64)), buckets)
+
+
 def _sort_fingerprints(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts them, and the sorted values: one plain sort is far quicker than an argsort."""
     tagged = np.sort(fingerprints.astype(np.uint64) << np.uint64(32) | np.arange(len(fingerprints), dtype=np.uint64))
