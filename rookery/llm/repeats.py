@@ -41,7 +41,9 @@ def locate_repeated_keys(docs: DataFrame, keys_of: KeysOf, expected_keys: float)
 def _repeated_keys(docs: DataFrame, keys_of: KeysOf, expected_keys: float, fields: Fields, schema: str) -> DataFrame:
     buckets = bucket_count(expected_keys, KEYS_PER_BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
     deal = partial(_deal_keys, keys_of=keys_of, buckets=buckets, fields={**_DEALT, **fields})
-    dealt = docs.select("doc_id", utf8().alias("text")).mapInArrow(deal, packed_schema({**_DEALT, **fields}))
+    # Where a key goes depends on its slab, so a task that runs again must form the same slabs.
+    texts = docs.select("doc_id", utf8().alias("text")).sortWithinPartitions("doc_id")
+    dealt = texts.mapInArrow(deal, packed_schema({**_DEALT, **fields}))
 
     def send_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = unpack(batches, {**_DEALT, **fields})
