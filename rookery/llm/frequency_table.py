@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rookery.llm.packed import pack, packed_schema, unpack
+from rookery.llm.packed import PackedShuffle
 
 # Tokens share slots by the low bits of their hash. At one byte per slot the table has 4 MB at any corpus size.
 SLOTS = 2**22
@@ -15,7 +15,6 @@ LEVEL_BITS = 6
 
 _CEILINGS = np.ceil(2 ** (np.arange(2**LEVEL_BITS) * 0.75)).astype(np.int64) - 1
 _MOST_REDUCERS = 1024
-_FIELDS = {"slot": np.int32, "count": np.int64}
 
 
 class FrequencyTable(NamedTuple):
@@ -35,22 +34,23 @@ class FrequencyTable(NamedTuple):
 def count_frequencies(rows: DataFrame, tokens_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> FrequencyTable:
     """Count the 64-bit tokens of all rows. Each task sums its own before anything is shuffled."""
     reducers = min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_REDUCERS)
+    shuffle = PackedShuffle({"slot": np.int32, "count": np.int64}, reducers)
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for tokens in (tokens for batch in batches for tokens in tokens_of(batch)):
             np.add.at(counts, _slots(tokens), 1)
         slots = np.flatnonzero(counts != 0)
-        yield pack((slots % reducers).astype(np.uint16), {"slot": slots // reducers, "count": counts[slots]}, _FIELDS)
+        yield shuffle.pack(slots % reducers, {"slot": slots // reducers, "count": counts[slots]})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(range(key[0].as_py(), SLOTS, reducers)), np.int64)
-        for part in (unpack([batch], _FIELDS) for batch in batches):
+        for part in (shuffle.unpack([batch]) for batch in batches):
             np.add.at(counts, part["slot"], part["count"])
         levels = np.searchsorted(_CEILINGS[:-1], counts).astype(np.uint8)
         yield pa.record_batch({"bucket": [key[0].as_py()], "levels": [levels.tobytes()]})
 
-    parts = rows.mapInArrow(count_in_task, packed_schema(_FIELDS)).groupBy("bucket")
+    parts = shuffle.groups(rows.mapInArrow(count_in_task, shuffle.schema()))
     table = np.zeros(SLOTS, np.uint8)
     for bucket, levels in parts.applyInArrow(add_up, "bucket long, levels binary").collect():
         table[bucket::reducers] = np.frombuffer(levels, np.uint8)

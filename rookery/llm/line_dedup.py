@@ -34,12 +34,12 @@ from rookery.llm.line_filters import (
     LINES,
     POSTING,
     PROBING,
-    deal_postings,
     describe_lines,
     find_candidates,
+    make_postings,
     prefix_tokens,
 )
-from rookery.llm.packed import bucket_count, packed_schema, unpack
+from rookery.llm.packed import PackedShuffle, bucket_count
 from rookery.llm.words import hashed_words, word_set
 from rookery.operators.graph import with_end_values
 
@@ -71,7 +71,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         lines = workspace.write(_distinct_lines(texts, ratio))
         matched = _matched_lines(lines, texts, ratio, workspace).withColumnRenamed("number", "matched")
         listed = lines.select("doc_id", "number").unionByName(matched, allowMissingColumns=True).groupBy("doc_id")
-        kept = Workspace(spark).write(listed.agg(F.array_except(*map(F.collect_list, ("number", "matched"))).alias("kept")))
+        survivors = F.array_except(F.collect_list("number"), F.collect_list("matched"))
+        kept = Workspace(spark).write(listed.agg(survivors.alias("kept")))
 
     joined, name = attach(docs, kept)
 
@@ -108,7 +109,8 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, ratio: Fraction, workspac
     indexed = _prefix_frequencies(lines)
     neighbours = _candidates(_in_role(lines, INDEXED | PROBING), ratio, indexed)
     in_doubt = F.bool_or("unsettled") | ~F.min("a").eqNullSafe(F.max("a"))
-    nearest = workspace.write(neighbours.groupBy("b").agg(F.min_by("a", "distance").alias("a"), in_doubt.alias("in_doubt")))
+    best = neighbours.groupBy("b").agg(F.min_by("a", "distance").alias("a"), in_doubt.alias("in_doubt"))
+    nearest = workspace.write(best)
     matched = workspace.write(_verified(nearest.dropna(subset="a"), texts, ratio, workspace))
 
     doubted = nearest.where("in_doubt").select("b.*").join(matched, ["doc_id", "number"], "left_anti")
@@ -116,7 +118,8 @@ def _matched_lines(lines: DataFrame, texts: DataFrame, ratio: Fraction, workspac
     if pending.isEmpty():
         return matched
     everyone = _in_role(lines, INDEXED).unionByName(_in_role(pending, PROBING))
-    rest = workspace.write(_candidates(everyone, ratio, indexed, _prefix_frequencies(pending)).select("a", "b").distinct())
+    all_candidates = _candidates(everyone, ratio, indexed, _prefix_frequencies(pending))
+    rest = workspace.write(all_candidates.select("a", "b").distinct())
     return matched if rest.isEmpty() else matched.union(_verified(rest, texts, ratio, workspace))
 
 
@@ -140,17 +143,20 @@ def _candidates(
     cell_lines, window = LINES_PER_CELL, None if probing else FIRST_PASS_WINDOW
     postings = indexed.at_most().astype(float)
     if probing:
-        postings = postings * np.ceil(probing.at_most() / cell_lines) + probing.at_most() * np.ceil(postings / cell_lines)
+        probes = probing.at_most()
+        postings = postings * np.ceil(probes / cell_lines) + probes * np.ceil(postings / cell_lines)
     buckets = bucket_count(postings.sum(), POSTINGS_PER_BUCKET, lines.sparkSession.sparkContext.defaultParallelism)
+    shuffle = PackedShuffle(POSTING, buckets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from deal_postings(batch, indexed, probing, cell_lines, buckets)
+            for made in make_postings(batch, indexed, probing, cell_lines):
+                yield shuffle.pack(shuffle.bucket_of(made["cell"]), made)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from find_candidates(unpack(batches, POSTING), ratio, window)
+        yield from find_candidates(shuffle.unpack(batches), ratio, window)
 
-    found = lines.mapInArrow(deal, packed_schema(POSTING)).groupBy("bucket").applyInArrow(search, CANDIDATES)
+    found = shuffle.groups(lines.mapInArrow(deal, shuffle.schema())).applyInArrow(search, CANDIDATES)
     earlier = F.struct(F.col("other_doc_id").alias("doc_id"), F.col("other_number").alias("number"))
     ends = F.when(~F.col("unsettled"), earlier).alias("a"), F.struct("doc_id", "number").alias("b")
     return found.select(*ends, "distance", "unsettled")
@@ -158,7 +164,8 @@ def _candidates(
 
 def _verified(candidates: DataFrame, texts: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFrame:
     """The lines ``b`` whose actual words are similar enough to those of some ``a``."""
-    ends = candidates.select(F.inline(F.array("a", "b"))).groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
+    named = candidates.select(F.inline(F.array("a", "b")))
+    ends = named.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
 
     def pick(lines: Column) -> Column:
         def one(number: Column) -> Column:

@@ -10,6 +10,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.typing import ArrayLike
 
 from rookery.llm.arrays import (
     binary_column,
@@ -24,7 +25,7 @@ from rookery.llm.arrays import (
     sorted_sets,
 )
 from rookery.llm.frequency_table import LEVEL_BITS, FrequencyTable
-from rookery.llm.packed import Records, bucket_of, pack, take
+from rookery.llm.packed import Records, take
 from rookery.llm.words import hashed_words
 
 LINES = "doc_id long, number int, digest binary, size int, bits_0 long, bits_1 long, prefix binary"
@@ -81,10 +82,10 @@ def prefix_tokens(lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.copy().view(np.uint64), sizes // 8
 
 
-def deal_postings(
-    lines: pa.RecordBatch, indexed: FrequencyTable, probing: FrequencyTable | None, cell_lines: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Pack the postings of lines by cell. A token with more than ``cell_lines`` has its postings salted.
+def make_postings(
+    lines: pa.RecordBatch, indexed: FrequencyTable, probing: FrequencyTable | None, cell_lines: int
+) -> Iterator[Records]:
+    """The postings of lines, each with the hash of its ``cell``. A token with more than ``cell_lines`` is salted.
 
     Given the counts of the ``probing`` postings, each salt of one role meets each salt of the other, and
     tokens that nothing probes are dropped. Without them, a posting only meets its own salt.
@@ -93,7 +94,7 @@ def deal_postings(
     line = owners_of(counts)
     columns = {name: lines[name].to_numpy() for name in POSTING if name in lines.schema.names}
     remaining = columns["size"][line] - ranges(0, counts)
-    draw = (mix(mix(columns["doc_id"].astype(np.uint64)) + columns["number"].astype(np.uint64)) >> np.uint64(1)).view(np.int64)
+    draw = mix(mix(columns["doc_id"].astype(np.uint64)) + columns["number"].astype(np.uint64)).view(np.int64)
 
     index_salts = -(-indexed.at_most(tokens) // cell_lines)
     probe_salts = -(-probing.at_most(tokens) // cell_lines) if probing else np.ones_like(index_salts)
@@ -106,7 +107,7 @@ def deal_postings(
         cells = mix(tokens[copy] ^ mix(salts.view(np.uint64)))
         postings = {**take(columns, line[copy]), "cell": cells, "remaining": remaining[copy]}
         postings["role"] = postings["role"] | np.where(own[copy] > 1, SPLIT, 0)
-        yield pack(bucket_of(cells, buckets), postings, POSTING)
+        yield postings
 
 
 def find_candidates(postings: Records, ratio: Fraction, window: int | None) -> Iterator[pa.RecordBatch]:
@@ -154,7 +155,7 @@ def find_candidates(postings: Records, ratio: Fraction, window: int | None) -> I
 def _filter(
     probing: Records, indexed: Records, later: np.ndarray, earlier: np.ndarray, ratio: Fraction
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs that pass the bit filter, the partner's positional filter and the order, and how far apart they seem."""
+    """The pairs that are in order and pass the bit filter and the partner's positional one, and their distance."""
     overlap_share = ratio / (1 + ratio)
     total = probing["size"][later].astype(np.int64) + indexed["size"][earlier]
     differing = sum(np.bitwise_count(probing[bits][later] ^ indexed[bits][earlier]) for bits in ("bits_0", "bits_1"))
@@ -167,7 +168,9 @@ def _filter(
     return later[passed], earlier[passed], differing[passed] / total[passed]
 
 
-def _rows(lines: Records, other_doc_id, other_number, distance, unsettled: bool) -> pa.RecordBatch:
+def _rows(
+    lines: Records, other_doc_id: ArrayLike, other_number: ArrayLike, distance: ArrayLike, unsettled: bool
+) -> pa.RecordBatch:
     partner = {"other_doc_id": other_doc_id, "other_number": other_number, "distance": distance}
     flags = np.full(len(lines["doc_id"]), unsettled)
     return pa.record_batch({"doc_id": lines["doc_id"], "number": lines["number"], **partner, "unsettled": flags})

@@ -1,50 +1,81 @@
-"""Shuffling very many tiny records, such as one per word, packed into one Spark row per bucket.
+"""Shuffling very many tiny records, such as one per word, packed into one Spark row per batch and bucket.
 
 A record then costs its own few bytes, where a row of its own would cost several times that and a place in a sort.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from rookery.llm.arrays import binary_column, flat_bytes, runs_of
 
 Fields = Mapping[str, type[np.integer]]
 Records = dict[str, np.ndarray]
 
+# A batch is cut into at most so many rows, or they would hold too few records each to be worth packing.
+FAN_OUT = 4096
 
-def packed_schema(fields: Fields) -> str:
-    """The Spark schema of what ``pack`` returns."""
-    return ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
 
+class PackedShuffle:
+    """Brings records with the same bucket together: tasks ``pack`` them, and ``unpack`` each of the ``groups``.
 
-def bucket_count(records: float, per_bucket: int, at_least: int) -> int:
-    """Enough buckets for each to fit in a task's memory, however many records there are."""
-    return max(math.ceil(records / per_bucket), at_least)
+    More than ``FAN_OUT`` buckets are reached in steps, each of which sorts a range of them into narrower ranges.
+    """
+
+    def __init__(self, fields: Fields, buckets: int) -> None:
+        self.buckets, self._fields, self._widths = buckets, fields, [1]
+        while self._widths[0] * FAN_OUT < buckets:
+            self._widths.insert(0, self._widths[0] * FAN_OUT)
+
+    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The bucket of each 64-bit hash, from its upper half."""
+        return (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+
+    def schema(self, step: int = 0) -> str:
+        """The Spark schema of what ``pack`` returns."""
+        return ", ".join(["bucket long", *(f"{name} binary" for name in self._carried(step))])
 
+    def pack(self, buckets: np.ndarray, records: Records, step: int = 0) -> pa.RecordBatch:
+        """One row per bucket or range of buckets, with each field of its records as one binary value."""
+        width, records = self._widths[step], {**records, "target": buckets}
+        ranges = (buckets // width).astype(np.min_scalar_type(self.buckets // width))
+        order = np.argsort(ranges, kind="stable")
+        starts, counts = runs_of(ranges[order])
+        columns = {"bucket": ranges[order[starts]].astype(np.int64)}
+        for name, kind in self._carried(step).items():
+            columns[name] = binary_column(records[name].astype(kind, copy=False)[order], counts)
+        return pa.record_batch(columns)
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each 64-bit hash, from its upper half."""
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+    def groups(self, packed: DataFrame, step: int = 0) -> GroupedData:
+        """Packed rows, grouped by their final bucket."""
+        if self._widths[step] == 1:
+            return packed.groupBy("bucket")
 
+        def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in (self.unpack([batch], step) for batch in batches):
+                yield self.pack(records["target"], records, step + 1)
 
-def pack(bucket: np.ndarray, records: Records, fields: Fields) -> pa.RecordBatch:
-    """One row per bucket, with each field of that bucket's records as one binary value."""
-    order = np.argsort(bucket, kind="stable")
-    starts, counts = runs_of(bucket[order])
-    packed = {name: binary_column(records[name].astype(kind)[order], counts) for name, kind in fields.items()}
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
+        together = packed.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        return self.groups(together.mapInArrow(narrow, self.schema(step + 1)), step + 1)
 
+    def unpack(self, batches: Iterable[pa.RecordBatch], step: int = -1) -> Records:
+        """The records in some packed rows."""
+        batches = list(batches)
+        return {
+            name: np.concatenate([flat_bytes(batch[name])[0] for batch in batches]).view(kind)
+            for name, kind in self._carried(step).items()
+        }
 
-def unpack(batches: Iterable[pa.RecordBatch], fields: Fields) -> Records:
-    """The records in the rows of one bucket."""
-    batches = list(batches)
-    return {
-        name: np.concatenate([flat_bytes(batch[name])[0] for batch in batches]).view(kind)
-        for name, kind in fields.items()
-    }
+    def _carried(self, step: int) -> Fields:
+        return self._fields if self._widths[step] == 1 else {**self._fields, "target": np.uint32}
+
+
+def bucket_count(records: float, per_bucket: int, at_least: int) -> int:
+    """Enough buckets for each to fit in a task's memory, however many records there are."""
+    return max(math.ceil(records / per_bucket), at_least)
 
 
 def take(records: Records, which: np.ndarray | slice) -> Records:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rookery.llm.arrays import list_column, mix, ranges, runs_of, text_slabs
 from rookery.llm.frames import utf8
-from rookery.llm.packed import Fields, bucket_count, bucket_of, pack, packed_schema, take, unpack
+from rookery.llm.packed import Fields, PackedShuffle, bucket_count, take
 
 # Given texts, returns the well-mixed 64-bit keys of all of them in order, and how many each has.
 KeysOf = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -22,7 +22,6 @@ KeysOf = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 KEYS_PER_BUCKET = 1_000_000
 SLAB_BYTES = 2 * 2**20
 
-_DEALT = {"fingerprint": np.uint32}
 _COUNTED = {"doc_id": np.int64}
 _LOCATED = {**_COUNTED, "position": np.int32}
 _KNOWN_REPEAT = 0
@@ -40,32 +39,30 @@ def locate_repeated_keys(docs: DataFrame, keys_of: KeysOf, expected_keys: float)
 
 def _repeated_keys(docs: DataFrame, keys_of: KeysOf, expected_keys: float, fields: Fields, schema: str) -> DataFrame:
     buckets = bucket_count(expected_keys, KEYS_PER_BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
-    deal = partial(_deal_keys, keys_of=keys_of, buckets=buckets, fields={**_DEALT, **fields})
+    out, back = PackedShuffle({"fingerprint": np.uint32, **fields}, buckets), PackedShuffle(fields, buckets)
     # Where a key goes depends on its slab, so a task that runs again must form the same slabs.
     texts = docs.select("doc_id", utf8().alias("text")).sortWithinPartitions("doc_id")
-    dealt = texts.mapInArrow(deal, packed_schema({**_DEALT, **fields}))
+    dealt = texts.mapInArrow(partial(_deal_keys, keys_of=keys_of, shuffle=out), out.schema())
 
     def send_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = unpack(batches, {**_DEALT, **fields})
+        keys = out.unpack(batches)
         order, fingerprints = _sort_fingerprints(keys["fingerprint"])
         _, counts = runs_of(fingerprints)
         repeated = take(keys, np.sort(order[np.repeat(counts > 1, counts) | (fingerprints == _KNOWN_REPEAT)]))
-        yield pack(_home_of(repeated["doc_id"], buckets), repeated, fields)
+        yield back.pack(_home_of(repeated["doc_id"], back), repeated)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = unpack(batches, fields)
+        keys = back.unpack(batches)
         keys = take(keys, np.lexsort(list(keys.values())[::-1]))
         starts, counts = runs_of(keys["doc_id"])
         found = {"repeated": list_column(keys["position"], counts)} if "position" in keys else {"n_repeated": counts}
         yield pa.record_batch({"doc_id": keys["doc_id"][starts], **found})
 
-    returned = dealt.groupBy("bucket").applyInArrow(send_back, packed_schema(fields))
-    return returned.groupBy("bucket").applyInArrow(report, schema)
+    returned = out.groups(dealt).applyInArrow(send_back, back.schema())
+    return back.groups(returned).applyInArrow(report, schema)
 
 
-def _deal_keys(
-    batches: Iterator[pa.RecordBatch], keys_of: KeysOf, buckets: int, fields: Fields
-) -> Iterator[pa.RecordBatch]:
+def _deal_keys(batches: Iterator[pa.RecordBatch], keys_of: KeysOf, shuffle: PackedShuffle) -> Iterator[pa.RecordBatch]:
     """Send each key to the bucket of its hash, but no more than twice per slab of texts.
 
     Further occurrences are known to repeat. They are spread by document, so a hot key makes no hot bucket.
@@ -74,18 +71,18 @@ def _deal_keys(
         for slab in text_slabs(batch["text"], SLAB_BYTES):
             keys, counts = keys_of(batch["text"][slab].to_pylist())
             doc_ids = np.repeat(batch["doc_id"].to_numpy()[slab], counts)
-            bucket, fingerprints = bucket_of(keys, buckets), keys.astype(np.uint32)
+            bucket, fingerprints = shuffle.bucket_of(keys), keys.astype(np.uint32)
 
             order = np.argsort(keys)
             ascending = keys[order]
             surplus = order[2:][ascending[2:] == ascending[:-2]]
-            bucket[surplus] = _home_of(doc_ids[surplus], buckets)
+            bucket[surplus] = _home_of(doc_ids[surplus], shuffle)
             fingerprints[surplus] = _KNOWN_REPEAT
-            yield pack(bucket, {"fingerprint": fingerprints, "doc_id": doc_ids, "position": ranges(0, counts)}, fields)
+            yield shuffle.pack(bucket, {"fingerprint": fingerprints, "doc_id": doc_ids, "position": ranges(0, counts)})
 
 
-def _home_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
-    return bucket_of(mix(doc_ids.astype(np.uint64)), buckets)
+def _home_of(doc_ids: np.ndarray, shuffle: PackedShuffle) -> np.ndarray:
+    return shuffle.bucket_of(mix(doc_ids.astype(np.uint64)))
 
 
 def _sort_fingerprints(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
