@@ -1,5 +1,8 @@
 """What every operator does with empty tables, null and repeated ids, and columns that get in its way."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from rookery.llm.sharding import assign_shards
 from rookery.llm.substring_dedup import remove_repeated_substrings
 from rookery.llm.token_counts import count_tokens
 from rookery.llm.warc import read_warc, write_warc
-from rookery.runtime import fresh_dir
+from rookery.runtime import fresh_dir, small_table
 from tests.support.compare import assert_rows
 
 CLASHING = (
@@ -69,25 +72,34 @@ OPERATORS = {
     ),
 }
 
+TABLES = {
+    "odd": [(None, TEXT, None), (1, TEXT, None), (1, TEXT, None), (2, TEXT, "host"), (3, None, None)],
+    "empty": [],
+}
+
+
+@pytest.fixture(scope="module")
+def runs(spark):
+    """Every operator on both tables, side by side, since each keeps only one core busy."""
+
+    def apply(name: str, table: str):
+        docs = small_table(spark.newSession(), TABLES[table], "doc_id int, text string, source string")
+        operator, _ = OPERATORS[name]
+        return operator(docs.withColumns(dict.fromkeys(CLASHING, F.lit("in the way")))).toArrow()
 
-@pytest.fixture
-def odd_docs(frame):
-    rows = [(None, TEXT, None), (1, TEXT, None), (1, TEXT, None), (2, TEXT, "host"), (3, None, None)]
-    return frame(
-        "doc_id int, text string, source string", rows
-    ).withColumns(dict.fromkeys(CLASHING, F.lit("in the way")))
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(apply, *case) for case in product(OPERATORS, TABLES)}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_null_and_repeated_ids_beside_clashing_columns(odd_docs, name):
-    operator, expected = OPERATORS[name]
-    assert_rows(operator(odd_docs), expected)
+def test_null_and_repeated_ids_beside_clashing_columns(runs, name):
+    _, expected = OPERATORS[name]
+    assert_rows(runs[name, "odd"].result(), expected)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_an_empty_table_gives_no_rows(odd_docs, name):
-    operator, _ = OPERATORS[name]
-    assert_rows(operator(odd_docs.limit(0)), [])
+def test_an_empty_table_gives_no_rows(runs, name):
+    assert_rows(runs[name, "empty"].result(), [])
 
 
 def test_of_different_rows_with_one_id_the_least_text_stands(frame):
