@@ -73,6 +73,24 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     return pack_documents(count_tokens(docs, tokenizer_path), capacity, cluster="text", per_source=per_source)
 
 
+def fill_bins(plan: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Carry out a plan: each ``bin_id`` with its ``token_ids``, given those of each ``doc_id``.
+
+    A document's pieces are cut from it at once, so its tokens are shuffled twice however long it is.
+    """
+    place = F.struct("token_start", "n_tokens", "bin_id", "bin_offset")
+    per_doc = plan.dropna(subset="bin_id").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+
+    def cut(piece: Column) -> Column:
+        tokens = F.slice("token_ids", (piece["token_start"] + 1).cast("int"), piece["n_tokens"].cast("int"))
+        return F.struct(piece["bin_id"].alias("bin_id"), piece["bin_offset"].alias("at"), tokens.alias("tokens"))
+
+    tokens = one_per_id(encoded.select("doc_id", "token_ids"), content="token_ids")
+    pieces = tokens.join(per_doc, "doc_id").select(F.inline(F.transform("places", cut)))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "tokens")))["tokens"]
+    return pieces.groupBy("bin_id").agg(F.flatten(in_order).alias("token_ids"))
+
+
 def best_fit(items: Iterable[Item], capacity: int) -> Iterator[tuple[int, int] | tuple[None, None]]:
     """The bin and the offset of each item in turn.
 

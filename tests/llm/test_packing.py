@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rookery.llm import jobs, packing
-from rookery.llm.packing import best_fit, pack_documents
+from rookery.llm.packing import best_fit, fill_bins, pack_documents
 from tests.support.compare import assert_rows, rows_of
 
 SCHEMA = "doc_id long, n_tokens long, source string, cluster long"
@@ -38,6 +38,12 @@ def test_conflicts_pass_over_tighter_bins_and_long_documents_are_cut(frame):
     assert_rows(pack_documents(frame(SCHEMA, rows), 10), placed)
 
 
+def test_a_plan_is_carried_out_token_for_token(frame):
+    docs = frame("doc_id long, token_ids array<int>", [(1, [1, 2, 3, 4, 5]), (2, [6, 7, 8]), (3, []), (4, None)])
+    plan = pack_documents(docs.selectExpr("*", "array_size(token_ids) AS n_tokens"), 4, source=None, cluster=None)
+    assert_rows(fill_bins(plan, docs), [(0, [1, 2, 3, 4]), (1, [6, 7, 8, 5])])
+
+
 def test_a_source_may_be_allowed_several_documents_per_bin(frame):
     packed = pack_documents(frame(SCHEMA, [(n, 1, "only", 0) for n in range(9)]), 10, cluster=None, per_source=3)
     assert_rows(packed.groupBy("bin_id").count(), [(0, 3), (1, 3), (2, 3)])
