@@ -28,7 +28,6 @@ from rookery.llm.arrays import (
     owners_of,
     ranges,
     runs_of,
-    slabs,
     sums_of,
     text_slabs,
 )

@@ -140,8 +140,9 @@ def _candidates(
     lines: DataFrame, ratio: Fraction, indexed: FrequencyTable, probing: FrequencyTable | None = None
 ) -> DataFrame:
     """Lines ``b`` beside earlier lines ``a`` that may match them: all such, given ``probing``, or else the nearest."""
-    cell_lines, window = LINES_PER_CELL, None if probing else FIRST_PASS_WINDOW
-    postings = indexed.at_most().astype(float)
+    postings, window = indexed.at_most().astype(float), None if probing else FIRST_PASS_WINDOW
+    # In a huge corpus every slot of the table is full of rare tokens, which must not pass for one hot token.
+    cell_lines = max(LINES_PER_CELL, 3 * int(np.median(postings)))
     if probing:
         probes = probing.at_most()
         postings = postings * np.ceil(probes / cell_lines) + probes * np.ceil(postings / cell_lines)

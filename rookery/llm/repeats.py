@@ -10,7 +10,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rookery.llm.arrays import list_column, mix, ranges, runs_of, text_slabs
 from rookery.llm.frames import utf8
