@@ -1,5 +1,3 @@
-import pytest
-
 from rookery.operators import reshape
 from tests.support.compare import assert_rows
 
