@@ -53,11 +53,19 @@ def spare_name(rows: DataFrame) -> str:
     return next(name for number in count() if (name := f"_spare_{number}") not in taken)
 
 
+def per_document(facts: DataFrame) -> DataFrame:
+    """Mark a narrow table with a row per document for its join to the texts.
+
+    It grows with the corpus, so it is not broadcast. Each task hashes its share, and the texts need no sort.
+    """
+    return facts.hint("shuffle_hash")
+
+
 def attach(rows: DataFrame, facts: DataFrame, id_column: str = "doc_id") -> tuple[DataFrame, str]:
     """Left join one row of ``facts`` per id as a single struct, and tell the name of that column."""
     name = spare_name(rows)
     fields = [column for column in facts.columns if column != id_column]
-    joined = rows.join(facts.select(id_column, F.struct(*fields).alias(name)), id_column, "left")
+    joined = rows.join(per_document(facts.select(id_column, F.struct(*fields).alias(name))), id_column, "left")
     return joined.select(*map(_quoted, rows.columns), name), name
 
 

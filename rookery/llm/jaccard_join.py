@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from rookery.llm.arrays import bounds_of, list_column, text_slabs
 from rookery.llm.components import component_ids, copy_groups, with_copy_group
-from rookery.llm.frames import Workspace, exact_ratio, one_per_id, utf8
+from rookery.llm.frames import Workspace, exact_ratio, one_per_id, per_document, utf8
 from rookery.llm.repeats import SLAB_BYTES, count_repeated_keys
 from rookery.llm.words import shingle_sets
 from rookery.operators.aggregates import union_all
 from rookery.operators.graph import with_end_values
 from rookery.operators.joins import lookup
+from rookery.runtime import materialize
 
 MAX_MATCHES = 8
 
@@ -68,7 +69,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     """Keep the document with the least id of each group that ``jaccard_components`` finds, with all its columns."""
     docs = one_per_id(docs)
     components = jaccard_components(docs, threshold, width)
-    later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    # Once they are written, Spark knows how many there are, and need not move the texts for a few.
+    later = materialize(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
@@ -114,7 +116,8 @@ def _linkable_sets(texts: DataFrame, ratio: Fraction, width: int, workspace: Wor
             found = {"digest": pa.array(digests, pa.binary()), "shingles": list_column(kept, counts)}
             yield pa.record_batch({"doc_id": rows["doc_id"], "size": sizes, **found})
 
-    sources = texts.join(repeated, "doc_id", "left").fillna({"n_repeated": 0}).withColumn("text", utf8())
+    counted = texts.join(per_document(repeated), "doc_id", "left").fillna({"n_repeated": 0})
+    sources = counted.withColumn("text", utf8())
     return sources.mapInArrow(describe, "doc_id long, size long, digest binary, shingles array<long>")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.arrays import bounds_of, flat_bytes, list_column, list_counts, owners_of, ranges, sums_of, text_slabs
-from rookery.llm.frames import Workspace, attach, let, one_per_id, utf8
+from rookery.llm.frames import Workspace, attach, let, one_per_id, per_document, utf8
 from rookery.llm.packed import bucket_count
 from rookery.llm.repeats import locate_repeated_keys
 from rookery.llm.segments import MAX_WINDOWS, Segments, bytes_per_segment, cut_into_segments
@@ -55,9 +55,9 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, whole_characte
     with Workspace(spark) as workspace:
         originals = workspace.write(_originals(texts))
         expected = (originals.agg(F.sum("size")).first()[0] or 0) / bytes_per_segment(length)
-        distinct_texts = texts.join(originals, "doc_id", "left_semi")
+        distinct_texts = texts.join(per_document(originals), "doc_id", "left_semi")
         repeated = workspace.write(locate_repeated_keys(distinct_texts, anchors_of, expected))
-        segments = workspace.write(_distinct_segments(texts.join(repeated, "doc_id"), length))
+        segments = workspace.write(_distinct_segments(texts.join(per_document(repeated), "doc_id"), length))
         per_segment = _fresh_windows(segments, length, workspace)
         fresh = per_segment.groupBy("doc_id").agg(F.collect_list("fresh").alias("fresh"))
         verdicts = Workspace(spark).write(originals.join(repeated, "doc_id", "left").join(fresh, "doc_id", "left"))
