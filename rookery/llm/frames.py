@@ -12,17 +12,21 @@ from rookery.runtime import Scratch, configured, estimated_bytes
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Workspace(Scratch):
     """Intermediate tables whose shuffle files are freed as soon as the table is written.
 
     An operator that moves the texts several times then needs disk for its largest step, not for their sum.
+    Its tasks work on small slabs, and are handed small batches to match.
     """
 
     def write(self, rows: DataFrame) -> DataFrame:
-        with configured(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        with configured(rows.sparkSession, _STEP_SETTINGS):
             return super().write(rows)
 
 

@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.frames import Workspace, one_per_id
+from rookery.llm.frames import one_per_id
 from rookery.llm.packed import bucket_count
 from rookery.llm.token_counts import count_tokens
+from rookery.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
 
@@ -41,10 +42,9 @@ def pack_documents(
     """
     if capacity < 1 or per_source < 1:
         raise ValueError("a bin must take at least one token, and one document of a source")
-    spark = docs.sparkSession
     length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")
     described = docs.select("doc_id", length, _tag(source).alias("source"), _tag(cluster).alias("cluster"))
-    sized = one_per_id(Workspace(spark).write(described), content="length")
+    sized = one_per_id(materialize(described), content="length")
 
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity))
     cut = sized.withColumn("token_start", F.explode(starts))
