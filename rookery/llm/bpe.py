@@ -64,12 +64,14 @@ BYTES_IN_ORDER = """
 SELECT list(bytes ORDER BY pos) AS parts FROM ids JOIN vocabulary USING (token) GROUP BY run ORDER BY run
 """
 
-# One step contracts one pair, so a word costs the square of its length. Longer ones go to tiktoken's own loop.
+# One step contracts one pair, so a word costs the square of its length. A longer one is cut where no token
+# can span the cut, and only a part that is still longer goes to tiktoken's own loop.
 MAX_SQL_WORD_BYTES = 256
 
 _ROWS_PER_QUERY = 400_000
 _TOKENS_PER_RUN = 4096
 _NO_TOKEN = -1
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _DATABASE = {"threads": 1, "memory_limit": "256MB", "temp_directory": ""}
 
 
@@ -171,8 +173,10 @@ class Codec:
 
     def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words and how many each has. As in tiktoken, a word in the vocabulary is one token."""
-        data, sizes = flat_bytes(words)
-        whole = self._look_up(words)
+        data, word_sizes = flat_bytes(words)
+        known = self._look_up(words)
+        sizes, word_of = self._parts(data, word_sizes, (known == _NO_TOKEN) & (word_sizes > MAX_SQL_WORD_BYTES))
+        parts, whole = binary_column(data, sizes), known[word_of]
         in_sql = (whole == _NO_TOKEN) & (sizes <= MAX_SQL_WORD_BYTES)
 
         rows = np.where(in_sql, sizes, 0)
@@ -183,11 +187,19 @@ class Codec:
         merged = self._query(MERGE_TO_FIXPOINT, "seeds", pa.table({**places, "token": tokens, "next_token": following}))
 
         found = [(merged["word"], merged["token"]), (np.flatnonzero(whole != _NO_TOKEN), whole[whole != _NO_TOKEN])]
-        for word in np.flatnonzero(~in_sql & (whole == _NO_TOKEN)):
-            ids = self._long_word_encoder.encode_ordinary(words[word].as_py().decode())
-            found.append((np.full(len(ids), word), np.array(ids, np.int32)))
+        for part in np.flatnonzero(~in_sql & (whole == _NO_TOKEN)):
+            ids = self._long_word_encoder.encode_ordinary(parts[part].as_py().decode())
+            found.append((np.full(len(ids), part), np.array(ids, np.int32)))
         owners, tokens = map(np.concatenate, zip(*found))
-        return tokens[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
+        return tokens[np.argsort(owners, kind="stable")], np.bincount(word_of[owners], minlength=len(words))
+
+    def _parts(self, data: np.ndarray, sizes: np.ndarray, divided: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The size and the word of each part, once the ``divided`` words are cut wherever no merge can reach across."""
+        bounds = bounds_of(sizes)
+        inner = ranges(bounds[:-1][divided] + 1, sizes[divided] - 1)
+        cuts = inner[~self._joinable[data[inner - 1], data[inner]]]
+        edges = np.insert(bounds, np.searchsorted(bounds, cuts), cuts)
+        return np.diff(edges), np.searchsorted(bounds, edges[:-1], "right") - 1
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         return self._tokens["token"].take(pc.index_in(words, self._tokens["bytes"])).fill_null(_NO_TOKEN).to_numpy()
@@ -195,6 +207,16 @@ class Codec:
     def _query(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
         return self._database.register(name, rows).sql(sql).to_arrow_table()
 
+    @cached_property
+    def _joinable(self) -> np.ndarray:
+        """For any two bytes, whether they can follow each other inside a token or a character."""
+        data, sizes = flat_bytes(self._tokens["bytes"].combine_chunks())
+        inner = ranges(bounds_of(sizes)[:-1] + 1, sizes - 1)
+        joinable = np.zeros((256, 256), bool)
+        joinable[data[inner - 1], data[inner]] = True
+        joinable[:, _CONTINUATION_BYTES] = True
+        return joinable
+
     @cached_property
     def _long_word_encoder(self) -> tiktoken.Encoding:
         ranks = dict(zip(self._tokens["bytes"].to_pylist(), self._tokens["token"].to_pylist()))

@@ -70,6 +70,15 @@ def test_any_text_encodes_as_in_the_library_and_decodes_back(codec, encoding, so
     assert codec.decode(ids).to_pylist() == [text.encode() for text in some]
 
 
+@pytest.mark.parametrize("letters", ["日本語のテキストは空白なしで続きます", "ภาษาไทยไมมชองวาง", "thequickénfoxüjz", "#*=→…"])
+def test_long_unspaced_words_are_merged_in_the_database(codec, encoding, monkeypatch, letters):
+    monkeypatch.setitem(vars(codec), "_long_word_encoder", None)
+    rng = random.Random(8)
+    some = [f"a {''.join(rng.choices(letters, k=length))} b" for length in (85, 86, 256, 257, 20_000)]
+    (ids,) = codec.encode(pa.array(some, pa.binary()))
+    assert ids.to_pylist() == [encoding.encode_ordinary(text) for text in some]
+
+
 def test_counts_of_odd_and_long_texts(documents, texts, tokenizer, tokenizer_dir):
     counted = count_tokens(documents(texts), str(tokenizer_dir / TOKENIZER_FILE)).drop("text")
     assert_rows(
