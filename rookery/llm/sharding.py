@@ -73,6 +73,27 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     return shifted.drop(cell, offset)
 
 
+def write_shards(docs: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
+    """Store what ``assign_shards`` returns in the new folder ``path``, with a ``shard=N`` folder of Parquet each.
+
+    Every file is in the order of its slots. The texts are shuffled once, and a shard is written by many tasks.
+    A shard without documents has no folder, and a ``path`` that exists is an error.
+    """
+    assign_shards(docs, shards, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def moved_by_growth(docs: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:
+    """The rows that change place when ``shards`` become ``grown``, with their ``shard`` and ``grown_shard``.
+
+    They are about ``1 - shards / grown`` of all, and each goes to a new shard. A row is judged by its key
+    alone, null too, so nothing is shuffled and repeated rows move together. Columns so named are replaced.
+    """
+    if grown < shards:
+        raise ValueError(f"{shards} shards cannot grow to {grown}")
+    placed = docs.withColumns({"shard": shard_of(key, shards), "grown_shard": shard_of(key, grown)})
+    return placed.where(F.col("grown_shard") >= shards)
+
+
 def _state(random: Column, shard: Column, target: Column) -> Column:
     return F.struct(random.alias("random"), shard.cast("long").alias("shard"), target.cast("long").alias("next"))
 

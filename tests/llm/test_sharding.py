@@ -3,11 +3,13 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rookery.llm import jobs
-from rookery.llm.sharding import assign_shards, jump_hash, shard_of
+from rookery.llm.sharding import assign_shards, jump_hash, moved_by_growth, shard_of, write_shards
 from tests.support.compare import assert_rows, plan_of, rows_of
 
 
@@ -51,6 +53,28 @@ def test_slots_are_gapless_under_a_hot_key_and_do_not_depend_on_partitions(frame
     assert_rows(assign_shards(docs.repartition(5), shards, key="host"), first)
 
 
+def test_written_shards_hold_every_text_in_the_order_of_their_slots(spark, documents, corpus, tmp_path):
+    docs, folder = documents(corpus).withColumn("slot", F.lit("clash")), tmp_path / "shards"
+    write_shards(docs, str(folder), 5)
+    stored = spark.read.parquet(str(folder))
+    assert_rows(stored.select("doc_id", "text"), list(corpus.items()))
+    assert_gapless(stored)
+    assert stored.where(F.col("shard") != shard_of("doc_id", 5)).isEmpty()
+    files = [pq.ParquetFile(file).read(["slot"])["slot"].to_pylist() for file in folder.glob("shard=*/part-*")]
+    assert len(files) >= 5 and all(slots == sorted(slots) for slots in files)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(docs, str(folder), 5)
+
+
+def test_growth_lists_exactly_the_rows_that_change_their_shard(frame):
+    docs = frame("doc_id long, shard string", [(n, "clash") for n in [None, None, *range(3000), *range(100)]])
+    places = rows_of(docs.select("doc_id", shard_of("doc_id", 20).alias("old"), shard_of("doc_id", 25).alias("new")))
+    changed = [(doc_id, old, new) for doc_id, old, new in places if old != new]
+    assert 0.17 < len(changed) / len(places) < 0.23
+    assert_rows(moved_by_growth(docs, 20, 25), changed)
+    assert moved_by_growth(docs, 20, 20).isEmpty()
+
+
 def test_the_job_on_the_sample_runs_no_python(spark, sample_dir, sample_texts):
     placed = jobs.jump_hash_shards(spark, sample_dir)
     expected = [(n, len(text.encode()) + 8, zlib.crc32(text.encode()), "key") for n, text in sample_texts.items()]
