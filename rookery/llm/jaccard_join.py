@@ -4,14 +4,16 @@ Order all shingles by rarity. If a document must share ``need`` of its shingles
 ``m`` that they share lie before its last ``need - m``. So a longer prefix costs more postings, but lets the
 join ask for more matches before it verifies a pair. Each document picks its own ``m``.
 
-Only groups are wanted, so documents that are connected already are never compared. A first pass compares
+Where only groups are wanted, documents that are connected already are never compared. A first pass compares
 each document with one leader per shingle, which unites a large group of near copies in linear time. The
 last pass then examines every pair that still lies across two groups, and so loses no link that matters.
+Where the links themselves are wanted, that last pass is the only one.
 """
 
 from fractions import Fraction
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from rookery.llm.components import component_ids, copy_groups, with_copy_group
 from rookery.llm.frames import Workspace, exact_ratio, one_per_id, per_document, utf8
 from rookery.llm.repeats import SLAB_BYTES, count_repeated_keys
 from rookery.llm.words import shingle_sets
-from rookery.operators.aggregates import union_all
+from rookery.operators.aggregates import stack, union_all
 from rookery.operators.graph import with_end_values
 from rookery.operators.joins import lookup
 from rookery.runtime import materialize
@@ -42,6 +44,17 @@ _BYTES_PER_WORD = 6
 _POSTING = ("doc_id", "size", "remaining", "component")
 
 
+class Links(NamedTuple):
+    """A join's result, with documents that have equal sets folded into the one with the least id.
+
+    ``pairs`` has two such representatives ``a`` < ``b`` and their ``similarity``. ``members`` has each ``doc_id``
+    with its ``n_shingles``, its ``representative`` and ``n_links``: how many other documents link to it, copies too.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def jaccard_components(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """For each ``doc_id``, ``n_shingles`` and ``component_id``: the least id that links lead to, or its own.
 
@@ -51,13 +64,9 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.8, width: int = 5)
     share one count once, other columns are ignored, and an empty table gives no rows.
     """
     spark, ratio = docs.sparkSession, exact_ratio(threshold)
-    texts = one_per_id(docs.select("doc_id", "text"))
     with Workspace(spark) as workspace:
-        sets = workspace.write(_linkable_sets(texts, ratio, width, workspace))
-        groups = workspace.write(copy_groups(sets, "doc_id"))
-        representatives = groups.select(F.col("representative").alias("doc_id"))
-        distinct = sets.where(F.col("digest").isNotNull()).drop("digest").join(representatives, "doc_id", "left_semi")
-        labels = _connect(workspace.write(distinct), ratio, workspace).withColumnRenamed("vertex", "representative")
+        sets, groups, distinct = _fold_copies(docs, ratio, width, workspace)
+        labels = _connect(distinct, ratio, workspace).withColumnRenamed("vertex", "representative")
 
         labelled = workspace.write(groups.join(labels, "representative", "left"))
         members = with_copy_group(sets.drop("shingles"), labelled, "doc_id")
@@ -65,6 +74,36 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.8, width: int = 5)
         return Workspace(spark).write(members.select("doc_id", F.col("size").alias("n_shingles"), component))
 
 
+def jaccard_links(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Links:
+    """Every link behind ``jaccard_components``, to review a threshold or to choose which document stays.
+
+    A group of near copies has up to the square of its size in pairs, which are formed in salted cells.
+    A null or wordless text represents itself and has no links. Rows without an id are left out, rows that
+    share one count once, other columns are ignored, and an empty table gives two empty ones.
+    """
+    spark, ratio = docs.sparkSession, exact_ratio(threshold)
+    with Workspace(spark) as workspace:
+        sets, groups, distinct = _fold_copies(docs, ratio, width, workspace)
+        prefixes = _prefixes(distinct, ratio, workspace)
+        postings = prefixes.withColumn("component", F.col("doc_id"))
+        contested = workspace.write(_contested_shingles(postings, F.col("doc_id")))
+        live = lookup(postings, contested, "shingle", "inner", spread_by=["doc_id"], profile=prefixes)
+        candidates = workspace.write(_across_groups(live, prefixes, ratio, workspace))
+        pairs = Workspace(spark).write(_verified(candidates, distinct, ratio))
+
+        ends = stack({"representative": "a", "partners": "copies_b"}, {"representative": "b", "partners": "copies_a"})
+        weighted = with_end_values(pairs, groups, "copies", key="representative").select(ends)
+        degrees = weighted.groupBy("representative").agg(F.sum("partners").alias("partners"))
+        counted = workspace.write(groups.join(degrees, "representative", "left"))
+        members = with_copy_group(sets.drop("shingles"), counted, "doc_id").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("representative", "doc_id").alias("representative"),
+            (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"),
+        )
+        return Links(pairs, Workspace(spark).write(members))
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """Keep the document with the least id of each group that ``jaccard_components`` finds, with all its columns."""
     docs = one_per_id(docs)
@@ -98,6 +137,17 @@ def adaptive_prefixes(shared: DataFrame, ratio: Fraction) -> DataFrame:
     return prefixes.select("shingle", "doc_id", "size", "remaining", "matches", "centrality")
 
 
+def _fold_copies(
+    docs: DataFrame, ratio: Fraction, width: int, workspace: Workspace
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The set of every document, the groups of equal sets, and the sets of their representatives."""
+    sets = workspace.write(_linkable_sets(one_per_id(docs.select("doc_id", "text")), ratio, width, workspace))
+    groups = workspace.write(copy_groups(sets, "doc_id"))
+    representatives = groups.select(F.col("representative").alias("doc_id"))
+    distinct = sets.where(F.col("digest").isNotNull()).drop("digest").join(representatives, "doc_id", "left_semi")
+    return sets, groups, workspace.write(distinct)
+
+
 def _linkable_sets(texts: DataFrame, ratio: Fraction, width: int, workspace: Workspace) -> DataFrame:
     """Each document's set ``size``, and its ``shingles`` and their ``digest`` if it can have a partner.
 
@@ -121,13 +171,18 @@ def _linkable_sets(texts: DataFrame, ratio: Fraction, width: int, workspace: Wor
     return sources.mapInArrow(describe, "doc_id long, size long, digest binary, shingles array<long>")
 
 
-def _connect(sets: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFrame:
-    """Each linked ``vertex`` among distinct sets, with its ``component``."""
+def _prefixes(sets: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFrame:
+    """The ``adaptive_prefixes`` of distinct sets, by how many of them hold each shingle."""
     occurrences = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     counts = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
     frequencies = workspace.write(counts.where(F.col("frequency") > 1))
     shared = lookup(occurrences, frequencies, "shingle", "inner", spread_by=["doc_id"])
-    prefixes = workspace.write(adaptive_prefixes(shared, ratio))
+    return workspace.write(adaptive_prefixes(shared, ratio))
+
+
+def _connect(sets: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFrame:
+    """Each linked ``vertex`` among distinct sets, with its ``component``."""
+    prefixes = _prefixes(sets, ratio, workspace)
     affordable = PAIRS_PER_POSTING * prefixes.count()
 
     postings, links, pairs_before = prefixes.withColumn("component", F.col("doc_id")), [], 0
@@ -142,7 +197,7 @@ def _connect(sets: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFram
 
         live = lookup(postings, contested, "shingle", "inner", spread_by=["doc_id"], profile=prefixes)
         candidates = workspace.write(_across_groups(live, prefixes, ratio, workspace) if last else _with_leaders(live))
-        links.append(workspace.write(_verified(candidates, sets, ratio)))
+        links.append(workspace.write(_verified(candidates, sets, ratio).select("a", "b")))
         labels = workspace.write(component_ids(union_all(links)))
         if last:
             return labels
@@ -204,8 +259,10 @@ def _across_groups(live: DataFrame, prefixes: DataFrame, ratio: Fraction, worksp
 
 def _verified(candidates: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     both = with_end_values(candidates, sets, "shingles", key="doc_id")
-    needed = _at_least(F.size("shingles_a").cast("long") + F.size("shingles_b"), ratio / (1 + ratio))
-    return both.where(F.size(F.array_intersect("shingles_a", "shingles_b")) >= needed).select("a", "b")
+    total = F.size("shingles_a").cast("long") + F.size("shingles_b")
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    similar = both.where(shared >= _at_least(total, ratio / (1 + ratio)))
+    return similar.select("a", "b", (shared / (total - shared)).alias("similarity"))
 
 
 def _at_least(total: Column, share: Fraction) -> Column:

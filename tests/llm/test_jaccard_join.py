@@ -6,14 +6,18 @@ import pytest
 
 from rookery.catalog import result_sql
 from rookery.llm import components, jaccard_join, jobs
-from rookery.llm.jaccard_join import adaptive_prefixes, jaccard_components
+from rookery.llm.jaccard_join import adaptive_prefixes, jaccard_components, jaccard_links
 from tests.llm.corpora import edited, prose
 from tests.support.compare import assert_rows
 
 
-def brute_force(texts: dict, percent: int = 80, width: int = 5) -> list[tuple]:
+def shingles_of(texts: dict, width: int = 5) -> dict[int, set]:
     words = {doc_id: (text or "").encode().lower().split() for doc_id, text in texts.items()}
-    sets = {d: {tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, 1)) if w} for d, w in words.items()}
+    return {d: {tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, 1)) if w} for d, w in words.items()}
+
+
+def brute_force(texts: dict, percent: int = 80, width: int = 5) -> list[tuple]:
+    sets = shingles_of(texts, width)
     groups = {doc_id: {doc_id} for doc_id in texts}
     for a, b in combinations(texts, 2):
         if sets[a] and b not in groups[a]:
@@ -28,6 +32,26 @@ def test_equals_brute_force(documents, corpus, percent, width):
     assert_rows(jaccard_components(documents(corpus), percent / 100, width), brute_force(corpus, percent, width))
 
 
+def test_links_equal_brute_force(documents, corpus, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "POSTINGS_PER_SALT", 2)
+    sets = shingles_of(corpus)
+    worded = combinations(sorted(doc_id for doc_id in sets if sets[doc_id]), 2)
+    shares = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in worded}
+    linked = {pair: float(share) for pair, share in shares.items() if share >= Fraction(4, 5)}
+    first = {d: min(other for other in sets if sets[other] == sets[d]) if sets[d] else d for d in sets}
+    between_texts = [(a, b, share) for (a, b), share in linked.items() if (first[a], first[b]) == (a, b)]
+    assert 0 < len(between_texts) < len(linked)
+
+    pairs, members = jaccard_links(documents(corpus))
+    assert_rows(pairs, between_texts)
+    assert_rows(members, [(d, len(sets[d]), first[d], sum(d in pair for pair in linked)) for d in sets])
+
+
+def test_a_table_without_ids_has_no_links_and_no_members(frame):
+    pairs, members = jaccard_links(frame("doc_id long, text string, a string", [(None, "some text", "clash")] * 2))
+    assert pairs.isEmpty() and members.isEmpty()
+
+
 def test_a_large_group_with_stragglers_on_the_plans_for_large_tables(documents, monkeypatch, as_if_large):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 10)
     monkeypatch.setattr(jaccard_join, "POSTINGS_PER_SALT", 16)
