@@ -54,8 +54,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     """
     docs = one_per_id(docs)
     with Workspace(docs.sparkSession) as workspace:
-        lines = workspace.write(_hashed_lines(docs, host))
-        frequent = workspace.write(_frequent_lines(lines, limits))
+        lines = workspace.write(hashed_lines(docs, host))
+        frequent = workspace.write(frequent_lines(lines, limits, workspace))
         doomed = lookup(lines, frequent, "line", "left_semi", spread_by=["doc_id"])
         per_doc = doomed.groupBy("doc_id").agg(F.collect_list("number").alias("lines"), F.sum("words").alias("words"))
         removals = Workspace(docs.sparkSession).write(per_doc)
@@ -105,6 +105,34 @@ def normalized_lines(text: Column) -> Column:
     return F.transform(F.split(F.regexp_replace(numbered, "  +", " "), "\n"), lambda line: F.trim(line))
 
 
+def hashed_lines(docs: DataFrame, host: str) -> DataFrame:
+    """One narrow row per line with a word. ``line`` holds the hashes of its host and of its normal form."""
+    text = text_or_empty()
+    hashed = docs.select("doc_id", F.xxhash64(host).alias("host"), F.xxhash64(text).alias("content"), "text")
+    lines = hashed.select("doc_id", "host", "content", F.posexplode(normalized_lines(text)).alias("number", "form"))
+    words = F.octet_length("form") - F.octet_length(F.replace("form", F.lit(" "))) + 1
+    line = F.struct("host", F.xxhash64("form").alias("form"))
+    worded = lines.where(F.col("form") != "")
+    return worded.select("doc_id", "content", "number", line.alias("line"), words.alias("words"))
+
+
+def frequent_lines(lines: DataFrame, limits: QualityLimits, workspace: Workspace) -> DataFrame:
+    """Each ``line`` of ``hashed_lines`` that is above both limits.
+
+    Counting distinct documents first shuffles by document, and the lines of a hot host meet its count in a
+    salted join. So neither a hot line nor a hot host fills a task.
+    """
+    host, documents = F.col("line.host").alias("host"), F.count_distinct("content")
+    per_line = lines.groupBy("line").agg(documents.alias("docs"))
+    common = workspace.write(per_line.where(F.col("docs") > limits.max_line_docs).select("*", host))
+
+    # The percentage is the higher limit only on large hosts, and those are few.
+    allowed = limits.max_line_percent * F.zeroifnull("host_docs")
+    per_host = lines.groupBy(host).agg(documents.alias("host_docs"))
+    large_hosts = workspace.write(per_host.where(allowed > 100 * limits.max_line_docs))
+    return lookup(common, large_hosts, "host", spread_by=["line"]).where(100 * F.col("docs") > allowed).select("line")
+
+
 def _window_hashes(words: Column) -> Column:
     def windows(hashes: Column) -> Column:
         heads = F.slice(hashes, 1, F.greatest(F.size(hashes) - (REPEAT_WINDOW - 1), F.lit(0)))
@@ -129,23 +157,3 @@ def _words_in_repeats(windows: Column) -> Column:
     ordered = F.sort_array(F.transform(windows, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
     any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(any_repeat, let(let(ordered, repeated_starts), covered)).otherwise(0)
-
-
-def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
-    """One narrow row per line with a word. ``line`` holds the hashes of its host and of its normal form."""
-    text = text_or_empty()
-    hashed = docs.select("doc_id", F.xxhash64(host).alias("host"), F.xxhash64(text).alias("content"), "text")
-    lines = hashed.select("doc_id", "host", "content", F.posexplode(normalized_lines(text)).alias("number", "form"))
-    words = F.octet_length("form") - F.octet_length(F.replace("form", F.lit(" "))) + 1
-    line = F.struct("host", F.xxhash64("form").alias("form"))
-    worded = lines.where(F.col("form") != "")
-    return worded.select("doc_id", "content", "number", line.alias("line"), words.alias("words"))
-
-
-def _frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Counting distinct documents first shuffles by document, so neither a hot line nor a hot host fills a task."""
-    host, documents = F.col("line.host").alias("host"), F.count_distinct("content")
-    common = lines.groupBy("line").agg(documents.alias("docs")).where(F.col("docs") > limits.max_line_docs)
-    hosts = lines.groupBy(host).agg(documents.alias("host_docs"))
-    shares = common.select("*", host).join(hosts, "host")
-    return shares.where(100 * F.col("docs") > limits.max_line_percent * F.col("host_docs")).select("line")

@@ -3,8 +3,11 @@ import re
 from collections import Counter, defaultdict
 from importlib.resources import files
 
+from pyspark.sql import functions as F
+
 from rookery.llm import jobs
-from rookery.llm.quality import QualityLimits, apply_quality_rules
+from rookery.llm.frames import Workspace
+from rookery.llm.quality import QualityLimits, apply_quality_rules, frequent_lines, hashed_lines
 from tests.llm.corpora import prose
 from tests.support.compare import assert_rows, plan_of
 
@@ -69,6 +72,29 @@ def test_a_line_goes_only_above_the_limit_and_only_on_its_host(frame):
     assert_rows(judged.count(), [("eleven", 1, 4, True, 11), ("ten", 0, 0, True, 10), ("copies", 0, 0, True, 20)])
 
 
+def test_the_higher_of_the_two_limits_holds_on_each_host(frame, at_any_size):
+    # Per host: its documents, and how many of them have the footer.
+    hosts = {"small": (5, 3), "limits equal": (20, 3), "at the share": (30, 3), "above the share": (30, 4)}
+    pages = [
+        (letters(n) + "\nfooter" * (n < footers), host) for host, (size, footers) in hosts.items() for n in range(size)
+    ]
+    docs = frame(SCHEMA, [(doc_id, *page) for doc_id, page in enumerate(pages)])
+    judged = apply_quality_rules(docs, limits=QualityLimits(max_line_docs=2, max_line_percent=10))
+    expected = [("small", 3), ("limits equal", 3), ("at the share", 0), ("above the share", 4)]
+    assert_rows(judged.groupBy("source").sum("n_removed_lines"), expected)
+
+
+def test_the_frequent_lines_of_a_hot_host_are_spread_over_tasks(spark, frame, configure, as_if_large):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    template = "\n".join(map(letters, range(400)))
+    docs = frame(SCHEMA, [(n, f"page {letters(n)}\n{template}", "hot") for n in range(6)])
+    limits = QualityLimits(max_line_docs=2, max_line_percent=50)
+    with Workspace(spark) as workspace:
+        frequent = frequent_lines(hashed_lines(docs, "source"), limits, workspace)
+        per_task = Counter(row.task for row in frequent.select(F.spark_partition_id().alias("task")).collect())
+    assert per_task.total() == 400 and max(per_task.values()) < 200
+
+
 def test_the_base_limits_are_strict(frame):
     twice = "a b c d e x a b c d e "
     texts = [" ".join("abcdefghi"), " ".join("abcdefghij"), *(twice + " ".join(map(str, range(n))) for n in (38, 39))]
