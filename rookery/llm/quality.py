@@ -25,13 +25,16 @@ REPEAT_WINDOW = 5
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if it is in more than ``max_line_docs`` distinct documents of a host and also in more than
-    ``max_line_percent`` of them. A document needs ``min_words`` before and after that, may lose
-    ``max_removed_percent`` of its words, and may have ``max_repeat_percent`` of them in repeated windows.
+    A line goes if it is in more than ``max_line_docs`` distinct documents of a host, however large the host.
+    A document needs ``min_words`` before and after that, may lose ``max_removed_percent`` of its words, and
+    may have ``max_repeat_percent`` of them in repeated windows.
+
+    A ``max_line_percent`` above 0 spares the lines that are in no more than that share of a host's documents.
+    That limit grows with the host, so it leaves boilerplate on large ones.
     """
 
     max_line_docs: int = 10
-    max_line_percent: float = 1
+    max_line_percent: float = 0
     min_words: int = 10
     max_removed_percent: float = 50
     max_repeat_percent: float = 20
@@ -125,6 +128,8 @@ def frequent_lines(lines: DataFrame, limits: QualityLimits, workspace: Workspace
     host, documents = F.col("line.host").alias("host"), F.count_distinct("content")
     per_line = lines.groupBy("line").agg(documents.alias("docs"))
     common = workspace.write(per_line.where(F.col("docs") > limits.max_line_docs).select("*", host))
+    if not limits.max_line_percent:
+        return common.select("line")
 
     # The percentage is the higher limit only on large hosts, and those are few.
     allowed = limits.max_line_percent * F.zeroifnull("host_docs")

@@ -72,6 +72,20 @@ def test_a_line_goes_only_above_the_limit_and_only_on_its_host(frame):
     assert_rows(judged.count(), [("eleven", 1, 4, True, 11), ("ten", 0, 0, True, 10), ("copies", 0, 0, True, 20)])
 
 
+def test_by_default_a_large_host_has_the_same_limit_as_a_small_one(frame, at_any_size):
+    # The pages and their notice are made up for the test.
+    notice = " ".join(f"notice-{letters(word)}" for word in range(15))
+
+    def page(number: int) -> str:
+        body = " ".join(f"{letters(number)}-{letters(word)}" for word in range(10))
+        return body + f"\n{notice}" * (number < 11) + "\nin ten pages" * (11 <= number < 21)
+
+    pages = [(page(n), host) for host, size in {"large": 4000, "small": 30}.items() for n in range(size)]
+    judged = apply_quality_rules(frame(SCHEMA, [(doc_id, *row) for doc_id, row in enumerate(pages)]))
+    expected = [("large", 15, False, 11), ("large", 0, True, 3989), ("small", 15, False, 11), ("small", 0, True, 19)]
+    assert_rows(judged.groupBy("source", "n_removed_words", "kept").count(), expected)
+
+
 def test_the_higher_of_the_two_limits_holds_on_each_host(frame, at_any_size):
     # Per host: its documents, and how many of them have the footer.
     hosts = {"small": (5, 3), "limits equal": (20, 3), "at the share": (30, 3), "above the share": (30, 4)}
