@@ -1,6 +1,7 @@
 """Groups of duplicates: exact copies by a digest, and near copies by the links between them."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from rookery.llm.arrays import union
 from rookery.operators.graph import connected_components
 from rookery.operators.joins import lookup
 
-# So many links take about 100 MB to merge in one task. More are contracted across the cluster.
+# So many links take about 100 MB to merge. A task that has more merges them in parts.
 LINKS_PER_TASK = 1_000_000
 
 
@@ -27,16 +28,30 @@ def with_copy_group(rows: DataFrame, groups: DataFrame, id_column: str) -> DataF
 
 
 def component_ids(links: DataFrame) -> DataFrame:
-    """Each ``vertex`` of a written table of links from ``a`` to ``b``, with the least of its ``component``."""
-    if links.count() > LINKS_PER_TASK:
-        return connected_components(links, "a", "b").select("vertex", "component")
-    return links.select("a", "b").coalesce(1).mapInArrow(_merge_links, "vertex long, component long")
-
-
-def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"], batch["b"]]).ravel() for batch in batches]
-    if ends:
-        vertices, numbered = np.unique(np.concatenate(ends), return_inverse=True)
-        roots = np.arange(len(vertices))
-        union(roots, numbered[::2], numbered[1::2])
-        yield pa.record_batch({"vertex": vertices, "component": vertices[roots]})
+    """Each ``vertex`` of a table of links from ``a`` to ``b``, with the least of its ``component``.
+
+    Every task shrinks its own links to stars, and those are contracted across the cluster.
+    """
+    stars = links.select("a", "b").mapInArrow(partial(_merge_links, at_once=LINKS_PER_TASK), "a long, b long")
+    return connected_components(stars, "a", "b").select("vertex", "component")
+
+
+def _merge_links(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    ends, held = [], 0
+    for batch in batches:
+        ends.append(np.column_stack([batch["a"], batch["b"]]).ravel())
+        held += len(batch)
+        if held >= at_once:
+            yield _stars(np.concatenate(ends))
+            ends, held = [], 0
+    if held:
+        yield _stars(np.concatenate(ends))
+
+
+def _stars(ends: np.ndarray) -> pa.RecordBatch:
+    """Links from the least vertex of each component to all its others, or to itself if it has none."""
+    vertices, numbered = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(vertices))
+    union(roots, numbered[::2], numbered[1::2])
+    tips = np.bincount(roots, minlength=len(roots)) <= 1
+    return pa.record_batch({"a": vertices[roots[tips]], "b": vertices[tips]})
