@@ -8,7 +8,7 @@ from rookery.llm.embedding_dedup import embedding_components
 from rookery.llm.frames import spread_if_small, utf8
 from rookery.llm.jaccard_join import jaccard_components
 from rookery.llm.line_dedup import remove_similar_lines
-from rookery.llm.packing import SEQUENCE_TOKENS, pack_texts
+from rookery.llm.packing import SEQUENCE_TOKENS, pack_raw_texts
 from rookery.llm.pieces import RANKS_FILE, TOKENIZER_FILE, tokenizer_file
 from rookery.llm.quality import apply_quality_rules
 from rookery.llm.sharding import assign_shards, shard_of
@@ -66,8 +66,8 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer
 def best_fit_packing(
     spark: SparkSession, data_dir: str, capacity: int = SEQUENCE_TOKENS, tokenizer_dir: str = ""
 ) -> DataFrame:
-    """Pack all documents into training sequences, none of which holds a text twice or a source three times."""
-    return pack_texts(_read(spark, data_dir, "documents"), tokenizer_file(TOKENIZER_FILE, tokenizer_dir), capacity)
+    """Pack all documents into training sequences, none of which holds two near copies or a source three times."""
+    return pack_raw_texts(_read(spark, data_dir, "documents"), tokenizer_file(TOKENIZER_FILE, tokenizer_dir), capacity)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:

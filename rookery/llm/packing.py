@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.frames import one_per_id
+from rookery.llm.frames import one_per_id, per_document
+from rookery.llm.jaccard_join import jaccard_components
 from rookery.llm.packed import bucket_count
 from rookery.llm.token_counts import count_tokens
 from rookery.runtime import materialize
@@ -66,13 +67,27 @@ def pack_documents(
 
 
 def pack_texts(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, per_source: int = 2) -> DataFrame:
-    """``pack_documents`` by the tokens of ``text``, with equal texts as a cluster.
+    """``pack_documents`` by the tokens of ``text``, with equal texts as a cluster: for a deduplicated corpus.
 
     With one document per source, a source that holds a third of them would need more bins than the tokens do.
     """
     return pack_documents(count_tokens(docs, tokenizer_path), capacity, cluster="text", per_source=per_source)
 
 
+def pack_raw_texts(
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, per_source: int = 2
+) -> DataFrame:
+    """``pack_texts`` for a corpus that still has near copies: each group of ``jaccard_components`` is a cluster.
+
+    Texts without a word link with nothing but may have tokens, so equal ones form a cluster as well.
+    """
+    docs = one_per_id(docs.select("doc_id", "text", "source"))
+    sized = count_tokens(docs, tokenizer_path).select("doc_id", "n_tokens", "source", _tag("text").alias("content"))
+    grouped = sized.join(per_document(jaccard_components(docs)), "doc_id")
+    cluster = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("content"))
+    return pack_documents(grouped.withColumn("cluster", cluster), capacity, per_source=per_source)
+
+
 def fill_bins(plan: DataFrame, encoded: DataFrame) -> DataFrame:
     """Carry out a plan: each ``bin_id`` with its ``token_ids``, given those of each ``doc_id``.
 

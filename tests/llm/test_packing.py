@@ -73,3 +73,14 @@ def test_many_pools_with_a_hot_source_and_a_hot_cluster(frame, monkeypatch):
 def test_the_job_places_every_token(spark, sample_dir):
     placed = jobs.best_fit_packing(spark, sample_dir).groupBy("doc_id").sum("n_tokens")
     assert_rows(placed, rows_of(jobs.token_counts(spark, sample_dir).select("doc_id", "n_tokens")))
+
+
+def test_the_job_keeps_near_copies_and_equal_wordless_texts_apart(spark, frame, data_dir):
+    # Made up for the test: three near copies, two equal blank texts, an unrelated text and a missing one.
+    body = " ".join(f"word{n}" for n in range(60))
+    texts = [f"{body} one", f"{body} two", f"{body} three", " \n ", " \n ", "nothing like the others", None]
+    rows = [(n, text, f"source {n}") for n, text in enumerate(texts)]
+    frame("doc_id long, text string, source string", rows).write.parquet(f"{data_dir}/documents.parquet")
+    bins = dict(rows_of(jobs.best_fit_packing(spark, str(data_dir)).select("doc_id", "bin_id")))
+    assert len({bins[0], bins[1], bins[2]}) == 3 and bins[3] != bins[4]
+    assert bins.pop(6) is None and len(bins) == 6 and len(set(bins.values())) == 3
