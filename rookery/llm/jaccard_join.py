@@ -10,6 +10,7 @@ last pass then examines every pair that still lies across two groups, and so los
 Where the links themselves are wanted, that last pass is the only one.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import count
@@ -17,14 +18,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.llm.arrays import bounds_of, list_column, text_slabs
+from rookery.llm.arrays import bounds_of, list_column, owners_of, ranges, runs_of, sums_of, text_slabs
 from rookery.llm.components import component_ids, copy_groups, with_copy_group
 from rookery.llm.frames import Workspace, exact_ratio, one_per_id, per_document, utf8
-from rookery.llm.repeats import SLAB_BYTES, count_repeated_keys
+from rookery.llm.packed import PackedShuffle, bucket_count, take
+from rookery.llm.repeats import KEYS_PER_BUCKET, SLAB_BYTES, count_repeated_keys
 from rookery.llm.words import shingle_sets
 from rookery.operators.aggregates import stack, union_all
 from rookery.operators.graph import with_end_values
@@ -42,6 +45,7 @@ PAIRS_PER_POSTING = 64
 POSTINGS_PER_SALT = 512
 _BYTES_PER_WORD = 6
 _POSTING = ("doc_id", "size", "remaining", "component")
+_RAREST = "doc_id long, size long, omitted long, shingle long, frequency long"
 
 
 class Links(NamedTuple):
@@ -113,16 +117,17 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
-def adaptive_prefixes(shared: DataFrame, ratio: Fraction) -> DataFrame:
+def adaptive_prefixes(shared: DataFrame, ratio: Fraction, omitted: Column | int = 0) -> DataFrame:
     """The rows of each document's prefix, given one row per shingle that it shares, with its ``frequency``.
 
     ``remaining`` counts a shingle and those after it. ``matches`` is the document's ``m``, chosen to minimize
     the postings that its prefix scans plus the cost of its candidates, of which each takes ``m`` postings.
+    ``omitted`` counts a document's commonest shingles if they were left out for lying beyond any prefix.
     """
     of_doc = Window.partitionBy("doc_id")
     need = _at_least(F.col("size"), ratio)
     commonest_first = of_doc.orderBy(F.desc("frequency"), F.desc("shingle"))
-    counted = shared.withColumn("remaining", F.row_number().over(commonest_first))
+    counted = shared.withColumn("remaining", F.row_number().over(commonest_first) + omitted)
     longest = counted.withColumn("reach", need - F.col("remaining") + 1).where(F.col("reach") <= MAX_MATCHES)
 
     scanned = F.sum(F.col("frequency") - 1).over(of_doc.orderBy("reach"))
@@ -172,12 +177,50 @@ def _linkable_sets(texts: DataFrame, ratio: Fraction, width: int, workspace: Wor
 
 
 def _prefixes(sets: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFrame:
-    """The ``adaptive_prefixes`` of distinct sets, by how many of them hold each shingle."""
-    occurrences = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    counts = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    frequencies = workspace.write(counts.where(F.col("frequency") > 1))
-    shared = lookup(occurrences, frequencies, "shingle", "inner", spread_by=["doc_id"])
-    return workspace.write(adaptive_prefixes(shared, ratio))
+    """The ``adaptive_prefixes`` of distinct sets, by how many of them hold each shingle.
+
+    The sets are dealt into buckets. Each asks once for each of its shingles, so a hot one makes no hot task.
+    """
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    buckets = bucket_count(total, KEYS_PER_BUCKET // 2, sets.sparkSession.sparkContext.defaultParallelism)
+    counts = {"shingle": np.int64, "frequency": np.int64}
+    out, back = PackedShuffle({**counts, "asker": np.uint32}, buckets), PackedShuffle(counts, buckets)
+
+    def ask(docs: pa.Table) -> pa.Table:
+        shingles, held = np.unique(pc.list_flatten(docs["shingles"]).to_numpy(), return_counts=True)
+        records = {"shingle": shingles, "frequency": held, "asker": np.full(len(held), docs["bucket"][0].as_py())}
+        return pa.table(out.pack(out.bucket_of(shingles.view(np.uint64)), records))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = out.unpack(batches)
+        asked = take(asked, np.argsort(asked["shingle"], kind="stable"))
+        _, askers = runs_of(asked["shingle"])
+        asked["frequency"] = np.repeat(sums_of(asked["frequency"], askers), askers)
+        shared = take(asked, asked["frequency"] > 1)
+        yield back.pack(shared["asker"], shared)
+
+    def choose(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        known = back.unpack(answers.to_batches()) if len(answers) else dict.fromkeys(counts, np.zeros(0, np.int64))
+        return _rarest_shared(docs, pa.table(known), ratio)
+
+    dealt = sets.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets))).groupBy("bucket")
+    answered = out.groups(dealt.applyInArrow(ask, out.schema())).applyInArrow(answer, back.schema())
+    rarest = dealt.cogroup(back.groups(answered)).applyInArrow(choose, _RAREST)
+    return workspace.write(adaptive_prefixes(rarest, ratio, F.col("omitted")))
+
+
+def _rarest_shared(docs: pa.Table, known: pa.Table, ratio: Fraction) -> pa.Table:
+    """The shingles in the longest prefix of each set that shares enough, given the frequencies of the shared ones."""
+    flat, sizes = pc.list_flatten(docs["shingles"]), docs["size"].to_numpy()
+    frequencies = known["frequency"].take(pc.index_in(flat, known["shingle"])).fill_null(1).to_numpy()
+    need, n_shared = -(-sizes * ratio.numerator // ratio.denominator), sums_of(frequencies > 1, sizes)
+    omitted = np.maximum(need - MAX_MATCHES, 0)
+    lengths = np.where(n_shared >= need, n_shared - omitted, 0)
+    # Each set ascends as unsigned numbers, so the sign is all that Spark's order of ties adds.
+    order = np.lexsort((flat.to_numpy() >= 0, frequencies, owners_of(sizes)))
+    chosen = order[ranges(bounds_of(sizes)[1:] - n_shared, lengths)]
+    rows = docs.select(["doc_id", "size"]).append_column("omitted", [omitted]).take(owners_of(lengths))
+    return rows.append_column("shingle", flat.take(chosen)).append_column("frequency", [frequencies[chosen]])
 
 
 def _connect(sets: DataFrame, ratio: Fraction, workspace: Workspace) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.frames import one_per_id, per_document
+from rookery.llm.frames import Workspace, one_per_id, per_document
 from rookery.llm.jaccard_join import jaccard_components
 from rookery.llm.packed import bucket_count
 from rookery.llm.token_counts import count_tokens
@@ -82,10 +82,13 @@ def pack_raw_texts(
     Texts without a word link with nothing but may have tokens, so equal ones form a cluster as well.
     """
     docs = one_per_id(docs.select("doc_id", "text", "source"))
-    sized = count_tokens(docs, tokenizer_path).select("doc_id", "n_tokens", "source", _tag("text").alias("content"))
-    grouped = sized.join(per_document(jaccard_components(docs)), "doc_id")
+    counted = count_tokens(docs, tokenizer_path).select("doc_id", "n_tokens", "source", _tag("text").alias("content"))
     cluster = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("content"))
-    return pack_documents(grouped.withColumn("cluster", cluster), capacity, per_source=per_source)
+    with Workspace(docs.sparkSession) as workspace:
+        # Counting is a step of its own and comes first, so its memory does not add to what the join has taken.
+        sized = workspace.write(counted)
+        grouped = sized.join(per_document(jaccard_components(docs)), "doc_id")
+        return pack_documents(grouped.withColumn("cluster", cluster), capacity, per_source=per_source)
 
 
 def fill_bins(plan: DataFrame, encoded: DataFrame) -> DataFrame:

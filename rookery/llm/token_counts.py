@@ -1,7 +1,10 @@
 """Exact token counts that run merges only for pre-tokens not proven to be one token."""
 
+import codecs
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rookery.llm.arrays import list_counts, sums_of, text_slabs
+from rookery.llm.arrays import bounds_of, flat_bytes, lengths_of, list_counts, sums_of, text_slabs
 from rookery.llm.frames import utf8
-from rookery.llm.pieces import SLAB_BYTES, cut_into_pieces
+from rookery.llm.pieces import SLAB_BYTES, Pieces, cut_into_pieces
 
-# How a byte-level vocabulary writes a space.
-_SPACE_MARK = "Ġ"
+# Texts are cut, and distinct pieces counted, in portions of these sizes: both take many times their size in memory.
+_TEXT_BYTES = 2 * 2**20
+_PIECE_BYTES = 2**17
+
+# How a byte-level vocabulary writes each byte: a visible one as itself, the others in turn from U+0100.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_MARKS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
+# Text of ASCII and of Latin or Cyrillic letters splits alike by any version of Unicode, so its bytes suffice.
+_PLAIN_LETTER = r"[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc9\xd0\xd1][\x80-\xbf]"
+_PLAIN_WORD, _PLAIN_TEXT = rf"^ ?(?:{_PLAIN_LETTER})+$", rf"^(?:[\x00-\x7f]|{_PLAIN_LETTER})+$"
+_PLAIN_SPLIT = re.compile(rb"'(?:[stmd]|re|ve|ll)| ?[A-Za-z\x80-\xff]+| ?\d+| ?[^\s\dA-Za-z\x80-\xff]+|\s+(?!\S)|\s+")
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -32,10 +45,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("long")
     def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = None
-        for texts in batches:
-            counter = counter or TokenCounter(definition, whole)
-            yield pa.array(np.concatenate([counter.count(texts[slab]) for slab in text_slabs(texts, SLAB_BYTES)]))
+        batches = iter(batches)
+        if (first := next(batches, None)) is not None:
+            yield from map(pa.array, TokenCounter(definition, whole).count_batches(chain([first], batches)))
 
     # Marked like this, the function is not run a second time for a filter on its result.
     return docs.withColumn("n_tokens", token_counts.asNondeterministic()(utf8()))
@@ -63,24 +75,61 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each UTF-8 text."""
+        return np.concatenate([np.zeros(0, np.int64), *self.count_batches([texts])])
+
+    def count_batches(self, batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+        """``count`` for a stream of texts, a slab at a time. Of a slab, only the codes of its pieces are held."""
+        portions, held = [], 0
+        for texts in (batch[portion] for batch in batches for portion in text_slabs(batch, _TEXT_BYTES)):
+            portions.append(self._cut(texts))
+            held += texts.nbytes
+            if held >= SLAB_BYTES:
+                yield from self._count_portions(portions)
+                portions, held = [], 0
+        if portions:
+            yield from self._count_portions(portions)
+        # The worker outlives the task, and would keep what Arrow has freed while other workers need it.
+        portions.clear()
+        pa.default_memory_pool().release_unused()
+
+    def _cut(self, texts: pa.Array) -> tuple[Pieces, np.ndarray]:
+        """The pieces of the parts that special strings divide the texts into, and how many parts each text has."""
         if not self._added:
-            return self._count_ordinary(texts)
+            return cut_into_pieces(texts), np.ones(len(texts), np.int64)
         parts = pc.split_pattern_regex(texts, self._added)
-        return sums_of(self._count_ordinary(parts.flatten()) + 1, list_counts(parts)) - 1
-
-    def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
-        pieces = cut_into_pieces(texts)
-        per_piece = np.fromiter(map(self._count_piece, pieces.distinct.to_numpy(zero_copy_only=False)), np.int32)
-        return sums_of(per_piece[pieces.codes], pieces.counts)
-
-    def _count_piece(self, piece: bytes) -> int:
-        if piece.removeprefix(b" ").isalpha():
-            return self._count_pre_token(piece.decode().replace(" ", _SPACE_MARK))
-        pre_tokens = self._pre_tokenize(piece.decode(errors="replace"))
-        return sum(self._count_pre_token(pre_token) for pre_token, _ in pre_tokens)
-
-    def _count_pre_token(self, pre_token: str) -> int:
-        return 1 if pre_token in self._whole else len(self._merge(pre_token))
+        return cut_into_pieces(parts.flatten()), list_counts(parts)
+
+    def _count_portions(self, portions: list[tuple[Pieces, np.ndarray]]) -> Iterator[np.ndarray]:
+        listed = [pieces.distinct for pieces, _ in portions]
+        merged = pa.concat_arrays(listed).dictionary_encode()
+        counted = [self._count_pieces(merged.dictionary[some]) for some in text_slabs(merged.dictionary, _PIECE_BYTES)]
+        per_piece = np.concatenate([np.zeros(0, np.int32), *counted])[merged.indices.to_numpy()]
+        for start, (pieces, parts) in zip(bounds_of(lengths_of(listed)), portions):
+            yield sums_of(sums_of(per_piece[start:][pieces.codes], pieces.counts) + 1, parts) - 1
+
+    def _count_pieces(self, pieces: pa.Array) -> np.ndarray:
+        is_word, is_plain = (np.array(pc.match_substring_regex(pieces, form)) for form in (_PLAIN_WORD, _PLAIN_TEXT))
+        counts, is_phrase = np.empty(len(pieces), np.int32), is_plain & ~is_word
+        counts[is_word] = self._count_pre_tokens(_as_in_vocabulary(pieces.filter(is_word)))
+
+        split = [_PLAIN_SPLIT.findall(piece) for piece in np.array(pieces.filter(is_phrase))]
+        pre_tokens = _as_in_vocabulary(pa.array(list(chain.from_iterable(split)), pa.binary()))
+        counts[is_phrase] = sums_of(self._count_pre_tokens(pre_tokens), lengths_of(split))
+
+        split = [self._pre_tokenize(piece.decode(errors="replace")) for piece in np.array(pieces.filter(~is_plain))]
+        pre_tokens = (pre_token for pre_token, _ in chain.from_iterable(split))
+        counts[~is_plain] = sums_of(self._count_pre_tokens(pre_tokens), lengths_of(split))
+        return counts
+
+    def _count_pre_tokens(self, pre_tokens: Iterable[str]) -> np.ndarray:
+        whole, merge = self._whole, self._merge
+        return np.array([1 if pre_token in whole else len(merge(pre_token)) for pre_token in pre_tokens], np.int32)
+
+
+def _as_in_vocabulary(pre_tokens: pa.Array) -> list[str]:
+    data, lengths = flat_bytes(pre_tokens)
+    marks, _ = codecs.charmap_decode(data, "strict", _BYTE_MARKS)
+    return [marks[start:stop] for start, stop in pairwise(bounds_of(lengths).tolist())]
 
 
 def _require_byte_level(definition: dict) -> None:

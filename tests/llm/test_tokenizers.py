@@ -3,6 +3,7 @@ import hashlib
 import json
 import random
 import struct
+import tracemalloc
 from contextlib import closing
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rookery.llm import jobs
+from rookery.llm import jobs, token_counts
 from rookery.llm.bpe import Codec, decode, encode, load_vocabulary
 from rookery.llm.pieces import RANKS_FILE, SPLIT_PATTERN, TOKENIZER_FILE
 from rookery.llm.token_counts import TokenCounter, count_tokens, whole_tokens
@@ -62,6 +63,26 @@ def test_any_text_counts_as_in_the_library(counter, tokenizer, some):
     assert counter.count(pa.array(some, pa.binary())).tolist() == [len(tokenizer.encode(text).ids) for text in some]
 
 
+def test_every_short_character_counts_as_in_the_library_across_batches_and_slabs(counter, tokenizer, monkeypatch):
+    monkeypatch.setattr(token_counts, "SLAB_BYTES", 10_000)
+    some = [f"a{c}b {c}{c}'ll 1{c}.\n{c}  {c}" for c in map(chr, range(0x800))]
+    batches = [pa.array(some[at : at + 100], pa.binary()) for at in range(0, len(some), 100)]
+    counts = [count for part in counter.count_batches(batches) for count in part]
+    assert counts == [len(tokenizer.encode(text).ids) for text in some]
+
+
+def test_counting_a_large_batch_takes_little_more_memory_than_its_text(counter):
+    batch = pa.array([b"the cat sat on a mat " * 100] * 12_000)
+    tracemalloc.start()
+    try:
+        counts = counter.count(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts.tolist() == [601] * 12_000
+    assert peak < 2.5 * batch.nbytes
+
+
 @settings(deadline=None, max_examples=60)
 @given(TEXTS)
 def test_any_text_encodes_as_in_the_library_and_decodes_back(codec, encoding, some):
