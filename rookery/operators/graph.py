@@ -1,19 +1,19 @@
 """Graphs given as one row per edge."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import stack, value_counts
 from rookery.operators.joins import lookup
-from rookery.runtime import Scratch, configured, fits_broadcast
+from rookery.runtime import Scratch, configured
 
-# Edges are pinned in more cells than there are partitions, which evens out the partitions.
-_CELLS_PER_PARTITION = 4
+# The fewer the cells, the fewer copies of a value travel. One task holds the values for about so many edges.
+EDGES_PER_CELL = 2_000_000
 
 
 def with_end_values(edges: DataFrame, values: DataFrame, value: str, key: str = "vertex") -> DataFrame:
@@ -29,36 +29,47 @@ def with_end_values(edges: DataFrame, values: DataFrame, value: str, key: str =
 def pinned_edges(edges: DataFrame, vertices: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Gives ``with_end_values`` for a loop over a written table of edges, in which the edges are never shuffled.
 
-    Unless the ``vertices`` fit a broadcast, each edge is cached in the cell of its less connected end, and a
-    value travels once to each cell that needs it. A hub's edges are thus spread over all cells.
+    Each edge is cached in the cell of its less connected end, its ``home``, and the value of each of the
+    ``vertices`` travels once to each cell that needs it. A hub's edges are thus spread over all cells. There is
+    a cell per core, or more if the edges need them, however many shuffle partitions the session has.
     """
-    if fits_broadcast(vertices):
-        yield partial(with_end_values, edges)
-        return
     spark, ends = edges.sparkSession, F.explode(F.array("a", "b")).alias("vertex")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(max(edges.count(), vertices.count()) / EDGES_PER_CELL)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+
+    def cell_of(vertex: Column) -> Column:
+        return F.pmod(F.xxhash64(vertex), F.lit(partitions)).cast("int").alias("cell")
 
     def attach(values: DataFrame, value: str) -> DataFrame:
-        joined, sent = cells, routes.join(values.select("vertex", value), "vertex").repartition(partitions, "cell")
-        for end in ("a", "b"):
-            joined = joined.join(sent.withColumnsRenamed({"vertex": end, value: f"{value}_{end}"}), ["cell", end])
-        return joined.drop("cell")
+        joined, known = cells, values.select("vertex", value)
+        copies = {
+            "home": known.select("*", cell_of(F.col("vertex"))),
+            "away": routes.join(known.repartition(partitions, "vertex").hint("shuffle_hash"), "vertex"),
+        }
+        for side, rows in copies.items():
+            sent = rows.withColumnsRenamed({"vertex": side, value: f"_{side}_value"})
+            joined = joined.join(sent.repartitionById(partitions, "cell").hint("shuffle_hash"), ["cell", side])
+        at_home, away = F.col("_home_value"), F.col("_away_value")
+        of_ends = [F.when(F.col(end) == F.col("home"), at_home).otherwise(away).alias(f"{value}_{end}") for end in "ab"]
+        return joined.select(*edges.columns, "home", *of_ends)
 
     # The setting lets a join on cell and vertex use a partitioning by cell alone.
     with Scratch(spark) as scratch, configured(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
         degrees = scratch.write(value_counts(edges.select(ends), "vertex", name="degree"))
-        owner = F.when(F.col("degree_a") <= F.col("degree_b"), F.col("a")).otherwise(F.col("b"))
-        cell = F.pmod(F.xxhash64(owner), F.lit(_CELLS_PER_PARTITION * partitions)).alias("cell")
-        placed = scratch.write(with_end_values(edges, degrees, "degree").select(*edges.columns, cell))
-        cells = placed.repartition(partitions, "cell").persist()
-        routes = placed.select("cell", ends).distinct().repartition(partitions, "vertex").persist()
+        at_a = (F.col("degree_a") <= F.col("degree_b")).alias("_at_a")
+        placed = scratch.write(with_end_values(edges, degrees, "degree").select(*edges.columns, at_a))
+        sides = {"home": F.expr("if(_at_a, a, b)"), "away": F.expr("if(_at_a, b, a)")}
+        dealt = placed.select("*", cell_of(sides["home"])).repartitionById(partitions, "cell")
+        cells = dealt.withColumns(sides).persist()
+        wanted = cells.select("cell", F.col("away").alias("vertex")).distinct()
+        routes = wanted.repartition(partitions, "vertex").persist()
         try:
             # Spark relies on the partitioning of a cache only once it is filled.
             for cached in (cells, routes):
                 cached.count()
             yield attach
         finally:
-            for cached in (cells, routes):
+            for cached in (routes, cells):
                 cached.unpersist()
 
 

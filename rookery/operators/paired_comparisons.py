@@ -3,7 +3,8 @@
 There is one unknown per contestant, too many for one machine, so all vectors are columns of a
 written table. They are improved by L-BFGS, of which only a few inner products leave the cluster
 (Chen, Wang and Zhou, 2014). Each contestant's own curvature serves as the preconditioner. Where that
-is slow, as along a ladder of regular opponents, each circle of them is solved as a block.
+is slow, as along a ladder of regular opponents, each circle of them is solved as a block. The busiest
+contestants need far more digits than the rest to count as settled, and get those by steps of their own.
 """
 
 import logging
@@ -31,6 +32,10 @@ MAX_PASSES = 2_000
 PLAIN_PASSES = 14
 MAX_CIRCLE = 2_048
 
+# After so many passes, only the unsettled are moved once none of them is further than a nudge from its own best value.
+USUAL_PASSES = 10
+NUDGE = 1e-3
+
 
 @dataclass(frozen=True)
 class _Point:
@@ -39,12 +44,14 @@ class _Point:
     Besides ``log_strength``, ``gradient`` and ``curvature``, the table holds the latest moves
     ``move_<i>`` and the drops in gradient ``drop_<i>`` that they caused, newest first. The two
     matrices hold the inner products of the moves, and of the preconditioned drops, with each
-    drop and, in the last column, with the gradient.
+    drop and, in the last column, with the gradient. Moves and drops only steer the search, so they
+    have single precision. ``largest_gap`` is the longest Newton step of one unsettled contestant.
     """
 
     table: DataFrame
     likelihood: float
     unsettled: int
+    largest_gap: float
     move_products: np.ndarray
     drop_products: np.ndarray
 
@@ -68,21 +75,27 @@ def bradley_terry(
     records, pairs = _tally(results, first, second, as_column(first_points), scratch)
     odds = (F.col("points") + prior_draws / 2) / (F.col("games") - F.col("points") + prior_draws / 2)
     start, circles = records.select("vertex", F.log(odds).alias("log_strength")), None
+    is_settled = _is_settled(prior_draws, tolerance)
 
     def evaluate(trial: DataFrame) -> _Point:
         slopes = _with_slopes(trial, with_values(trial, "log_strength"), prior_draws)
         with Scratch(results.sparkSession) as passing:
             scaled = _solved_in_circles(passing.write(slopes), *circles) if circles else slopes
-            return _store(scaled, _is_settled(prior_draws, tolerance), scratch)
+            return _store(scaled, is_settled, scratch)
 
     with pinned_edges(pairs, records) as with_values:
-        best, step, passes = evaluate(start), 1.0, 1
+        best, step, passes, nudged = evaluate(start), 1.0, 1, math.inf
         while best.unsettled:
             if passes == MAX_PASSES:
                 raise ArithmeticError(f"the strengths did not settle in {MAX_PASSES} passes")
             if passes == PLAIN_PASSES:
                 circles = _circles(pairs.where(F.col("games") >= prior_draws), scratch)
-            trial, passes = evaluate(_moved(best, step)), passes + 1
+            # Nudges fail among regular opponents, so they are tried again only once half as many are left.
+            if passes >= USUAL_PASSES and best.largest_gap < NUDGE and 2 * best.unsettled <= nudged:
+                direction, nudged = _own_step(is_settled), best.unsettled
+            else:
+                direction = _direction(best)
+            trial, passes = evaluate(_moved(best, step * direction)), passes + 1
             if _improves(trial, best):
                 scratch.release(best.table)
                 best, step = trial, 1.0
@@ -131,13 +144,15 @@ def _with_slopes(trial: DataFrame, pairs: DataFrame, prior_draws: float) -> Data
         {
             "surprise": surprise,
             "weight": F.col("games") * sigmoid(logit) * sigmoid(-logit),
-            "fit": (won * log_sigmoid(logit) + lost * log_sigmoid(-logit)) / 2,
+            "fit": won * log_sigmoid(logit) + lost * log_sigmoid(-logit),
         }
     )
     sides = stack({"vertex": "a", "surprise": "surprise"}, {"vertex": "b", "surprise": -F.col("surprise")})
-    sums = terms.select(sides, "weight", "fit").groupBy("vertex").sum("surprise", "weight", "fit")
-    own = F.col("log_strength")
-    slopes = trial.join(sums.toDF("vertex", "gradient", "curvature", "likelihood"), "vertex").withColumns(
+    # Only the total of the fits matters, and at a pair's home they add up to the fewest numbers.
+    shares = terms.select(sides, "weight", "fit", "home").withColumn("fit", F.expr("if(vertex = home, fit, 0)"))
+    sums = shares.groupBy("vertex").sum("surprise", "weight", "fit")
+    own, named = F.col("log_strength"), sums.toDF("vertex", "gradient", "curvature", "likelihood")
+    slopes = trial.join(named.hint("shuffle_hash"), "vertex").withColumns(
         {
             "gradient": F.col("gradient") + prior_draws * (0.5 - sigmoid(own)),
             "curvature": F.col("curvature") + prior_draws * sigmoid(own) * sigmoid(-own),
@@ -146,7 +161,8 @@ def _with_slopes(trial: DataFrame, pairs: DataFrame, prior_draws: float) -> Data
     )
     if "gradient_before" not in trial.columns:
         return slopes
-    return slopes.withColumn("drop_0", F.col("gradient_before") - F.col("gradient")).drop("gradient_before")
+    drop = (F.col("gradient_before") - F.col("gradient")).cast("float")
+    return slopes.withColumn("drop_0", drop).drop("gradient_before")
 
 
 def _circles(regular_pairs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -191,22 +207,28 @@ def _is_settled(prior_draws: float, tolerance: float) -> Column:
     return F.col("gradient").between(*slack)
 
 
+def _own_step(is_settled: Column) -> Column:
+    """The Newton step of each unsettled contestant, were all others to stay where they are."""
+    return F.when(is_settled, 0.0).otherwise(F.try_divide("gradient", "curvature"))
+
+
 def _store(slopes: DataFrame, is_settled: Column, scratch: Scratch) -> _Point:
     """Write a table from ``_with_slopes``, and sum it up on the way."""
     history = range(sum(name.startswith("move_") for name in slopes.columns))
     targets = [*(f"drop_{i}" for i in history), "gradient"]
     sources = [*(f"move_{i}" for i in history), *(_preconditioned(slopes, f"drop_{i}") for i in history)]
-    products = ", ".join(f"sum({source} * {target})" for source in sources for target in targets)
+    products = ", ".join(f"sum(double({source}) * {target})" for source in sources for target in targets)
     totals = Observation()
     observed = slopes.observe(
         totals,
         F.sum("likelihood").alias("likelihood"),
         F.count_if(~is_settled).alias("unsettled"),
+        F.max(F.abs(_own_step(is_settled))).alias("largest_gap"),
         F.expr(f"array({products})").alias("products"),
     )
     table, sums = scratch.write(observed.drop("likelihood")), totals.get
     matrices = np.array(sums["products"], dtype=float).reshape(2, len(history), len(targets))
-    return _Point(table, sums["likelihood"], sums["unsettled"], *matrices)
+    return _Point(table, sums["likelihood"], sums["unsettled"], sums["largest_gap"], *matrices)
 
 
 def _improves(trial: _Point, best: _Point) -> bool:
@@ -216,11 +238,11 @@ def _improves(trial: _Point, best: _Point) -> bool:
     return trial.likelihood >= best.likelihood * (1 + 1e-12) and not overshot
 
 
-def _moved(point: _Point, step: float) -> DataFrame:
+def _moved(point: _Point, by: Column) -> DataFrame:
     """The next log strengths to try, with the history pushed back by one."""
     kept = range(min(len(point.move_products), HISTORY - 1))
     older = [F.col(f"{kind}_{i}").alias(f"{kind}_{i + 1}") for kind in ("move", "drop") for i in kept]
-    move = (step * _direction(point)).alias("move_0")
+    move = by.cast("float").alias("move_0")
     shifted = point.table.select("vertex", "log_strength", F.col("gradient").alias("gradient_before"), move, *older)
     return shifted.withColumn("log_strength", F.col("log_strength") + F.col("move_0"))
 

@@ -11,6 +11,7 @@ from rookery.operators.skew import MIN_PIECE_SETTING
 from rookery.runtime import materialize
 from tests.support import textbook
 from tests.support.compare import assert_rows, plan_of
+from tests.support.shuffles import shuffles_of
 
 
 def test_components_of_a_long_chain_a_hub_and_loners(frame):
@@ -49,6 +50,15 @@ def test_pinned_edges_get_their_values_without_being_shuffled(frame, as_if_large
     assert all("REPARTITION_BY_NUM" in how for columns, how in shuffled if "a#" in columns and "b#" in columns)
 
 
+def test_a_hubs_value_travels_once_per_cell_however_many_shuffle_partitions_there_are(spark, as_if_large, configure):
+    edges = materialize(spark.range(60_000).selectExpr("id % 60 AS a", "60 + id div 60 AS b"))
+    values = materialize(spark.range(1_060).selectExpr("id AS vertex", "-id AS value"))
+    configure({"spark.sql.shuffle.partitions": "100", MIN_PIECE_SETTING: "100000"})
+    with pinned_edges(edges, values) as with_values, shuffles_of(spark) as shuffled:
+        assert with_values(values, "value").where("value_a = -a AND value_b = -b").count() == 60_000
+    assert shuffled["rows"] <= 2 * 1_060 + 61 * spark.sparkContext.defaultParallelism
+
+
 def random_claims() -> list[tuple[int, int]]:
     random = Random(5)
     return [(claimant, item) for claimant in range(150) for item in random.sample(range(120), random.randint(1, 3))]
