@@ -14,6 +14,7 @@ from rookery.functions import ColumnOrName
 from rookery.functions.labels import flag
 from rookery.operators.aggregates import union_all, value_counts
 from rookery.operators.joins import lookup
+from rookery.runtime import fits_broadcast, materialize
 
 # Rule names, each with the condition under which a row breaks the rule. Null means that it doesn't.
 RowRules = Mapping[str, Column]
@@ -132,14 +133,20 @@ def mark_orphans(
 ) -> tuple[DataFrame, RowRules]:
     """Look up every foreign key in its parent, whose keys must be unique.
 
-    Returns the rows with a marker per key, and the rules that read them.
+    Returns the rows with a marker per key, and the rules that read them. A parent too large to broadcast is
+    compared with the distinct values only, so the rows stay where they are unless many values are unknown.
     """
     marked, rules = rows, {}
     for key in spec.foreign_keys:
-        marker = f"_has_{key.rule}"
-        known = parents[key.parent].select(F.col(key.parent_key).alias(key.column))
-        marked = lookup(marked, known.withColumn(marker, F.lit(True)), key.column, spread_by=spread_by, profile=rows)
-        rules[key.rule] = F.col(key.column).isNotNull() & F.col(marker).isNull()
+        marker, is_given = f"_listed_{key.rule}", F.col(key.column).isNotNull()
+        listed = parents[key.parent].select(F.col(key.parent_key).alias(key.column))
+        if fits_broadcast(listed):
+            rules[key.rule] = is_given & F.col(marker).isNull()
+        else:
+            used = rows.select(key.column).where(is_given).distinct()
+            listed = materialize(used.join(listed, key.column, "left_anti"))
+            rules[key.rule] = F.col(marker).isNotNull()
+        marked = lookup(marked, listed.withColumn(marker, F.lit(True)), key.column, spread_by=spread_by, profile=rows)
     return marked, rules
 
 

@@ -81,6 +81,15 @@ def attach_bounded(rows: DataFrame, per_piece: DataFrame, on: Sequence[str]) ->
     return rows.join(F.broadcast(per_piece.withColumnsRenamed(twins)), matches, "left").drop(*twins.values())
 
 
+def without_hot_copies(rows: DataFrame, by: Sequence[str], profile: DataFrame | None = None) -> DataFrame:
+    """Drop the copies among the rows of hot keys, so that those that are left can't swamp a task."""
+    hot, _ = hot_keys(rows if profile is None else profile, by)
+    if hot is None:
+        return rows
+    marked, is_hot = attach_bounded(rows, hot, by), F.col(PIECES).isNotNull()
+    return marked.where(is_hot).distinct().union(marked.where(~is_hot)).drop(PIECES)
+
+
 def with_blocks(rows: DataFrame, by: Sequence[str], order: str, profile: DataFrame | None = None) -> DataFrame:
     """Add ``BLOCK``, which cuts each hot key into ranges of ``order``, and the key's ``PIECES``.
 

@@ -60,7 +60,7 @@ def export_game_ranks(games: DataFrame, path: str, profile: DataFrame | None = N
 
 def export_star(star: Database, names: Sequence[str] = EXPORTS) -> dict[str, DataFrame]:
     """Make the named exports from the stored tables, in the star's folder, and return them as read back."""
-    games, openings = star.read("games"), star.read("openings")
+    games, openings = star.snapshot("games"), star.snapshot("openings")
     makers = {
         "game_ranks": lambda: export_game_ranks(games, f"{star.path}/game_ranks"),
         "features": lambda: export_csv(feature_table(games, openings), f"{star.path}/features"),

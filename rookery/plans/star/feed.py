@@ -111,7 +111,7 @@ def changed_games(star: Database, feed: DataFrame, scratch: Scratch, parents: Se
 
     usable = judged.where(F.col("reason") == "").select("delivery_id", *GAMES.columns)
     game = F.struct(*GAMES.columns)
-    before = star.tables["games"].read_keys(usable).select("game_id", game.alias("before"))
+    before = star.tables["games"].read_keys(usable, scratch).select("game_id", game.alias("before"))
     compared = last_per_key(usable, ["game_id"], "delivery_id").join(before, "game_id", "left")
     change = classify({"inserted": F.isnull("before"), "updated": game != F.col("before")})
     return compared.select(*GAMES.columns, change.alias("change")).where(F.col("change").isNotNull())

@@ -105,7 +105,7 @@ def player_games_lookup(
     star = open_star(spark, output_root(spark, output_dir))
     if not star.tables["games"].exists():
         valid = _valid(spark, data_dir)
-        star.stage("games", normalize.build_games(valid), profile=valid).publish()
+        star.stage("games", valid, profile=valid, has_copies=True).publish()
     return find_games(star.tables["games"], white_id=player)
 
 

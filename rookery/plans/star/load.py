@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rookery.operators import constraints
 from rookery.operators.aggregates import stack, union_all
 from rookery.plans.games import model
-from rookery.plans.star.normalize import build_games, build_openings, build_players
+from rookery.plans.star.normalize import build_openings, build_players
 from rookery.plans.star.schema import GAMES, open_star
 from rookery.runtime import run_together
 from rookery.sources.database import Database
@@ -25,11 +25,11 @@ def store_star(star: Database, valid: DataFrame, *, has_copies: bool = True) ->
     """Replace all three tables from valid rows, and return their sizes.
 
     Nothing is replaced unless all three have the expected size and keep every rule. Saying that
-    the rows have no copies saves a shuffle, and the check of the primary key confirms it.
+    the rows have no copies saves the search for them, and the check of the primary key confirms it.
     """
 
     def stage_games_and_players() -> dict[str, Draft]:
-        games = star.stage("games", build_games(valid) if has_copies else valid, profile=valid)
+        games = star.stage("games", valid, profile=valid, has_copies=has_copies)
         return {"games": games, "players": star.stage("players", build_players(games.rows))}
 
     drafts, openings, sizes = run_together(
@@ -58,7 +58,7 @@ def audit_star(star: Database, expected_rows: dict[str, int], strict: bool = Fal
     star.verify_definitions()
     reports = [
         constraints.report(
-            star.read(name),
+            star.snapshot(name),
             {
                 f"{name}_size": constraints.size_violations(expected_rows[name]),
                 f"{name}_key": constraints.key_violations(spec.key),
@@ -66,10 +66,10 @@ def audit_star(star: Database, expected_rows: dict[str, int], strict: bool = Fal
         )
         for name, spec in star.specs.items()
     ]
-    parents = {name: rows.select(star.specs[name].key).distinct() for name, rows in star.parents("games").items()}
+    parents = {name: star.snapshot(name).select(star.specs[name].key).distinct() for name in GAMES.parent_names}
     # Unchecked rows may all be equal, and then only their place in the table tells them apart.
     place = ["game_id", F.spark_partition_id()]
-    games, orphan_rules = constraints.mark_orphans(star.read("games"), GAMES, parents, spread_by=place)
+    games, orphan_rules = constraints.mark_orphans(star.snapshot("games"), GAMES, parents, spread_by=place)
     rules = {
         "games_not_null": constraints.breaks_any(constraints.not_null_rules(GAMES.required)),
         **orphan_rules,

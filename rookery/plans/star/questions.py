@@ -123,7 +123,7 @@ def previous_white_rating(games: DataFrame, min_games: int = 5, profile: DataFra
 
 def standard_questions(star: Database) -> dict[str, Callable[[], DataFrame]]:
     """Every standard question by name, ready to be asked of the tables as they are stored now."""
-    games, players, openings = (star.read(name) for name in ("games", "players", "openings"))
+    games, players, openings = (star.snapshot(name) for name in ("games", "players", "openings"))
     of_games = (
         game_totals,
         winner_shares,

@@ -11,7 +11,7 @@ from rookery.plans.star.feed import changed_games
 from rookery.plans.star.load import audit_star
 from rookery.plans.star.normalize import build_players
 from rookery.plans.star.schema import GAMES, PLAYERS
-from rookery.runtime import Scratch, run_together
+from rookery.runtime import Scratch, materialize, run_together
 from rookery.sources.csv_files import is_exported, read_export, superseded_exports
 from rookery.sources.database import Database
 
@@ -33,38 +33,54 @@ def refresh_star(star: Database, feed: DataFrame) -> DataFrame:
     """
     spark, paths = star.spark, {name: f"{star.path}/{name}" for name in EXPORTS}
     export_star(star, [name for name, path in paths.items() if not is_exported(spark, path)])
-    before = {name: star.read(name) for name in ("players", "games")}
+    before = {name: star.snapshot(name) for name in ("players", "games")}
 
-    _merge_games_and_players(star, feed)
+    touched = _merge_games_and_players(star, feed)
     audit_star(star, star.checked_sizes(), strict=True)
-    after = {name: star.read(name) for name in before} | export_star(star)
+    after = {name: star.snapshot(name) for name in before} | export_star(star)
     before |= {name: read_export(spark, superseded_exports(spark, path)[-1]) for name, path in paths.items()}
-    return union_all([_changes(name, before[name], after[name], *columns) for name, columns in _OUTPUTS.items()])
+    # An upsert leaves the games with other ids as they are, so those need no comparing.
+    compared = {name: (before[name], after[name]) for name in _OUTPUTS} | {"games": touched}
+    return union_all([_report(name, after[name], *compared[name]) for name in _OUTPUTS])
 
 
-def _merge_games_and_players(star: Database, feed: DataFrame) -> None:
-    """New players are published before their games, and idle ones dropped last: no game ever lacks its players."""
+def _merge_games_and_players(star: Database, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert both tables, and return the games that were replaced and those that were written, as stored.
+
+    New players are published before their games, and idle ones dropped last: no game ever lacks its players.
+    """
     with Scratch(star.spark) as scratch:
-        changes = scratch.write(changed_games(star, feed, scratch, parents=["openings"]).select(*GAMES.columns))
-        games = star.read("games").join(changes.select("game_id"), "game_id", "left_anti").unionByName(changes)
-        players, stored = scratch.write(build_players(games)), star.read("players")
+        labelled = scratch.write(changed_games(star, feed, scratch, parents=["openings"]))
+        # New games replace nothing. Without their ids, the stored games rarely have to be shuffled.
+        corrected = materialize(labelled.where(F.col("change") == "updated").select("game_id").hint("rebalance"))
+        earlier, changes = star.snapshot("games"), labelled.select(*GAMES.columns)
+        games = earlier.join(corrected, "game_id", "left_anti").unionByName(changes)
+        players, stored = scratch.write(build_players(games)), star.snapshot("players")
         differing = {"players": players.join(stored, list(PLAYERS.columns), "left_anti"), "games": changes}
         drafts = run_together(star.spark, [partial(star.stage, *named, "upsert") for named in differing.items()])
-        star.commit(dict(zip(differing, drafts)))
+        staged = dict(zip(differing, drafts))
+        star.commit(staged)
         if star.checked_sizes()["players"] != players.count():
             star.write("players", players)
     for name in differing:
         star.tables[name].compact_if_due()
+    return earlier.join(corrected, "game_id", "left_semi"), staged["games"].rows
 
 
-def _changes(name: str, before: DataFrame, after: DataFrame, key: str, figure: str) -> DataFrame:
-    old, new = F.col("old"), F.col("new")
-    sides = (rows.select(key, F.struct("*").alias(side)) for side, rows in (("old", before), ("new", after)))
-    return next(sides).join(next(sides), key, "full").agg(
+def _report(name: str, rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The totals of an output's ``rows``, and the differences among those that may have changed."""
+    key, figure = _OUTPUTS[name]
+    totals = rows.agg(
         F.lit(name).alias("output_name"),
-        F.count(new).alias("row_count"),
-        F.zeroifnull(F.sum(new[figure])).alias("control_total"),
-        F.count_if(old.isNull()).alias("inserted"),
-        F.count_if(old != new).alias("updated"),
-        F.count_if(new.isNull()).alias("deleted"),
+        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum(figure)).alias("control_total"),
+    )
+    old = {column: f"old_{column}" for column in after.columns}
+    matched = before.withColumnsRenamed(old).join(after, F.col(old[key]) == F.col(key), "full")
+    is_new, is_gone = F.isnull(old[key]) & F.isnotnull(key), F.isnull(key)
+    changes = matched.agg(
+        F.count_if(is_new).alias("inserted"),
+        F.count_if(~is_new & ~is_gone & (F.struct(*old.values()) != F.struct(*old))).alias("updated"),
+        F.count_if(is_gone).alias("deleted"),
     )
+    return totals.crossJoin(changes)

@@ -48,6 +48,7 @@ GAMES = TableSpec(
 )
 
 MIN_WHITE_BUCKETS = 8
+_GAME_FOLDERS = ("game_id_range", "white_bucket")
 
 
 def _partition_games(games: DataFrame) -> list[Partition]:
@@ -60,10 +61,8 @@ def _partition_games(games: DataFrame) -> list[Partition]:
 
 
 def _arrange_games(games: DataFrame) -> DataFrame:
-    folders = ("game_id_range", "white_bucket")
     # The id at the end lets the ranges divide even the games of a single busy player.
-    ranges = games.repartitionByRange(*folders, "white_id", "game_id")
-    return ranges.sortWithinPartitions(*folders, "winner", "opening_code")
+    return games.repartitionByRange(*_GAME_FOLDERS, "white_id", "game_id")
 
 
 # Each kind of lookup can skip most of the table. A game's id picks one range of folders. White's name
@@ -72,6 +71,7 @@ def _arrange_games(games: DataFrame) -> DataFrame:
 GAMES_LAYOUT = Layout(
     plan_partitions=_partition_games,
     arrange=_arrange_games,
+    sort_by=(*_GAME_FOLDERS, "winner", "opening_code"),
     write_options={"parquet.bloom.filter.enabled#black_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"},
 )
 

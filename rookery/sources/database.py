@@ -29,6 +29,7 @@ class Database:
             spec.name: Table(spark, f"{path}/{spec.name}", (layouts or {}).get(spec.name, PARQUET), spec.key)
             for spec in specs
         }
+        self._snapshots: dict[tuple[str, int], DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether every table has been published."""
@@ -38,6 +39,13 @@ class Database:
         """The declared columns of a table."""
         return self.tables[name].read().select(*self.specs[name].columns)
 
+    def snapshot(self, name: str) -> DataFrame:
+        """``read`` for steps that scan a table many times. They share one ``Table.snapshot`` per version."""
+        state = name, self.tables[name].manifest().version
+        if state not in self._snapshots:
+            self._snapshots[state] = self.tables[name].snapshot().select(*self.specs[name].columns)
+        return self._snapshots[state]
+
     def parents(self, name: str) -> dict[str, DataFrame]:
         """The tables that a table's foreign keys point to."""
         return {parent: self.read(parent) for parent in self.specs[name].parent_names}
@@ -53,10 +61,13 @@ class Database:
         mode: Mode = "replace",
         progress: int | None = None,
         profile: DataFrame | None = None,
+        has_copies: bool = False,
     ) -> Draft:
         """Write rows under the table's declared columns, types and defaults, and record its rules."""
         spec, table = self.specs[name], self.tables[name]
-        return table.stage(conform(rows, spec), mode, rules=spec.describe(), progress=progress, profile=profile)
+        return table.stage(
+            conform(rows, spec), mode, rules=spec.describe(), progress=progress, profile=profile, has_copies=has_copies
+        )
 
     def commit(self, drafts: Mapping[str, Draft], expected_rows: Mapping[str, int] | None = None) -> None:
         """Check all drafts and publish them with their new sizes, parents first. One violation publishes nothing."""

@@ -14,13 +14,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rookery import filesystem
 from rookery.operators.aggregates import last_per_key
-from rookery.runtime import estimated_bytes
+from rookery.operators.skew import without_hot_copies
+from rookery.runtime import Scratch, estimated_bytes, fits_broadcast, materialize
 from rookery.sources.partitions import Partition
 
 Mode = Literal["replace", "append", "upsert"]
@@ -41,6 +42,7 @@ class Layout:
 
     ``plan_partitions`` sizes further levels of folders whenever the table is replaced. They are recorded
     with the table, so appends and lookups follow them, and readers never see their columns.
+    ``arrange`` deals the rows to tasks, each of which puts its own in the order of ``sort_by``.
     """
 
     format: str = "parquet"
@@ -49,6 +51,7 @@ class Layout:
     partition_by: Sequence[str] = ()
     plan_partitions: Callable[[DataFrame], Sequence[Partition]] | None = None
     arrange: Callable[[DataFrame], DataFrame] | None = None
+    sort_by: Sequence[str] = ()
 
 
 PARQUET = Layout()
@@ -107,6 +110,23 @@ class Table:
         """The current rows. Later writes don't change what the returned frame holds."""
         return self.find()
 
+    def snapshot(self) -> DataFrame:
+        """``read`` for steps that scan the rows many times: the upserts are resolved once, and no scan shuffles.
+
+        Only keys are shuffled to find the replaced rows. If those are too many to broadcast, the rows are copied.
+        """
+        manifest = self._published()
+        rows = self.read_folders(manifest, manifest.folders)
+        if not manifest.upserts:
+            return rows
+        key, changes = manifest.key, self._scan(manifest, manifest.upserts)
+        if len(manifest.upserts) > 1:
+            changes = materialize(last_per_key(changes, [key], _WRITE))
+        replaced = materialize(_common_keys(rows, changes, key))
+        untouched = rows.join(replaced, key, "left_anti").select(rows.columns)
+        settled = untouched if fits_broadcast(replaced) else materialize(untouched)
+        return settled.unionByName(_visible(changes, manifest))
+
     def find(self, **wanted: str | int) -> DataFrame:
         """The current rows with exactly these values, from the folders that can hold them."""
         manifest = self._published()
@@ -119,8 +139,11 @@ class Table:
             rows = rows.where(F.col(column) == value)
         return _visible(rows, manifest)
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``. Folders and files that hold none of its keys are skipped."""
+    def read_keys(self, wanted: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        """The current rows whose key occurs in ``wanted``. Folders and files that hold none of its keys are skipped.
+
+        Given a ``scratch``, the keys alone are matched first. Whole rows are then shuffled only if many are found.
+        """
         manifest, key = self._published(), F.col(self.key)
         partition = next((partition for partition in manifest.partitions if partition.column == self.key), None)
         folder = partition.of(key) if partition else F.lit("all")
@@ -133,6 +156,9 @@ class Table:
             if partition:
                 nearby &= F.col(partition.name).isin(*folders)
         keys = wanted.select(self.key).distinct()
+        if scratch:
+            written = self._scan(manifest, [*manifest.folders, *manifest.upserts])
+            keys = scratch.write(_common_keys(keys, written.where(nearby), self.key))
         found = self._current(manifest, lambda rows: rows.where(nearby).join(keys, self.key, "left_semi"))
         return _visible(found, manifest)
 
@@ -148,10 +174,12 @@ class Table:
         rules: dict | None = None,
         progress: int | None = None,
         profile: DataFrame | None = None,
+        has_copies: bool = False,
     ) -> Draft:
         """Write rows to a new folder, to be published later or never.
 
         Partitions are planned from the ``profile`` if there is one: similar rows that are cheaper to scan.
+        With ``has_copies``, equal rows are written once. They meet in the shuffle that arranges them.
         """
         if mode == "upsert" and self.key is None:
             raise ValueError(f"{self.path} has no key to upsert on")
@@ -160,9 +188,15 @@ class Table:
         if mode == "replace" or not current.version:
             plan = layout.plan_partitions
             mode, partitions = "replace", plan(rows if profile is None else profile) if plan else ()
+        if has_copies:
+            rows = without_hot_copies(rows, [self.key] if self.key else rows.columns, profile)
         rows = rows.withColumns({partition.name: partition.of(F.col(partition.column)) for partition in partitions})
         if layout.arrange:
             rows = layout.arrange(rows)
+        if has_copies:
+            rows = _sorted_distinct(rows, layout.sort_by)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*layout.sort_by)
         name = f"{_WRITE}=v{current.version + 1:09d}-{uuid.uuid4().hex[:8]}"
         if mode == "replace":
             changes = {"schema": rows.schema.jsonValue(), "folders": [name], "upserts": [], "partitions": partitions}
@@ -272,6 +306,17 @@ class Table:
         return reader.schema(StructType.fromJson(manifest.schema)).load([f"{self.path}/{name}" for name in names])
 
 
+def _common_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The keys of ``rows`` that ``others`` have too, in as few files as their number allows."""
+    return rows.select(key).join(others.select(key), key, "left_semi").hint("rebalance")
+
+
+def _sorted_distinct(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``distinct`` by a sort that begins with ``order``, so that Spark needs no second one for the files."""
+    copies = Window.partitionBy(*dict.fromkeys([*order, *rows.columns])).orderBy(F.lit(0))
+    return rows.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def _visible(rows: DataFrame, manifest: Manifest) -> DataFrame:
     return rows.drop(_WRITE, *(partition.name for partition in manifest.partitions))
 

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from rookery.sources.inputs import GAMES_RAW
 from rookery.sources.partitions import FOLDER_ROWS_SETTING
 from rookery.sources.tables import Table
 from tests.support.compare import assert_rows, plan_of, rows_of
+from tests.support.shuffles import shuffles_of
 from tests.support.stops import stopped_after_publishing, stopped_before_publishing
 from tests.support.tables import add_rows, delivery, game
 
@@ -181,6 +183,18 @@ def test_a_refresh_that_stops_anywhere_keeps_players_for_all_games_and_can_be_ru
     assert_rows(Table(spark, f"{output_dir}/feed_quarantine").read().select("reason"), [("opening_code_parent",)])
 
 
+def test_a_load_and_a_refresh_shuffle_whole_games_only_once(spark, run, configure, data_dir):
+    # Made up for the test: long random statuses, which outweigh all else in a shuffle of whole games.
+    statuses = {n: Random(n).randbytes(1_000).hex() for n in range(5, 2_005)}
+    add_rows(data_dir, "games_raw", [game(n, white_id=f"p{n}", victory_status=text) for n, text in statuses.items()])
+    add_rows(data_dir, "game_feed", [delivery(0, 2, turns=9), *(delivery(n, 9_000 + n) for n in range(1, 2_001))])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    with shuffles_of(spark) as shuffled:
+        report = {name: figures for name, *figures in rows_of(run(jobs.star_refresh_run).drop("control_total"))}
+    assert report["games"] == [4_003, 2_000, 1, 0]
+    assert shuffled["bytes"] < 2 * sum(map(len, statuses.values()))
+
+
 def test_feeds_and_lookups_open_only_the_folders_that_they_touch(spark, run, configure, data_dir, output_dir):
     configure({FOLDER_ROWS_SETTING: "10"})
     add_rows(data_dir, "games_raw", [game(n) for n in range(5, 400)] * 2)

@@ -9,7 +9,7 @@ from rookery.sources.batch_logs import BatchLog
 from rookery.sources.cache import cached_load
 from rookery.sources.csv_files import CSV
 from rookery.sources.tables import Table
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 
 SCHEMA = "id bigint, name string"
 
@@ -117,3 +117,13 @@ def test_a_half_written_cache_is_made_again(spark, frame, tmp_path):
     loaded = cached_load(spark, lambda: frame(SCHEMA, [(1, "whole")]), str(tmp_path))
     assert not loaded.from_cache
     assert_rows(loaded.rows, [(1, "whole")])
+
+
+def test_a_snapshot_has_the_current_rows_and_is_read_without_a_shuffle(spark, frame, output_dir, at_any_size):
+    table, schema = Table(spark, output_dir, key="id"), "name string, id bigint"
+    table.stage(frame(schema, [("old", 1), ("old", 2), *[("copied", 3)] * 40]), has_copies=True).publish()
+    table.upsert(frame(schema, [("first", 2), ("first", 4)]))
+    table.upsert(frame(schema, [("second", 4), ("second", 5)]))
+    snapshot = table.snapshot()
+    assert_rows(snapshot, [("old", 1), ("first", 2), ("copied", 3), ("second", 4), ("second", 5)])
+    assert "hashpartitioning" not in plan_of(snapshot)
