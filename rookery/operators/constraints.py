@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions import ColumnOrName
 from rookery.functions.labels import flag
-from rookery.operators.aggregates import union_all, value_counts
+from rookery.operators.aggregates import stack, union_all, value_counts
 from rookery.operators.joins import lookup
 from rookery.runtime import fits_broadcast, materialize
 
@@ -68,6 +68,14 @@ class TableSpec:
         """The tables that the foreign keys point to, each once."""
         return list(dict.fromkeys(key.parent for key in self.foreign_keys))
 
+    @property
+    def keys_by_target(self) -> dict[tuple[str, str], list[ForeignKey]]:
+        """The foreign keys, grouped by the table and column that they point to."""
+        groups = {}
+        for key in self.foreign_keys:
+            groups.setdefault((key.parent, key.parent_key), []).append(key)
+        return groups
+
     def row_rules(self) -> RowRules:
         """The rules that one row can break by itself."""
         return {**not_null_rules(self.required), **check_rules(self.checks)}
@@ -137,17 +145,28 @@ def mark_orphans(
     compared with the distinct values only, so the rows stay where they are unless many values are unknown.
     """
     marked, rules = rows, {}
-    for key in spec.foreign_keys:
-        marker, is_given = f"_listed_{key.rule}", F.col(key.column).isNotNull()
-        listed = parents[key.parent].select(F.col(key.parent_key).alias(key.column))
-        if fits_broadcast(listed):
-            rules[key.rule] = is_given & F.col(marker).isNull()
-        else:
-            used = rows.select(key.column).where(is_given).distinct()
-            listed = materialize(used.join(listed, key.column, "left_anti"))
-            rules[key.rule] = F.col(marker).isNotNull()
-        marked = lookup(marked, listed.withColumn(marker, F.lit(True)), key.column, spread_by=spread_by, profile=rows)
-    return marked, rules
+    for (parent, value), keys in spec.keys_by_target.items():
+        listed = parents[parent].select(value)
+        lists_orphans = not fits_broadcast(listed)
+        if lists_orphans:
+            listed = materialize(_unknown_values(rows, keys, listed).select(value))
+        for key in keys:
+            marker = f"_listed_{key.rule}"
+            rules[key.rule] = F.isnotnull(marker) if lists_orphans else F.isnotnull(key.column) & F.isnull(marker)
+            marks = listed.select(F.col(value).alias(key.column), F.lit(True).alias(marker))
+            marked = lookup(marked, marks, key.column, spread_by=spread_by, profile=rows)
+    return marked, {key.rule: rules[key.rule] for key in spec.foreign_keys}
+
+
+def _unknown_values(rows: DataFrame, keys: Sequence[ForeignKey], parent: DataFrame) -> DataFrame:
+    """The values that the keys' common parent lacks, with their number of rows per rule, from one scan and join."""
+    value = keys[0].parent_key
+    if len(keys) == 1:
+        uses = value_counts(rows, F.col(keys[0].column).alias(value), name=keys[0].rule)
+    else:
+        stacked = rows.select(stack(*({value: key.column, key.rule: F.lit(True)} for key in keys)))
+        uses = stacked.groupBy(value).agg(*(F.count(key.rule).alias(key.rule) for key in keys))
+    return uses.where(F.isnotnull(value)).join(parent, value, "left_anti")
 
 
 def report(rows: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
@@ -175,10 +194,13 @@ def size_violations(expected_rows: int) -> Column:
     return F.abs(F.count("*") - expected_rows)
 
 
-def check_foreign_key(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
-    """Report the rows without a parent. They are counted per value first, so hot values cost nothing."""
-    uses = value_counts(rows.where(F.col(key.column).isNotNull()), F.col(key.column).alias(key.parent_key))
-    return report(uses.join(parent, key.parent_key, "left_anti"), {key.rule: F.sum("count")})
+def check_foreign_key(rows: DataFrame, key: ForeignKey | Sequence[ForeignKey], parent: DataFrame) -> DataFrame:
+    """Report the rows without a parent, for one key or for several that point to the same column.
+
+    The rows are counted per value first, so hot values cost nothing.
+    """
+    keys = [key] if isinstance(key, ForeignKey) else key
+    return report(_unknown_values(rows, keys, parent), {each.rule: F.sum(each.rule) for each in keys})
 
 
 def check_table(
@@ -194,7 +216,7 @@ def check_table(
     if expected_rows is not None:
         violations["row_count"] = size_violations(expected_rows)
     reports = [report(rows, violations), report(rows, {"primary_key": key_violations(spec.key)})]
-    reports += [check_foreign_key(rows, key, parents[key.parent]) for key in spec.foreign_keys]
+    reports += [check_foreign_key(rows, keys, parents[parent]) for (parent, _), keys in spec.keys_by_target.items()]
     if clashing is not None:
         reports.append(report(clashing, {"key_already_stored": F.count("*")}))
     return union_all(reports).withColumn("rule", F.concat(F.lit(f"{spec.name}."), "rule"))

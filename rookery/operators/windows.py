@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rookery.functions.labels import flag
 from rookery.operators.aggregates import top_per_group, value_counts
-from rookery.operators.skew import BLOCK, PIECES, attach_bounded, with_blocks
+from rookery.operators.skew import BLOCK, PIECES, attach_bounded, hot_keys, with_blocks
+from rookery.runtime import materialize
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -42,10 +43,23 @@ def running_totals(
 
 
 def count_within(
-    rows: DataFrame, by: Sequence[str], row_id: str, name: str = "count", *, profile: DataFrame | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    row_id: str,
+    name: str = "count",
+    *,
+    profile: DataFrame | None = None,
+    sample_order: str | None = None,
 ) -> DataFrame:
-    """Each distinct row with the number of its key's distinct rows. Rows with the same id must be copies."""
-    hot, others = _split_off_hot_keys(rows, by, row_id, profile)
+    """Each distinct row with the number of its key's distinct rows. Rows with the same id must be copies.
+
+    A count needs no order. Given that of another window over the ``profile`` as ``sample_order``, it shares its sample.
+    """
+    profile, order = rows if profile is None else profile, sample_order or row_id
+    hot, others = _split_off_hot_keys(rows, by, order, profile)
+    if hot_keys(profile, by, order)[0] is not None:
+        # These rows are both counted and returned. Under any later filter, Spark would find and shuffle them twice.
+        hot = materialize(hot)
     key = Window.partitionBy(*by)
     counted = _skip_copies(others, key.orderBy(row_id)).withColumn(name, F.count("*").over(key))
     return counted.union(attach_bounded(hot, value_counts(hot, *by, name=name), by)).select(*rows.columns, name)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.joins import lookup
+from rookery.operators.skew import hot_keys
 from rookery.operators.windows import count_within, rank_within
 from rookery.plans.games import model
 from rookery.plans.star.normalize import build_openings
@@ -35,7 +36,7 @@ def feature_table(games: DataFrame, openings: DataFrame, profile: DataFrame | No
         F.col("rated").cast("bigint"),
         F.col("winner").alias("label"),
     )
-    experienced = count_within(own, ["white_id"], "game_id", "white_experience", profile=profile)
+    experienced = count_within(own, ["white_id"], "game_id", "white_experience", profile=profile, sample_order="turns")
     names = openings.select("opening_code", "opening_shortname")
     features = lookup(experienced, names, "opening_code", "inner", spread_by=["game_id"], profile=profile)
     return features.select("game_id", "rating_diff", "turns", "rated", "opening_shortname", "white_experience", "label")
@@ -61,8 +62,11 @@ def export_game_ranks(games: DataFrame, path: str, profile: DataFrame | None = N
 def export_star(star: Database, names: Sequence[str] = EXPORTS) -> dict[str, DataFrame]:
     """Make the named exports from the stored tables, in the star's folder, and return them as read back."""
     games, openings = star.snapshot("games"), star.snapshot("openings")
+    if names:
+        # Both exports use this sample of the busy players. Started side by side, each would draw its own.
+        hot_keys(games, ["white_id"], "turns")
     makers = {
-        "game_ranks": lambda: export_game_ranks(games, f"{star.path}/game_ranks"),
+        "game_ranks": lambda: export_game_ranks(games, f"{star.path}/game_ranks", profile=games),
         "features": lambda: export_csv(feature_table(games, openings), f"{star.path}/features"),
     }
     return dict(zip(names, run_together(star.spark, [makers[name] for name in names])))

@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookery.functions.labels import flag
 from rookery.operators.aggregates import union_all
 from rookery.plans.star.exports import EXPORTS, export_star
 from rookery.plans.star.feed import changed_games
@@ -33,24 +34,24 @@ def refresh_star(star: Database, feed: DataFrame) -> DataFrame:
     """
     spark, paths = star.spark, {name: f"{star.path}/{name}" for name in EXPORTS}
     export_star(star, [name for name, path in paths.items() if not is_exported(spark, path)])
-    before = {name: star.snapshot(name) for name in ("players", "games")}
+    before = {"players": star.snapshot("players")}
 
-    touched = _merge_games_and_players(star, feed)
+    changes = _merge_games_and_players(star, feed)
     audit_star(star, star.checked_sizes(), strict=True)
-    after = {name: star.snapshot(name) for name in before} | export_star(star)
+    after = {"players": star.snapshot("players")} | export_star(star)
     before |= {name: read_export(spark, superseded_exports(spark, path)[-1]) for name, path in paths.items()}
-    # An upsert leaves the games with other ids as they are, so those need no comparing.
-    compared = {name: (before[name], after[name]) for name in _OUTPUTS} | {"games": touched}
-    return union_all([_report(name, after[name], *compared[name]) for name in _OUTPUTS])
+    reports = {name: _report(name, before[name], after[name]) for name in before}
+    reports["games"] = _report_games(star.snapshot("games"), changes)
+    return union_all([reports[name] for name in _OUTPUTS])
 
 
-def _merge_games_and_players(star: Database, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert both tables, and return the games that were replaced and those that were written, as stored.
+def _merge_games_and_players(star: Database, feed: DataFrame) -> DataFrame:
+    """Upsert both tables, and return the games that were written, each with its ``change``.
 
     New players are published before their games, and idle ones dropped last: no game ever lacks its players.
     """
     with Scratch(star.spark) as scratch:
-        labelled = scratch.write(changed_games(star, feed, scratch, parents=["openings"]))
+        labelled = materialize(changed_games(star, feed, scratch, parents=["openings"]))
         # New games replace nothing. Without their ids, the stored games rarely have to be shuffled.
         corrected = materialize(labelled.where(F.col("change") == "updated").select("game_id").hint("rebalance"))
         earlier, changes = star.snapshot("games"), labelled.select(*GAMES.columns)
@@ -60,27 +61,42 @@ def _merge_games_and_players(star: Database, feed: DataFrame) -> tuple[DataFrame
         drafts = run_together(star.spark, [partial(star.stage, *named, "upsert") for named in differing.items()])
         staged = dict(zip(differing, drafts))
         star.commit(staged)
+        star.advance_snapshot("games", staged["games"], corrected)
         if star.checked_sizes()["players"] != players.count():
             star.write("players", players)
     for name in differing:
         star.tables[name].compact_if_due()
-    return earlier.join(corrected, "game_id", "left_semi"), staged["games"].rows
+    return labelled
 
 
-def _report(name: str, rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The totals of an output's ``rows``, and the differences among those that may have changed."""
-    key, figure = _OUTPUTS[name]
-    totals = rows.agg(
+def _totals(name: str, counts: Column) -> list[Column]:
+    """Aggregates: an output's name, and the size and control total of the rows that count."""
+    _, figure = _OUTPUTS[name]
+    return [
         F.lit(name).alias("output_name"),
-        F.count("*").alias("row_count"),
-        F.zeroifnull(F.sum(figure)).alias("control_total"),
-    )
+        F.count_if(counts).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(counts, F.col(figure)))).alias("control_total"),
+    ]
+
+
+def _report_games(games: DataFrame, changes: DataFrame) -> DataFrame:
+    """The totals of the stored games. The merge has already compared them, and it deletes none."""
+    counts = [F.count_if(F.col("change") == change).alias(change) for change in ("inserted", "updated")]
+    differences = changes.agg(*counts, F.lit(0).cast("bigint").alias("deleted"))
+    return games.agg(*_totals("games", F.lit(True))).crossJoin(differences)
+
+
+def _report(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The totals of an output and its differences from before, from one scan of each version."""
+    key, _ = _OUTPUTS[name]
     old = {column: f"old_{column}" for column in after.columns}
-    matched = before.withColumnsRenamed(old).join(after, F.col(old[key]) == F.col(key), "full")
+    # Only the new rows were audited. If the old ones repeat a key, its new row must still count once in the totals.
+    numbered = before.withColumn("repeat", F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))) > 1)
+    matched = numbered.withColumnsRenamed(old).join(after, F.col(old[key]) == F.col(key), "full")
     is_new, is_gone = F.isnull(old[key]) & F.isnotnull(key), F.isnull(key)
-    changes = matched.agg(
+    return matched.agg(
+        *_totals(name, ~is_gone & ~flag(F.col("repeat"))),
         F.count_if(is_new).alias("inserted"),
         F.count_if(~is_new & ~is_gone & (F.struct(*old.values()) != F.struct(*old))).alias("updated"),
         F.count_if(is_gone).alias("deleted"),
     )
-    return totals.crossJoin(changes)

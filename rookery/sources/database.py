@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators.aggregates import union_all
 from rookery.operators.constraints import RuleViolation, TableSpec, check_table, conform, violations_in
-from rookery.runtime import run_together
+from rookery.runtime import fits_broadcast, run_together
 from rookery.sources.tables import PARQUET, Draft, Layout, Mode, Table
 
 
@@ -46,6 +46,14 @@ class Database:
             self._snapshots[state] = self.tables[name].snapshot().select(*self.specs[name].columns)
         return self._snapshots[state]
 
+    def advance_snapshot(self, name: str, upsert: Draft, replaced: DataFrame) -> None:
+        """Carry the snapshot over a published upsert whose ``replaced`` keys are known, to save searching for them."""
+        spec, version = self.specs[name], upsert.manifest.version
+        earlier = self._snapshots.get((name, version - 1))
+        if earlier is not None and fits_broadcast(replaced):
+            rows = earlier.join(replaced, spec.key, "left_anti").unionByName(upsert.rows)
+            self._snapshots[name, version] = rows.select(*spec.columns)
+
     def parents(self, name: str) -> dict[str, DataFrame]:
         """The tables that a table's foreign keys point to."""
         return {parent: self.read(parent) for parent in self.specs[name].parent_names}
@@ -71,9 +79,10 @@ class Database:
 
     def commit(self, drafts: Mapping[str, Draft], expected_rows: Mapping[str, int] | None = None) -> None:
         """Check all drafts and publish them with their new sizes, parents first. One violation publishes nothing."""
-        names = [name for name in self.specs if name in drafts]
-        check = partial(self._enforce, partial(self._violations, drafts, expected_rows or {}), names)
-        _, *sizes = run_together(self.spark, [check, *(partial(_size_after, drafts[name]) for name in names)])
+        names, expected_rows = [name for name in self.specs if name in drafts], expected_rows or {}
+        check = partial(self._enforce, partial(self._violations, drafts, expected_rows), names)
+        counts = [partial(_size_after, drafts[name], expected_rows.get(name)) for name in names]
+        _, *sizes = run_together(self.spark, [check, *counts])
         for name, size in zip(names, sizes):
             replace(drafts[name], manifest=replace(drafts[name].manifest, checked_rows=size)).publish()
 
@@ -120,8 +129,10 @@ class Database:
         return union_all([rows.select(self.specs[name].key) for rows in parts])
 
 
-def _size_after(draft: Draft) -> int:
+def _size_after(draft: Draft, expected_rows: int | None) -> int:
+    # A draft is published only if the check has found the expected number of rows in it.
+    written = draft.rows.count() if expected_rows is None else expected_rows
     if draft.mode == "replace":
-        return draft.rows.count()
+        return written
     replaced = draft.table.read_keys(draft.rows).count() if draft.mode == "upsert" else 0
-    return draft.manifest.checked_rows + draft.rows.count() - replaced
+    return draft.manifest.checked_rows + written - replaced

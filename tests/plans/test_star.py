@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from rookery.operators.constraints import RuleViolation
+from rookery.operators.skew import MIN_PIECE_SETTING
 from rookery.plans.star import jobs
 from rookery.plans.star.schema import find_games, open_star
 from rookery.plans.star.user_sql import run_query
+from rookery.sources.csv_files import export_csv
 from rookery.sources.inputs import GAMES_RAW
 from rookery.sources.partitions import FOLDER_ROWS_SETTING
 from rookery.sources.tables import Table
@@ -37,6 +39,15 @@ def stored(spark, output_dir):
     return lambda name: Table(spark, f"{output_dir}/{name}").read()
 
 
+@pytest.fixture
+def many_games(configure, data_dir) -> int:
+    """Adds games, a fifth of them by one hot player, and gives the size of the stored table."""
+    configure({MIN_PIECE_SETTING: "500"})
+    whites = {n: f"p{n % 100}" if n % 5 else "bot" for n in range(5, 5_005)}
+    add_rows(data_dir, "games_raw", [game(n, white_id=name, turns=1 + n % 70) for n, name in whites.items()])
+    return len(GAMES) + len(whites)
+
+
 def test_a_load_that_stopped_between_tables_can_be_run_again(run, stored):
     with stopped_before_publishing("games"):
         run(jobs.star_schema_load)
@@ -195,6 +206,26 @@ def test_a_load_and_a_refresh_shuffle_whole_games_only_once(spark, run, configur
     assert shuffled["bytes"] < 2 * sum(map(len, statuses.values()))
 
 
+def test_a_refresh_does_not_scan_again_for_what_it_has_found(spark, run, data_dir, many_games):
+    add_rows(data_dir, "game_feed", [delivery(1, 2, turns=9), delivery(2, 9_000, white_id="bot")])
+    run(jobs.star_schema_load)
+    with shuffles_of(spark) as work:
+        report = {name: figures for name, *figures in rows_of(run(jobs.star_refresh_run).drop("control_total"))}
+    assert report["games"] == [many_games + 1, 1, 1, 0]
+    assert report["features"] == [many_games + 1, 1, 1_001, 0]
+    assert work["rows_read"] < 28 * many_games
+
+
+def test_a_refresh_counts_a_row_once_though_the_old_export_has_repeated_and_null_ids(run, frame, data_dir, output_dir):
+    add_rows(data_dir, "game_feed", [delivery(1, None), delivery(2, 9, white_id=None)])
+    old = [("bob", 1, 40, 1), ("bob", 1, 41, 1), ("bob", 1, None, 1), *[("x", None, 1, 1), ("x", 7, 1, 1)] * 2]
+    ranks = frame("white_id string, game_id bigint, turns bigint, turn_rank bigint", old)
+    export_csv(ranks, f"{output_dir}/game_ranks")
+    report = {name: figures for name, *figures in rows_of(run(jobs.star_refresh_run))}
+    assert report["game_ranks"] == [3, 3, 2, 2, 4]
+    assert report["games"] == [3, 3890, 0, 0, 0]
+
+
 def test_feeds_and_lookups_open_only_the_folders_that_they_touch(spark, run, configure, data_dir, output_dir):
     configure({FOLDER_ROWS_SETTING: "10"})
     add_rows(data_dir, "games_raw", [game(n) for n in range(5, 400)] * 2)

@@ -1,4 +1,4 @@
-"""How much a piece of work shuffles."""
+"""How much a piece of work shuffles and reads."""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def shuffles_of(spark: SparkSession) -> Iterator[Counter]:
-    """Gives a counter that afterwards holds the ``rows`` and ``bytes`` that the enclosed jobs shuffled."""
+    """Gives a counter that afterwards holds the ``rows`` and ``bytes`` that the enclosed jobs shuffled.
+
+    It also holds ``rows_read``, which they read from files.
+    """
     context, tracker, totals = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
     context.listenerBus().waitUntilEmpty()
     earlier = set(tracker.getJobIdsForGroup())
@@ -22,4 +25,5 @@ def shuffles_of(spark: SparkSession) -> Iterator[Counter]:
         with suppress(Py4JJavaError):
             stage = context.statusStore().lastStageAttempt(number)
             totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+            totals.update(rows_read=stage.inputRecords())
     assert totals["rows"], "no shuffle was seen"
