stream_rating_form: merge recent games without Python per player

Symptom: A feed of 200,000 deliveries took 105 CPU seconds, 98 of them in Python.
Evidence: The stage that built pandas frames and pickled state for each of 54,348 players held 106 of the 108 task seconds.
Fix: Spark windows now merge a batch with its players' last five games in the same one shuffle and sort; those games live in a recent_games table that later batches scan, and an existing output folder rereads the feed once to fill it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1150 -> 198 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.09 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5623 -> 358 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.55 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1021 -> 200 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.09 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,14 +3,12 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from rookery.functions.dates import utc_date
-from rookery.operators.aggregates import last_per_key
+from rookery.operators.aggregates import last_per_key, top_per_group
 from rookery.operators.constraints import breaks_any
 from rookery.plans.games.model import BLACK, DRAW, WHITE, is_suspicious, won_by
 from rookery.plans.players.careers import FORM_GAMES
@@ -95,36 +93,56 @@ class DailyOutcomes(Stream):
 class RatingForm(Stream):
     """Each White player's latest rating and mean over their last five games, in the order of game ids.
 
-    Five games per player are all that the state store keeps: an older game can never return to the five.
-    A batch touches only the state of its own players, and is cut to five games per player before it is shuffled.
+    Five games per player are all that ``recent_games`` keeps: an older game can never return to the five.
+    A batch rewrites only its own players, and is cut to five games per player before it is shuffled.
     """
 
-    _FORM = "white_id string, last_game_id bigint, last_rating bigint, recent_games bigint, rolling_5 double"
-    _STATE = "recent array<array<bigint>>"
-
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        columns = pd.Index(StructType.fromDDL(self._FORM).names)
-
         def latest_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 ordered = batch.sort_values(["game_id", "delivery_id"])
                 yield ordered.drop_duplicates(["white_id", "game_id"], keep="last").groupby("white_id").tail(FORM_GAMES)
 
-        def revise(player: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            sent = [game for batch in batches for _, *game in batch.values.tolist()]
-            sent += map(list, state.get[0] if state.exists else ())
-            # Sorted by game and then by delivery, so each game's last delivery is the one that stays.
-            recent = list({game[0]: game for game in sorted(sent)}.values())[-FORM_GAMES:]
-            state.update((recent,))
-            game_ids, _, ratings = zip(*recent)
-            mean = sum(ratings) / FORM_GAMES if len(recent) == FORM_GAMES else None
-            yield pd.DataFrame([(*player, game_ids[-1], ratings[-1], len(recent), mean)], columns=columns, dtype=object)
-
         games = valid_deliveries(arrivals).select("white_id", "game_id", "delivery_id", "white_rating")
-        players = games.mapInPandas(latest_of_each, games.schema).groupBy("white_id")
-        form = players.applyInPandasWithState(revise, self._FORM, self._STATE, "update", GroupStateTimeout.NoTimeout)
-        changed = form.writeStream.outputMode("update")
-        return {"form": changed.foreachBatch(lambda rows, _: self.table("form", "white_id").upsert(rows))}
+        return {"recent_games": games.mapInPandas(latest_of_each, games.schema).writeStream.foreachBatch(self._revise)}
 
     def result(self) -> DataFrame:
         return self.table("form", "white_id").read()
+
+    def _revise(self, deliveries: DataFrame, _: int) -> None:
+        """Merging the same deliveries again changes nothing, so a batch that stopped anywhere can be replayed."""
+        recent = self.table("recent_games", "white_id")
+        with Scratch(self.spark) as scratch:
+            if recent.exists():
+                deliveries = scratch.write(deliveries)
+                deliveries = deliveries.unionByName(recent.read_keys(deliveries).select("white_id", F.inline("games")))
+            revised = recent.stage(self._recent_games(deliveries), "upsert")
+        revised.publish()
+        self.table("form", "white_id").upsert(self._form(revised.rows))
+        recent.compact_if_due()
+
+    def _recent_games(self, deliveries: DataFrame) -> DataFrame:
+        """Each player's last five ``games``, newest first. All the windows share one shuffle and one sort."""
+        # Naming the number keeps Spark from merging the partitions into fewer and larger sorts.
+        spread = deliveries.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "white_id")
+        player = Window.partitionBy("white_id").orderBy(F.desc("game_id"), F.desc("delivery_id"))
+        is_replaced = F.lag("game_id").over(player).eqNullSafe(F.col("game_id"))
+        current = spread.withColumn("is_replaced", is_replaced).where(~F.col("is_replaced"))
+        latest = top_per_group(current, ["white_id"], F.desc("game_id"), k=FORM_GAMES)
+
+        whole = player.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        games = F.collect_list(F.struct("game_id", "delivery_id", "white_rating")).over(whole)
+        listed = latest.select("white_id", games.alias("games"), F.row_number().over(player).alias("place"))
+        return listed.where(F.col("place") == 1).drop("place")
+
+    def _form(self, recent: DataFrame) -> DataFrame:
+        ratings = [F.get("games.white_rating", place) for place in range(FORM_GAMES)]
+        # Decimals can't overflow here, and a missing game makes the sum null.
+        total = sum(rating.cast("decimal(20, 0)") for rating in ratings)
+        return recent.select(
+            "white_id",
+            F.get("games.game_id", 0).alias("last_game_id"),
+            ratings[0].alias("last_rating"),
+            F.size("games").cast("bigint").alias("recent_games"),
+            (total.cast("double") / FORM_GAMES).alias("rolling_5"),
+        )

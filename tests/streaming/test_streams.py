@@ -12,6 +12,7 @@ from rookery.sources.inputs import stream_input
 from rookery.sources.partitions import FOLDER_ROWS_SETTING
 from rookery.streaming import jobs
 from rookery.streaming.game_tables import CurrentGames
+from rookery.streaming.live_figures import RatingForm
 from tests.support.compare import assert_rows, rows_of
 from tests.support.datasets import connect
 from tests.support.odd_tables import write_odd_tables
@@ -89,6 +90,31 @@ def test_a_correction_takes_a_game_back_from_its_day(run, data_dir):
     assert_rows(run(jobs.stream_daily_outcomes), [(earlier.date(), 1, 0, 0, 1, 40.0)])
 
 
+def test_the_rating_form_runs_no_python_per_player(spark, data_dir, output_dir):
+    add_rows(data_dir, "game_feed", [delivery(n, min(n, 1_000), white_rating=n) for n in range(2_000)])
+    stream = RatingForm(spark, output_dir)
+    (query,) = stream.start(stream_input(spark, str(data_dir), "game_feed"), availableNow=True)
+    query.awaitTermination()
+    assert "FlatMapGroups" not in query._jsq.explainInternal(False)
+    assert_rows(stream.result(), [("ann", 1_000, 1_999, 5, (996 + 997 + 998 + 999 + 1_999) / 5)])
+
+
+def test_the_rating_form_resumes_through_nulls_copies_and_late_games(run, data_dir):
+    add_rows(data_dir, "game_feed", [delivery(1, None), delivery(2, 1, white_id=None)])
+    assert_rows(run(jobs.stream_rating_form), [])
+
+    sent = [delivery(10 + n, n, white_rating=n) for n in (1, 2, 4, 5, 6, 7)]
+    huge = [delivery(20 + n, n, white_id="", white_rating=2**62) for n in range(5)]
+    add_rows(data_dir, "game_feed", [*sent, *sent, *huge])
+    unnamed = ("", 4, 2**62, 5, 2.0**62)
+    assert_rows(run(jobs.stream_rating_form), [unnamed, ("ann", 7, 7, 5, 4.8)])
+
+    late = [delivery(30, 3, white_rating=3), delivery(31, 1), delivery(3, 7), delivery(32, 6, white_rating=16)]
+    others = [delivery(33, 7, white_id="Ann"), delivery(34, 8, white_rating=None)]
+    add_rows(data_dir, "game_feed", [*late, *others, sent[3]])
+    assert_rows(run(jobs.stream_rating_form), [unnamed, ("ann", 7, 7, 5, 7.0), ("Ann", 7, 1500, 1, None)])
+
+
 def test_a_stream_leaves_the_settings_of_its_session_alone(spark, run, data_dir):
     add_rows(data_dir, "game_feed", [delivery(1, 1)])
     before = spark.conf.getAll
