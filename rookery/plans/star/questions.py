@@ -1,9 +1,12 @@
-"""The standard questions. They take the star's tables, stored or not. Ties go to the smaller name or id."""
+"""The standard questions. They take the star's tables, stored or not. Ties go to the smaller name or id.
+
+A question that needs only what ``game_tallies`` holds takes those in place of the games, and gives the same answer.
+"""
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.numbers import rounded_percent, rounded_ratio
@@ -11,27 +14,58 @@ from rookery.functions.text import prefix_before
 from rookery.operators.aggregates import top_k, top_per_group, union_all, value_counts, with_share
 from rookery.operators.windows import rank_within, series_stats
 from rookery.plans.games.model import BLACK, DRAW, NAMES, WHITE, appearances, won_by
-from rookery.runtime import run_together
+from rookery.runtime import materialize, run_together
 from rookery.sources.database import Database
 
+_GAMES, _GAMES_WITH_TURNS, _MOST_TURNS = "_games", "_games_with_turns", "_most_turns"
+
+
+def game_tallies(games: DataFrame) -> DataFrame:
+    """The games counted, and their ``turns`` summed, per result, way of ending, opening code and ``rated``."""
+    return games.groupBy("winner", "victory_status", "opening_code", "rated").agg(
+        F.count("*").alias(_GAMES),
+        F.sum("turns").alias("turns"),
+        F.count("turns").alias(_GAMES_WITH_TURNS),
+        F.max("turns").alias(_MOST_TURNS),
+    )
+
+
+def _are_tallies(games: DataFrame) -> bool:
+    return _GAMES in games.columns
+
+
+def _count(games: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate over games or their tallies: the number of games, or of those that meet a condition."""
+    if _are_tallies(games):
+        return F.zeroifnull(F.sum(_GAMES if condition is None else F.when(condition, F.col(_GAMES))))
+    return F.count("*") if condition is None else F.count_if(condition)
+
+
+def _count_per(games: DataFrame, *keys: str, name: str) -> DataFrame:
+    """``value_counts`` of the games, which may be given as tallies."""
+    if _are_tallies(games):
+        return games.groupBy(*keys).agg(_count(games).alias(name))
+    return value_counts(games, *keys, name=name)
+
 
 def game_totals(games: DataFrame) -> DataFrame:
     """The number of games, and of rated games."""
     rated = F.col("rated").cast("boolean")
-    return games.agg(F.count("*").alias("total_games"), F.count_if(rated).alias("rated_games"))
+    return games.agg(_count(games).alias("total_games"), _count(games, rated).alias("rated_games"))
 
 
 def winner_shares(games: DataFrame) -> DataFrame:
     """Each result's number and share of the games."""
-    return with_share(value_counts(games, "winner", name="games"), "games", "win_rate_pct")
+    return with_share(_count_per(games, "winner", name="games"), "games", "win_rate_pct")
 
 
 def victory_status_summary(games: DataFrame) -> DataFrame:
     """Per way of ending: the number and share of games, and their mean and greatest length."""
+    with_turns, most = (F.sum(_GAMES_WITH_TURNS), _MOST_TURNS) if _are_tallies(games) else (F.count("turns"), "turns")
     endings = games.groupBy("victory_status").agg(
-        F.count("*").alias("games"),
-        rounded_ratio(F.sum("turns"), F.count("turns"), 1).alias("avg_turns"),
-        F.max("turns").alias("max_turns"),
+        _count(games).alias("games"),
+        rounded_ratio(F.sum("turns"), with_turns, 1).alias("avg_turns"),
+        F.max(most).alias("max_turns"),
     )
     shares = with_share(endings, "games", "share_pct")
     return shares.select("victory_status", "games", "share_pct", "avg_turns", "max_turns")
@@ -44,27 +78,27 @@ def longest_games(games: DataFrame, k: int = 10) -> DataFrame:
 
 def most_played_openings(games: DataFrame, openings: DataFrame, k: int = 5) -> DataFrame:
     """The codes with the most games, by name, marking those with over 500."""
-    named = value_counts(games, "opening_code", name="total").join(openings, "opening_code")
+    named = _count_per(games, "opening_code", name="total").join(openings, "opening_code")
     marked = named.select("opening_code", "opening_fullname", "total", (F.col("total") > 500).alias("over_500"))
     return top_k(marked, k, F.desc("total"), "opening_code")
 
 
 def drawish_openings(games: DataFrame, k: int = 5, more_games_than: int = 10) -> DataFrame:
     """The codes with the highest percentage of draws."""
-    codes = games.groupBy("opening_code").agg(F.count("*").alias("total"), F.count_if(won_by(DRAW)).alias("draws"))
+    codes = games.groupBy("opening_code").agg(_count(games).alias("total"), _count(games, won_by(DRAW)).alias("draws"))
     rates = codes.where(F.col("total") > more_games_than).withColumn("draw_rate", rounded_percent("draws", "total", 2))
     return top_k(rates, k, F.desc("draw_rate"), "opening_code")
 
 
 def top_opening_per_status(games: DataFrame) -> DataFrame:
     """The commonest code for each way of ending; all of them if several tie."""
-    counts = value_counts(games, "victory_status", "opening_code", name="cnt")
+    counts = _count_per(games, "victory_status", "opening_code", name="cnt")
     return top_per_group(counts, ["victory_status"], F.desc("cnt"))
 
 
 def longest_opening_families(games: DataFrame, openings: DataFrame, k: int = 3, more_games_than: int = 50) -> DataFrame:
     """The families whose games last longest on average. A game's family is that of its code's stored name."""
-    codes = games.groupBy("opening_code").agg(F.count("*").alias("games"), F.sum("turns").alias("turns"))
+    codes = games.groupBy("opening_code").agg(_count(games).alias("games"), F.sum("turns").alias("turns"))
     families = (
         codes.join(openings, "opening_code")
         .groupBy(F.trim(prefix_before("opening_fullname", ":")).alias("opening_family"))
@@ -90,20 +124,26 @@ def wins_by_colour(games: DataFrame) -> DataFrame:
     return players.agg(F.count_if(won_by(BLACK)).alias("black_wins"), F.count_if(won_by(WHITE)).alias("white_wins"))
 
 
-def top_white_winners(games: DataFrame, k: int = 5) -> DataFrame:
-    """The players with the most wins as White."""
-    return top_k(value_counts(games.where(won_by(WHITE)), "white_id", name="wins"), k, F.desc("wins"), "white_id")
+def top_white_winners(games: DataFrame, k: int = 5, wins: DataFrame | None = None) -> DataFrame:
+    """The players with the most wins as White. ``wins`` are the games' ``wins_by_colour``, if those are at hand."""
+    if wins is None:
+        counts = value_counts(games.where(won_by(WHITE)), "white_id", name="wins")
+    else:
+        counts = wins.where(F.col("white_wins") > 0).select("player", "white_wins").toDF("white_id", "wins")
+    return top_k(counts, k, F.desc("wins"), "white_id")
 
 
-def top_overall_winners(games: DataFrame, k: int = 5) -> DataFrame:
+def top_overall_winners(games: DataFrame, k: int = 5, wins: DataFrame | None = None) -> DataFrame:
     """The players with the most wins in either colour."""
-    totals = wins_by_colour(games).select("player", (F.col("white_wins") + F.col("black_wins")).alias("total_wins"))
+    wins = wins_by_colour(games) if wins is None else wins
+    totals = wins.select("player", (F.col("white_wins") + F.col("black_wins")).alias("total_wins"))
     return top_k(totals, k, F.desc("total_wins"), "player")
 
 
-def stronger_as_black(games: DataFrame, k: int = 10) -> DataFrame:
+def stronger_as_black(games: DataFrame, k: int = 10, wins: DataFrame | None = None) -> DataFrame:
     """Of the players who won more often as Black than as White, those with the most wins as Black."""
-    players = wins_by_colour(games).where(F.col("black_wins") > F.col("white_wins"))
+    wins = wins_by_colour(games) if wins is None else wins
+    players = wins.where(F.col("black_wins") > F.col("white_wins"))
     return top_k(players, k, F.desc("black_wins"), "player")
 
 
@@ -121,26 +161,25 @@ def previous_white_rating(games: DataFrame, min_games: int = 5, profile: DataFra
     return regulars.select(*ratings.columns, F.col("previous").alias("prev_rating"))
 
 
-def standard_questions(star: Database) -> dict[str, Callable[[], DataFrame]]:
-    """Every standard question by name, ready to be asked of the tables as they are stored now."""
+def standard_questions(star: Database, together: bool = False) -> dict[str, Callable[[], DataFrame]]:
+    """Every standard question by name, ready to be asked of the tables as they are stored now.
+
+    For questions that are asked ``together``, two summaries are made first, which spare ten of them a scan each.
+    """
     games, players, openings = (star.snapshot(name) for name in ("games", "players", "openings"))
-    of_games = (
-        game_totals,
-        winner_shares,
-        victory_status_summary,
-        longest_games,
-        drawish_openings,
-        top_opening_per_status,
-        top_white_winners,
-        top_overall_winners,
-        stronger_as_black,
-        rating_rank_per_player,
-        previous_white_rating,
-    )
-    of_both = (most_played_openings, longest_opening_families)
+    tallies, wins = games, None
+    if together:
+        summaries = [partial(materialize, summarize(games)) for summarize in (game_tallies, wins_by_colour)]
+        tallies, wins = run_together(star.spark, summaries)
+    of_tallies = (game_totals, winner_shares, victory_status_summary, drawish_openings, top_opening_per_status)
+    of_wins = (top_white_winners, top_overall_winners, stronger_as_black)
+    of_games = (longest_games, rating_rank_per_player, previous_white_rating)
+    with_openings = (most_played_openings, longest_opening_families)
     return {
+        **{question.__name__: partial(question, tallies) for question in of_tallies},
+        **{question.__name__: partial(question, games, wins=wins) for question in of_wins},
         **{question.__name__: partial(question, games) for question in of_games},
-        **{question.__name__: partial(question, games, openings) for question in of_both},
+        **{question.__name__: partial(question, tallies, openings) for question in with_openings},
         players_never_white.__name__: partial(players_never_white, games, players),
     }
 
@@ -154,4 +193,5 @@ def all_answers(star: Database) -> DataFrame:
         answer = F.array_join(F.array(*(value.cast("string") for value in values)), "|", null_replacement="")
         return rows.select(F.lit(name).alias("question"), answer.alias("answer"))
 
-    return union_all(run_together(star.spark, [partial(as_text, *named) for named in standard_questions(star).items()]))
+    questions = standard_questions(star, together=True)
+    return union_all(run_together(star.spark, [partial(as_text, *named) for named in questions.items()]))

@@ -6,10 +6,12 @@ from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from rookery.operators.constraints import RuleViolation
 from rookery.operators.skew import MIN_PIECE_SETTING
 from rookery.plans.star import jobs
+from rookery.plans.star.questions import standard_questions
 from rookery.plans.star.schema import find_games, open_star
 from rookery.plans.star.user_sql import run_query
 from rookery.sources.csv_files import export_csv
@@ -166,6 +168,29 @@ def test_load_merge_upsert_audit_and_questions_work_in_one_folder(run, stored, d
     assert expected <= set(answers)
 
 
+def test_stored_answers_share_their_scans_of_the_games(spark, run, many_games):
+    run(jobs.star_schema_load)
+    with shuffles_of(spark) as work:
+        answers = rows_of(run(jobs.stored_star_answers, merge=False))
+    assert {("game_totals", f"{many_games}|{many_games}"), ("top_white_winners", "1|bot|1000")} <= set(answers)
+    assert work["rows_read"] < 14 * many_games
+
+
+def test_questions_have_the_same_answers_together_as_alone_despite_nulls_and_copies(spark, run, output_dir):
+    games = run(jobs.star_schema_load)
+    star = open_star(spark, output_dir)
+    copies = games.crossJoin(spark.range(60))
+    copies = copies.withColumn("winner", F.when(F.col("id") % 7 < 4, "Black").otherwise(F.col("winner")))
+    blanked = [F.when(F.col("id") % 12 != place, F.col(name)).alias(name) for place, name in enumerate(games.columns)]
+    star.tables["games"].append(copies.select(blanked))
+
+    alone = standard_questions(star)
+    for name, ask in standard_questions(star, together=True).items():
+        found, expected = ask(), alone[name]()
+        assert found.dtypes == expected.dtypes
+        assert_rows(found, rows_of(expected))
+
+
 def test_a_refresh_that_stops_anywhere_keeps_players_for_all_games_and_can_be_run_again(
     spark, run, tmp_path, output_dir
 ):
